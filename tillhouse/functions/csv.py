@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DecimalType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import BooleanType, DataType, DecimalType, LongType, TimestampNTZType
 
 # Possessive quantifiers keep matching linear in time and flat in stack, however long a field is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
@@ -23,21 +23,20 @@ def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def without_carriage_return(line: Column) -> Column:
+def without_carriage_return(line: Column | str) -> Column:
     """A line without the one carriage return that may end it."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(line: Column) -> Column:
-    """A line's fields, still in their quotes; null when the quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    """The texts of a line's fields; null when its quoting is broken. Nothing is trimmed and empty is null."""
     is_sound = _matches(line, f"(?:{_FIELD})(?:,(?:{_FIELD}))*+")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(is_sound, quoted_fields)
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.transform(F.when(~line.contains('"'), F.split(line, ",")).when(is_sound, with_quotes), _field_text)
 
 
-def field_text(field: Column) -> Column:
-    """The text of one field from `split_fields`. Nothing is trimmed, and an empty field is null."""
-    unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+def _field_text(field: Column) -> Column:
+    unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
 
 
@@ -54,8 +53,6 @@ def is_number(text: Column) -> Column:
 def fits(text: Column, data_type: DataType) -> Column:
     """Whether a text is a value of `data_type` with nothing trimmed or rounded; null for a null text."""
     match data_type:
-        case StringType():
-            return F.when(text.isNotNull(), True)
         case LongType():
             pattern = _INTEGER
         case DecimalType(scale=scale):

@@ -1,7 +1,5 @@
 """Money is exact decimal dollars. It never passes through floating point."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,10 +10,13 @@ MAX_CENTS = 10**16 - 1
 
 def cents_to_dollars(column: str) -> Column:
     """Whole cents as dollars. An amount too large for `MONEY` fails the job, with or without ANSI mode."""
-    cents = F.col(column)
-    too_large = F.raise_error(F.concat(F.lit(f"{column} does not fit {MONEY}: "), cents.cast("string")))
-    dollars = (cents.cast("decimal(16,0)") * F.lit(Decimal("0.01"))).cast(MONEY)
-    return F.when(~cents.between(-MAX_CENTS, MAX_CENTS), too_large).otherwise(dollars)
+    return F.expr(
+        f"""
+        CASE WHEN `{column}` > {MAX_CENTS} OR `{column}` < -{MAX_CENTS}
+             THEN raise_error(concat('{column} does not fit {MONEY}: ', `{column}`))
+             ELSE CAST(CAST(`{column}` AS decimal(16,0)) * 0.01 AS {MONEY}) END
+        """
+    )
 
 
 def total(amount: Column | str) -> Column:

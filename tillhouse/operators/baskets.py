@@ -6,7 +6,7 @@ An item is a product name, compared exactly. A line is a unit sold of a named pr
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.facts import units_sold
+from tillhouse.operators.facts import of_orders, units_sold
 from tillhouse.session import task_count
 from tillhouse.sources.scratch import materialize
 
@@ -18,11 +18,11 @@ _CHUNK_ITEMS = 256
 
 def named_products(products: DataFrame) -> DataFrame:
     """The `PRODUCT_COLUMNS` of the staged products that have a name."""
-    return products.withColumnRenamed("product_name", "item").dropna(subset="item").select(*PRODUCT_COLUMNS)
+    return products.withColumnRenamed("product_name", "item").where("item IS NOT NULL").select(*PRODUCT_COLUMNS)
 
 
 def counted_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines from staged rows, as order_id, the `PRODUCT_COLUMNS` and their number of `units`."""
+    """The named item facts of staged rows, folded: order_id, the `PRODUCT_COLUMNS` and their `units`."""
     sold = units_sold(items, orders).join(named_products(products), "product_id")
     return sold.select("order_id", *PRODUCT_COLUMNS, "units")
 
@@ -30,13 +30,17 @@ def counted_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> D
 def counted_lines_of_facts(item_facts: DataFrame) -> DataFrame:
     """`counted_lines` from stored item facts. These keep a product's kind but not the name of its type."""
     kind = F.when(F.col("is_food_item"), "food").when(F.col("is_drink_item"), "drink")
-    named = item_facts.withColumns({"item": F.col("product_name"), "product_type": kind}).dropna(subset="item")
+    named = item_facts.withColumns({"item": F.col("product_name"), "product_type": kind}).where("item IS NOT NULL")
     return named.groupBy("order_id", *PRODUCT_COLUMNS).agg(F.count("*").alias("units"))
 
 
-def order_baskets(lines: DataFrame) -> DataFrame:
-    """Each order's `basket`: its distinct items in ascending order, so never more than the menu has."""
-    return lines.groupBy("order_id").agg(F.sort_array(F.collect_set("item")).alias("basket"))
+def order_baskets(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Each known order's `basket`: its distinct items in ascending order, so never more than the menu has.
+
+    Tasks merge an order's items before the one shuffle, and the order is looked up once per basket.
+    """
+    named = items.join(named_products(products), "product_id")
+    return of_orders(named.groupBy("order_id").agg(F.sort_array(F.collect_set("item")).alias("basket")), orders)
 
 
 def shared_orders(baskets: DataFrame, weight: Column | None = None, chunk_items: int = _CHUNK_ITEMS) -> DataFrame:

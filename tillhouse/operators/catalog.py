@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -36,7 +37,7 @@ def first_listing(products: DataFrame, key: str, order: Sequence[str], *aggregat
 
 def cheapest_listings(products: DataFrame) -> DataFrame:
     """Each priced product id with the price and flags of its cheapest row."""
-    priced = products.dropna(subset=["product_id", "product_price"])
+    priced = products.where("product_id IS NOT NULL AND product_price IS NOT NULL")
     return first_listing(priced, "product_id", ("product_price", "product_type"))
 
 
@@ -74,14 +75,15 @@ class Catalog:
         ).first()
         return cls(listings, size, fewest, most, float(price_sum / priced) if priced else None, deviation)
 
-    @property
+    @cached_property
     def items(self) -> DataFrame:
         """The listings with `popularity`, their lines scaled from 0 to 1, and `price_z`."""
         fewest, most = F.lit(self.fewest_lines).cast("bigint"), F.lit(self.most_lines).cast("bigint")
         popularity = ratio_or_zero(F.col("line_count") - fewest, most - fewest)
         return self._with_price_z(self.listings).withColumn("popularity", popularity)
 
-    def as_anchors(self) -> DataFrame:
+    @cached_property
+    def anchors(self) -> DataFrame:
         """Each item as the `anchor` of a comparison, with its content features prefixed by `anchor_`."""
         features = [F.col(name).alias(f"anchor_{name}") for name in CONTENT_FEATURES]
         return self.items.select(F.col("item").alias("anchor"), *features)
@@ -106,7 +108,7 @@ class Catalog:
 
     def content_similarity(self) -> DataFrame:
         """The full matrix of cosines between different items' content vectors. Values may be negative."""
-        pairs = self.expand(self.as_anchors(), "anchor").where(F.col("anchor") != F.col("item"))
+        pairs = self.expand(self.anchors, "anchor").where(F.col("anchor") != F.col("item"))
         return pairs.select(
             F.col("anchor").alias("item"),
             F.col("item").alias("other_item"),

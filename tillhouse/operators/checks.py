@@ -150,7 +150,7 @@ def _count_in_one_pass(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
             keys.append(check.column)
             failures[check] = F.count_if(F.col(check.column).isNotNull() & (F.col("occurrences") > 1))
         elif isinstance(check, Textual):
-            failures[check] = F.lit(1 if check.wrong_type(table) else 0)
+            failures[check] = F.lit(1 if check.wrong_type(table) else 0).cast("bigint")
         else:
             partials.append(F.count_if(check.fails()).alias(f"failures_{number}"))
             failures[check] = F.sum(f"failures_{number}")
@@ -165,13 +165,11 @@ def _count_orphans(tables: Tables, check: Relationship) -> DataFrame:
 
 
 def _summarize(groups: DataFrame, failures: Mapping[Check, Column]) -> DataFrame:
-    results = [
-        F.struct(
-            *check.labels(),
-            F.lit(check.kind).alias("check_kind"),
-            F.zeroifnull(count).cast("bigint").alias("failures"),
-        )
+    """One aggregation for all of `failures`, turned into a row per check."""
+    cells = [
+        cell
         for check, count in failures.items()
+        for cell in (F.lit(check.table), F.lit(check.kind), F.lit(check.column), F.zeroifnull(count))
     ]
-    table_rows = F.zeroifnull(F.sum("occurrences")).alias("table_rows")
-    return groups.agg(F.array(*results).alias("results"), table_rows).select(F.inline("results"), "table_rows")
+    totals = groups.agg(F.stack(F.lit(len(failures)), *cells), F.zeroifnull(F.sum("occurrences")))
+    return totals.toDF("table_name", "check_kind", "column_name", "failures", "table_rows")

@@ -16,9 +16,12 @@ from tillhouse.sources.schemas import RAW_TABLES, RECORDS, column_names
 
 HEADER_LINE = 1
 
+_STORED_TYPES = {"integer": "bigint", "boolean": "boolean", "timestamp": "timestamp_ntz", "text": "string"}
+_MAX_DECIMAL_DIGITS = 38
+
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    texts = lines.withColumn("text", csv.without_carriage_return(F.col("line")))
+    texts = lines.withColumn("text", csv.without_carriage_return("line"))
     return texts.withColumn("fields", csv.split_fields(F.col("text")))
 
 
@@ -34,10 +37,6 @@ def _is_record() -> Column:
     return (F.col("line_no") > HEADER_LINE) & _is_filled()
 
 
-def _value(position: int) -> Column:
-    return csv.field_text(F.get("fields", position))
-
-
 def _for_own_table(choices: dict[str, Column]) -> Column:
     """The choice that belongs to the line's table; null for an unknown table."""
     return F.coalesce(*(F.when(F.col("table_name") == name, choice) for name, choice in choices.items()))
@@ -45,7 +44,7 @@ def _for_own_table(choices: dict[str, Column]) -> Column:
 
 def _first_misfit(schema: StructType) -> Column:
     misfits = [
-        F.when(~csv.fits(_value(position), field.dataType), field.name)
+        F.when(~csv.fits(F.get("fields", position), field.dataType), field.name)
         for position, field in enumerate(schema)
         if field.dataType != StringType()
     ]
@@ -66,12 +65,12 @@ def _judge(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
 
 
 def judge_records(lines: DataFrame) -> DataFrame:
-    """Each non-empty line after the header, with its `outcome` and, for a misfit, its first `bad_column`.
+    """The `record_fields`, each with its `outcome` and, for a misfit, its first `bad_column`.
 
     The outcome is 'bad_shape' for broken quoting, a wrong field count or an unknown table, 'bad_value'
     for a value that does not fit its column, and otherwise 'loaded'.
     """
-    return _judge(lines.where(_is_record()), RAW_TABLES).select(*lines.columns, "outcome", "bad_column")
+    return _judge(lines.where(_is_record()), RAW_TABLES).drop("text")
 
 
 def judge_files(lines: DataFrame, tables: Sequence[str] = RAW_TABLES) -> DataFrame:
@@ -101,17 +100,21 @@ def judge_files(lines: DataFrame, tables: Sequence[str] = RAW_TABLES) -> DataFra
     )
 
 
-def typed_records(lines: DataFrame, table: str) -> DataFrame:
-    """The records meant for `table` under its declared types, after their `file_name` and `line_no`.
+def record_fields(lines: DataFrame) -> DataFrame:
+    """Each non-empty line after the header, with its `fields`."""
+    return _with_fields(lines.where(_is_record()))
+
+
+def typed_records(records: DataFrame, table: str) -> DataFrame:
+    """Those `record_fields` meant for `table` under its declared types, after `file_name` and `line_no`.
 
     Judge the lines first: a value that does not fit would turn null here.
     """
-    records = _with_fields(lines.where((F.col("table_name") == table) & _is_record()))
     values = [
-        _value(position).try_cast(field.dataType).alias(field.name)
+        f"try_cast(get(fields, {position}) AS {field.dataType.simpleString()}) AS `{field.name}`"
         for position, field in enumerate(StructType.fromDDL(RECORDS[table]))
     ]
-    return records.select("file_name", "line_no", *values)
+    return records.where(F.col("table_name") == table).selectExpr("file_name", "line_no", *values)
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
@@ -122,10 +125,9 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     place = ["file_name", "width", "position"]
 
     def cells(rows: DataFrame) -> DataFrame:
-        exploded = _with_fields(rows).select(
-            "file_name", F.array_size("fields").alias("width"), F.posexplode("fields").alias("position", "field")
-        )
-        return exploded.select(*place, csv.field_text(F.col("field")).alias("value"))
+        # Before a plain explode, Spark would parse each line again just to see that it has fields.
+        each_field = F.posexplode_outer("fields").alias("position", "value")
+        return _with_fields(rows).select("file_name", F.array_size("fields").alias("width"), each_field)
 
     value = F.col("value")
     narrowest_first = {
@@ -144,7 +146,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
             F.count_if(value.isNull()).alias("null_count"),
         )
     )
-    headers = cells(lines.where(_is_header()))
+    headers = cells(lines.where(_is_header())).where("position IS NOT NULL")
     return headers.join(profiles, place, "left").select(
         "file_name",
         (F.col("position") + 1).alias("column_no"),
@@ -153,3 +155,27 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         F.zeroifnull("value_count").alias("value_count"),
         F.zeroifnull("null_count").alias("null_count"),
     )
+
+
+def inferred_records(lines: DataFrame, file_name: str) -> DataFrame:
+    """The records of one file that has no declared schema, under the types of `infer_column_types`.
+
+    A decimal column gets the scale that its values need, or stays text if no decimal type holds them all.
+    A line with broken quoting or a wrong field count fails the job.
+    """
+    lines = lines.where(F.col("file_name") == file_name)
+    columns = infer_column_types(lines).orderBy("column_no").collect()
+    records = record_fields(lines)
+    is_misshapen = ~F.array_size("fields").eqNullSafe(len(columns))
+    complaint = F.raise_error(F.format_string("line %d of %s does not match its header", "line_no", "file_name"))
+    records = records.withColumn("fields", F.when(is_misshapen, complaint).otherwise(F.col("fields")))
+
+    def stored_type(position: int, inferred: str) -> str:
+        if inferred != "decimal":
+            return _STORED_TYPES[inferred]
+        digits = [F.max(F.length(F.regexp_extract(F.get("fields", position), r"0*(\d+)\.?(\d*)", part))) for part in (1, 2)]
+        whole, fraction = records.agg(*digits).first()
+        return f"decimal({whole + fraction},{fraction})" if whole + fraction <= _MAX_DECIMAL_DIGITS else "string"
+
+    values = [F.get("fields", at).cast(stored_type(at, column.inferred_type)) for at, column in enumerate(columns)]
+    return records.select(*values).toDF(*(column.column_name or f"column_{column.column_no}" for column in columns))

@@ -104,6 +104,11 @@ def staged_order_facts(staging: Staging) -> DataFrame:
     return order_facts(staging.orders, staged_item_rollup(staging))
 
 
+def of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rows whose order id occurs in `orders`. The ids are made distinct, as Spark cannot split that side."""
+    return rows.join(orders.select("order_id").distinct(), "order_id", "left_semi")
+
+
 def newer_than(rows: DataFrame, time_column: str, mark: datetime | None) -> DataFrame:
     """The rows strictly later than a high-water mark, or all without one. The filter reaches the scan."""
     return rows if mark is None else rows.where(F.col(time_column) > wall_time(mark))

@@ -183,12 +183,15 @@ def _best_in_tile(queries: pa.Table, candidates: pa.Table, by_cosine: bool) -> p
         if by_cosine:
             left, right = unit_rows(left), unit_rows(right)
         wanted = np.minimum(queries["wanted"].to_numpy() + 1, len(right))
+        tie_break = np.arange(len(right)) / len(right)
         step = max(1, _SCORES_AT_ONCE // len(right))
         for depth in np.unique(wanted):
             alike = np.flatnonzero(wanted == depth)
             for chunk in np.split(alike, range(step, len(alike), step)):
-                keys = np.rint(left[chunk] @ right.T * RANK_SCALE).astype(np.int64) * len(right)
-                best = np.argpartition(keys - np.arange(len(right)), -depth, axis=1)[:, -depth:]
+                keys = (left[chunk] * RANK_SCALE) @ right.T
+                np.rint(keys, out=keys)
+                keys -= tie_break
+                best = np.argpartition(keys, -depth, axis=1)[:, -depth:]
                 rows.append(np.repeat(chunk, depth))
                 columns.append(best.ravel())
                 # Summed again pair by pair: a matrix product's last bits depend on the tile's shape.

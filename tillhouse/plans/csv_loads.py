@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.csv_records import judge_files, typed_records
-from tillhouse.plans.runs import Run
+from tillhouse.operators.csv_records import judge_files, record_fields, typed_records
+from tillhouse.plans.runs import Run, Step
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import concurrently
 from tillhouse.sources.schemas import RAW_TABLES
@@ -28,11 +28,34 @@ def load_csv_files(
     if not enabled:
         return report.withColumn("rows_loaded", F.lit(0).cast("bigint"))
 
+    rejected = report.where(F.col("status") == "error")
+    sound = record_fields(lines.join(rejected, ["file_name", "table_name"], "left_anti"))
+
     def load(name: str) -> None:
-        rejected = report.where((F.col("table_name") == name) & (F.col("status") == "error"))
-        records = typed_records(lines.join(rejected, "file_name", "left_anti"), name)
-        landed = records.withColumn("landed_on", F.lit(run.started_at.date()))
+        landed = typed_records(sound, name).withColumn("landed_on", F.lit(run.started_at.date()))
         warehouse.raw_table(name, with_file_name=True).replace(landed)
 
     concurrently(warehouse.spark, [partial(load, name) for name in tables])
     return report
+
+
+def log_csv_load(warehouse: Warehouse, report: DataFrame, run: Run) -> None:
+    """Log a step for each raw table in the report of `load_csv_files`. Rejected files make it a warning."""
+    tables = (
+        report.where(F.col("table_name").isin(*RAW_TABLES))
+        .groupBy("table_name")
+        .agg(F.sum("rows_loaded"), F.count("*"), F.count_if(F.col("status") == "error"))
+    )
+    steps = [
+        Step(
+            "seed",
+            name,
+            status="warn" if rejected else "success",
+            row_count=rows,
+            rows_written=rows,
+            materialization="table",
+            message=f"rejected {rejected} of {files} files",
+        )
+        for name, rows, files, rejected in tables.collect()
+    ]
+    warehouse.run_log.record(run, steps)

@@ -69,7 +69,7 @@ def load_order_facts(warehouse: Warehouse, staging: Staging, run: Run) -> Load:
     def build(mark: datetime | None) -> DataFrame:
         orders = facts.newer_than(staging.orders, "ordered_at", mark)
         items = warehouse.item_facts.read()
-        wanted = items if mark is None else items.join(orders, "order_id", "left_semi")
+        wanted = items if mark is None else facts.of_orders(items, orders)
         return facts.order_facts(orders, facts.order_item_rollup(wanted))
 
     return load_incrementally(warehouse.order_facts, build, run)

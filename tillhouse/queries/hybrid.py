@@ -19,7 +19,7 @@ HOLDOUT_START = date(2024, 10, 1)
 
 
 def sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The units sold of each named product in each order."""
+    """The item facts that have a product name, counted per order and product."""
     staging = Staging.of_folder(spark, data_dir)
     return baskets.counted_lines(staging.items, staging.orders, staging.products)
 
@@ -31,7 +31,9 @@ def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct items of each order."""
-    return baskets.order_baskets(sales_lines(spark, data_dir)).withColumn("basket_size", F.array_size("basket"))
+    staging = Staging.of_folder(spark, data_dir)
+    filled = baskets.order_baskets(staging.items, staging.orders, staging.products)
+    return filled.withColumn("basket_size", F.array_size("basket"))
 
 
 def item_cf_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

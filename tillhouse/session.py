@@ -1,8 +1,7 @@
 """Session settings, and small helpers for running jobs on a session."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -16,11 +15,16 @@ RECOMMENDED_SETTINGS = {
     # partitioning than split a hot key; this makes it split, at no cost when there is no skew.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+_NEW_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python call site of every column makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Leave `master` out when spark-submit chooses it."""
-    builder = SparkSession.builder.appName("tillhouse").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("tillhouse").config(map={**_NEW_SESSION_SETTINGS, **(settings or {})})
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
@@ -32,19 +36,6 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of `settings` that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give a step whose work is far larger than its input, which Spark cannot foresee."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -73,7 +73,7 @@ class Table:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         declared = StructType.fromDDL(self.schema)
-        return rows.select(*declared.names).to(declared)
+        return rows.selectExpr(*(f"`{name}`" for name in declared.names)).to(declared)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return self._conform(rows).write
@@ -94,9 +94,12 @@ class BatchTable(Table):
 
 
 class PartitionedTable(Table):
-    """A table split by an integer derived from each row, so that an upsert rewrites only some of it."""
+    """A table split by an integer derived from each row, so that an upsert rewrites only some of it.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str, value: Column) -> None:
+    `value` is the SQL expression of that integer, and `partition` names it in the folders.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str, value: str) -> None:
         super().__init__(spark, path, schema)
         self._partition = partition
         self._partition_value = value
@@ -135,7 +138,7 @@ class PartitionedTable(Table):
             .join(batch_keys.withColumn("replaced", F.lit(True)), same_key, "left")
             .select(self._partition, "replaced", F.lit(True).alias("stored"))
         )
-        new = batch.select(self._partition_value.alias(self._partition), F.lit(True).alias("written"))
+        new = batch.select(F.expr(self._partition_value).alias(self._partition), F.lit(True).alias("written"))
         counts = [F.count(name).alias(name) for name in ("written", "replaced", "stored")]
         return old.unionByName(new, allowMissingColumns=True).groupBy(self._partition).agg(*counts).collect()
 
@@ -144,7 +147,7 @@ class PartitionedTable(Table):
         return sorted(int(name.split("=")[1]) for name in names)
 
     def _read_partitions(self, values: Collection[int]) -> DataFrame:
-        return self._conform(self._scan_with_partition().where(F.col(self._partition).isin(list(values))))
+        return self._scan_with_partition().where(F.col(self._partition).isin(list(values))).drop(self._partition)
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in. Spark swaps them in at commit, so they may be read."""
@@ -164,7 +167,7 @@ class PartitionedTable(Table):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers small partitions into few files and splits a hot one over many tasks.
-        placed = self._conform(rows).withColumn(self._partition, self._partition_value)
+        placed = self._conform(rows).withColumn(self._partition, F.expr(self._partition_value))
         return placed.hint("rebalance", self._partition).write.partitionBy(self._partition)
 
 
@@ -172,8 +175,8 @@ class MonthlyTable(PartitionedTable):
     """A table partitioned by the month of a time column, as `month=202407`. Null times go to `month=0`."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str) -> None:
-        day = F.col(time_column).cast("date")
-        super().__init__(spark, path, schema, "month", F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0)))
+        day = f"CAST(`{time_column}` AS date)"
+        super().__init__(spark, path, schema, "month", f"coalesce(year({day}) * 100 + month({day}), 0)")
         self.time_column = time_column
 
     def latest_time(self) -> datetime | None:

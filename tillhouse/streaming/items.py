@@ -1,26 +1,27 @@
 """Jobs on the stream of raw items: item facts, and the co-purchase counts behind the recommender."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.hashing import DEFAULT_SEED, draw_below
 from tillhouse.operators.baskets import named_products, shared_orders
-from tillhouse.operators.facts import with_product_details
+from tillhouse.operators.facts import of_orders, with_product_details
 from tillhouse.operators.staging import stage_items, stage_orders
 from tillhouse.sources.schemas import ITEM_FACTS, column_names
-from tillhouse.sources.tables import BatchTable, PartitionedTable, Table
+from tillhouse.sources.tables import BatchTable, PartitionedTable
 from tillhouse.streaming.job import StreamJob, add_once
 
 MAX_DAYS_APART = 30
-_SECONDS_PER_DAY = 86_400
 
 
 class ItemFacts(StreamJob):
-    """Joins a stream of items with a stream of orders, both in landing order, and appends the item facts.
+    """Joins a stream of items with a stream of orders, and appends the item facts.
 
-    Either side may come first and waits `max_days_apart` for the other. Spark does not split a hot key in
-    a join of streams, so each order is offered under `salts` keys and its items are spread over them.
+    Either side may come first and waits `max_days_apart` for the other. Rows wait in tables rather than in
+    a join of streams: that join cannot split a hot order id and pays a state lookup for every row, while a
+    batch join with the last weeks' files has neither problem.
     """
 
     def __init__(
@@ -30,36 +31,43 @@ class ItemFacts(StreamJob):
         products: DataFrame,
         supplies: DataFrame,
         max_days_apart: int = MAX_DAYS_APART,
-        salts: int = 4,
     ) -> None:
         super().__init__(spark, folder)
         self.products = products
         self.supplies = supplies
         self.max_days_apart = max_days_apart
-        self.salts = salts
-        self.facts = Table(spark, f"{folder}/item_facts", ITEM_FACTS)
+        self.arrivals = BatchTable(
+            spark,
+            f"{folder}/arrivals",
+            "order_id string, order_item_id string, product_id string, item_landed_on date, "
+            "ordered_at timestamp_ntz, order_landed_on date",
+        )
+        self.facts = BatchTable(spark, f"{folder}/item_facts", ITEM_FACTS)
 
     def result(self) -> DataFrame:
         return self.facts.read()
 
     def _writer(self, raw_items: DataFrame, raw_orders: DataFrame) -> DataStreamWriter:
-        own_salt = draw_below(self.salts, DEFAULT_SEED, "order_item_id", "product_id", "landed_on").cast("int")
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1)))
-        items = _on_landing_clock(stage_items(raw_items, "landed_on").withColumn("salt", own_salt), "item_landed")
-        orders = stage_orders(raw_orders, "landed_on").select("order_id", "ordered_at", "landed_on")
-        orders = _on_landing_clock(orders.withColumn("salt", every_salt), "order_landed")
-
-        wait = F.expr(f"INTERVAL {self.max_days_apart * _SECONDS_PER_DAY} SECONDS")
-        in_time = F.col("item_landed").between(F.col("order_landed") - wait, F.col("order_landed") + wait)
-        matches = items.join(orders, ["order_id", "salt"]).where(in_time)
-        facts = with_product_details(matches, self.products, self.supplies).select(*column_names(ITEM_FACTS))
-        return facts.writeStream.format("parquet").option("path", self.facts.path)
+        items = stage_items(raw_items, "landed_on").withColumnRenamed("landed_on", "item_landed_on")
+        orders = stage_orders(raw_orders, "landed_on").withColumnRenamed("landed_on", "order_landed_on")
+        both = items.unionByName(orders, allowMissingColumns=True).where("order_id IS NOT NULL")
+        return both.select(*column_names(self.arrivals.schema)).writeStream.foreachBatch(self._apply)
 
-
-def _on_landing_clock(rows: DataFrame, name: str) -> DataFrame:
-    """Rows with an order id, timed by their landing day. A day may be spread over many batches."""
-    landed = F.timestamp_seconds(F.unix_date("landed_on").cast("bigint") * _SECONDS_PER_DAY)
-    return rows.dropna(subset="order_id").withColumn(name, landed).drop("landed_on").withWatermark(name, "1 day")
+    def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
+        new = self.arrivals.write_batch(arrivals, batch_id)
+        first_day = new.agg(F.least(F.min("item_landed_on"), F.min("order_landed_on"))).first()[0]
+        if first_day is None:
+            return
+        since = first_day - timedelta(days=self.max_days_apart)
+        earlier = self.arrivals.read_before(batch_id)
+        matches = self._match(new, new.unionByName(earlier), since).unionByName(self._match(earlier, new, since))
+        self.facts.write_batch(with_product_details(matches, self.products, self.supplies), batch_id)
+
+    def _match(self, items_from: DataFrame, orders_from: DataFrame, since: date) -> DataFrame:
+        items = items_from.where(F.col("item_landed_on") >= since).drop("ordered_at", "order_landed_on")
+        orders = orders_from.where(F.col("order_landed_on") >= since)
+        in_time = F.abs(F.date_diff("item_landed_on", "order_landed_on")) <= self.max_days_apart
+        return items.join(orders.select("order_id", "ordered_at", "order_landed_on"), "order_id").where(in_time)
 
 
 class CoPurchaseCounts(StreamJob):
@@ -76,17 +84,17 @@ class CoPurchaseCounts(StreamJob):
         self.names = named_products(products).select("product_id", "item")
         grown = "order_id string, basket array<string>, earlier_basket array<string>"
         self.baskets = BatchTable(spark, f"{folder}/baskets", grown)
-        bucket = draw_below(buckets, DEFAULT_SEED, "item").cast("int")
+        bucket = f"pmod(hash(item), {buckets:d})"
         self.counts = PartitionedTable(spark, f"{folder}/pair_counts", f"{self.SCHEMA}, batch_id bigint", "bucket", bucket)
 
     def result(self) -> DataFrame:
         return self.counts.read().drop("batch_id")
 
     def _writer(self, raw_items: DataFrame) -> DataStreamWriter:
-        return stage_items(raw_items).dropna(subset="order_id").writeStream.foreachBatch(self._apply)
+        return stage_items(raw_items).where("order_id IS NOT NULL").writeStream.foreachBatch(self._apply)
 
     def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
-        known = self.baskets.read_before(batch_id).join(arrivals, "order_id", "left_semi")
+        known = of_orders(self.baskets.read_before(batch_id), arrivals)
         entries = known.select("order_id", F.explode("basket").alias("item"), F.lit(True).alias("is_known")).unionByName(
             arrivals.join(self.names, "product_id").select("order_id", "item", F.lit(False).alias("is_known"))
         )

@@ -12,19 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.session import default_settings
 from tillhouse.sources.tables import PartitionedTable
 
-STREAM_SETTINGS = {
-    # State goes to local disk rather than the heap, and only its changes go to the checkpoint.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No job waits for a watermark before it writes, so a batch without input has nothing to do.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
 
 class StreamJob(ABC):
     """A streaming job whose state lives under `folder`."""
@@ -36,9 +25,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job: at an interval such as '1 minute', or by default until it has caught up."""
         writer = self._writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with default_settings(self.spark, STREAM_SETTINGS):
-            return triggered.start()
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     @abstractmethod
     def result(self) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.dates import period_start
+from tillhouse.operators.facts import of_orders
 from tillhouse.operators.metrics import metric_query
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.operators.staging import stage_orders
@@ -35,11 +36,11 @@ class LatestOrders(StreamJob):
         return self.orders.read()
 
     def _writer(self, raw_orders: DataFrame) -> DataStreamWriter:
-        staged = stage_orders(raw_orders, "landed_on").dropna(subset="order_id")
+        staged = stage_orders(raw_orders, "landed_on").where("order_id IS NOT NULL")
         return staged.select(*column_names(self.SCHEMA)).writeStream.foreachBatch(self._apply)
 
     def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
-        rivals = self.orders.read().join(arrivals, "order_id", "left_semi").unionByName(arrivals)
+        rivals = of_orders(self.orders.read(), arrivals).unionByName(arrivals)
         latest = top_per_group(rivals, ["order_id"], [F.desc_nulls_last(name) for name in VERSION_ORDER], 1)
         self.orders.upsert(latest, ["order_id"])
 
@@ -101,7 +102,7 @@ class OrderChecks(StreamJob):
         return stage_orders(raw_orders, "landed_on").writeStream.foreachBatch(self._apply)
 
     def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
-        ids = arrivals.dropna(subset="order_id").groupBy("order_id").agg(F.min("landed_on").alias("landed_on"))
+        ids = arrivals.where("order_id IS NOT NULL").groupBy("order_id").agg(F.min("landed_on").alias("landed_on"))
         known = self.seen_ids.read_before(batch_id).join(ids, "order_id", "left_semi")
         new_ids = self.seen_ids.write_batch(ids.join(known, "order_id", "left_anti"), batch_id)
         counts = (
