@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.hashing import DEFAULT_SEED, draw_below
@@ -48,12 +48,7 @@ def nearest(
     to_fill_cluster = min(math.ceil(2 * tasks / candidate_blocks), query_count // _MIN_QUERY_BLOCK_ROWS)
     query_blocks = max(1, math.ceil(query_count / block_rows), to_fill_cluster)
     layout = {"cell": F.lit(0), "query_blocks": F.lit(query_blocks), "candidate_blocks": F.lit(candidate_blocks)}
-    return _search(
-        queries.withColumns(layout),
-        candidates.withColumns(layout),
-        min(tasks, query_blocks * candidate_blocks),
-        by_cosine,
-    )
+    return _search(queries.withColumns(layout), candidates.withColumns(layout), by_cosine)
 
 
 def nearest_others(vectors: DataFrame, count: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -103,14 +98,7 @@ def near_others(
         )
     )
     members = placed.join(layout, "cell")
-    found = materialize(
-        _search(
-            _as_queries(members, count),
-            _as_candidates(members.where("is_candidate")),
-            task_count(vectors.sparkSession),
-            by_cosine=True,
-        )
-    )
+    found = materialize(_search(_as_queries(members, count), _as_candidates(members.where("is_candidate"))))
     full_lists = found.where(F.col("rank") == count)
     short_count = rows - full_lists.count()
     if short_count == 0:
@@ -128,13 +116,13 @@ def _as_candidates(vectors: DataFrame) -> DataFrame:
     return vectors.withColumnRenamed("id", "neighbor_id")
 
 
-def _search(queries: DataFrame, candidates: DataFrame, tasks: int, by_cosine: bool) -> DataFrame:
+def _search(queries: DataFrame, candidates: DataFrame, by_cosine: bool = True) -> DataFrame:
     """Search within each `cell`, cut into its `query_blocks` times `candidate_blocks` tiles."""
 
-    def own(blocks: str, key: str):
+    def own(blocks: str, key: str) -> Column:
         return draw_below(F.col(blocks), DEFAULT_SEED, key).cast("int")
 
-    def every(blocks: str):
+    def every(blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(blocks).cast("int") - 1))
 
     left = queries.select(
@@ -152,6 +140,7 @@ def _search(queries: DataFrame, candidates: DataFrame, tasks: int, by_cosine: bo
         "neighbor_id",
         F.col("vector").alias("neighbor_vector"),
     )
+    tasks = task_count(queries.sparkSession)
     id_type = left.schema["query_id"].dataType.simpleString()
 
     def search_tile(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
