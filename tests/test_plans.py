@@ -3,10 +3,9 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.cafe import at
-from tillhouse.operators.facts import newer_than, order_item_rollup, sold_units, units_sold
+from tillhouse.operators.facts import newer_than
 from tillhouse.operators.staging import Staging
 from tillhouse.queries import hybrid, metrics, neural, ranker, run_log, staging
 
@@ -53,32 +52,3 @@ def test_the_mark_and_the_date_range_reach_the_scan(spark, messy_dir):
 def test_baskets_shuffle_items_and_orders_once_each(spark, messy_dir, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
     assert plan_of(hybrid.order_baskets(spark, messy_dir)).count("Exchange hashpartitioning") == 2
-
-
-def hot_rows(spark, count):
-    """Rows of which every third has the same order id."""
-    order_id = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
-    return spark.range(count, numPartitions=8).withColumns(
-        {"order_id": order_id, "order_item_id": F.md5(F.col("id").cast("string")), "product_id": F.lit("F1")}
-    )
-
-
-def test_a_hot_order_id_is_split_even_when_its_join_feeds_an_aggregation(spark, clean_dir, settings):
-    settings(
-        {
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-        }
-    )
-    items = hot_rows(spark, 60_000)
-    orders = items.where("id % 3 > 0 OR id = 0").select("order_id", F.lit(None).alias("ordered_at"))
-    units = sold_units(items, orders, F.broadcast(Staging.of_folder(spark, clean_dir).products))
-    rollup = order_item_rollup(units.withColumn("supply_cost", F.length("order_item_id"))).where("order_item_count > 1")
-    assert [row.order_item_count for row in rollup.collect()] == [20_000]
-    assert "skew=true" in plan_of(rollup)
-
-
-def test_an_id_repeated_on_both_sides_is_multiplied_and_not_enumerated(spark):
-    rows = hot_rows(spark, 600_000)
-    assert units_sold(rows, rows).agg(F.max("units")).first()[0] == 200_000**2

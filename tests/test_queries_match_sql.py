@@ -3,6 +3,7 @@
 import pytest
 
 from tests.compare import assert_matches_sql
+from tillhouse.operators.joins import SMALL_TABLE_SETTING
 from tillhouse.queries import (
     csv_files,
     csv_files_sql,
@@ -108,7 +109,10 @@ STATEMENTS_BUT_FOR_THE_CLOCK = {
 
 
 @pytest.fixture(params=["sample_dir", "messy_dir"])
-def data_dir(request):
+def data_dir(request, settings):
+    """The generated tables as they are, and the messy ones as if they were too large for any shortcut."""
+    if request.param == "messy_dir":
+        settings({SMALL_TABLE_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     return request.getfixturevalue(request.param)
 
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.cafe import at, on
 from tests.compare import assert_rows
-from tillhouse.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from tillhouse.session import concurrently
+from tillhouse.sources.folders import Folder
+from tillhouse.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope, shared_folder
 from tillhouse.sources.tables import BatchTable, Change, MonthlyTable, Table
 
 SCHEMA = "id string, time timestamp_ntz, note string"
@@ -39,38 +41,39 @@ def test_an_absent_table_reads_as_empty(spark, tmp_path):
 
 def test_upsert_replaces_by_key_and_keeps_repeats_and_null_keys(table, frame):
     batch = [("b", MARCH, "new"), ("b", MARCH, "new"), (None, None, "new")]
-    assert table.upsert(frame(SCHEMA, batch), ["id"]) == Change(rows_written=3, rows_replaced=2, table_rows=5)
+    assert table.upsert(frame(SCHEMA, batch), "id") == Change(rows_written=3, rows_replaced=2, table_rows=5)
     assert_rows(table.read(), [STORED[0], STORED[3], *batch])
 
 
-def test_upsert_can_match_null_keys(table, frame):
-    table.upsert(frame(SCHEMA, [(None, MARCH, "new")]), ["id"], nulls_match=True)
-    assert_rows(table.read(), [*STORED[:3], (None, MARCH, "new")])
+def test_null_is_a_value_in_a_key_of_several_columns(table, frame):
+    batch = [(None, None, "new"), ("a", None, "new")]
+    table.upsert(frame(SCHEMA, batch), "id", "time")
+    assert_rows(table.read(), [*STORED[:3], *batch])
 
 
 def test_upsert_leaves_the_files_of_other_months_alone(table, frame):
     january = data_files(table, 202401)
-    table.upsert(frame(SCHEMA, [("b", FEBRUARY, "new")]), ["id"])
+    table.upsert(frame(SCHEMA, [("b", FEBRUARY, "new")]), "id")
     assert data_files(table, 202401) == january
 
 
 def test_upsert_of_new_keys_rewrites_nothing(table, frame):
     before = data_files(table)
-    assert table.upsert(frame(SCHEMA, [("c", FEBRUARY, "new")]), ["id"]) == Change(1, 0, 5)
-    assert table.upsert(frame(SCHEMA, []), ["id"]) == Change(0, 0, 5)
+    assert table.upsert(frame(SCHEMA, [("c", FEBRUARY, "new")]), "id") == Change(1, 0, 5)
+    assert table.upsert(frame(SCHEMA, []), "id") == Change(0, 0, 5)
     assert before < data_files(table)
 
 
 def test_latest_time_passes_over_an_emptied_month(table, frame):
     assert table.latest_time() == FEBRUARY
-    table.upsert(frame(SCHEMA, [("b", None, "new")]), ["id"])
+    table.upsert(frame(SCHEMA, [("b", None, "new")]), "id")
     assert table.latest_time() == JANUARY
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     note = F.when(F.col("id") == 3, F.raise_error(F.lit("disk full"))).otherwise("new")
     failing = spark.range(4).select(F.lit("a").alias("id"), F.lit(None).cast("timestamp_ntz").alias("time"), note.alias("note"))
-    for write in (table.append, lambda rows: table.upsert(rows, ["id"])):
+    for write in (table.append, lambda rows: table.upsert(rows, "id")):
         with pytest.raises(SparkRuntimeException, match="disk full"):
             write(failing)
         assert_rows(table.read(), STORED)
@@ -122,6 +125,13 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in name for name in files)
 
 
+def test_a_scope_removes_the_scratch_folders_made_in_it_and_no_others(spark):
+    earlier = scratch_folder(spark, "earlier")
+    with scratch_scope():
+        inner = [scratch_folder(spark, "inner"), *concurrently(spark, [lambda: scratch_folder(spark, "thread")])]
+    assert [Folder(spark, path).exists() for path in (earlier, *inner)] == [True, False, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

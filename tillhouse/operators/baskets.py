@@ -6,7 +6,7 @@ An item is a product name, compared exactly. A line is a unit sold of a named pr
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.facts import of_orders, units_sold
+from tillhouse.operators.facts import units_sold
 from tillhouse.session import task_count
 from tillhouse.sources.scratch import materialize
 
@@ -40,7 +40,8 @@ def order_baskets(items: DataFrame, orders: DataFrame, products: DataFrame) -> D
     Tasks merge an order's items before the one shuffle, and the order is looked up once per basket.
     """
     named = items.join(named_products(products), "product_id")
-    return of_orders(named.groupBy("order_id").agg(F.sort_array(F.collect_set("item")).alias("basket")), orders)
+    baskets = named.groupBy("order_id").agg(F.sort_array(F.collect_set("item")).alias("basket"))
+    return baskets.join(orders.select("order_id").distinct(), "order_id")
 
 
 def shared_orders(baskets: DataFrame, weight: Column | None = None, chunk_items: int = _CHUNK_ITEMS) -> DataFrame:

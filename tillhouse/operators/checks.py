@@ -1,7 +1,7 @@
 """Data checks. `violations` lists what breaks one check; `run_checks` counts failures for many at once."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import ClassVar
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import CharType, StringType, VarcharType
 
+from tillhouse.operators.joins import skew_join
 from tillhouse.session import local_frame
 
 Tables = Mapping[str, DataFrame]
@@ -87,16 +88,16 @@ class Relationship(Check):
 
     def violations(self, tables: Tables) -> DataFrame:
         filled = tables[self.table].where(F.col(self.column).isNotNull())
-        return filled.join(self._parents(tables), F.col(self.column) == F.col("parent_key"), "left_anti")
+        return skew_join(filled, self._parents(tables), self.column, "left_anti").select(*filled.columns)
 
-    def mark_orphans(self, rows: DataFrame, tables: Tables) -> DataFrame:
-        """`rows` with a flag `is_orphan`."""
-        matched = rows.join(self._parents(tables), F.col(self.column) == F.col("parent_key"), "left")
-        is_orphan = F.col(self.column).isNotNull() & F.col("parent_key").isNull()
-        return matched.withColumn("is_orphan", is_orphan).drop("parent_key")
+    def mark_orphans(self, rows: DataFrame, tables: Tables, join: Callable[..., DataFrame] = skew_join) -> DataFrame:
+        """`rows` with a flag `is_orphan`. A plain `join` will do where no key repeats among them."""
+        matched = join(rows, self._parents(tables).withColumn("has_parent", F.lit(True)), self.column, "left")
+        is_orphan = F.col(self.column).isNotNull() & F.col("has_parent").isNull()
+        return matched.select(*rows.columns, is_orphan.alias("is_orphan"))
 
     def _parents(self, tables: Tables) -> DataFrame:
-        return tables[self.parent_table].select(F.col(self.parent_column).alias("parent_key")).distinct()
+        return tables[self.parent_table].select(F.col(self.parent_column).alias(self.column)).distinct()
 
 
 @dataclass(frozen=True)
@@ -161,7 +162,7 @@ def _count_orphans(tables: Tables, check: Relationship) -> DataFrame:
     """Keys are counted before they are looked up, so a hot key reaches the join as one row."""
     keys = tables[check.table].groupBy(check.column).agg(F.count("*").alias("occurrences"))
     orphans = F.sum(F.when(F.col("is_orphan"), F.col("occurrences")))
-    return _summarize(check.mark_orphans(keys, tables), {check: orphans})
+    return _summarize(check.mark_orphans(keys, tables, DataFrame.join), {check: orphans})
 
 
 def _summarize(groups: DataFrame, failures: Mapping[Check, Column]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import wall_time
 from tillhouse.functions.money import MONEY_TOTAL, total
+from tillhouse.operators.joins import skew_join
 from tillhouse.operators.staging import Staging
 from tillhouse.sources import schemas
 
@@ -36,7 +37,7 @@ def _with_listing(items: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _with_supply_cost(items: DataFrame, supplies: DataFrame) -> DataFrame:
-    return items.join(product_supply_cost(supplies), "product_id", "left")
+    return skew_join(items, product_supply_cost(supplies), "product_id", "left")
 
 
 def with_product_details(items: DataFrame, products: DataFrame, supplies: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def with_product_details(items: DataFrame, products: DataFrame, supplies: DataFr
 
 def sold_units(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Item facts without their supply cost, which is all that the recommenders learn from."""
-    return _with_listing(items.join(orders.select("order_id", "ordered_at"), "order_id"), products)
+    return _with_listing(skew_join(items, orders.select("order_id", "ordered_at"), "order_id"), products)
 
 
 def item_facts(items: DataFrame, orders: DataFrame, products: DataFrame, supplies: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def order_item_rollup(facts: DataFrame) -> DataFrame:
 
 def order_facts(orders: DataFrame, rollup: DataFrame) -> DataFrame:
     """Every order with its amounts and its measures from `order_item_rollup`, which are 0 without items."""
-    return orders.join(rollup, "order_id", "left").select(
+    return skew_join(orders, rollup, "order_id", "left").select(
         "order_id",
         "customer_id",
         "store_id",
@@ -104,11 +105,6 @@ def staged_order_facts(staging: Staging) -> DataFrame:
     return order_facts(staging.orders, staged_item_rollup(staging))
 
 
-def of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    """The rows whose order id occurs in `orders`. The ids are made distinct, as Spark cannot split that side."""
-    return rows.join(orders.select("order_id").distinct(), "order_id", "left_semi")
-
-
 def newer_than(rows: DataFrame, time_column: str, mark: datetime | None) -> DataFrame:
     """The rows strictly later than a high-water mark, or all without one. The filter reaches the scan."""
     return rows if mark is None else rows.where(F.col(time_column) > wall_time(mark))

@@ -1,12 +1,10 @@
 """Ranks and positions that need no sort on a single machine."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.session import local_frame
 from tillhouse.sources.scratch import materialize
 
 
@@ -30,11 +28,13 @@ def number_in_order(rows: DataFrame, key: str, number: str) -> tuple[DataFrame,
     ranged = materialize(
         rows.orderBy(key).withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
     )
-    ranges = sorted(ranged.groupBy("range").agg(F.count("*").alias("rows"), F.min("serial").alias("first")).collect())
-    starts = [0, *accumulate(part.rows for part in ranges)]
-    shifts = [(part.range, start - part.first) for part, start in zip(ranges, starts, strict=False)]
-    numbered = ranged.join(local_frame(rows.sparkSession, shifts, "range int, shift bigint"), "range")
-    return numbered.select(*rows.columns, (F.col("serial") + F.col("shift")).alias(number)), starts[-1]
+    shifts, count = {}, 0
+    for part, length, first_serial in sorted(ranged.groupBy("range").agg(F.count("*"), F.min("serial")).collect()):
+        shifts[part] = count - first_serial
+        count += length
+    by_range = ", ".join(f"{shifts.get(part, 0)}L" for part in range(max(shifts, default=0) + 1))
+    shift = F.get(F.expr(f"array({by_range})"), F.col("range"))
+    return ranged.select(*rows.columns, (F.col("serial") + shift).alias(number)), count
 
 
 def encode_ids(rows: DataFrame, column: str, number: str) -> tuple[DataFrame, int]:

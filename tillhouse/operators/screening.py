@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.checks import Relationship
+from tillhouse.operators.joins import skew_join
 from tillhouse.sources.scratch import materialize
 
 KEPT = "kept"
@@ -63,7 +64,7 @@ def _versions(raw: DataFrame, key: str) -> DataFrame:
         )
     )
     contested = versions.groupBy(key).count().where(F.col("count") > 1)
-    return versions.join(contested.select(key, F.lit(True).alias("has_rivals")), key, "left")
+    return skew_join(versions, contested.select(key, F.lit(True).alias("has_rivals")), key, "left")
 
 
 def _with_outcome(versions: DataFrame, columns: list[str], key: str, faults: Mapping[str, Column]) -> DataFrame:

@@ -12,4 +12,4 @@ from tillhouse.sources.tables import Change
 def upsert_customer_batch(warehouse: Warehouse, raw_customers: DataFrame, run: Run) -> Change:
     """Let newly landed customer rows replace the stored rows of their ids. Other rows keep their stamps."""
     batch = with_audit_columns(stage_customers(raw_customers, "landed_on"), run.invocation_id, run.started_at)
-    return warehouse.customers.upsert(batch, ["customer_id"])
+    return warehouse.customers.upsert(batch, "customer_id")

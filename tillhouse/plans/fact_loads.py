@@ -13,10 +13,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from tillhouse.operators import facts
+from tillhouse.operators.joins import sieved
 from tillhouse.operators.staging import Staging
 from tillhouse.plans.runs import Run, Step
 from tillhouse.plans.warehouse import FactTable, Warehouse
 from tillhouse.sources.landing import RawTables
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.tables import Change
 
 
@@ -58,7 +60,8 @@ def load_item_facts(warehouse: Warehouse, staging: Staging, run: Run) -> Load:
 
     def build(mark: datetime | None) -> DataFrame:
         orders = facts.newer_than(staging.orders, "ordered_at", mark)
-        return facts.item_facts(staging.items, orders, staging.products, staging.supplies)
+        wanted = staging.items if mark is None else sieved(staging.items, orders, "order_id")
+        return facts.item_facts(wanted, orders, staging.products, staging.supplies)
 
     return load_incrementally(warehouse.item_facts, build, run)
 
@@ -69,12 +72,13 @@ def load_order_facts(warehouse: Warehouse, staging: Staging, run: Run) -> Load:
     def build(mark: datetime | None) -> DataFrame:
         orders = facts.newer_than(staging.orders, "ordered_at", mark)
         items = warehouse.item_facts.read()
-        wanted = items if mark is None else facts.of_orders(items, orders)
+        wanted = items if mark is None else sieved(items, orders, "order_id")
         return facts.order_facts(orders, facts.order_item_rollup(wanted))
 
     return load_incrementally(warehouse.order_facts, build, run)
 
 
+@scratch_scope()
 def load_incrementally(table: FactTable, build: Callable[[datetime | None], DataFrame], run: Run) -> Load:
     """Upsert the rows that `build` makes from the table's mark, or write them all on a first or full load."""
     started = time.monotonic()
@@ -86,5 +90,5 @@ def load_incrementally(table: FactTable, build: Callable[[datetime | None], Data
         written = table.count()
         change = Change(written, rows_before, written)
     else:
-        change = table.upsert(rows, [table.key])
+        change = table.upsert(rows, table.key)
     return Load(table.name, mark, change, time.monotonic() - started)

@@ -6,7 +6,6 @@ from pyspark.sql import SparkSession
 
 from tillhouse.operators.staging import DRINK_TYPE, FOOD_TYPE, Staging
 from tillhouse.plans.runs import RunLog
-from tillhouse.session import tune
 from tillhouse.sources import schemas
 from tillhouse.sources.landing import RawTables
 from tillhouse.sources.scratch import scratch_folder
@@ -28,7 +27,7 @@ class Warehouse:
     def __init__(
         self, spark: SparkSession, root: str, food_type: str = FOOD_TYPE, drink_type: str = DRINK_TYPE
     ) -> None:
-        self.spark = tune(spark)
+        self.spark = spark
         self.root = root
         self._product_types = (food_type, drink_type)
         marts = f"{root}/marts"

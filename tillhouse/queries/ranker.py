@@ -55,8 +55,8 @@ def ranker_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranker_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out sample with the ranker's purchase probability and predicted class."""
     samples = materialize(ranker_samples(spark, data_dir), partition_by="split")
-    held_out = samples.where(F.col("split") == "test").drop("split")
-    return Ranker.fit(ranker.count_samples(samples)).predict(held_out)
+    counts, is_held_out = ranker.count_samples(samples), F.col("split") == "test"
+    return Ranker.fit(counts).predict_counted(samples.where(is_held_out).drop("split"), counts.where(is_held_out))
 
 
 def ranker_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

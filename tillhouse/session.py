@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -10,30 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-RECOMMENDED_SETTINGS = {
-    # Most joins on order_id feed an aggregation on order_id. Spark would rather keep their shared
-    # partitioning than split a hot key; this makes it split, at no cost when there is no skew.
+SESSION_SETTINGS = {
+    # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
-_NEW_SESSION_SETTINGS = {
-    "spark.ui.enabled": "false",
+    # Training writes a checkpoint per epoch and needs only the last.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for the library's jobs. Leave `master` out when spark-submit chooses it."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**_NEW_SESSION_SETTINGS, **(settings or {})})
-    return tune((builder.master(master) if master else builder).getOrCreate())
+    """A session suited to the library's jobs, though any other will do. Under spark-submit, leave `master` out."""
+    builder = SparkSession.builder.appName("tillhouse").config(map={**SESSION_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply the recommended settings that the session's owner has not decided on."""
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files and tables that `rows` are computed from. No job is run."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
 def task_count(spark: SparkSession) -> int:
@@ -47,7 +45,7 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     Results come in the order of `actions`. A failure is raised once every action has ended.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 

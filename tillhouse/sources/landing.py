@@ -8,7 +8,6 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.session import tune
 from tillhouse.sources import schemas
 
 
@@ -19,7 +18,7 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema, so that planning opens no file."""
-    return tune(spark).read.schema(schemas.INPUTS[name]).parquet(input_path(data_dir, name))
+    return spark.read.schema(schemas.INPUTS[name]).parquet(input_path(data_dir, name))
 
 
 class RawTables:

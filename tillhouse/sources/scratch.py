@@ -5,6 +5,9 @@ Nothing lives only on an executor, so losing one costs no more than its running
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,13 +15,15 @@ from tillhouse.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without naming one."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tillhouse-")
     if context.getCheckpointDir() is None:
@@ -27,14 +32,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder that lasts until the application ends, and return its path."""
+    """Make a new, empty folder and return its path. It lasts as long as the `scratch_scope` or the application."""
     path = f"{shared_folder(spark).rstrip('/')}/tillhouse-{label}-{uuid.uuid4().hex}"
     made = Folder(spark, path)
     made.file_system.mkdirs(made.location)
-    made.file_system.deleteOnExit(made.location)
+    if (scope := _made_in_scope.get()) is None:
+        made.file_system.deleteOnExit(made.location)
+    else:
+        scope.append(made)
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within a block when it ends, so that a long-running job leaves none."""
+    made: list[Folder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.file_system.delete(folder.location, True)
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once, write them to scratch space and read them back.
 

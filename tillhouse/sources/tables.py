@@ -5,18 +5,20 @@ append or upsert leaves the table as it was. Plain Parquet has no transaction lo
 writer at a time, and the commit itself is not atomic across partitions.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date, datetime
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import wall_time
+from tillhouse.operators.joins import skew_join, with_keys_of
 from tillhouse.session import concurrently, local_frame
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_scope
 
 
 class Change(NamedTuple):
@@ -104,43 +106,41 @@ class PartitionedTable(Table):
         self._partition = partition
         self._partition_value = value
 
-    def upsert(self, batch: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> Change:
+    @scratch_scope()
+    def upsert(self, batch: DataFrame, *keys: str) -> Change:
         """Remove every stored row that shares its key with a batch row, then add the batch whole.
 
-        Repeats within the batch stay, and a null key matches nothing unless `nulls_match`. Only the key
-        columns of the whole table are read; partitions without a match or a new row are left alone.
+        Repeats within the batch stay. A null key matches nothing, but in a key of several columns null is
+        a value like any other. Only the key of the whole table is read, and partitions without a match or
+        a new row are left alone.
         """
-        batch = materialize(self._conform(batch))
-        batch_keys = batch.select(*(F.col(key).alias(f"new_{key}") for key in keys)).distinct()
-        same_key = [
-            F.col(key).eqNullSafe(F.col(f"new_{key}")) if nulls_match else F.col(key) == F.col(f"new_{key}")
-            for key in keys
-        ]
-        tallies = self._tally(batch, batch_keys, same_key)
-        written, replaced, stored = (
-            sum(tally[name] for tally in tallies) for name in ("written", "replaced", "stored")
-        )
-        if replaced:
-            touched = [tally[self._partition] for tally in tallies if tally.replaced or tally.written]
-            survivors = self._read_partitions(touched).join(batch_keys, same_key, "left_anti")
-            self._overwrite_partitions(survivors.unionByName(batch))
-            self._empty_partitions(
-                [tally[self._partition] for tally in tallies if tally.stored + tally.written == tally.replaced]
-            )
-        elif written or not self.exists():
+        key = (F.col(keys[0]) if len(keys) == 1 else F.struct(*keys)).alias("row_key")
+        batch, stored = materialize(self._conform(batch)), self._scan_with_partition()
+        outdated = with_keys_of(stored.select(key, self._partition), batch.select(key), "row_key")
+        if self.exists():
+            outdated = materialize(outdated)
+        changes = self._changes(written=self._placed(batch), replaced=outdated, stored=stored)
+        total = Change(*map(sum, zip(Change(0, 0, 0), *changes.values(), strict=True)))
+
+        if total.rows_replaced:
+            touched = [value for value, change in changes.items() if change.rows_written or change.rows_replaced]
+            rows = self._read_partitions(touched).select("*", key)
+            survivors = skew_join(rows, outdated.select("row_key").distinct(), "row_key", "left_anti")
+            self._overwrite_partitions(survivors.drop("row_key").unionByName(batch))
+            self._empty_partitions([value for value, change in changes.items() if change.table_rows == 0])
+        elif total.rows_written or not self.exists():
             self.append(batch)
-        return Change(written, replaced, stored + written - replaced)
-
-    def _tally(self, batch: DataFrame, batch_keys: DataFrame, same_key: list[Column]) -> list:
-        """One row per partition: the rows it stores, would lose to the batch and would gain from it."""
-        old = (
-            self._scan_with_partition()
-            .join(batch_keys.withColumn("replaced", F.lit(True)), same_key, "left")
-            .select(self._partition, "replaced", F.lit(True).alias("stored"))
-        )
-        new = batch.select(F.expr(self._partition_value).alias(self._partition), F.lit(True).alias("written"))
-        counts = [F.count(name).alias(name) for name in ("written", "replaced", "stored")]
-        return old.unionByName(new, allowMissingColumns=True).groupBy(self._partition).agg(*counts).collect()
+        return total
+
+    def _changes(self, **kinds: DataFrame) -> dict[int, Change]:
+        """What an upsert does to each partition, from the rows `written`, `replaced` and `stored`."""
+        tagged = [rows.select(self._partition, F.lit(kind).alias("kind")) for kind, rows in kinds.items()]
+        written, replaced, stored = (F.count_if(F.col("kind") == kind) for kind in ("written", "replaced", "stored"))
+        counts = reduce(DataFrame.union, tagged).groupBy(self._partition).agg(written, replaced, stored + written - replaced)
+        return {value: Change(*change) for value, *change in counts.collect()}
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self._partition, F.expr(self._partition_value))
 
     def _partitions(self) -> list[int]:
         names = Folder(self.spark, self.path).names(self._data_pattern())
@@ -167,8 +167,7 @@ class PartitionedTable(Table):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers small partitions into few files and splits a hot one over many tasks.
-        placed = self._conform(rows).withColumn(self._partition, F.expr(self._partition_value))
-        return placed.hint("rebalance", self._partition).write.partitionBy(self._partition)
+        return self._placed(self._conform(rows)).hint("rebalance", self._partition).write.partitionBy(self._partition)
 
 
 class MonthlyTable(PartitionedTable):

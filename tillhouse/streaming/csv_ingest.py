@@ -4,7 +4,6 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.csv_records import judge_records, typed_records
 from tillhouse.session import concurrently
@@ -36,8 +35,8 @@ class CsvIngest(StreamJob):
         set_aside = self.quarantine.read().drop("line")
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [*loaded, set_aside])
 
-    def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        return judge_records(lines).writeStream.foreachBatch(self._apply)
+    def _prepare(self, lines: DataFrame) -> DataFrame:
+        return judge_records(lines)
 
     def _apply(self, judged: DataFrame, batch_id: int) -> None:
         is_sound = F.col("outcome") == "loaded"

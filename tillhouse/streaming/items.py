@@ -4,10 +4,10 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.baskets import named_products, shared_orders
-from tillhouse.operators.facts import of_orders, with_product_details
+from tillhouse.operators.facts import with_product_details
+from tillhouse.operators.joins import skew_join, with_keys_of
 from tillhouse.operators.staging import stage_items, stage_orders
 from tillhouse.sources.schemas import ITEM_FACTS, column_names
 from tillhouse.sources.tables import BatchTable, PartitionedTable
@@ -47,11 +47,11 @@ class ItemFacts(StreamJob):
     def result(self) -> DataFrame:
         return self.facts.read()
 
-    def _writer(self, raw_items: DataFrame, raw_orders: DataFrame) -> DataStreamWriter:
+    def _prepare(self, raw_items: DataFrame, raw_orders: DataFrame) -> DataFrame:
         items = stage_items(raw_items, "landed_on").withColumnRenamed("landed_on", "item_landed_on")
         orders = stage_orders(raw_orders, "landed_on").withColumnRenamed("landed_on", "order_landed_on")
         both = items.unionByName(orders, allowMissingColumns=True).where("order_id IS NOT NULL")
-        return both.select(*column_names(self.arrivals.schema)).writeStream.foreachBatch(self._apply)
+        return both.select(*column_names(self.arrivals.schema))
 
     def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
         new = self.arrivals.write_batch(arrivals, batch_id)
@@ -67,7 +67,7 @@ class ItemFacts(StreamJob):
         items = items_from.where(F.col("item_landed_on") >= since).drop("ordered_at", "order_landed_on")
         orders = orders_from.where(F.col("order_landed_on") >= since)
         in_time = F.abs(F.date_diff("item_landed_on", "order_landed_on")) <= self.max_days_apart
-        return items.join(orders.select("order_id", "ordered_at", "order_landed_on"), "order_id").where(in_time)
+        return skew_join(items, orders.select("order_id", "ordered_at", "order_landed_on"), "order_id").where(in_time)
 
 
 class CoPurchaseCounts(StreamJob):
@@ -90,11 +90,11 @@ class CoPurchaseCounts(StreamJob):
     def result(self) -> DataFrame:
         return self.counts.read().drop("batch_id")
 
-    def _writer(self, raw_items: DataFrame) -> DataStreamWriter:
-        return stage_items(raw_items).where("order_id IS NOT NULL").writeStream.foreachBatch(self._apply)
+    def _prepare(self, raw_items: DataFrame) -> DataFrame:
+        return stage_items(raw_items).where("order_id IS NOT NULL")
 
     def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
-        known = of_orders(self.baskets.read_before(batch_id), arrivals)
+        known = with_keys_of(self.baskets.read_before(batch_id), arrivals, "order_id")
         entries = known.select("order_id", F.explode("basket").alias("item"), F.lit(True).alias("is_known")).unionByName(
             arrivals.join(self.names, "product_id").select("order_id", "item", F.lit(False).alias("is_known"))
         )

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.tables import PartitionedTable
 
 
@@ -24,7 +25,12 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job: at an interval such as '1 minute', or by default until it has caught up."""
-        writer = self._writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = (
+            self._prepare(*streams)
+            .writeStream.outputMode("update")
+            .foreachBatch(scratch_scope()(self._apply))
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+        )
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     @abstractmethod
@@ -32,8 +38,12 @@ class StreamJob(ABC):
         """The table that the job keeps current, as it stands."""
 
     @abstractmethod
-    def _writer(self, *streams: DataFrame) -> DataStreamWriter:
-        """The job's query over its input streams."""
+    def _prepare(self, *streams: DataFrame) -> DataFrame:
+        """The streaming query over the job's inputs."""
+
+    @abstractmethod
+    def _apply(self, rows: DataFrame, batch_id: int, /) -> None:
+        """Bring the tables up to date with one micro-batch of that query."""
 
 
 def add_once(totals: PartitionedTable, increments: DataFrame, keys: Sequence[str], batch_id: int) -> None:
@@ -42,4 +52,4 @@ def add_once(totals: PartitionedTable, increments: DataFrame, keys: Sequence[str
     stored = totals.read().select(*keys, F.struct(*counts, "batch_id").alias("stored"))
     pending = increments.join(stored, list(keys), "left").where(~F.col("stored.batch_id").eqNullSafe(batch_id))
     sums = {count: F.col(count) + F.zeroifnull(f"stored.{count}") for count in counts}
-    totals.upsert(pending.withColumns({**sums, "batch_id": F.lit(batch_id)}), keys)
+    totals.upsert(pending.withColumns({**sums, "batch_id": F.lit(batch_id)}), *keys)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.run_log import is_failure, is_success, logged_steps
 from tillhouse.sources.tables import MonthlyTable
@@ -30,8 +29,8 @@ class JobHealth(StreamJob):
     def result(self) -> DataFrame:
         return self.windows.read()
 
-    def _writer(self, log: DataFrame) -> DataStreamWriter:
-        windows = (
+    def _prepare(self, log: DataFrame) -> DataFrame:
+        return (
             logged_steps(log)
             .groupBy(F.window("run_started_at", f"{self.window_days} days", "1 day"), "job_name")
             .agg(
@@ -42,7 +41,6 @@ class JobHealth(StreamJob):
             )
             .withColumn("window_start", F.col("window.start").cast("date"))
         )
-        return windows.writeStream.outputMode("update").foreachBatch(self._apply)
 
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
-        self.windows.upsert(changed, ["window_start", "job_name"], nulls_match=True)
+        self.windows.upsert(changed, "window_start", "job_name")

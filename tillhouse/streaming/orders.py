@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.dates import period_start
-from tillhouse.operators.facts import of_orders
+from tillhouse.operators.joins import sieved, with_keys_of
 from tillhouse.operators.metrics import metric_query
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.operators.staging import stage_orders
@@ -35,14 +34,14 @@ class LatestOrders(StreamJob):
     def result(self) -> DataFrame:
         return self.orders.read()
 
-    def _writer(self, raw_orders: DataFrame) -> DataStreamWriter:
+    def _prepare(self, raw_orders: DataFrame) -> DataFrame:
         staged = stage_orders(raw_orders, "landed_on").where("order_id IS NOT NULL")
-        return staged.select(*column_names(self.SCHEMA)).writeStream.foreachBatch(self._apply)
+        return staged.select(*column_names(self.SCHEMA))
 
     def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
-        rivals = of_orders(self.orders.read(), arrivals).unionByName(arrivals)
+        rivals = with_keys_of(self.orders.read(), arrivals, "order_id").unionByName(arrivals)
         latest = top_per_group(rivals, ["order_id"], [F.desc_nulls_last(name) for name in VERSION_ORDER], 1)
-        self.orders.upsert(latest, ["order_id"])
+        self.orders.upsert(latest, "order_id")
 
 
 class DailyRevenue(StreamJob):
@@ -63,9 +62,9 @@ class DailyRevenue(StreamJob):
     def result(self) -> DataFrame:
         return self.days.read()
 
-    def _writer(self, raw_orders: DataFrame) -> DataStreamWriter:
+    def _prepare(self, raw_orders: DataFrame) -> DataFrame:
         in_time = F.date_diff("landed_on", period_start("ordered_at", "day")) <= self.max_days_late
-        return raw_orders.where(in_time).writeStream.foreachBatch(self._apply)
+        return raw_orders.where(in_time)
 
     def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
         first_open_day = arrivals.agg(F.min(period_start("ordered_at", "day"))).first()[0]
@@ -75,7 +74,7 @@ class DailyRevenue(StreamJob):
         self.accepted.append(arrivals)
         orders = stage_orders(self.accepted.read_since(first_open_day).distinct())
         days = metric_query(orders, ("revenue", "order_volume"), ["store_id"], "day", period_name="order_date")
-        self.days.upsert(days, ["order_date"])
+        self.days.upsert(days, "order_date")
 
 
 class OrderChecks(StreamJob):
@@ -98,12 +97,12 @@ class OrderChecks(StreamJob):
     def result(self) -> DataFrame:
         return self.days.read().drop("batch_id")
 
-    def _writer(self, raw_orders: DataFrame) -> DataStreamWriter:
-        return stage_orders(raw_orders, "landed_on").writeStream.foreachBatch(self._apply)
+    def _prepare(self, raw_orders: DataFrame) -> DataFrame:
+        return stage_orders(raw_orders, "landed_on")
 
     def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
         ids = arrivals.where("order_id IS NOT NULL").groupBy("order_id").agg(F.min("landed_on").alias("landed_on"))
-        known = self.seen_ids.read_before(batch_id).join(ids, "order_id", "left_semi")
+        known = sieved(self.seen_ids.read_before(batch_id), arrivals, "order_id")
         new_ids = self.seen_ids.write_batch(ids.join(known, "order_id", "left_anti"), batch_id)
         counts = (
             ORDER_HAS_CUSTOMER.mark_orphans(arrivals, {"stg_customer": self.customers})

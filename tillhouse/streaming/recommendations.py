@@ -1,7 +1,6 @@
 """Answering recommendation requests as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.recommenders.hybrid import DEFAULT_WEIGHTS, HybridModel, Weights
 from tillhouse.recommenders.requests import TOP_N
@@ -24,8 +23,8 @@ class Recommendations(StreamJob):
     def result(self) -> DataFrame:
         return self.answers.read()
 
-    def _writer(self, requests: DataFrame) -> DataStreamWriter:
-        return requests.writeStream.foreachBatch(self._apply)
+    def _prepare(self, requests: DataFrame) -> DataFrame:
+        return requests
 
     def _apply(self, requests: DataFrame, batch_id: int) -> None:
         self.answers.write_batch(self.model.recommend(requests, self.weights, self.count), batch_id)
