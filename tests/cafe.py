@@ -196,7 +196,9 @@ def write_messy_cafe(folder: Path) -> str:
     return write_tables(
         folder,
         {
-            "raw_customers": [(maybe(f"c{draw.randrange(8)}"), *pick(["Ada", ""]), landing(moment())) for _ in range(30)],
+            "raw_customers": [
+                (maybe(f"c{draw.randrange(8)}"), *pick(["Ada", ""]), landing(moment())) for _ in range(30)
+            ],
             "raw_stores": [
                 ("s0", "Harbour", at("2020-03-04 23:59:59.999999"), Decimal("0.06")),
                 ("s1", None, None, None),

@@ -15,7 +15,9 @@ FILES = {
     "raw_stores": "id,name,opened_at,tax_rate\ns1,Harbour,2020-03-04T09:30:00,0.06\n",
     "raw_products": 'sku,name,type,price,description\nF1,toastie,food,1000,"cheese, tomato"\nB1,latte,beverage,450,\n',
     "raw_supplies": "id,name,cost,perishable,sku\nu1,bread,120,True,F1\n",
-    "raw_orders": "id,store_id,customer,ordered_at,subtotal,tax_paid,order_total\no1,s1,c1,2024-06-30T08:00:00,1450,87,1537\n",
+    "raw_orders": (
+        "id,store_id,customer,ordered_at,subtotal,tax_paid,order_total\no1,s1,c1,2024-06-30T08:00:00,1450,87,1537\n"
+    ),
     "raw_items": "id,order_id,sku\ni1,o1,F1\ni2,o1,B1\n",
 }
 
@@ -61,7 +63,8 @@ def test_a_rejected_file_gives_a_failing_status(spark, tmp_path):
 def test_trained_models_answer_a_request(warehouse, result_of, tmp_path):
     models = str(tmp_path / "models")
     assert main(["train", "--warehouse", warehouse, "--models", models, "--without", "ranker", "neural"]) == 0
-    assert_rows(result_of("recommend", "--models", models, "--viewed", "toastie").select("rank", "item"), [(1, "latte")])
+    answers = result_of("recommend", "--models", models, "--viewed", "toastie")
+    assert_rows(answers.select("rank", "item"), [(1, "latte")])
     with pytest.raises(ValueError, match="left out of training"):
         main(["recommend", "--models", models, "--method", "boosted"])
 
@@ -73,7 +76,8 @@ def test_saved_models_answer_as_they_did_before(spark, frame, warehouse, messy_d
     fitted.save(str(tmp_path))
     loaded = Recommenders.load(spark, str(tmp_path))
 
-    requests, pair = read_input(spark, messy_dir, "rec_requests"), frame("order_id string, item string", [("o1", "latte")])
+    requests = read_input(spark, messy_dir, "rec_requests")
+    pair = frame("order_id string, item string", [("o1", "latte")])
     for answer in (
         lambda models: models.recommend(requests, "neural_then_boosted"),
         lambda models: models.neural.score(pair),

@@ -72,7 +72,8 @@ def test_lines_keep_their_numbers_across_the_splits_of_a_file(spark, settings, t
 def test_a_file_without_a_schema_is_typed_from_its_values(file_of):
     lines = file_of("n,rate,open,since,huge,note", f"1,7,True,2024-03-10T02:30:00,{'9' * 39},", "-2,010.125,false,,1,x")
     records = inferred_records(lines, "a.csv")
-    assert [kind for _, kind in records.dtypes] == ["bigint", "decimal(5,3)", "boolean", "timestamp_ntz", "string", "string"]
+    types = [kind for _, kind in records.dtypes]
+    assert types == ["bigint", "decimal(5,3)", "boolean", "timestamp_ntz", "string", "string"]
     assert_rows(
         records,
         [

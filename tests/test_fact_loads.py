@@ -36,7 +36,11 @@ def raw(spark, clean_dir):
 @pytest.fixture
 def extended(raw, frame):
     """The clean tables with more rows."""
-    return lambda **more: raw.replacing(**{name: raw[name].union(frame(INPUTS[name], rows)) for name, rows in more.items()})
+
+    def extend(**more):
+        return raw.replacing(**{name: raw[name].union(frame(INPUTS[name], rows)) for name, rows in more.items()})
+
+    return extend
 
 
 def load(warehouse, raw, run):
@@ -91,7 +95,8 @@ def test_each_table_follows_its_own_mark_and_a_full_refresh_recovers_the_rest(wa
         [("o1", "second"), ("o2", "first"), ("o3", "first"), ("new", "second")],
     )
     failed = [step for step in check_marts(warehouse, warehouse.staging(grown), Run()) if step.status == "fail"]
-    assert [(step.table_name, step.step, step.row_count) for step in failed] == [("fact_order_items", "relationships", 1)]
+    (orphans,) = failed
+    assert (orphans.table_name, orphans.step, orphans.row_count) == ("fact_order_items", "relationships", 1)
 
     assert [again.change.rows_written for again in load(warehouse, grown, Run("third"))] == [0, 0]
     refreshed = load(warehouse, grown, Run("fourth", full_refresh=True))

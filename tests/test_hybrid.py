@@ -21,7 +21,13 @@ FACTS = (
     "is_food_item boolean, is_drink_item boolean"
 )
 REQUESTS = "request_id bigint, viewed_item string, basket array<string>"
-MENU = {"A": (10, True, False), "B": (4, False, True), "C": (12, True, False), "D": (6, False, True), "E": (8, False, False)}
+MENU = {
+    "A": (10, True, False),
+    "B": (4, False, True),
+    "C": (12, True, False),
+    "D": (6, False, True),
+    "E": (8, False, False),
+}
 
 
 def lines_of(frame, *orders):
@@ -39,7 +45,7 @@ def model(frame):
 
 
 def test_popularity_counts_lines_and_prices_count_items(model):
-    expected = [("A", 1.0, 0.632456), ("B", 0.6, -1.264911), ("C", 0.4, 1.264911), ("D", 0.4, -0.632456), ("E", 0.0, 0.0)]
+    expected = zip("ABCDE", (1.0, 0.6, 0.4, 0.4, 0.0), (0.632456, -1.264911, 1.264911, -0.632456, 0.0), strict=True)
     assert_rows(model.catalog.items.select("item", "popularity", "price_z"), expected, tolerance=1e-6)
 
 

@@ -69,6 +69,7 @@ def test_vectors_that_meet_too_few_others_still_get_full_lists(frame):
 
 def test_stored_vectors_get_mostly_their_exact_neighbours(spark, sample_dir, messy_dir):
     for data_dir in (sample_dir, messy_dir):
-        found, exact = rows_of(approx_embedding_neighbors(spark, data_dir)), rows_of(embedding_neighbors(spark, data_dir))
+        found = rows_of(approx_embedding_neighbors(spark, data_dir))
+        exact = rows_of(embedding_neighbors(spark, data_dir))
         assert_rows([row[:2] for row in found], [row[:2] for row in exact])
         assert recall(found, exact) >= 0.8

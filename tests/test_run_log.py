@@ -2,9 +2,10 @@
 
 import re
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 
 from tests.cafe import at, on
-from tests.compare import assert_matches_sql, assert_rows, duck, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tillhouse.operators import run_log
 from tillhouse.plans.runs import Run, RunLog, Step
 from tillhouse.queries import run_log as queries
@@ -73,11 +74,12 @@ def test_a_log_pruned_to_nothing_takes_new_runs_until_it_is_reset(spark, frame,
 
 def test_estimated_quantiles_are_real_durations_near_their_place(spark, sample_dir, messy_dir):
     for data_dir in (sample_dir, messy_dir):
-        timed = "select job_name, list(run_duration_seconds order by run_duration_seconds) from job_run_log"
-        rows = duck(data_dir).execute(f"{timed} where job_run_id is not null and run_duration_seconds is not null group by all")
-        durations = dict(rows.fetchall())
+        durations = defaultdict(list)
+        for row in read_input(spark, data_dir, "job_run_log").orderBy("run_duration_seconds").collect():
+            if row.job_run_id is not None and row.run_duration_seconds is not None:
+                durations[row.job_name].append(row.run_duration_seconds)
         estimates = queries.approx_job_duration_quantiles(spark, data_dir).collect()
-        assert {row.job_name: row.timed_runs for row in estimates} == {job: len(runs) for job, runs in durations.items()}
+        assert_rows([row[:2] for row in estimates], [(job, len(runs)) for job, runs in durations.items()])
         for row in estimates:
             runs = durations[row.job_name]
             for share, value in ((0.5, row.p50), (0.95, row.p95), (0.99, row.p99)):

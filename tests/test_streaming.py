@@ -54,7 +54,8 @@ def assert_survives(spark, frame, messy_dir, tmp_path):
 
         def run(kind):
             job = kind(spark, str(tmp_path / "job"), *arguments)
-            job.start(*(spark.readStream.schema(box.schema).parquet(box.path) for box in inboxes.values())).awaitTermination()
+            streams = [spark.readStream.schema(inbox.schema).parquet(inbox.path) for inbox in inboxes.values()]
+            job.start(*streams).awaitTermination()
             return job
 
         for part in range(3):
@@ -79,7 +80,8 @@ def test_resends_in_later_batches_count_once(assert_survives):
 
 
 def test_seen_ids_are_remembered(assert_survives, staging):
-    assert_survives(OrderChecks, [staging.customers], ["raw_orders"], in_landing_order, streams_sql.DAILY_ORDER_VIOLATIONS)
+    sql = streams_sql.DAILY_ORDER_VIOLATIONS
+    assert_survives(OrderChecks, [staging.customers], ["raw_orders"], in_landing_order, sql)
 
 
 def test_items_and_orders_wait_for_each_other(assert_survives, staging):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.cafe import at, on
 from tests.compare import assert_rows
+from tillhouse.functions.dates import wall_time
 from tillhouse.session import concurrently
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope, shared_folder
@@ -72,7 +73,7 @@ def test_latest_time_passes_over_an_emptied_month(table, frame):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     note = F.when(F.col("id") == 3, F.raise_error(F.lit("disk full"))).otherwise("new")
-    failing = spark.range(4).select(F.lit("a").alias("id"), F.lit(None).cast("timestamp_ntz").alias("time"), note.alias("note"))
+    failing = spark.range(4).select(F.lit("a"), wall_time(MARCH), note).toDF("id", "time", "note")
     for write in (table.append, lambda rows: table.upsert(rows, "id")):
         with pytest.raises(SparkRuntimeException, match="disk full"):
             write(failing)
@@ -104,7 +105,9 @@ def test_replace_refuses_a_folder_that_is_not_a_table(spark, frame, tmp_path):
     assert (tmp_path / "accounts.txt").exists()
 
 
-@pytest.mark.parametrize(("cutoff", "kept"), [("2023-01-01", STORED), ("2024-02-15", STORED[1:]), ("2024-02-16", STORED[3:])])
+@pytest.mark.parametrize(
+    ("cutoff", "kept"), [("2023-01-01", STORED), ("2024-02-15", STORED[1:]), ("2024-02-16", STORED[3:])]
+)
 def test_deleted_rows_leave_the_files(spark, table, cutoff, kept):
     table.delete_before(on(cutoff))
     table.delete_before(on(cutoff))

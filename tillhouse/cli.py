@@ -126,7 +126,8 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions in `tillhouse.queries` that return a DataFrame."""
-    modules = [importlib.import_module(found.name) for found in pkgutil.iter_modules(queries.__path__, "tillhouse.queries.")]
+    found = pkgutil.iter_modules(queries.__path__, prefix=f"{queries.__name__}.")
+    modules = [importlib.import_module(module.name) for module in found]
     return {
         name: function
         for module in modules

@@ -173,7 +173,8 @@ def inferred_records(lines: DataFrame, file_name: str) -> DataFrame:
     def stored_type(position: int, inferred: str) -> str:
         if inferred != "decimal":
             return _STORED_TYPES[inferred]
-        digits = [F.max(F.length(F.regexp_extract(F.get("fields", position), r"0*(\d+)\.?(\d*)", part))) for part in (1, 2)]
+        text = F.get("fields", position)
+        digits = [F.max(F.length(F.regexp_extract(text, r"0*(\d+)\.?(\d*)", part))) for part in (1, 2)]
         whole, fraction = records.agg(*digits).first()
         return f"decimal({whole + fraction},{fraction})" if whole + fraction <= _MAX_DECIMAL_DIGITS else "string"
 

@@ -9,11 +9,12 @@ by similarity to nine places and then by id.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.hashing import DEFAULT_SEED, draw_below
@@ -71,40 +72,16 @@ def near_others(
     rows, pool = concurrently(vectors.sparkSession, [vectors.count, partial(materialize, distinct_enough)])
     if rows <= count + 1:
         return nearest_others(vectors, count)
-    queries, candidates = _as_queries(vectors, count), _as_candidates(pool)
-
-    def sample(population: DataFrame, size: int) -> DataFrame:
-        return population.orderBy(F.xxhash64(F.lit(seed), F.lit(size), "id")).limit(size)
-
-    cell_count = min(_MAX_CELLS, math.ceil(4 * math.sqrt(rows)))
-    probes = _as_queries(sample(vectors, _CALIBRATION_QUERIES), count)
-    true_pairs = (
-        nearest(probes, candidates, _CALIBRATION_QUERIES, rows, block_rows=block_rows)
-        .join(probes, "query_id")
-        .join(candidates.withColumnRenamed("vector", "other_vector"), "neighbor_id")
-    )
-    sampled, pairs = concurrently(
-        vectors.sparkSession, [sample(pool.where(F.col("copy_no") == 1), cell_count).toArrow, true_pairs.toArrow]
-    )
-    centres = unit_rows(to_matrix(sampled["vector"]))
-    cells_of = _cells_udf(vectors, centres, _cells_to_meet(pairs, centres, recall))
-
+    cells_of = _fit_cells(vectors, pool, rows, count, recall, seed)
     listed = vectors.join(pool.select("id", F.lit(True).alias("is_candidate")), "id", "left")
-    placed = materialize(listed.withColumn("cells", cells_of("vector"))).withColumn("cell", F.explode("cells"))
-    layout = materialize(
-        placed.groupBy("cell").agg(
-            F.ceil(F.count("*") / block_rows).alias("query_blocks"),
-            F.greatest(F.ceil(F.count("is_candidate") / block_rows), F.lit(1)).alias("candidate_blocks"),
-        )
-    )
-    members = placed.join(layout, "cell")
-    found = materialize(_search(_as_queries(members, count), _as_candidates(members.where("is_candidate"))))
+    found = materialize(_search_cells(materialize(listed.withColumn("cells", cells_of("vector"))), count, block_rows))
+
     full_lists = found.where(F.col("rank") == count)
     short_count = rows - full_lists.count()
     if short_count == 0:
         return found
-    short = queries.join(full_lists, "query_id", "left_anti")
-    exact = nearest(short, candidates, short_count, rows, block_rows=block_rows)
+    short = _as_queries(vectors, count).join(full_lists, "query_id", "left_anti")
+    exact = nearest(short, _as_candidates(pool), short_count, rows, block_rows=block_rows)
     return found.join(full_lists, "query_id", "left_semi").unionByName(exact)
 
 
@@ -194,6 +171,37 @@ def _best_in_tile(queries: pa.Table, candidates: pa.Table, by_cosine: bool) -> p
     )
 
 
+def _search_cells(vectors: DataFrame, count: int, block_rows: int) -> DataFrame:
+    """Search each vector in each of its `cells`. A crowded cell is cut into as many tiles as it needs."""
+    placed = vectors.withColumn("cell", F.explode("cells"))
+    layout = placed.groupBy("cell").agg(
+        F.ceil(F.count("*") / block_rows).alias("query_blocks"),
+        F.greatest(F.ceil(F.count("is_candidate") / block_rows), F.lit(1)).alias("candidate_blocks"),
+    )
+    members = placed.join(materialize(layout), "cell")
+    return _search(_as_queries(members, count), _as_candidates(members.where("is_candidate")))
+
+
+def _fit_cells(
+    vectors: DataFrame, pool: DataFrame, rows: int, count: int, recall: float, seed: int
+) -> Callable[[str], Column]:
+    """A function from a vector to the cells it should join. Only two samples of bounded size are collected."""
+
+    def sample(population: DataFrame, size: int) -> DataFrame:
+        return population.orderBy(F.xxhash64(F.lit(seed), F.lit(size), "id")).limit(size)
+
+    chosen = sample(pool.where(F.col("copy_no") == 1), min(_MAX_CELLS, math.ceil(4 * math.sqrt(rows))))
+    probes, candidates = _as_queries(sample(vectors, _CALIBRATION_QUERIES), count), _as_candidates(pool)
+    true_pairs = (
+        nearest(probes, candidates, _CALIBRATION_QUERIES, rows)
+        .join(probes, "query_id")
+        .join(candidates.withColumnRenamed("vector", "other_vector"), "neighbor_id")
+    )
+    sampled, pairs = concurrently(vectors.sparkSession, [chosen.toArrow, true_pairs.toArrow])
+    centres = unit_rows(to_matrix(sampled["vector"]))
+    return _cells_udf(vectors.sparkSession, centres, _cells_to_meet(pairs, centres, recall))
+
+
 def _cells_to_meet(pairs: pa.Table, centres: np.ndarray, recall: float) -> int:
     """How many of its nearest cells each vector must join for `recall` of the pairs to share one."""
 
@@ -208,9 +216,9 @@ def _cells_to_meet(pairs: pa.Table, centres: np.ndarray, recall: float) -> int:
     return int(np.quantile(needed or [1], recall, method="higher"))
 
 
-def _cells_udf(vectors: DataFrame, centres: np.ndarray, count: int):
+def _cells_udf(spark: SparkSession, centres: np.ndarray, count: int) -> Callable[[str], Column]:
     """A function from a vector to its `count` nearest cells. There are at most `_MAX_CELLS` centres."""
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+    shared = spark.sparkContext.broadcast(centres)
     step = max(1, _SCORES_AT_ONCE // len(centres))
 
     @F.arrow_udf("array<int>")

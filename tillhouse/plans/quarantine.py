@@ -45,6 +45,5 @@ def build_clean_facts(warehouse: Warehouse, raw: RawTables, run: Run) -> DataFra
         rows.groupBy(F.lit(name).alias("table_name"), "outcome").agg(F.sum("row_count").alias("row_count"))
         for name, rows in screened.items()
     ]
-    return reduce(
-        DataFrame.unionByName, [*counts, local_frame(spark, built, "table_name string, outcome string, row_count bigint")]
-    )
+    counts.append(local_frame(spark, built, "table_name string, outcome string, row_count bigint"))
+    return reduce(DataFrame.unionByName, counts)

@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import period_start
@@ -15,7 +14,7 @@ from tillhouse.plans.customers import upsert_customer_batch
 from tillhouse.plans.fact_loads import load_facts, load_item_facts, successive_runs
 from tillhouse.plans.quarantine import build_clean_facts
 from tillhouse.plans.runs import Run
-from tillhouse.plans.warehouse import Warehouse
+from tillhouse.plans.warehouse import FactTable, Warehouse
 from tillhouse.session import local_frame
 from tillhouse.sources.landing import RawTables, read_input
 from tillhouse.sources.scratch import materialize
@@ -165,11 +164,13 @@ def _loaded_twice(spark: SparkSession, raw: RawTables, first_load: date) -> Ware
 def _stored_facts(warehouse: Warehouse) -> DataFrame:
     """Both fact tables as (table_name, job_id, order_month, key, amount)."""
 
-    def columns(name: str, key: str, amount: str) -> list[Column | str]:
-        month = period_start("ordered_at", "month").alias("order_month")
-        return [F.lit(name).alias("table_name"), "job_id", month, F.col(key).alias("key"), F.col(amount).alias("amount")]
+    def labelled(table: FactTable, amount: str) -> DataFrame:
+        return table.read().select(
+            F.lit(table.name).alias("table_name"),
+            "job_id",
+            period_start("ordered_at", "month").alias("order_month"),
+            F.col(table.key).alias("key"),
+            F.col(amount).alias("amount"),
+        )
 
-    amounts = ((warehouse.item_facts, "product_price"), (warehouse.order_facts, "order_total"))
-    return reduce(
-        DataFrame.unionByName, [table.read().select(*columns(table.name, table.key, amount)) for table, amount in amounts]
-    )
+    return labelled(warehouse.item_facts, "product_price").unionByName(labelled(warehouse.order_facts, "order_total"))

@@ -65,7 +65,8 @@ def loads_sql(days: Sequence[str], last_products: str = "raw_products") -> str:
     ]
     for run, day in enumerate(days, start=1):
         products = last_products if run == len(days) else "raw_products"
-        items = item_facts_sql(f"(from raw_items where landed_on < date '{day}')", newer(f"items_{run - 1}", day), products)
+        landed_items = f"(from raw_items where landed_on < date '{day}')"
+        items = item_facts_sql(landed_items, newer(f"items_{run - 1}", day), products)
         orders = order_facts_sql(newer(f"orders_{run - 1}", day), f"items_{run}")
         parts += [upserted("items", run, "order_item_id", items), upserted("orders", run, "order_id", orders)]
     return ", ".join(parts)

@@ -137,7 +137,7 @@ TUNED_RECOMMENDATIONS = f"{_signals()} {_top_five(_SCORES['tuned'])}"
 DEFAULT_RECOMMENDATIONS = f"{_signals()} {_top_five(_SCORES['default'])}"
 
 _HOLDOUT_CASES = f"""
-select *, [i for i in items if i <> hidden_item] as basket, list_min([i for i in items if i <> hidden_item]) as viewed_item
+select *, [i for i in items if i <> hidden_item] as basket, list_min(basket) as viewed_item
 from (
     select order_id as request_id, list(distinct item) as items, first(item order by line_id, item) as hidden_item
     from ({LINES}) where ordered_at >= timestamp '2024-10-01' group by order_id

@@ -1,6 +1,7 @@
 """Running the warehouse: whole, or one layer at a time."""
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,11 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_refresh_warn_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data steps of a first and an incremental refresh in which failed checks only warn."""
     warehouse = Warehouse.in_scratch(spark)
-    first, second = (
-        step_report(spark, layers.refresh(warehouse, raw, run)).select(F.lit(run.invocation_id).alias("invocation_id"), "*")
-        for run, raw in successive_runs(RawTables.in_folder(spark, data_dir), [FIRST_LOAD_DAY], warn_only=True)
-    )
-    return first.unionByName(second).where(F.col("layer") != "control")
+    reports = []
+    for run, raw in successive_runs(RawTables.in_folder(spark, data_dir), [FIRST_LOAD_DAY], warn_only=True):
+        steps = [step for step in layers.refresh(warehouse, raw, run) if step.layer != "control"]
+        reports.append(step_report(spark, steps).select(F.lit(run.invocation_id).alias("invocation_id"), "*"))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def control_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ def _keyed(layer: str, table: str, rows: str, key: str) -> list[str]:
 
 
 def _orphans(layer: str, table: str, rows: str, key: str, parents: str) -> str:
-    return _step(layer, table, "relationships", key, f"{rows} anti join {parents} using ({key}) where {key} is not null")
+    orphans = f"{rows} anti join {parents} using ({key}) where {key} is not null"
+    return _step(layer, table, "relationships", key, orphans)
 
 
 def _raw(name: str, day: str) -> str:
@@ -55,7 +56,7 @@ def _seed_and_staging(day: str) -> str:
         *(step for name, (_, key) in VIEWS.items() for step in _keyed("staging", name, views[name], key)),
         *(_not_null("staging", name, views[name], column) for name, column in required),
         *(
-            _step("staging", name, "textual", column, f"(from {views[name]} limit 1) where typeof({column}) <> 'VARCHAR'")
+            _step("staging", name, "textual", column, f"{views[name]} where typeof({column}) <> 'VARCHAR'")
             for name, column in texts
         ),
         _orphans("staging", "stg_orders", views["stg_orders"], "customer_id", views["stg_customer"]),

@@ -50,7 +50,8 @@ def neural_item_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def neural_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sold item's five nearest others by learned vector, with that vector."""
     model = fit_neural_model(spark, data_dir)
-    return model.similar_items().join(model.item_vectors.select("item", F.col("embedding").alias("item_vector")), "item")
+    vectors = model.item_vectors.select("item", F.col("embedding").alias("item_vector"))
+    return model.similar_items().join(vectors, "item")
 
 
 def neural_score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

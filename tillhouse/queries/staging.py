@@ -74,7 +74,9 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = Staging.of_folder(spark, data_dir)
     views = {"stg_customer": staging.customers, "stg_orders": staging.orders, "stg_order_items": staging.items}
     orphans = [
-        check.violations(views).select(*check.labels(), F.col(own_id).alias("row_id"), F.col(check.column).alias("missing_key"))
+        check.violations(views).select(
+            *check.labels(), F.col(own_id).alias("row_id"), F.col(check.column).alias("missing_key")
+        )
         for check, own_id in ((ORDER_HAS_CUSTOMER, "order_id"), (ITEM_HAS_ORDER, "order_item_id"))
     ]
     return reduce(DataFrame.unionByName, orphans)

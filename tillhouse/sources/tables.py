@@ -1,13 +1,13 @@
 """Stored tables: folders of Parquet files, changed only through Spark's own writers.
 
-Every change is one Spark write, which takes effect when its job commits, so a lost executor or a failed
-append or upsert leaves the table as it was. Plain Parquet has no transaction log: a table takes one
-writer at a time, and the commit itself is not atomic across partitions.
+A write takes effect when its job commits, so a lost executor or a failed append or upsert leaves the table
+as it was. Plain Parquet has no transaction log, though: a table takes one writer at a time, and swapping
+in several partitions, or emptying those that have no row left, is not atomic.
 """
 
 from collections.abc import Collection
 from datetime import date, datetime
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -20,6 +20,9 @@ from tillhouse.session import concurrently, local_frame
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import materialize, scratch_scope
 
+# What Spark's writers leave in a table's folder beside the data.
+_BOOKKEEPING_FILES = "_SUCCESS,_temporary,.spark-staging-*,.*.crc"
+
 
 class Change(NamedTuple):
     """What a write did to a table."""
@@ -61,7 +64,7 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They must not be read from the table itself."""
         folder = Folder(self.spark, self.path)
-        if folder.count() > folder.count(f"{{_*,.*,{self._data_pattern()}}}"):
+        if folder.count() > folder.count(f"{{{_BOOKKEEPING_FILES},{self._data_pattern()}}}"):
             raise ValueError(f"{self.path} holds files that are not this table's; not replacing it")
         self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
 
@@ -119,7 +122,7 @@ class PartitionedTable(Table):
         outdated = with_keys_of(stored.select(key, self._partition), batch.select(key), "row_key")
         if self.exists():
             outdated = materialize(outdated)
-        changes = self._changes(written=self._placed(batch), replaced=outdated, stored=stored)
+        changes = self._changes(self._placed(batch), outdated, stored)
         total = Change(*map(sum, zip(Change(0, 0, 0), *changes.values(), strict=True)))
 
         if total.rows_replaced:
@@ -132,12 +135,12 @@ class PartitionedTable(Table):
             self.append(batch)
         return total
 
-    def _changes(self, **kinds: DataFrame) -> dict[int, Change]:
-        """What an upsert does to each partition, from the rows `written`, `replaced` and `stored`."""
-        tagged = [rows.select(self._partition, F.lit(kind).alias("kind")) for kind, rows in kinds.items()]
-        written, replaced, stored = (F.count_if(F.col("kind") == kind) for kind in ("written", "replaced", "stored"))
-        counts = reduce(DataFrame.union, tagged).groupBy(self._partition).agg(written, replaced, stored + written - replaced)
-        return {value: Change(*change) for value, *change in counts.collect()}
+    def _changes(self, batch: DataFrame, outdated: DataFrame, stored: DataFrame) -> dict[int, Change]:
+        """What an upsert does to each partition: the sum of what each row contributes."""
+        shares = ((batch, Change(1, 0, 1)), (outdated, Change(0, 1, -1)), (stored, Change(0, 0, 1)))
+        counted = reduce(DataFrame.union, [rows.select(self._partition, *map(F.lit, share)) for rows, share in shares])
+        sums = counted.toDF(self._partition, *Change._fields).groupBy(self._partition).sum(*Change._fields)
+        return {value: Change(*change) for value, *change in sums.collect()}
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self._partition, F.expr(self._partition_value))
@@ -157,7 +160,7 @@ class PartitionedTable(Table):
         """Rewrite partitions that have no row left, which a dynamic overwrite would pass by."""
         nothing = local_frame(self.spark, [], self.schema)
         parts = [Table(self.spark, f"{self.path}/{self._partition}={value:d}", self.schema) for value in values]
-        concurrently(self.spark, [lambda part=part: part.replace(nothing) for part in parts])
+        concurrently(self.spark, [partial(part.replace, nothing) for part in parts])
 
     def _data_pattern(self) -> str:
         return f"{self._partition}=*"

@@ -29,7 +29,7 @@ class CsvIngest(StreamJob):
     def result(self) -> DataFrame:
         """What became of every line, read back from the raw tables and the quarantine."""
         loaded = [
-            table.read().select("file_name", "line_no", F.lit(name).alias("table_name"), F.lit("loaded").alias("outcome"))
+            table.read().selectExpr("file_name", "line_no", f"'{name}' AS table_name", "'loaded' AS outcome")
             for name, table in self.tables.items()
         ]
         set_aside = self.quarantine.read().drop("line")

@@ -85,7 +85,8 @@ class CoPurchaseCounts(StreamJob):
         grown = "order_id string, basket array<string>, earlier_basket array<string>"
         self.baskets = BatchTable(spark, f"{folder}/baskets", grown)
         bucket = f"pmod(hash(item), {buckets:d})"
-        self.counts = PartitionedTable(spark, f"{folder}/pair_counts", f"{self.SCHEMA}, batch_id bigint", "bucket", bucket)
+        stamped = f"{self.SCHEMA}, batch_id bigint"
+        self.counts = PartitionedTable(spark, f"{folder}/pair_counts", stamped, "bucket", bucket)
 
     def result(self) -> DataFrame:
         return self.counts.read().drop("batch_id")
@@ -95,14 +96,17 @@ class CoPurchaseCounts(StreamJob):
 
     def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
         known = with_keys_of(self.baskets.read_before(batch_id), arrivals, "order_id")
-        entries = known.select("order_id", F.explode("basket").alias("item"), F.lit(True).alias("is_known")).unionByName(
-            arrivals.join(self.names, "product_id").select("order_id", "item", F.lit(False).alias("is_known"))
-        )
-        baskets = entries.groupBy("order_id").agg(
-            F.sort_array(F.collect_set("item")).alias("basket"),
-            F.sort_array(F.collect_set(F.when(F.col("is_known"), F.col("item")))).alias("earlier_basket"),
+        old = known.select("order_id", F.explode("basket").alias("item")).withColumn("earlier_item", F.col("item"))
+        new = arrivals.join(self.names, "product_id").select("order_id", "item")
+        baskets = (
+            old.unionByName(new, allowMissingColumns=True)
+            .groupBy("order_id")
+            .agg(
+                F.sort_array(F.collect_set("item")).alias("basket"),
+                F.sort_array(F.collect_set("earlier_item")).alias("earlier_basket"),
+            )
         )
         grown = self.baskets.write_batch(baskets.where(F.col("basket") != F.col("earlier_basket")), batch_id)
-        signed = grown.select(F.stack(F.lit(2), "basket", F.lit(1), "earlier_basket", F.lit(-1)).alias("basket", "sign"))
+        signed = grown.selectExpr("stack(2, basket, 1, earlier_basket, -1) AS (basket, sign)")
         increments = shared_orders(signed, weight=F.col("sign")).where(F.col("shared_orders") != 0)
         add_once(self.counts, increments, ["item", "other_item"], batch_id)

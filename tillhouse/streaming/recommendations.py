@@ -12,7 +12,12 @@ class Recommendations(StreamJob):
     """Appends each request's best items under a hybrid model that was fitted beforehand."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, model: HybridModel, weights: Weights = DEFAULT_WEIGHTS, count: int = TOP_N
+        self,
+        spark: SparkSession,
+        folder: str,
+        model: HybridModel,
+        weights: Weights = DEFAULT_WEIGHTS,
+        count: int = TOP_N,
     ) -> None:
         super().__init__(spark, folder)
         self.model = model

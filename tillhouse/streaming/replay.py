@@ -17,10 +17,10 @@ def replay(job: StreamJob, histories: Sequence[DataFrame], arrival: str, cuts: S
 
     `cuts` are the ascending values of the `arrival` column at which a new period starts. Each history gets
     an inbox, `inbox/0`, `inbox/1` and so on in the job's folder. After each delivery the job is started
-    from its checkpoint, catches up and stops, so its state never has to cover more than a period.
+    from its checkpoint, catches up and stops, so no micro-batch is larger than a period.
     """
     spark = job.spark
-    inboxes = [Table(spark, f"{job.folder}/inbox/{number}", rows.schema.toDDL()) for number, rows in enumerate(histories)]
+    inboxes = [Table(spark, f"{job.folder}/inbox/{n}", rows.schema.toDDL()) for n, rows in enumerate(histories)]
     if any(inbox.exists() for inbox in inboxes):
         raise ValueError(f"{job.folder} has had deliveries already; a second replay would double them")
     reached = [F.lit(True), *((F.col(arrival) >= cut) & F.col(arrival).isNotNull() for cut in cuts), F.lit(False)]
