@@ -54,6 +54,7 @@ def test_nothing_is_written_unless_enabled_and_a_retry_doubles_nothing(spark, me
     assert products.count() == 3
     assert_rows(products.read().where("sku = 'P1'"), [("P1", 'tea, "large" ', "beverage ", 300, "C:\\new\\")])
     assert not warehouse.raw_table("raw_orders").exists()
+    assert_rows(warehouse.csv_report.read().select("file_name", "rows_loaded"), [("menu.csv", 3), ("other.csv", 0)])
 
 
 def test_lines_keep_their_numbers_across_the_splits_of_a_file(spark, settings, tmp_path):

@@ -60,6 +60,12 @@ def test_an_error_is_logged_and_raised(spark, warehouse, tmp_path):
     assert "raw_customers" in logged.error_message
 
 
+def test_absent_raw_tables_are_not_taken_for_empty_ones(warehouse):
+    with pytest.raises(FileNotFoundError, match="no table at"):
+        refresh(warehouse, None, Run(full_refresh=True), layers=["marts"])
+    assert not warehouse.item_facts.exists()
+
+
 def test_an_unknown_layer_is_an_error(warehouse):
     with pytest.raises(ValueError, match="unknown layers"):
         refresh(warehouse, None, Run(), layers=["gold"])

@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -45,6 +46,8 @@ Command = Callable[[SparkSession, argparse.Namespace], int | None]
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     return args.command(SparkSession.getActiveSession() or build_session(args.master), args) or 0
 
 
@@ -80,13 +83,13 @@ def clean_build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def metrics(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute metrics over the stored order facts."""
-    orders = _warehouse(spark, args).order_facts.read()
+    orders = _warehouse(spark, args).order_facts.read_existing()
     _deliver(metric_query(orders, args.metrics, args.by, args.grain, args.where), args)
 
 
 def log(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report on the run log."""
-    rows = _warehouse(spark, args).run_log.read()
+    rows = _warehouse(spark, args).run_log.read_existing()
     _deliver(LOG_REPORTS[args.report](rows.where(rows.job_name == args.job) if args.job else rows), args)
 
 
@@ -106,7 +109,8 @@ def prune_log(spark: SparkSession, args: argparse.Namespace) -> None:
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the recommenders on the stored item facts and save them to a new folder."""
     warehouse = _warehouse(spark, args)
-    Recommenders.fit(warehouse.item_facts.read(), warehouse.staging().products, args.without).save(args.models)
+    item_facts = warehouse.item_facts.read_existing()
+    Recommenders.fit(item_facts, warehouse.staging().products, args.without).save(args.models)
 
 
 def recommend(spark: SparkSession, args: argparse.Namespace) -> None:

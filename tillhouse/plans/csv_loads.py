@@ -11,23 +11,24 @@ from tillhouse.plans.runs import Run, Step
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import concurrently
 from tillhouse.sources.schemas import RAW_TABLES
-from tillhouse.sources.scratch import materialize
 
 
 def load_csv_files(
     warehouse: Warehouse, lines: DataFrame, run: Run, *, enabled: bool = False, tables: Sequence[str] = RAW_TABLES
 ) -> DataFrame:
-    """Replace each of `tables` with the records of its sound files, and return a report on every file.
+    """Replace each of `tables` with the records of its sound files, and store and return a report on every file.
 
     A file with one bad line is rejected whole. Because tables are replaced, a retry loads nothing twice,
-    and for the same reason nothing is written unless `enabled`: the report then tells what would load.
+    and for the same reason nothing is written unless `enabled`: the files are then only judged.
     """
     left_out = [name for name in RAW_TABLES if name not in tables]
     lines = lines.where(~F.col("table_name").isin(left_out))
-    report = materialize(judge_files(lines, tables))
+    verdicts = judge_files(lines, tables)
     if not enabled:
-        return report.withColumn("rows_loaded", F.lit(0).cast("bigint"))
+        return verdicts.withColumn("rows_loaded", F.lit(0).cast("bigint"))
 
+    warehouse.csv_report.replace(verdicts)
+    report = warehouse.csv_report.read()
     rejected = report.where(F.col("status") == "error")
     sound = record_fields(lines.join(rejected, ["file_name", "table_name"], "left_anti"))
 

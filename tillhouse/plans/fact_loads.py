@@ -5,6 +5,7 @@ upserts what it builds from them. So it misses orders that land late and items a
 refresh recovers those. Marks are read from the tables, which makes a stopped load safe to start again.
 """
 
+import logging
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from tillhouse.sources.landing import RawTables
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.tables import Change
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Load:
@@ -91,4 +94,5 @@ def load_incrementally(table: FactTable, build: Callable[[datetime | None], Data
         change = Change(written, rows_before, written)
     else:
         change = table.upsert(rows, table.key)
+    logger.info("%s, run %s: wrote %d rows in place of %d; %d stored", table.name, run.invocation_id, *change)
     return Load(table.name, mark, change, time.monotonic() - started)

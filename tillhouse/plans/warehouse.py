@@ -36,6 +36,7 @@ class Warehouse:
         self.time_spine = Table(spark, f"{marts}/time_spine", "date_day date")
         self.customers = MonthlyTable(spark, f"{marts}/customers", schemas.CUSTOMERS, "landed_on")
         self.run_log = RunLog(spark, f"{root}/control/job_run_log")
+        self.csv_report = Table(spark, f"{root}/control/csv_load_report", schemas.CSV_REPORT)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Self:
@@ -54,4 +55,4 @@ class Warehouse:
 
     def staging(self, raw: RawTables | None = None) -> Staging:
         """The staging views over `raw`, or by default over the stored raw tables."""
-        return Staging(raw or RawTables(lambda name: self.raw_table(name).read()), *self._product_types)
+        return Staging(raw or RawTables(lambda name: self.raw_table(name).read_existing()), *self._product_types)

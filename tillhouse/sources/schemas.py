@@ -31,6 +31,10 @@ STEP_RESULT = (
     "materialization string, relation_name string, execution_time decimal(18,6), source_file_path string"
 )
 CSV_LINES = "file_name string, table_name string, line_no bigint, line string"
+CSV_REPORT = (
+    "file_name string, table_name string, records bigint, bad_lines bigint, first_bad_line bigint, "
+    "status string, rows_loaded bigint"
+)
 REQUESTS = "request_id bigint, viewed_item string, basket array<string>, requested_at timestamp_ntz"
 
 INPUTS = {

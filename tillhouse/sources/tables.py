@@ -48,6 +48,12 @@ class Table:
         """The rows stored now; none if the table is absent. Read again after every write."""
         return self._conform(self._scan(self.schema))
 
+    def read_existing(self) -> DataFrame:
+        """`read`, for a job that must not take an absent table for an empty one."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return self.read()
+
     def count(self) -> int:
         """The number of stored rows. Only file footers are read."""
         return self._scan(self.schema).count() if self.exists() else 0
