@@ -35,6 +35,12 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir():
+    """The largest set of generated tables."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def messy_dir(spark, tmp_path_factory):
     """Small hand-made tables with every kind of fault."""

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.cafe import on
 from tests.compare import assert_rows, rows_of
 from tillhouse.cli import main, named_queries
 from tillhouse.plans.warehouse import Warehouse
@@ -9,6 +10,7 @@ from tillhouse.recommenders.neural import Training
 from tillhouse.recommenders.ranker import Boosting
 from tillhouse.recommenders.suite import Recommenders
 from tillhouse.sources.landing import read_input
+from tillhouse.sources.schemas import INPUTS
 
 FILES = {
     "raw_customers": "id,name\r\nc1,Ada\r\n",
@@ -88,6 +90,14 @@ def test_saved_models_answer_as_they_did_before(spark, frame, warehouse, messy_d
         assert_rows(answer(loaded), before)
 
 
+def test_a_stream_takes_up_where_it_stopped(frame, warehouse, result_of, tmp_path):
+    for item, pairs in ((("i1", "o7", "F1"), 1), (("i2", "o7", "B1"), 3)):
+        arrival = frame(INPUTS["raw_items"], [(*item, on("2024-07-01"))])
+        arrival.write.parquet(str(tmp_path / "raw_items.parquet"), mode="append")
+        counts = result_of("stream", "co_purchases", "--warehouse", warehouse, "--feeds", str(tmp_path))
+        assert [row.shared_orders for row in counts.collect()] == [1] * pairs
+
+
 def test_ready_made_queries_run_by_name(clean_dir, result_of):
     assert all(query.__doc__ for query in named_queries().values())
     assert result_of("query", "daily_revenue_summary", "--data", clean_dir).count() == 3

@@ -42,8 +42,8 @@ def test_days_come_in_order_and_those_without_trade_are_null(spark, clean_dir):
     ]
 
 
-def test_estimated_volumes_are_close_to_the_exact_ones(spark, sample_dir, messy_dir):
-    for data_dir in (sample_dir.replace("sf0.001", "sf0.1"), messy_dir):
+def test_estimated_volumes_are_close_to_the_exact_ones(spark, large_sample_dir, messy_dir):
+    for data_dir in (large_sample_dir, messy_dir):
         exact = {row[:4]: row[4:] for row in duck(data_dir).execute(EXACT_VOLUMES).fetchall()}
         estimated = {row[:4]: row[4:] for row in rows_of(approx_order_volume(spark, data_dir))}
         assert estimated.keys() == exact.keys()

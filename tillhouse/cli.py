@@ -27,7 +27,12 @@ from tillhouse.recommenders.suite import METHODS, OPTIONAL_MODELS, Recommenders
 from tillhouse.session import build_session, local_frame
 from tillhouse.sources import schemas
 from tillhouse.sources.csv_files import read_csv_lines
-from tillhouse.sources.landing import RawTables
+from tillhouse.sources.landing import RawTables, input_path
+from tillhouse.streaming.csv_ingest import CsvIngest
+from tillhouse.streaming.items import CoPurchaseCounts, ItemFacts
+from tillhouse.streaming.job_health import JobHealth
+from tillhouse.streaming.orders import DailyRevenue, LatestOrders, OrderChecks
+from tillhouse.streaming.recommendations import Recommendations
 
 LOG_REPORTS = {
     "history": run_log.history,
@@ -37,6 +42,17 @@ LOG_REPORTS = {
     "summary": run_log.performance_summary,
     "quantiles": run_log.duration_quantiles,
 }
+# Each streaming job, the tables it follows and the staging views it looks rows up in.
+STREAM_JOBS = {
+    "csv_ingest": (CsvIngest, ["csv_lines"], []),
+    "latest_orders": (LatestOrders, ["raw_orders"], []),
+    "daily_revenue": (DailyRevenue, ["raw_orders"], []),
+    "order_checks": (OrderChecks, ["raw_orders"], ["customers"]),
+    "item_facts": (ItemFacts, ["raw_items", "raw_orders"], ["products", "supplies"]),
+    "co_purchases": (CoPurchaseCounts, ["raw_items"], ["products"]),
+    "job_health": (JobHealth, ["job_run_log"], []),
+    "recommendations": (Recommendations, ["rec_requests"], []),
+}
 _SHOWN_ROWS = 100
 
 # A command returns its exit status, or None for success.
@@ -123,6 +139,21 @@ def recommend(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(Recommenders.load(spark, args.models).recommend(requests, args.method, args.count, weights), args)
 
 
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start or resume a streaming job on folders of arriving Parquet files."""
+    warehouse = _warehouse(spark, args)
+    job_class, feeds, static_inputs = STREAM_JOBS[args.job]
+    static = [getattr(warehouse.staging(), name) for name in static_inputs]
+    if job_class is Recommendations:
+        if not args.models:
+            raise SystemExit("the recommendations job needs --models")
+        static.append(Recommenders.load(spark, args.models).hybrid)
+    job = job_class(spark, f"{warehouse.root}/streams/{args.job}", *static)
+    streams = [spark.readStream.schema(schemas.INPUTS[name]).parquet(input_path(args.feeds, name)) for name in feeds]
+    job.start(*streams, every=args.every).awaitTermination()
+    _deliver(job.result(), args)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     _deliver(named_queries()[args.name](spark, args.data), args)
@@ -214,6 +245,12 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--count", type=int, default=TOP_N)
     sub.add_argument("--weights", nargs=4, type=float, metavar=("CF", "CONTENT", "RULES", "POPULARITY"))
 
+    sub = add(stream)
+    sub.add_argument("job", choices=STREAM_JOBS)
+    sub.add_argument("--feeds", required=True, help="folder with a growing <table>.parquet folder for each feed")
+    sub.add_argument("--every", help="an interval such as '1 minute'; by default the job stops once caught up")
+    sub.add_argument("--models", help="folder that train wrote")
+
     sub = add(query, on_warehouse=False)
     sub.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     sub.add_argument("--data", required=True, help="folder of input tables")

@@ -172,7 +172,7 @@ def publish_history(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 
 def recent_runs(log: DataFrame, count: int = 10, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The first `count` rows of the history, with their `rank`."""
+    """The first `count` rows of the history, with their `rank`. Only those rows are brought together."""
     order = [*_newest_first(), F.asc_nulls_last("status"), F.asc_nulls_last("job_name")]
     latest = logged_steps(log).orderBy(*order).limit(count)
     return latest.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *_history_columns(zone))

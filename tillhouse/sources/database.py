@@ -1,5 +1,10 @@
-"""Tables in a relational database, read and written over parallel JDBC connections."""
+"""Tables in a relational database, read and written over parallel JDBC connections.
 
+JDBC passes times through the JVM's own zone, whatever the session's is. Run every JVM in UTC, or times
+without a zone are shifted on their way into and out of the database.
+"""
+
+import logging
 import uuid
 from collections.abc import Mapping
 from contextlib import closing
@@ -9,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.session import local_frame
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_scope
+
+logger = logging.getLogger(__name__)
 
 URL_SETTING = "spark.tillhouse.jdbc.url"
 _WRITE_ATTEMPTS = 3
@@ -27,6 +34,9 @@ class Database:
         self.connections = connections
         self._options = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
         self._options.update(self.properties)
+        zone = spark._jvm.java.util.TimeZone.getDefault()
+        if zone.getRawOffset() or zone.useDaylightTime():
+            logger.warning("the JVM runs in %s, so times will be shifted; set -Duser.timezone=UTC", zone.getID())
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """A table, or a query in the form `(SELECT ...) name`. Filters and projections reach the database.
@@ -40,6 +50,7 @@ class Database:
         """Create an empty, typed table unless it exists."""
         local_frame(self.spark, [], schema).write.jdbc(self.url, table, "ignore", self._options)
 
+    @scratch_scope()
     def replace(self, rows: DataFrame, table: str) -> None:
         """Make `rows` the whole of a table.
 
