@@ -59,7 +59,7 @@ def test_the_log_stores_what_it_returns_and_keeps_earlier_rows(spark, messy_dir,
     assert_rows(log.read(), rows_of(earlier.unionByName(added, allowMissingColumns=True)))
 
 
-def test_a_log_pruned_to_nothing_takes_new_runs_until_it_is_reset(spark, frame, tmp_path):
+def test_a_log_pruned_to_nothing_takes_new_runs_until_it_is_cleared(spark, frame, tmp_path):
     log = RunLog(spark, str(tmp_path / "log"))
     log.append(failures_at(frame, ["2024-01-15 13:30", "2024-10-02 23:59:59.999999"]))
     log.prune(as_of=on("2025-01-01"))
@@ -68,7 +68,7 @@ def test_a_log_pruned_to_nothing_takes_new_runs_until_it_is_reset(spark, frame,
     log.record(Run("today"), [Step("marts", "time_spine", row_count=7)])
     log.prune()
     assert_rows(log.read().select("job_run_id", "target_rows"), [("today_time_spine_1", 7)])
-    log.reset()
+    log.clear()
     assert (log.exists(), log.count()) == (True, 0)
 
 

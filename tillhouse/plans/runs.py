@@ -105,12 +105,8 @@ class RunLog(MonthlyTable):
         """Delete the runs started more than `keep_days` before `as_of`. Rows without a start stay."""
         self.delete_before((as_of or datetime.now(UTC).date()) - timedelta(days=keep_days))
 
-    def reset(self) -> None:
-        """Forget every run. A refresh never does this by itself."""
-        self.replace(local_frame(self.spark, [], self.schema))
-
     def _add(self, entries: DataFrame) -> DataFrame:
         # Fixed first, so that the ids in the returned rows are the ids that were stored.
         entries = materialize(entries)
-        self.append(local_frame(self.spark, [], self.schema).unionByName(entries, allowMissingColumns=True))
+        self.append(self._nothing(self.schema).unionByName(entries, allowMissingColumns=True))
         return entries

@@ -7,7 +7,7 @@ in several partitions, or emptying those that have no row left, is not atomic.
 
 from collections.abc import Collection
 from datetime import date, datetime
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -61,7 +61,7 @@ class Table:
     def create(self) -> None:
         """Create the table empty, unless it exists."""
         if not self.exists():
-            self.append(local_frame(self.spark, [], self.schema))
+            self.append(self._nothing(self.schema))
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` and keep those already there."""
@@ -74,13 +74,18 @@ class Table:
             raise ValueError(f"{self.path} holds files that are not this table's; not replacing it")
         self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
 
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        self.replace(self._nothing(self.schema))
+
     def _data_pattern(self) -> str:
         return "part-*.parquet"
 
     def _scan(self, schema: str) -> DataFrame:
-        if not self.exists():
-            return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self.spark.read.schema(schema).parquet(self.path) if self.exists() else self._nothing(schema)
+
+    def _nothing(self, schema: str) -> DataFrame:
+        return local_frame(self.spark, [], schema)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         declared = StructType.fromDDL(self.schema)
@@ -155,8 +160,13 @@ class PartitionedTable(Table):
         names = Folder(self.spark, self.path).names(self._data_pattern())
         return sorted(int(name.split("=")[1]) for name in names)
 
+    def _partition_path(self, value: int) -> str:
+        return f"{self.path}/{self._partition}={value:d}"
+
     def _read_partitions(self, values: Collection[int]) -> DataFrame:
-        return self._scan_with_partition().where(F.col(self._partition).isin(list(values))).drop(self._partition)
+        """The rows of some partitions. A filter would give the same rows, but list every file of the table."""
+        paths = [self._partition_path(value) for value in self._partitions() if value in values]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self._nothing(self.schema)
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in. Spark swaps them in at commit, so they may be read."""
@@ -164,9 +174,8 @@ class PartitionedTable(Table):
 
     def _empty_partitions(self, values: Collection[int]) -> None:
         """Rewrite partitions that have no row left, which a dynamic overwrite would pass by."""
-        nothing = local_frame(self.spark, [], self.schema)
-        parts = [Table(self.spark, f"{self.path}/{self._partition}={value:d}", self.schema) for value in values]
-        concurrently(self.spark, [partial(part.replace, nothing) for part in parts])
+        parts = [Table(self.spark, self._partition_path(value), self.schema) for value in values]
+        concurrently(self.spark, [part.clear for part in parts])
 
     def _data_pattern(self) -> str:
         return f"{self._partition}=*"
