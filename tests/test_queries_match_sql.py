@@ -1,5 +1,8 @@
 """Every query whose result SQL can state, against that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -96,37 +99,56 @@ STATEMENTS = {
     streams.stream_item_cooccurrence: streams_sql.CO_PURCHASE_COUNTS,
     streams.stream_job_health: streams_sql.JOB_HEALTH_WINDOWS,
     streams.stream_recommendations: hybrid_sql.DEFAULT_RECOMMENDATIONS,
+    facts.fact_order_items: facts_sql.ITEM_FACTS,
+    facts.fact_orders: facts_sql.ORDER_FACTS,
+    facts.fact_order_items_incremental: facts_sql.INCREMENTAL_ITEM_FACTS,
+    facts.fact_orders_incremental: facts_sql.INCREMENTAL_ORDER_FACTS,
+    run_log.log_run_results: run_log_sql.STEP_ENTRIES,
 }
 
-# Queries with one column that holds the time they ran at.
-STATEMENTS_BUT_FOR_THE_CLOCK = {
-    facts.fact_order_items: (facts_sql.ITEM_FACTS, "data_loaded_at"),
-    facts.fact_orders: (facts_sql.ORDER_FACTS, "data_loaded_at"),
-    facts.fact_order_items_incremental: (facts_sql.INCREMENTAL_ITEM_FACTS, "data_loaded_at"),
-    facts.fact_orders_incremental: (facts_sql.INCREMENTAL_ORDER_FACTS, "data_loaded_at"),
-    run_log.log_run_results: (run_log_sql.STEP_ENTRIES, "run_completed_at"),
+# Columns that hold the time a query ran at, which its statement leaves out.
+CLOCK_COLUMNS = {
+    facts.fact_order_items: "data_loaded_at",
+    facts.fact_orders: "data_loaded_at",
+    facts.fact_order_items_incremental: "data_loaded_at",
+    facts.fact_orders_incremental: "data_loaded_at",
+    run_log.log_run_results: "run_completed_at",
 }
 
+# The generated tables run as they are, and the messy ones as if they were too large for any shortcut.
+TABLE_SETTINGS = {
+    "sample_dir": {},
+    "messy_dir": {SMALL_TABLE_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"},
+}
 
-@pytest.fixture(params=["sample_dir", "messy_dir"])
-def data_dir(request, settings):
-    """The generated tables as they are, and the messy ones as if they were too large for any shortcut."""
-    if request.param == "messy_dir":
-        settings({SMALL_TABLE_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    return request.getfixturevalue(request.param)
 
+def compare(spark, query, data_dir, settings):
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    result = query(session, data_dir)
+    if clock := CLOCK_COLUMNS.get(query):
+        assert result.where(result[clock].isNull()).isEmpty()
+        result = result.drop(clock)
+    assert_matches_sql(result, STATEMENTS[query], data_dir)
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_statement(spark, query, data_dir):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, started side by side: on so few rows, one at a time leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (query, tables): pool.submit(compare, spark, query, request.getfixturevalue(tables), TABLE_SETTINGS[tables])
+        for query, tables in map(itemgetter("query", "tables"), selected)
+    }
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("query", STATEMENTS_BUT_FOR_THE_CLOCK)
-def test_stamped_query_matches_its_statement(spark, query, data_dir):
-    sql, clock = STATEMENTS_BUT_FOR_THE_CLOCK[query]
-    result = query(spark, data_dir)
-    assert_matches_sql(result.drop(clock), sql, data_dir)
-    assert result.where(result[clock].isNull()).isEmpty()
+
+@pytest.mark.parametrize("tables", TABLE_SETTINGS)
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_matches_its_statement(comparisons, query, tables):
+    comparisons[query, tables].result()
 
 
 def test_refresh_of_clean_tables_matches_its_statement(spark, clean_dir):
