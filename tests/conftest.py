@@ -15,8 +15,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
-        # With so few rows, the JVM's optimizing compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     # Tasks get a second attempt, as they do on a cluster.
