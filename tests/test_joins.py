@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, rows_of
 from tillhouse.operators import joins
 from tillhouse.operators.facts import units_sold
-from tillhouse.operators.joins import SMALL_TABLE_SETTING, sieved, skew_join, with_keys_of
+from tillhouse.operators.joins import lookup, sieved, skew_join, with_keys_of
+from tillhouse.sources.scratch import shared_folder
 
 
 @pytest.fixture(autouse=True)
-def nothing_is_small(settings):
+def nothing_is_small(spark, settings):
+    shared_folder(spark)
     settings(
         {
-            SMALL_TABLE_SETTING: "0",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.shuffle.partitions": "32",
@@ -63,10 +64,17 @@ def test_a_sieve_keeps_every_match_and_few_strangers(spark):
     assert sieved(history, batch.limit(0), "id").isEmpty()
 
 
-def test_a_batch_too_large_for_a_sieve_broadcasts_nothing(spark, monkeypatch):
-    monkeypatch.setattr(joins, "_MAX_SIEVE_WORDS", 10)
-    history = spark.range(1000)
-    assert sieved(history, spark.range(100), "id") is history
+def test_a_batch_that_overfills_the_sieve_still_keeps_most_history_out(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_SIEVE_ADDRESS_BITS", 8)
+    kept = {number for (number,) in rows_of(sieved(spark.range(100_000), spark.range(4000), "id"))}
+    assert set(range(4000)) <= kept
+    assert len(kept) < 25_000
+
+
+def test_a_hot_key_that_lies_in_one_split_is_spread(spark):
+    key = F.when(F.col("id") < 10_000, -1).otherwise(F.col("id"))
+    rows = spark.range(40_000, numPartitions=4).withColumn("key", key)
+    assert largest_share(lookup(rows, rows.groupBy("key").count(), "key").checkpoint()) < 1 / 10
 
 
 def test_an_id_repeated_on_both_sides_is_multiplied_and_not_enumerated(spark):

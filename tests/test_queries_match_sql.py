@@ -6,7 +6,6 @@ from operator import itemgetter
 import pytest
 
 from tests.compare import assert_matches_sql
-from tillhouse.operators.joins import SMALL_TABLE_SETTING
 from tillhouse.queries import (
     csv_files,
     csv_files_sql,
@@ -118,7 +117,7 @@ CLOCK_COLUMNS = {
 # The generated tables run as they are, and the messy ones as if they were too large for any shortcut.
 TABLE_SETTINGS = {
     "sample_dir": {},
-    "messy_dir": {SMALL_TABLE_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"},
+    "messy_dir": {"spark.sql.autoBroadcastJoinThreshold": "-1"},
 }
 
 

@@ -1,87 +1,90 @@
-"""Equi-joins for the two cases that a plain join handles badly: hot keys, and a small batch against history.
+"""Equi-joins for the two cases that a plain join handles badly: hot keys, and a batch against history.
 
-Both return exactly what the plain join would. Their extra work is skipped for small tables, whose input
-is at most the session's `spark.tillhouse.smallTableBytes`.
+Both return exactly what the plain join would, and both take the same steps for tables of any size.
 """
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from tillhouse.functions.hashing import DEFAULT_SEED, draw_below
+from tillhouse.functions.hashing import DEFAULT_SEED
 from tillhouse.session import input_bytes, task_count
-from tillhouse.sources.scratch import materialize
 
-SMALL_TABLE_SETTING = "spark.tillhouse.smallTableBytes"
-_SMALL_TABLE_BYTES = 10 * 2**20
 _SAMPLED_BYTES_PER_TASK = 2**15
+# A key seen less often than this in a sample tells nothing about its share.
+_LEAST_SIGHTINGS = 8
 
-# A sieve has one 64-bit word for this many keys, and lets through about one stranger in a hundred.
-_KEYS_PER_WORD = 5
-_MAX_SIEVE_WORDS = 2**22
+# A sieve has 2**22 words of 64 bits, of which only those in use are broadcast. It lets through next to no
+# stranger up to a million keys, one in a hundred at 20 million, and one in three at 100 million.
+_SIEVE_ADDRESS_BITS = 22
+_SIEVE_BITS_PER_KEY = 4
 
 
 def skew_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """`rows.join(other, key, how)` for an inner or any left join, with hot keys spread over all tasks.
 
     Spark splits a skewed join by itself only if both sides come straight from a shuffle, which an
-    aggregated side does not. Here hot keys are found in a sample. Their rows are salted, and their partners
-    repeated for every salt. In an inner join either side may be the hot one.
+    aggregated side does not. In an inner join either side may be the hot one.
     """
-    if _is_small(rows) or _is_small(other):
-        return rows.join(other, key, how)
-    hot, other_hot = _hot_hashes(rows, key), _hot_hashes(other, key) if how == "inner" else []
+    return salted_join(rows, other, key, how, hot_keys(rows, key), hot_keys(other, key) if how == "inner" else ())
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """`skew_join` with a `table` that holds each key once, so that only `rows` need to be sampled."""
+    return salted_join(rows, table, key, how, hot_keys(rows, key))
+
+
+def salted_join(
+    rows: DataFrame, other: DataFrame, key: str, how: str, hot: Collection[int], other_hot: Collection[int] = ()
+) -> DataFrame:
+    """`skew_join` for known `hot_keys`: their rows are salted, and their partners repeated for every salt."""
     salts = []
     if hot:
-        rows, other = _salted(rows, other, F.xxhash64(key).isin(hot), "salt")
+        rows, other = _salted(rows, other, F.xxhash64(key).isin(*hot), "salt")
         salts.append("salt")
     if other_hot:
-        other, rows = _salted(other, rows, F.xxhash64(key).isin(other_hot), "other_salt")
+        other, rows = _salted(other, rows, F.xxhash64(key).isin(*other_hot), "other_salt")
         salts.append("other_salt")
     return rows.join(other, [key, *salts], how).drop(*salts)
 
 
+def hot_keys(rows: DataFrame, key: str) -> list[int]:
+    """The hashes of the keys that hold more than one task's share of a sample, so fewer than there are tasks."""
+    tasks = task_count(rows.sparkSession)
+    fraction = min(1.0, tasks * _SAMPLED_BYTES_PER_TASK / max(1, input_bytes(rows)))
+    sample = rows.select(key).sample(fraction=fraction, seed=DEFAULT_SEED).select(F.xxhash64(key).alias("hash"))
+    counts = dict(sample.rollup("hash").count().orderBy(F.desc("count"), "hash").limit(tasks).collect())
+    sampled = counts.pop(None, 0)
+    return [hashed for hashed, count in counts.items() if count * tasks > sampled and count >= _LEAST_SIGHTINGS]
+
+
 def with_keys_of(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of `history` whose key occurs in `batch`."""
-    return skew_join(sieved(history, batch, key), batch.select(key).distinct(), key, "left_semi")
+    """The rows of `history` whose key occurs in `batch`. History is read once, and Spark splits its hot keys."""
+    return sieved(history, batch, key).join(batch.select(key), key, "left_semi")
 
 
 def sieved(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """`history` without most of the rows whose key is not in `batch`, and with all of those whose key is.
 
-    A Bloom filter of the batch's keys drops rows as they are read, so that a following join shuffles
-    little more than the batch. A batch whose filter would be too large to broadcast drops nothing.
+    A Bloom filter of bounded size drops rows as they are read, so that a following join shuffles little
+    more than the batch. Spark injects such a filter by itself only for a filtered batch of at most 10 MB.
     """
-    if _is_small(history):
-        return history
-    words = batch.count() // _KEYS_PER_WORD + 1
-    if words > _MAX_SIEVE_WORDS:
-        return history
-    word = draw_below(words, DEFAULT_SEED, key)
-    bits = reduce(Column.bitwiseOR, (F.expr(f"shiftleft(1L, hash(`{key}`) >> {6 * part})") for part in range(4)))
-    sieve = materialize(batch.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits")))
+    hashed = f"xxhash64(`{key}`)"
+    word = F.expr(f"{hashed} >>> {64 - _SIEVE_ADDRESS_BITS}")
+    flags = (F.expr(f"shiftleft(1L, int({hashed} >> {6 * part} & 63))") for part in range(_SIEVE_BITS_PER_KEY))
+    bits = reduce(Column.bitwiseOR, flags)
+    sieve = batch.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
     may_match = (word == F.col("sieve_word")) & (bits.bitwiseAND(F.bitwise_not("sieve_bits")) == 0)
     return history.join(F.broadcast(sieve), may_match, "left_semi")
 
 
-def _is_small(rows: DataFrame) -> bool:
-    return input_bytes(rows) <= int(rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(_SMALL_TABLE_BYTES)))
-
-
-def _hot_hashes(rows: DataFrame, key: str) -> list[int]:
-    """The hashes of the keys that hold more than one task's share of the rows, so fewer than there are tasks."""
-    tasks = task_count(rows.sparkSession)
-    fraction = min(1.0, tasks * _SAMPLED_BYTES_PER_TASK / max(1, input_bytes(rows)))
-    sample = rows.sample(fraction=fraction, seed=DEFAULT_SEED).select(F.xxhash64(key).alias("hash"))
-    counts = dict(sample.rollup("hash").count().orderBy(F.desc("count"), "hash").limit(tasks).collect())
-    sampled = counts.pop(None, 0)
-    return [hashed for hashed, count in counts.items() if count * tasks > sampled]
-
-
 def _salted(crowded: DataFrame, partners: DataFrame, is_hot: Column, salt: str) -> tuple[DataFrame, DataFrame]:
-    """The salt follows a row's input split: that parts even identical rows, and is the same on a retry."""
+    """A row's values part a key that lies in one split, and its split parts identical rows. A retry salts alike."""
     salts = task_count(crowded.sparkSession)
+    values = [f"`{field.name}`" for field in crowded.schema if isinstance(field.dataType, AtomicType)]
+    own_salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *values), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     return crowded.withColumn(salt, own_salt), partners.withColumn(salt, every_salt)
