@@ -7,18 +7,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tillhouse.sources.schemas import INPUTS
-
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz", "varchar[]": "array<string>"}
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the input tables of a folder as views."""
     connection = duckdb.connect()
-    for name in INPUTS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.sql(f"create view {name} as from '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.sql(f"create view {path.stem} as from '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 

@@ -5,9 +5,9 @@ Nothing lives only on an executor, so losing one costs no more than its running
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tillhouse-")
+        made = Folder(spark, folder)
+        made.file_system.deleteOnExit(made.location)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -44,12 +46,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made within a block when it ends, so that a long-running job leaves none."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch folders made within a block when it ends, so that a long-running job leaves none.
+
+    The block is given `keep`, a `materialize` for the results that must outlast it.
+    """
     made: list[Folder] = []
+    outside = copy_context()
     outer = _made_in_scope.set(made)
     try:
-        yield
+        yield lambda rows: outside.copy().run(materialize, rows)
     finally:
         _made_in_scope.reset(outer)
         for folder in made:
