@@ -3,11 +3,14 @@
 import pytest
 from pyspark.errors import AnalysisException
 
+from tests.cafe import on
 from tests.compare import assert_rows
+from tillhouse.plans.csv_loads import load_csv_files
 from tillhouse.plans.layers import CONTROL_CHECKS, MART_CHECKS, STAGING_CHECKS, has_failed, refresh
-from tillhouse.plans.runs import Run
+from tillhouse.plans.runs import Run, Step
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.landing import RawTables
+from tillhouse.sources.schemas import CSV_LINES
 
 
 @pytest.fixture
@@ -42,6 +45,18 @@ def test_two_refreshes_of_clean_tables_pass_and_are_both_in_the_log(spark, wareh
     )
 
 
+def test_published_views_follow_appends_prunes_and_reloads(spark, warehouse, clean_dir, frame):
+    steps = refresh(warehouse, RawTables.in_folder(spark, clean_dir), Run(), layers=["seed", "staging"])
+    Warehouse(spark, warehouse.root).run_log.record(Run(), [Step("marts", "time_spine")])
+    assert spark.table("job_run_history").count() == len(steps) + 1
+    warehouse.run_log.prune(as_of=on("2999-01-01"))
+    assert spark.table("job_run_history").collect() == []
+
+    lines = frame(CSV_LINES, [("a.csv", "raw_customers", 1, "id,name"), ("a.csv", "raw_customers", 2, "c9,Cy")])
+    load_csv_files(warehouse, lines, Run(), enabled=True, tables=["raw_customers"])
+    assert_rows(spark.table("stg_customer"), [("c9", "Cy")])
+
+
 def test_a_failed_staging_check_keeps_data_out_of_the_marts(spark, warehouse, messy_dir):
     steps = refresh(warehouse, RawTables.in_folder(spark, messy_dir), Run())
     assert has_failed(steps)

@@ -14,7 +14,7 @@ from tillhouse.functions.dates import wall_time
 from tillhouse.session import concurrently
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope, shared_folder
-from tillhouse.sources.tables import BatchTable, Change, MonthlyTable, Table
+from tillhouse.sources.tables import BatchTable, Change, DatedBatchTable, MonthlyTable, Table, UnfinishedTable
 
 SCHEMA = "id string, time timestamp_ntz, note string"
 JANUARY, FEBRUARY, MARCH = at("2024-01-15"), at("2024-02-15"), at("2024-03-15")
@@ -74,10 +74,49 @@ def test_latest_time_passes_over_an_emptied_month(table, frame):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     note = F.when(F.col("id") == 3, F.raise_error(F.lit("disk full"))).otherwise("new")
     failing = spark.range(4).select(F.lit("a"), wall_time(MARCH), note).toDF("id", "time", "note")
-    for write in (table.append, lambda rows: table.upsert(rows, "id")):
+    for write in (table.append, table.replace, lambda rows: table.upsert(rows, "id")):
         with pytest.raises(SparkRuntimeException, match="disk full"):
             write(failing)
         assert_rows(table.read(), STORED)
+    assert [path.name for path in Path(table.path).parent.iterdir()] == ["table"]
+
+
+def test_a_replacement_that_fails_while_writing_leaves_the_old_rows(spark, tmp_path):
+    numbers = Table(spark, str(tmp_path / "numbers"), "id bigint")
+    numbers.replace(spark.range(3))
+    with pytest.raises(SparkRuntimeException, match="disk full"):
+        numbers.replace(spark.range(100).selectExpr("if(id = 99, raise_error('disk full'), id) AS id"))
+    assert_rows(numbers.read_existing(), [(0,), (1,), (2,)])
+
+
+@pytest.mark.parametrize("renames_done", [1, 2, 3])
+@pytest.mark.parametrize("whole", [True, False])
+def test_a_swap_that_was_stopped_is_refused_by_readers_and_finished_by_the_next_writer(
+    spark, table, frame, monkeypatch, whole, renames_done
+):
+    batch, rename, done = [("a", MARCH, "new"), ("b", FEBRUARY, "new")], Folder._rename, []
+
+    def stop_in_time(folder, location, path):
+        if len(done) == renames_done:
+            raise OSError("power cut")
+        done.append(rename(folder, location, path))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Folder, "_rename", stop_in_time)
+        table.replace(frame(SCHEMA, batch)) if whole else table.upsert(frame(SCHEMA, batch), "id")
+    reopened = MonthlyTable(spark, table.path, SCHEMA, "time")
+    for read in (reopened.read, reopened.latest_time):
+        with pytest.raises(UnfinishedTable):
+            read()
+    reopened.append(frame(SCHEMA, []))
+    assert_rows(reopened.read(), batch if whole else [*batch, STORED[3]])
+
+
+def test_months_that_are_empty_already_are_not_written_again(table):
+    table.delete_before(on("2024-03-01"))
+    before = data_files(table)
+    table.delete_before(on("2024-04-01"))
+    assert data_files(table) == before
 
 
 def test_a_task_that_fails_halfway_and_runs_again_writes_its_rows_once(spark, tmp_path):
@@ -119,7 +158,15 @@ def test_a_batch_written_twice_is_stored_once(spark, frame, tmp_path):
     for batch_id, rows in ((0, STORED[:1]), (1, STORED[1:]), (1, STORED[1:])):
         batches.write_batch(frame(SCHEMA, rows), batch_id)
     assert_rows(batches.read(), STORED)
-    assert_rows(batches.read_before(1), STORED[:1])
+
+
+def test_dated_batches_are_stored_once_and_old_ones_are_not_opened(spark, frame, tmp_path):
+    batches = DatedBatchTable(spark, str(tmp_path / "batches"), "day date", "day", days=10)
+    days = [on("2024-01-01"), on("2024-03-01"), on("2024-03-02")]
+    for batch_id in (0, 1, 2, 2):
+        batches.write_batch(frame("day date", [(days[batch_id],)]), batch_id)
+    assert_rows(batches.read_since(days[1]), [(days[1], 1), (days[2], 2)])
+    assert len(batches.read_since(days[1]).inputFiles()) == 2
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
@@ -135,6 +182,12 @@ def test_a_scope_removes_the_scratch_folders_made_in_it_and_no_others(spark):
     assert [Folder(spark, path).exists() for path in (earlier, *inner)] == [True, False, False]
 
 
+def test_a_kept_result_outlasts_its_scope(spark):
+    with scratch_scope() as keep:
+        kept = keep(materialize(spark.range(3)))
+    assert kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

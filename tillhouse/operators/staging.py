@@ -1,6 +1,6 @@
 """Staging: raw tables under the warehouse's own names and types. Every raw row is kept."""
 
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from tillhouse.functions.dates import midnight
 from tillhouse.functions.hashing import surrogate_key
 from tillhouse.functions.money import cents_to_dollars
 from tillhouse.sources.landing import RawTables
+from tillhouse.sources.views import publish
 
 # The product types that count as food and as drink.
 FOOD_TYPE = "food"
@@ -124,20 +125,17 @@ class Staging:
     def supplies(self) -> DataFrame:
         return stage_supplies(self.raw["raw_supplies"])
 
+    def view(self, name: str) -> DataFrame:
+        """One of the `VIEW_SOURCES` by name. Only its own raw table is opened."""
+        return getattr(self, VIEW_SOURCES[name].removeprefix("raw_"))
+
     def views(self) -> dict[str, DataFrame]:
         """All six views by name."""
-        return {
-            "stg_customer": self.customers,
-            "stg_orders": self.orders,
-            "stg_order_items": self.items,
-            "stg_products": self.products,
-            "stg_stores": self.stores,
-            "stg_supplies": self.supplies,
-        }
+        return {name: self.view(name) for name in VIEW_SOURCES}
 
     def publish(self) -> dict[str, DataFrame]:
         """Make the views known to Spark SQL under their names. No row is stored."""
         views = self.views()
-        for name, view in views.items():
-            view.createOrReplaceTempView(name)
+        for name in views:
+            publish(name, partial(views.get, name))
         return views

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.operators.checks import Check, Expression, NotNull, Relationship, Textual, Unique, run_checks
 from tillhouse.operators.metrics import time_spine
-from tillhouse.operators.run_log import HISTORY_VIEW, publish_history
+from tillhouse.operators.run_log import HISTORY_VIEW
 from tillhouse.operators.staging import Staging
 from tillhouse.plans.fact_loads import load_facts
 from tillhouse.plans.runs import Run, Step
@@ -89,7 +89,7 @@ def refresh(
         raise
     finally:
         warehouse.run_log.record(run, steps)
-        publish_history(warehouse.run_log.read())
+        warehouse.run_log.publish_history()
     return steps
 
 
@@ -102,7 +102,7 @@ def run_control_layer(warehouse: Warehouse, run: Run) -> list[Step]:
     """Create the run log if it is absent, publish its history and check it. An existing log keeps its rows."""
     log = warehouse.run_log
     log.create()
-    history = publish_history(log.read())
+    history = log.publish_history()
     checking = partial(check_layer, "control", {"job_run_log": log.read()}, CONTROL_CHECKS, run)
     checked, history_rows = concurrently(warehouse.spark, [checking, history.count])
     return [
@@ -128,9 +128,14 @@ def run_staging_layer(staging: Staging, run: Run) -> list[Step]:
 
 def run_marts_layer(warehouse: Warehouse, staging: Staging, run: Run) -> list[Step]:
     """Load both fact tables and the calendar, then check what was stored. A failed check undoes nothing."""
+    return [*build_marts(warehouse, staging, run), *check_marts(warehouse, staging, run)]
+
+
+def build_marts(warehouse: Warehouse, staging: Staging, run: Run) -> list[Step]:
+    """Load both fact tables and the calendar."""
     calendar = partial(_store, "marts", "time_spine", warehouse.time_spine, time_spine(warehouse.spark))
     loads, stored = concurrently(warehouse.spark, [partial(load_facts, warehouse, staging, run), calendar])
-    return [*(load.as_step() for load in loads), stored, *check_marts(warehouse, staging, run)]
+    return [*(load.as_step() for load in loads), stored]
 
 
 def check_marts(warehouse: Warehouse, staging: Staging, run: Run) -> list[Step]:

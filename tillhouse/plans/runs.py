@@ -101,6 +101,10 @@ class RunLog(MonthlyTable):
         """Log what jobs outside the warehouse report, and return the rows added."""
         return self._add(run_log.external_entries(reports, target_name))
 
+    def publish_history(self) -> DataFrame:
+        """Make the log known to Spark SQL as `job_run_history`, a view that follows appends and prunes."""
+        return self.publish(run_log.HISTORY_VIEW, run_log.history)
+
     def prune(self, keep_days: int = RETENTION_DAYS, as_of: date | None = None) -> None:
         """Delete the runs started more than `keep_days` before `as_of`. Rows without a start stay."""
         self.delete_before((as_of or datetime.now(UTC).date()) - timedelta(days=keep_days))

@@ -1,7 +1,8 @@
 """Session settings, and small helpers for running jobs on a session."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -17,6 +18,12 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Noting the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams remember every id and basket, which takes a state store on disk that saves only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -27,6 +34,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
+    """Give a setting that no single query can be given another value for the length of a block."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files and tables that `rows` are computed from. No job is run."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

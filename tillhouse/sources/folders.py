@@ -1,14 +1,20 @@
-"""A look at folders on any file system that Spark can read."""
+"""Folders on any file system that Spark can read."""
+
+from typing import Self
 
 from pyspark.sql import SparkSession
 
+# Spark's readers pass over names that start with an underscore or a dot.
+_DATA = "[!_.]*"
+
 
 class Folder:
     """A folder on the Hadoop file system that its path names."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self.location = self._hadoop.Path(path)
+        self.path = path
+        self._spark = spark
+        self.location = self._hadoop("Path", path)
         self.file_system = self.location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -23,7 +29,45 @@ class Folder:
         """The names of the entries that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._entries(pattern)]
 
+    def split(self) -> tuple[str, str]:
+        """The path of the folder above, and this folder's name."""
+        return self.location.getParent().toString() or ".", self.location.getName()
+
+    def holds_data(self) -> bool:
+        """Whether a file that Spark would read lies in the folder or below it."""
+        return any(entry.isFile() or self._child(entry).holds_data() for entry in self._entries(_DATA))
+
+    def make(self) -> None:
+        """Create the folder, unless it exists."""
+        self.file_system.mkdirs(self.location)
+
+    def renamed(self, path: str) -> Self:
+        """The folder after moving it to a path where nothing lies."""
+        self._rename(self.location, path)
+        return type(self)(self._spark, path)
+
+    def move_data_to(self, path: str) -> None:
+        """Add the data files, in their subfolders, to another folder. Stopped halfway, this can be run again."""
+        target = Folder(self._spark, path)
+        target.make()
+        for entry in self._entries(_DATA):
+            destination = f"{path}/{entry.getPath().getName()}"
+            if entry.isDirectory() and self.file_system.exists(self._hadoop("Path", destination)):
+                self._child(entry).move_data_to(destination)
+            else:
+                self._rename(entry.getPath(), destination)
+
+    def _rename(self, location, path: str) -> None:
+        if not self.file_system.rename(location, self._hadoop("Path", path)):
+            raise OSError(f"could not move {location} to {path}")
+
+    def _child(self, entry) -> Self:
+        return type(self)(self._spark, f"{self.path}/{entry.getPath().getName()}")
+
+    def _hadoop(self, kind: str, text: str):
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{kind}")(text)
+
     def _entries(self, pattern: str):
         if not self.exists():
             return []
-        return self.file_system.listStatus(self.location, self._hadoop.GlobFilter(pattern))
+        return self.file_system.listStatus(self.location, self._hadoop("GlobFilter", pattern))

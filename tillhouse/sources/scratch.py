@@ -37,7 +37,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder and return its path. It lasts as long as the `scratch_scope` or the application."""
     path = f"{shared_folder(spark).rstrip('/')}/tillhouse-{label}-{uuid.uuid4().hex}"
     made = Folder(spark, path)
-    made.file_system.mkdirs(made.location)
+    made.make()
     if (scope := _made_in_scope.get()) is None:
         made.file_system.deleteOnExit(made.location)
     else:
@@ -72,3 +72,13 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     path = scratch_folder(spark, "rows")
     rows.write.parquet(path, mode="append", partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def store_in_buckets(rows: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """`materialize` at a scratch `path`, such that Spark can group what is read back by `key` without a shuffle."""
+    spark, name = rows.sparkSession, f"tillhouse_{uuid.uuid4().hex}"
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", "overwrite", path=path)
+    stored = spark.table(name)
+    # Only the catalog can describe buckets. The plan now knows them, and dropping the name leaves the files.
+    spark.sql(f"DROP TABLE {name}")
+    return stored

@@ -1,27 +1,32 @@
-"""Stored tables: folders of Parquet files, changed only through Spark's own writers.
+"""Stored tables: folders of Parquet files, whose rows only Spark's own writers remove.
 
-A write takes effect when its job commits, so a lost executor or a failed append or upsert leaves the table
-as it was. Plain Parquet has no transaction log, though: a table takes one writer at a time, and swapping
-in several partitions, or emptying those that have no row left, is not atomic.
+An append takes effect when its job commits. Rows that replace others are first written to a hidden folder
+beside the table, so a failed write leaves the table as it was. That folder is then swapped in, and its name
+tells how far the swap has come. If the application stops halfway, readers refuse the table and the next
+writer finishes the swap. A table takes one writer at a time.
 """
 
-from collections.abc import Collection
+import uuid
+from collections.abc import Callable, Collection
 from datetime import date, datetime
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import wall_time
-from tillhouse.operators.joins import skew_join, with_keys_of
+from tillhouse.operators.joins import lookup, sieved, with_keys_of
 from tillhouse.session import concurrently, local_frame
+from tillhouse.sources import views
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import materialize, scratch_scope
 
 # What Spark's writers leave in a table's folder beside the data.
 _BOOKKEEPING_FILES = "_SUCCESS,_temporary,.spark-staging-*,.*.crc"
+# The stages of a swap: rows being written; complete, for the whole table or for some partitions; moving in.
+_WRITING, _WHOLE, _PARTS, _MOVING = "writing", "whole", "parts", "moving"
 
 
 class Change(NamedTuple):
@@ -32,12 +37,16 @@ class Change(NamedTuple):
     table_rows: int
 
 
+class UnfinishedTable(RuntimeError):
+    """A table is in the middle of a swap, so that its files are neither the old rows nor the new."""
+
+
 class Table:
     """A table with a declared schema that is replaced whole or appended to."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.schema = schema
 
     def exists(self) -> bool:
@@ -54,35 +63,104 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return self.read()
 
+    def publish(self, name: str, view: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Make a `view` of the table known to Spark SQL, and keep it current through this session's writes."""
+        return views.publish(name, lambda: view(self.read_existing()), self.path)
+
     def count(self) -> int:
         """The number of stored rows. Only file footers are read."""
         return self._scan(self.schema).count() if self.exists() else 0
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
+        self.recover()
         if not self.exists():
             self.append(self._nothing(self.schema))
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` and keep those already there."""
+        self.recover()
         self._writer(rows).parquet(self.path, mode="append")
+        views.refresh_views(self.spark, self.path)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table. They must not be read from the table itself."""
+        """Make `rows` the whole table."""
+        self.recover()
         folder = Folder(self.spark, self.path)
         if folder.count() > folder.count(f"{{{_BOOKKEEPING_FILES},{self._data_pattern()}}}"):
             raise ValueError(f"{self.path} holds files that are not this table's; not replacing it")
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
+        self._swap_in(rows, _WHOLE)
 
     def clear(self) -> None:
         """Leave the table without rows."""
         self.replace(self._nothing(self.schema))
 
+    def recover(self) -> None:
+        """Finish the swap that a stopped run left halfway, if there is one. Only the table's writer may call this."""
+        for stem, stage in self._open_swaps():
+            staged = Folder(self.spark, f"{stem}.{stage}")
+            if stage != _MOVING:
+                parts = [f"{self.path}/{name}" for name in staged.names(self._data_pattern())]
+                self._empty([self.path] if stage == _WHOLE else parts)
+                staged = staged.renamed(f"{stem}.{_MOVING}")
+            staged.move_data_to(self.path)
+            views.refresh_views(self.spark, self.path)
+
+    def _swap_in(self, rows: DataFrame, first_stage: str, partitions: Collection[str] = ()) -> None:
+        """Write `rows` beside the table and swap them in. The folders in `partitions` are replaced even by no row."""
+        parent, name = Folder(self.spark, self.path).split()
+        stem = f"{parent}/.{name}.{uuid.uuid4().hex}"
+        staged, moving = (Folder(self.spark, f"{stem}.{stage}") for stage in (_WRITING, _MOVING))
+        try:
+            self._writer(rows).parquet(staged.path)
+            for partition in partitions:
+                Folder(self.spark, f"{staged.path}/{partition}").make()
+            staged.renamed(f"{stem}.{first_stage}")
+        finally:
+            staged.file_system.delete(staged.location, True)
+        self.recover()
+        moving.file_system.delete(moving.location, True)
+
+    def _open_swaps(self) -> list[tuple[str, str]]:
+        """The path without its stage, and the stage, of each swap whose rows are complete but not all moved in."""
+        parent, name = Folder(self.spark, self.path).split()
+        found = [entry.rsplit(".", 2) for entry in Folder(self.spark, parent).names(".*.*.*")]
+        swaps = [(f"{parent}/{owner}.{number}", stage) for owner, number, stage in found if owner == f".{name}"]
+        return [
+            (stem, stage)
+            for stem, stage in swaps
+            if stage in (_WHOLE, _PARTS) or stage == _MOVING and Folder(self.spark, f"{stem}.{stage}").holds_data()
+        ]
+
+    def _require_finished(self) -> None:
+        if self._open_swaps():
+            raise UnfinishedTable(f"a write to {self.path} is under way or was stopped; the next write finishes it")
+
+    def _empty(self, paths: Collection[str]) -> None:
+        """Overwrite those of the table's folders that exist with no rows."""
+        nothing = self._nothing(self.schema)
+        present = [path for path in paths if Folder(self.spark, path).exists()]
+        concurrently(self.spark, [partial(self._overwrite, nothing, path) for path in present])
+
+    def _overwrite(self, rows: DataFrame, path: str) -> None:
+        writer = self._writer(rows) if path == self.path else self._conform(rows).write
+        writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+
     def _data_pattern(self) -> str:
         return "part-*.parquet"
 
     def _scan(self, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path) if self.exists() else self._nothing(schema)
+        return self._scan_folders(schema, [self.path] if self.exists() else [])
+
+    def _scan_folders(self, schema: str, paths: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders. A filter would give the same rows, but list all its files."""
+        self._require_finished()
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths) if paths else self._nothing(schema)
+
+    def _numbered_folders(self, partition: str) -> dict[int, str]:
+        names = Folder(self.spark, self.path).names(f"{partition}=*")
+        return dict(sorted((int(name.split("=")[1]), f"{self.path}/{name}") for name in names))
 
     def _nothing(self, schema: str) -> DataFrame:
         return local_frame(self.spark, [], schema)
@@ -98,15 +176,32 @@ class Table:
 class BatchTable(Table):
     """A table with one partition per micro-batch of a stream. A batch run again replaces its own rows."""
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows of one batch, and return them as stored."""
-        part = Table(self.spark, f"{self.path}/batch={batch_id:d}", self.schema)
-        part.replace(rows)
-        return part.read()
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch."""
+        self._overwrite(rows, f"{self.path}/batch={batch_id:d}")
+
+
+class DatedBatchTable(Table):
+    """Micro-batches filed under periods of `days` days, so that recent rows are found without opening old ones."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str, days: int) -> None:
+        super().__init__(spark, path, schema)
+        self._day_column = day_column
+        self._days = days
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch. A batch run again replaces its own rows."""
+        period = F.floor(F.unix_date(self._day_column) / self._days)
+        filed = self._conform(rows).withColumns({"period": period, "batch": F.lit(batch_id)})
+        writer = filed.hint("rebalance", "period").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=["period", "batch"])
 
-    def read_before(self, batch_id: int) -> DataFrame:
-        """The rows of all earlier batches."""
-        return self._conform(self._scan(f"{self.schema}, batch bigint").where(F.col("batch") < batch_id))
+    def read_since(self, start: date) -> DataFrame:
+        """The rows dated `start` or later, each with its `batch`."""
+        first = (start - date(1970, 1, 1)).days // self._days
+        paths = [path for period, path in self._numbered_folders("period").items() if period >= first]
+        rows = self._scan_folders(f"{self.schema}, period int, batch bigint", paths)
+        return rows.where(F.col(self._day_column) >= start).drop("period")
 
 
 class PartitionedTable(Table):
@@ -120,30 +215,56 @@ class PartitionedTable(Table):
         self._partition = partition
         self._partition_value = value
 
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that `rows` belong in."""
+        return [value for (value,) in self._placed(rows).select(self._partition).distinct().collect()]
+
+    def read_partitions(self, values: Collection[int]) -> DataFrame:
+        """The rows of some partitions. No other is listed or opened."""
+        return self._scan_partitions(values).drop(self._partition)
+
+    def read_sieved(self, batch: DataFrame, key: str) -> DataFrame:
+        """The table `sieved` by a batch. Of the partitions without any of its keys, only the key is read."""
+        found = sieved(self._scan_partitions(self._partitions()), batch, key).select(self._partition).distinct()
+        return sieved(self.read_partitions([value for (value,) in found.collect()]), batch, key)
+
     @scratch_scope()
-    def upsert(self, batch: DataFrame, *keys: str) -> Change:
+    def upsert(self, batch: DataFrame, *keys: str, within: Collection[int] | None = None) -> Change:
         """Remove every stored row that shares its key with a batch row, then add the batch whole.
 
         Repeats within the batch stay. A null key matches nothing, but in a key of several columns null is
         a value like any other. Only the key of the whole table is read, and partitions without a match or
-        a new row are left alone.
+        a new row are left alone. A caller who knows partitions `within` which all old and new rows of these
+        keys lie spares the others even that; the rows of the table are then counted in those alone.
         """
-        key = (F.col(keys[0]) if len(keys) == 1 else F.struct(*keys)).alias("row_key")
-        batch, stored = materialize(self._conform(batch)), self._scan_with_partition()
-        outdated = with_keys_of(stored.select(key, self._partition), batch.select(key), "row_key")
+        batch = materialize(self._conform(batch))
+        return self._exchange(batch, batch, F.col(keys[0]) if len(keys) == 1 else F.struct(*keys), within)
+
+    @scratch_scope()
+    def replace_keys(self, keys: DataFrame, batch: DataFrame, within: Collection[int] | None = None) -> Change:
+        """`upsert` for a table of `keys`, which may be null and need have no row in the batch."""
+        return self._exchange(materialize(self._conform(batch)), keys, F.struct(*keys.columns), within)
+
+    def _exchange(self, batch: DataFrame, keys: DataFrame, key: Column, within: Collection[int] | None) -> Change:
+        self.recover()
+        key, stored = key.alias("row_key"), self._scan_partitions(self._partitions() if within is None else within)
+        outdated = with_keys_of(stored.select(key, self._partition), keys.select(key), "row_key")
         if self.exists():
             outdated = materialize(outdated)
         changes = self._changes(self._placed(batch), outdated, stored)
+        if within is not None and not set(changes) <= set(within):
+            raise ValueError(f"the batch has rows outside the partitions {sorted(within)}")
         total = Change(*map(sum, zip(Change(0, 0, 0), *changes.values(), strict=True)))
 
         if total.rows_replaced:
             touched = [value for value, change in changes.items() if change.rows_written or change.rows_replaced]
-            rows = self._read_partitions(touched).select("*", key)
-            survivors = skew_join(rows, outdated.select("row_key").distinct(), "row_key", "left_anti")
-            self._overwrite_partitions(survivors.drop("row_key").unionByName(batch))
-            self._empty_partitions([value for value, change in changes.items() if change.table_rows == 0])
-        elif total.rows_written or not self.exists():
-            self.append(batch)
+            rows = self.read_partitions(touched).select("*", key)
+            survivors = lookup(rows, outdated.select("row_key").distinct(), "row_key", "left_anti")
+            self._replace_partitions(survivors.drop("row_key").unionByName(batch), touched)
+        elif total.rows_written:
+            self._swap_in(batch, _MOVING)
+        else:
+            self.create()
         return total
 
     def _changes(self, batch: DataFrame, outdated: DataFrame, stored: DataFrame) -> dict[int, Change]:
@@ -157,32 +278,19 @@ class PartitionedTable(Table):
         return rows.withColumn(self._partition, F.expr(self._partition_value))
 
     def _partitions(self) -> list[int]:
-        names = Folder(self.spark, self.path).names(self._data_pattern())
-        return sorted(int(name.split("=")[1]) for name in names)
-
-    def _partition_path(self, value: int) -> str:
-        return f"{self.path}/{self._partition}={value:d}"
+        self._require_finished()
+        return list(self._numbered_folders(self._partition))
 
-    def _read_partitions(self, values: Collection[int]) -> DataFrame:
-        """The rows of some partitions. A filter would give the same rows, but list every file of the table."""
-        paths = [self._partition_path(value) for value in self._partitions() if value in values]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self._nothing(self.schema)
+    def _scan_partitions(self, values: Collection[int]) -> DataFrame:
+        paths = [path for value, path in self._numbered_folders(self._partition).items() if value in values]
+        return self._scan_folders(f"{self.schema}, {self._partition} int", paths)
 
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall in. Spark swaps them in at commit, so they may be read."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-
-    def _empty_partitions(self, values: Collection[int]) -> None:
-        """Rewrite partitions that have no row left, which a dynamic overwrite would pass by."""
-        parts = [Table(self.spark, self._partition_path(value), self.schema) for value in values]
-        concurrently(self.spark, [part.clear for part in parts])
+    def _replace_partitions(self, rows: DataFrame, values: Collection[int]) -> None:
+        self._swap_in(rows, _PARTS, [f"{self._partition}={value:d}" for value in values])
 
     def _data_pattern(self) -> str:
         return f"{self._partition}=*"
 
-    def _scan_with_partition(self) -> DataFrame:
-        return self._scan(f"{self.schema}, {self._partition} int")
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers small partitions into few files and splits a hot one over many tasks.
         return self._placed(self._conform(rows)).hint("rebalance", self._partition).write.partitionBy(self._partition)
@@ -199,7 +307,7 @@ class MonthlyTable(PartitionedTable):
     def latest_time(self) -> datetime | None:
         """The greatest stored time, read from the newest month that has one."""
         for month in reversed(self._partitions()):
-            latest = self._read_partitions([month]).agg(F.max(self.time_column)).first()[0]
+            latest = self.read_partitions([month]).agg(F.max(self.time_column)).first()[0]
             if latest is not None:
                 return latest
         return None
@@ -207,17 +315,16 @@ class MonthlyTable(PartitionedTable):
     def read_since(self, start: date) -> DataFrame:
         """The rows whose time is at or after `start`. Earlier months are not opened."""
         months = [month for month in self._partitions() if month >= _month_number(start)]
-        return self._read_partitions(months).where(F.col(self.time_column) >= wall_time(start))
+        return self.read_partitions(months).where(F.col(self.time_column) >= wall_time(start))
 
     def delete_before(self, cutoff: date) -> None:
-        """Delete the rows whose time is before `cutoff`. Only the month of the cut-off is read."""
-        boundary = _month_number(cutoff)
-        survivors = self._read_partitions([boundary]).where(F.col(self.time_column) >= wall_time(cutoff))
-        expired = [month for month in self._partitions() if month != 0 and month <= boundary]
-        if not survivors.isEmpty():
-            self._overwrite_partitions(survivors)
-            expired.remove(boundary)
-        self._empty_partitions(expired)
+        """Delete the rows whose time is before `cutoff`. Only the months that still have such rows are written."""
+        self.recover()
+        boundary, is_expired = _month_number(cutoff), F.col(self.time_column) < wall_time(cutoff)
+        early = self._scan_partitions([month for month in self._partitions() if 0 < month <= boundary])
+        expired = [month for (month,) in early.where(is_expired).select(self._partition).distinct().collect()]
+        if expired:
+            self._replace_partitions(self.read_partitions({boundary} & set(expired)).where(~is_expired), expired)
 
 
 def _month_number(day: date) -> int:
