@@ -3,6 +3,7 @@
 import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from decimal import Decimal
 
 from tests.cafe import at, on
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -39,6 +40,14 @@ def test_the_busiest_job_comes_first(spark, messy_dir):
     assert runs == sorted(runs, reverse=True)
 
 
+def test_the_mean_duration_is_rounded_once(spark):
+    seconds = "CASE id WHEN 0 THEN 0.004999 WHEN 30000 THEN -0.005 ELSE 0.005 END"
+    log = spark.range(30_001).selectExpr(
+        "id AS job_run_id", "id DIV 30000 AS job_name", "'pass' AS status", f"{seconds} AS run_duration_seconds"
+    )
+    assert_rows(run_log.performance_summary(log).select("job_name", "avg_sec"), [(0, 0), (1, Decimal("-0.01"))])
+
+
 def test_reports_without_an_invocation_each_get_a_new_one(spark, messy_dir):
     added = queries.log_external_jobs(spark, messy_dir)
     assert_matches_sql(added.where("invocation_id = 'v1'"), IDENTIFIED_EXTERNAL_ENTRIES, messy_dir)

@@ -11,6 +11,7 @@ from tillhouse.functions.dates import compact_seconds, period_start, utc_to_loca
 from tillhouse.operators.facts import order_copies
 from tillhouse.operators.metrics import time_spine
 from tillhouse.operators.staging import VIEW_SOURCES, Staging
+from tillhouse.sources import views
 
 # The zone in which the history shows start times.
 LOCAL_ZONE = "Australia/Sydney"
@@ -167,7 +168,7 @@ def history(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 def publish_history(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Make the history known to Spark SQL as `job_run_history`, and return that view."""
-    history(log, zone).createOrReplaceTempView(HISTORY_VIEW)
+    views.publish(HISTORY_VIEW, lambda: history(log, zone))
     return log.sparkSession.table(HISTORY_VIEW)
 
 
@@ -206,13 +207,16 @@ def status_flags(log: DataFrame) -> DataFrame:
 
 def performance_summary(log: DataFrame) -> DataFrame:
     """Each job's runs, successes and mean seconds, the job with the most runs first."""
+    # Whole division rounds the mean once. A decimal `avg` has already been rounded, to ten places.
+    seconds, timed = "sum(run_duration_seconds)", "nullif(count(run_duration_seconds), 0)"
+    hundredths = F.expr(f"bigint(sign({seconds})) * ((abs({seconds}) * 200 + {timed}) DIV (2 * {timed}))")
     return (
         logged_steps(log)
         .groupBy("job_name")
         .agg(
             F.count("*").alias("total_runs"),
             F.count_if(is_success()).alias("successful_runs"),
-            F.avg("run_duration_seconds").cast("decimal(18,2)").alias("avg_sec"),
+            (hundredths * F.expr("0.01")).cast("decimal(18,2)").alias("avg_sec"),
         )
         .orderBy(F.desc("total_runs"), "job_name")
     )
