@@ -4,13 +4,13 @@ import gzip
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from tests.cafe import at
 from tests.compare import assert_rows
-from tillhouse.operators.csv_records import inferred_records, judge_files
+from tillhouse.operators.csv_records import judge_files
 from tillhouse.plans.csv_loads import load_csv_files
 from tillhouse.plans.runs import Run
+from tillhouse.plans.untyped_csv import UntypedFiles
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.csv_files import read_csv_lines
 from tillhouse.sources.landing import read_input
@@ -22,6 +22,11 @@ def file_of(frame):
     return lambda *lines: frame(CSV_LINES, [("a.csv", "other", number, line) for number, line in enumerate(lines, 1)])
 
 
+@pytest.fixture
+def untyped(spark, tmp_path):
+    return UntypedFiles(spark, str(tmp_path))
+
+
 def test_each_file_is_judged_by_all_of_its_lines(spark, messy_dir):
     assert_rows(
         judge_files(read_input(spark, messy_dir, "csv_lines")).drop("table_name"),
@@ -70,9 +75,10 @@ def test_lines_keep_their_numbers_across_the_splits_of_a_file(spark, settings, t
     assert_rows(read_csv_lines(spark, str(tmp_path)).drop("file_name"), expected)
 
 
-def test_a_file_without_a_schema_is_typed_from_its_values(file_of):
+def test_a_file_without_a_schema_is_typed_from_its_values(file_of, untyped):
     lines = file_of("n,rate,open,since,huge,note", f"1,7,True,2024-03-10T02:30:00,{'9' * 39},", "-2,010.125,false,,1,x")
-    records = inferred_records(lines, "a.csv")
+    untyped.load(lines, enabled=True)
+    records = untyped.read_file("a.csv")
     types = [kind for _, kind in records.dtypes]
     assert types == ["bigint", "decimal(5,3)", "boolean", "timestamp_ntz", "string", "string"]
     assert_rows(
@@ -84,6 +90,18 @@ def test_a_file_without_a_schema_is_typed_from_its_values(file_of):
     )
 
 
-def test_a_misshapen_line_fails_an_inferred_load(file_of):
-    with pytest.raises(SparkRuntimeException, match="line 3 of a.csv"):
-        inferred_records(file_of("a,b", "1,2", "3"), "a.csv").collect()
+@pytest.mark.parametrize("lines", [("a,b", "1,2", "3"), ("a,A", "1,2"), ("a,", "1,2"), ("a", '5" pan'), ("",)])
+def test_one_bad_line_rejects_an_untyped_file(file_of, untyped, lines):
+    report = untyped.load(file_of(*lines), enabled=True)
+    assert_rows(report.select("bad_lines", "status", "rows_loaded"), [(1, "error", 0)])
+    with pytest.raises(FileNotFoundError):
+        untyped.read_file("a.csv")
+
+
+def test_a_reload_replaces_an_untyped_file_if_enabled_and_values_are_spelled_exactly(file_of, untyped):
+    tiny = f"-0.{'0' * 37}1"
+    untyped.load(file_of("old", "1", "2", "3"), enabled=True)
+    untyped.load(file_of("a,b,c", f"+0100.50,{tiny},2024-03-10T02:30:00.12345678", '-0.0,"",'), enabled=True)
+    untyped.load(file_of("ignored", "1"))
+    expected = [(2, "100.5"), (2, tiny), (2, "2024-03-10T02:30:00.123456"), (3, "0"), (3, None), (3, None)]
+    assert_rows(untyped.cells().select("line_no", "value"), expected)

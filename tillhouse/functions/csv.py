@@ -64,3 +64,13 @@ def fits(text: Column, data_type: DataType) -> Column:
         case _:
             raise TypeError(f"CSV files cannot hold {data_type.simpleString()} values")
     return F.when(text.isNotNull(), _matches(text, pattern) & text.try_cast(data_type).isNotNull())
+
+
+def whole_digits(number: Column) -> Column:
+    """The digits of a number before its point, without leading zeros."""
+    return F.regexp_extract(number, r"\A[+-]?0*+([0-9]*+)", 1)
+
+
+def fraction_digits(number: Column) -> Column:
+    """The digits of a number after its point, without trailing zeros."""
+    return F.regexp_extract(number, r"\A[+-]?[0-9]++\.([0-9]*[1-9])", 1)

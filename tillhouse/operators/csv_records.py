@@ -16,7 +16,6 @@ from tillhouse.sources.schemas import RAW_TABLES, RECORDS, column_names
 
 HEADER_LINE = 1
 
-_STORED_TYPES = {"integer": "bigint", "boolean": "boolean", "timestamp": "timestamp_ntz", "text": "string"}
 _MAX_DECIMAL_DIGITS = 38
 
 
@@ -122,6 +121,10 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
     Lines with broken quoting or another field count than the header's are left out.
     """
+    return _column_profiles(lines).drop("whole_digits", "scale")
+
+
+def _column_profiles(lines: DataFrame) -> DataFrame:
     place = ["file_name", "width", "position"]
 
     def cells(rows: DataFrame) -> DataFrame:
@@ -144,6 +147,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
             F.coalesce(*fitting).alias("fitting_type"),
             F.count(value).alias("value_count"),
             F.count_if(value.isNull()).alias("null_count"),
+            F.max(F.length(csv.whole_digits(value))).alias("whole_digits"),
+            F.max(F.length(csv.fraction_digits(value))).alias("scale"),
         )
     )
     headers = cells(lines.where(_is_header())).where("position IS NOT NULL")
@@ -154,29 +159,37 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         F.coalesce("fitting_type", F.lit("text")).alias("inferred_type"),
         F.zeroifnull("value_count").alias("value_count"),
         F.zeroifnull("null_count").alias("null_count"),
+        "whole_digits",
+        "scale",
     )
 
 
-def inferred_records(lines: DataFrame, file_name: str) -> DataFrame:
-    """The records of one file that has no declared schema, under the types of `infer_column_types`.
+def filled_lines(lines: DataFrame) -> DataFrame:
+    """The header and the records, each with its `fields`."""
+    return _with_fields(lines.where(_is_header() | _is_record()))
+
+
+def inferred_layouts(lines: DataFrame) -> DataFrame:
+    """For each file without a declared schema: its `records`, its `bad_lines`, and the `columns` to store it in.
 
-    A decimal column gets the scale that its values need, or stays text if no decimal type holds them all.
-    A line with broken quoting or a wrong field count fails the job.
+    The header is bad if it is absent, or has an empty name or one twice in any case. A record is bad for
+    broken quoting or another field count. A decimal column gets the `digits` and `scale` that its values
+    need, or is stored as text if no decimal type holds them all.
     """
-    lines = lines.where(F.col("file_name") == file_name)
-    columns = infer_column_types(lines).orderBy("column_no").collect()
-    records = record_fields(lines)
-    is_misshapen = ~F.array_size("fields").eqNullSafe(len(columns))
-    complaint = F.raise_error(F.format_string("line %d of %s does not match its header", "line_no", "file_name"))
-    records = records.withColumn("fields", F.when(is_misshapen, complaint).otherwise(F.col("fields")))
-
-    def stored_type(position: int, inferred: str) -> str:
-        if inferred != "decimal":
-            return _STORED_TYPES[inferred]
-        text = F.get("fields", position)
-        digits = [F.max(F.length(F.regexp_extract(text, r"0*(\d+)\.?(\d*)", part))) for part in (1, 2)]
-        whole, fraction = records.agg(*digits).first()
-        return f"decimal({whole + fraction},{fraction})" if whole + fraction <= _MAX_DECIMAL_DIGITS else "string"
-
-    values = [F.get("fields", at).cast(stored_type(at, column.inferred_type)) for at, column in enumerate(columns)]
-    return records.select(*values).toDF(*(column.column_name or f"column_{column.column_no}" for column in columns))
+    digits = F.greatest(F.col("whole_digits") + F.col("scale"), F.lit(1))
+    is_too_wide = (F.col("inferred_type") == "decimal") & (digits > _MAX_DECIMAL_DIGITS)
+    stored_type = F.when(is_too_wide, "text").otherwise(F.col("inferred_type")).alias("stored_type")
+    column = F.struct("column_no", "column_name", stored_type, digits.alias("digits"), "scale")
+    layouts = (
+        _column_profiles(lines)
+        .groupBy("file_name")
+        .agg(
+            F.sort_array(F.collect_list(column)).alias("columns"),
+            F.max(F.col("value_count") + F.col("null_count")).alias("sound_records"),
+            (F.size(F.collect_set(F.lower("column_name"))) == F.count("*")).alias("has_sound_header"),
+        )
+    )
+    files = lines.groupBy("file_name").agg(F.count_if(_is_record()).alias("records"))
+    bad_lines = F.col("records") - F.zeroifnull("sound_records") + F.when(F.col("has_sound_header"), 0).otherwise(1)
+    described = files.join(layouts, "file_name", "left")
+    return described.select("file_name", "records", bad_lines.alias("bad_lines"), "columns")

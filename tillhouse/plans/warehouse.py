@@ -1,11 +1,14 @@
 """The stored tables of one warehouse. A warehouse is a folder; all of its state is in those tables."""
 
+from functools import partial
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.staging import DRINK_TYPE, FOOD_TYPE, Staging
+from tillhouse.operators.staging import DRINK_TYPE, FOOD_TYPE, VIEW_SOURCES, Staging
 from tillhouse.plans.runs import RunLog
+from tillhouse.plans.untyped_csv import UntypedFiles
+from tillhouse.session import concurrently, local_frame
 from tillhouse.sources import schemas
 from tillhouse.sources.landing import RawTables
 from tillhouse.sources.scratch import scratch_folder
@@ -37,6 +40,7 @@ class Warehouse:
         self.customers = MonthlyTable(spark, f"{marts}/customers", schemas.CUSTOMERS, "landed_on")
         self.run_log = RunLog(spark, f"{root}/control/job_run_log")
         self.csv_report = Table(spark, f"{root}/control/csv_load_report", schemas.CSV_REPORT)
+        self.untyped_files = UntypedFiles(spark, f"{root}/raw/untyped_files")
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Self:
@@ -55,4 +59,27 @@ class Warehouse:
 
     def staging(self, raw: RawTables | None = None) -> Staging:
         """The staging views over `raw`, or by default over the stored raw tables."""
-        return Staging(raw or RawTables(lambda name: self.raw_table(name).read_existing()), *self._product_types)
+        return Staging(raw, *self._product_types) if raw else _StoredStaging(self, *self._product_types)
+
+    def row_counts(self) -> DataFrame:
+        """The `row_count` that each raw table, staging view, fact table and the calendar holds now, by `table_name`."""
+        tables = {name: self.raw_table(name) for name in VIEW_SOURCES.values()}
+        tables |= {table.name: table for table in (self.item_facts, self.order_facts)} | {"time_spine": self.time_spine}
+        counts = dict(zip(tables, concurrently(self.spark, [table.count for table in tables.values()]), strict=True))
+        counts |= {view: counts[source] for view, source in VIEW_SOURCES.items()}
+        return local_frame(self.spark, counts.items(), "table_name string, row_count bigint")
+
+
+class _StoredStaging(Staging):
+    """The staging views over a warehouse's own raw tables. Once published, they follow those tables' reloads."""
+
+    def __init__(self, warehouse: Warehouse, food_type: str, drink_type: str) -> None:
+        super().__init__(RawTables(lambda name: warehouse.raw_table(name).read_existing()), food_type, drink_type)
+        self._warehouse = warehouse
+
+    def publish(self) -> dict[str, DataFrame]:
+        def staged(name: str, rows: DataFrame) -> DataFrame:
+            return self._warehouse.staging(RawTables(lambda _: rows)).view(name)
+
+        tables = {name: self._warehouse.raw_table(source) for name, source in VIEW_SOURCES.items()}
+        return {name: table.publish(name, partial(staged, name)) for name, table in tables.items()}

@@ -99,3 +99,30 @@ left join (from cells where line_no > 1) c
     on c.file_name = h.file_name and c.column_no = h.column_no and len(c.fields) = len(h.fields)
 group by h.file_name, h.column_no, h.value
 """
+
+STORED_CELLS = f"""
+with {_LINES},
+headers as (
+    select file_name, fields as names from parsed
+    where line_no = 1 and len(list_distinct([lower(name) for name in fields])) = len(fields)
+),
+misshapen as (from parsed join headers using (file_name) where len(fields) is distinct from len(names)),
+numbers as (
+    select *, ltrim(split_part(value, '.', 1), '+-0') as whole, rtrim(split_part(value, '.', 2), '0') as fraction
+    from cells join ({INFERRED_TYPES}) using (file_name, column_no)
+    semi join headers using (file_name) anti join misshapen using (file_name)
+    where line_no > 1
+),
+typed as (
+    select *, if(inferred_type = 'decimal' and max(len(whole)) over same + max(len(fraction)) over same > 38,
+                 'text', inferred_type) as stored_type
+    from numbers window same as (partition by file_name, column_no)
+)
+select file_name, line_no, column_no::int as column_no, column_name, stored_type,
+       case when value is null or stored_type = 'text' then value
+            when stored_type = 'boolean' then lower(value)
+            when stored_type = 'timestamp' then value[:19] || '.' || rpad(value[21:26], 6, '0')
+            else if(value[1] = '-' and whole || fraction <> '', '-', '') || if(whole = '', '0', whole)
+                || if(fraction = '', '', '.' || fraction) end as value
+from typed
+"""
