@@ -7,11 +7,12 @@ from pyspark.errors import SparkRuntimeException
 
 from tests.cafe import at, on
 from tests.compare import assert_rows, rows_of
-from tillhouse.plans.fact_loads import load_facts
+from tillhouse.plans.fact_loads import load_facts, repair_facts
 from tillhouse.plans.layers import check_marts
 from tillhouse.plans.quarantine import build_clean_facts
 from tillhouse.plans.runs import Run
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.landing import RawTables
 from tillhouse.sources.schemas import INPUTS
 from tillhouse.sources.tables import Change
@@ -131,6 +132,40 @@ def test_a_load_that_fails_at_the_order_table_can_be_started_again(spark, wareho
     assert reopened.order_facts.read().where("job_id = 'third'").first().drink_item_count == 1
 
 
+def test_a_load_that_stops_inside_an_upsert_leaves_one_row_per_key_after_a_restart(
+    spark, warehouse, raw, extended, monkeypatch
+):
+    def power_cut(folder, path):
+        raise OSError("power cut")
+
+    load(warehouse, raw, Run("first"))
+    moved = extended(raw_orders=[order("o1", "2024-10-01 09:00")])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Folder, "move_data_to", power_cut)
+        load(warehouse, moved, Run("second"))
+    load(Warehouse(spark, warehouse.root), moved, Run("third"))
+    stamps = [("i1", "second"), ("i2", "second"), ("i3", "second"), ("i4", "first"), ("i5", "first")]
+    assert_rows(warehouse.item_facts.read().select("order_item_id", "job_id"), stamps)
+
+
+def test_a_repair_rewrites_only_the_orders_that_are_wrong(warehouse, extended):
+    load(warehouse, extended(raw_orders=[order("withdrawn", "2024-05-01")]), Run("first"))
+    late = extended(raw_orders=[order("late", "2024-06-01"), order(None, None)], raw_items=[("i6", "o2", "B1", LATER)])
+    repairs = [repair_facts(warehouse, warehouse.staging(late), Run(name)) for name in ("repair", "again")]
+    assert [[table.change for table in loads] for loads in repairs] == [[(3, 2, 6), (3, 2, 5)], [(0, 0, 6), (0, 0, 5)]]
+    assert_rows(
+        warehouse.order_facts.read().select("order_id", "order_item_count", "job_id"),
+        [("o1", 3, "first"), ("o2", 3, "repair"), ("o3", 0, "first"), ("late", 0, "repair"), (None, 0, "repair")],
+    )
+
+
+def test_stored_row_counts_are_those_of_the_tables_and_not_of_a_full_build(warehouse, raw, extended):
+    load(warehouse, raw, Run())
+    warehouse.raw_table("raw_orders").replace(extended(raw_orders=[order("late", "2024-06-01")])["raw_orders"])
+    counts = dict(rows_of(warehouse.row_counts()))
+    assert (len(counts), counts["stg_orders"], counts["fact_orders"], counts["fact_order_items"]) == (15, 4, 3, 5)
+
+
 def test_the_menu_chooses_its_own_word_for_food(spark, tmp_path, raw):
     staging = Warehouse(spark, str(tmp_path), food_type="beverage", drink_type="juice").staging(raw)
     assert_rows(staging.products.where("is_food_item OR is_drink_item").select("product_id"), [("B1",)])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import wall_time
 from tillhouse.functions.money import MONEY_TOTAL, total
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import hot_keys, salted_join, skew_join
 from tillhouse.operators.staging import Staging
 from tillhouse.sources import schemas
 
@@ -36,13 +36,14 @@ def _with_listing(items: DataFrame, products: DataFrame) -> DataFrame:
     return items.join(listings, "product_id", "left")
 
 
-def _with_supply_cost(items: DataFrame, supplies: DataFrame) -> DataFrame:
-    return skew_join(items, product_supply_cost(supplies), "product_id", "left")
+def _with_supply_cost(rows: DataFrame, items: DataFrame, supplies: DataFrame) -> DataFrame:
+    """Hot products are looked for in the `items` behind `rows`, so that no join runs just to be sampled."""
+    return salted_join(rows, product_supply_cost(supplies), "product_id", "left", hot_keys(items, "product_id"))
 
 
 def with_product_details(items: DataFrame, products: DataFrame, supplies: DataFrame) -> DataFrame:
     """`items` with their product's name, price, flags and supply cost; null where these are unknown."""
-    return _with_supply_cost(_with_listing(items, products), supplies)
+    return _with_supply_cost(_with_listing(items, products), items, supplies)
 
 
 def sold_units(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def sold_units(items: DataFrame, orders: DataFrame, products: DataFrame) -> Data
 
 def item_facts(items: DataFrame, orders: DataFrame, products: DataFrame, supplies: DataFrame) -> DataFrame:
     """Each unit sold, with its order's time and its product's details. Items without an order drop."""
-    facts = _with_supply_cost(sold_units(items, orders, products), supplies)
+    facts = _with_supply_cost(sold_units(items, orders, products), items, supplies)
     return facts.select(*schemas.column_names(schemas.ITEM_FACTS))
 
 
@@ -105,6 +106,13 @@ def staged_order_facts(staging: Staging) -> DataFrame:
     return order_facts(staging.orders, staged_item_rollup(staging))
 
 
+def differing_orders(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The order ids, null among them, whose `stored` rows are not the `wanted` ones. Repeats count; stamps do not."""
+    signed = [rows.select(*wanted.columns, F.lit(sign).alias("sign")) for rows, sign in ((stored, 1), (wanted, -1))]
+    balance = signed[0].union(signed[1]).groupBy(wanted.columns).agg(F.sum("sign").alias("surplus"))
+    return balance.where("surplus != 0").select("order_id").distinct()
+
+
 def newer_than(rows: DataFrame, time_column: str, mark: datetime | None) -> DataFrame:
     """The rows strictly later than a high-water mark, or all without one. The filter reaches the scan."""
     return rows if mark is None else rows.where(F.col(time_column) > wall_time(mark))

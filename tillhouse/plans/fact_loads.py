@@ -1,8 +1,8 @@
 """Loading the two fact tables, in full or incrementally.
 
 An incremental load takes the orders strictly later than the table's own latest order time, its mark, and
-upserts what it builds from them. So it misses orders that land late and items added to old orders; a full
-refresh recovers those. Marks are read from the tables, which makes a stopped load safe to start again.
+upserts what it builds from them. So it misses orders that land late and items added to old orders; a repair
+recovers those. Marks are read from the tables, which makes a stopped load safe to start again.
 """
 
 import logging
@@ -12,14 +12,15 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators import facts
-from tillhouse.operators.joins import sieved
+from tillhouse.operators.joins import sieved, with_keys_of
 from tillhouse.operators.staging import Staging
 from tillhouse.plans.runs import Run, Step
 from tillhouse.plans.warehouse import FactTable, Warehouse
 from tillhouse.sources.landing import RawTables
-from tillhouse.sources.scratch import scratch_scope
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.tables import Change
 
 logger = logging.getLogger(__name__)
@@ -63,7 +64,8 @@ def load_item_facts(warehouse: Warehouse, staging: Staging, run: Run) -> Load:
 
     def build(mark: datetime | None) -> DataFrame:
         orders = facts.newer_than(staging.orders, "ordered_at", mark)
-        wanted = staging.items if mark is None else sieved(staging.items, orders, "order_id")
+        # Set aside, the batch can be sampled for hot keys without reading history again.
+        wanted = staging.items if mark is None else materialize(sieved(staging.items, orders, "order_id"))
         return facts.item_facts(wanted, orders, staging.products, staging.supplies)
 
     return load_incrementally(warehouse.item_facts, build, run)
@@ -74,8 +76,8 @@ def load_order_facts(warehouse: Warehouse, staging: Staging, run: Run) -> Load:
 
     def build(mark: datetime | None) -> DataFrame:
         orders = facts.newer_than(staging.orders, "ordered_at", mark)
-        items = warehouse.item_facts.read()
-        wanted = items if mark is None else sieved(items, orders, "order_id")
+        items = warehouse.item_facts
+        wanted = items.read() if mark is None else items.read_sieved(orders, "order_id")
         return facts.order_facts(orders, facts.order_item_rollup(wanted))
 
     return load_incrementally(warehouse.order_facts, build, run)
@@ -85,6 +87,7 @@ def load_order_facts(warehouse: Warehouse, staging: Staging, run: Run) -> Load:
 def load_incrementally(table: FactTable, build: Callable[[datetime | None], DataFrame], run: Run) -> Load:
     """Upsert the rows that `build` makes from the table's mark, or write them all on a first or full load."""
     started = time.monotonic()
+    table.recover()
     mark = None if run.full_refresh else table.latest_time()
     rows = facts.with_audit_columns(build(mark), run.invocation_id, run.started_at)
     rows_before = table.count() if mark is None else None
@@ -96,3 +99,27 @@ def load_incrementally(table: FactTable, build: Callable[[datetime | None], Data
         change = table.upsert(rows, table.key)
     logger.info("%s, run %s: wrote %d rows in place of %d; %d stored", table.name, run.invocation_id, *change)
     return Load(table.name, mark, change, time.monotonic() - started)
+
+
+def repair_facts(warehouse: Warehouse, staging: Staging, run: Run) -> list[Load]:
+    """Make both fact tables equal a full build, by rewriting only the orders that differ from it.
+
+    Every row is compared, but other orders keep their stamps, and months without a stale order their files.
+    """
+    items, orders = warehouse.item_facts, warehouse.order_facts
+    repaired = _repair(items, facts.item_facts(staging.items, staging.orders, staging.products, staging.supplies), run)
+    return [repaired, _repair(orders, facts.order_facts(staging.orders, facts.order_item_rollup(items.read())), run)]
+
+
+@scratch_scope()
+def _repair(table: FactTable, full_build: DataFrame, run: Run) -> Load:
+    started = time.monotonic()
+    table.recover()
+    wanted = materialize(full_build)
+    stale = materialize(facts.differing_orders(table.read(), wanted))
+    # Inside a struct, a null id matches itself.
+    keyed = [rows.withColumn("order", F.struct("order_id")) for rows in (wanted, stale)]
+    fresh = facts.with_audit_columns(with_keys_of(*keyed, "order"), run.invocation_id, run.started_at)
+    change = table.replace_keys(stale, fresh)
+    logger.info("%s, repair %s: wrote %d rows in place of %d; %d stored", table.name, run.invocation_id, *change)
+    return Load(table.name, None, change, time.monotonic() - started)

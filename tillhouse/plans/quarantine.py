@@ -12,7 +12,7 @@ from tillhouse.plans.runs import Run
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import concurrently, local_frame
 from tillhouse.sources.landing import RawTables
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_scope
 
 
 def build_clean_facts(warehouse: Warehouse, raw: RawTables, run: Run) -> DataFrame:
@@ -20,6 +20,11 @@ def build_clean_facts(warehouse: Warehouse, raw: RawTables, run: Run) -> DataFra
 
     Returns the `row_count` of each `table_name` and `outcome`; the fact tables' outcome is 'built'.
     """
+    with scratch_scope() as keep:
+        return keep(_screen_and_build(warehouse, raw, run))
+
+
+def _screen_and_build(warehouse: Warehouse, raw: RawTables, run: Run) -> DataFrame:
     spark = warehouse.spark
 
     def screen_sales() -> dict[str, DataFrame]:

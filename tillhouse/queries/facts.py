@@ -11,7 +11,7 @@ from tillhouse.functions.money import total_or_zero
 from tillhouse.operators import facts
 from tillhouse.operators.staging import Staging
 from tillhouse.plans.customers import upsert_customer_batch
-from tillhouse.plans.fact_loads import load_facts, load_item_facts, successive_runs
+from tillhouse.plans.fact_loads import load_facts, load_item_facts, repair_facts, successive_runs
 from tillhouse.plans.quarantine import build_clean_facts
 from tillhouse.plans.runs import Run
 from tillhouse.plans.warehouse import FactTable, Warehouse
@@ -100,6 +100,22 @@ def facts_restart_after_stop(spark: SparkSession, data_dir: str, first_load: dat
     )
 
 
+def facts_late_repair(spark: SparkSession, data_dir: str, first_load: date = FIRST_LOAD_DAY) -> DataFrame:
+    """What each run holds in the facts once a repair has rewritten the orders that two loads had left wrong."""
+    raw, run = RawTables.in_folder(spark, data_dir), Run("repair")
+    warehouse = _loaded_twice(spark, raw, first_load)
+    warehouse.run_log.record(run, [load.as_step() for load in repair_facts(warehouse, warehouse.staging(raw), run)])
+    return (
+        _stored_facts(warehouse, order_amount="order_items_subtotal")
+        .groupBy("table_name", "job_id", "order_month")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("order_id").alias("order_volume"),
+            total_or_zero("amount").alias("list_sales"),
+        )
+    )
+
+
 def facts_quarterly_backfill(
     spark: SparkSession, data_dir: str, load_days: Sequence[date] = QUARTERLY_LOAD_DAYS
 ) -> DataFrame:
@@ -161,16 +177,17 @@ def _loaded_twice(spark: SparkSession, raw: RawTables, first_load: date) -> Ware
     return warehouse
 
 
-def _stored_facts(warehouse: Warehouse) -> DataFrame:
-    """Both fact tables as (table_name, job_id, order_month, key, amount)."""
+def _stored_facts(warehouse: Warehouse, order_amount: str = "order_total") -> DataFrame:
+    """Both fact tables as (table_name, job_id, order_month, order_id, key, amount)."""
 
     def labelled(table: FactTable, amount: str) -> DataFrame:
         return table.read().select(
             F.lit(table.name).alias("table_name"),
             "job_id",
             period_start("ordered_at", "month").alias("order_month"),
+            "order_id",
             F.col(table.key).alias("key"),
             F.col(amount).alias("amount"),
         )
 
-    return labelled(warehouse.item_facts, "product_price").unionByName(labelled(warehouse.order_facts, "order_total"))
+    return labelled(warehouse.item_facts, "product_price").unionByName(labelled(warehouse.order_facts, order_amount))

@@ -176,3 +176,23 @@ group by all
 union all select 'fact_orders', 'built', count(*) from screened_orders where outcome = 'kept'
 union all select 'fact_order_items', 'built', count(*) from screened_items where outcome = 'kept'
 """
+
+
+def _repaired(name: str, loaded: str, full_build: str, amount: str) -> str:
+    stored, wanted = (f"(select * exclude (job_id) from {rows})" for rows in (loaded, f"({full_build})"))
+    stale = f"(({stored} except all {wanted}) union all ({wanted} except all {stored}))"
+    is_stale = f"exists (from {stale} s where s.order_id is not distinct from t.order_id)"
+    return f"""
+    select '{name}' as table_name, job_id, date_trunc('month', ordered_at)::date as order_month,
+           count(*) as row_count, count(distinct order_id) as order_volume,
+           coalesce(sum({amount}), 0)::decimal(26,2) as list_sales
+    from (from {loaded} t where not {is_stale} union all select *, 'repair' from {wanted} t where {is_stale})
+    group by all
+    """
+
+
+FACTS_AFTER_REPAIR = f"""
+with {TWO_LOADS}
+{_repaired("fact_order_items", "items_2", ITEM_FACTS, "product_price")}
+union all {_repaired("fact_orders", "orders_2", ORDER_FACTS, "order_items_subtotal")}
+"""
