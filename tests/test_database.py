@@ -1,5 +1,7 @@
 """Reading and writing a relational database, on an embedded one."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -9,14 +11,29 @@ from tests.compare import assert_rows, rows_of
 from tillhouse.operators.facts import item_facts
 from tillhouse.operators.staging import Staging
 from tillhouse.recommenders.inputs import read_named_item_facts
-from tillhouse.sources.database import session_database
+from tillhouse.sources.database import URL_SETTING, session_database
 
 SCHEMA = "note string, time timestamp_ntz"
 
 
 @pytest.fixture(scope="module")
 def database(spark):
-    return session_database(spark)
+    with session_database(spark) as embedded:
+        yield embedded
+
+
+def test_an_embedded_database_is_dropped_after_use(spark):
+    with session_database(spark) as embedded:
+        embedded.create_table("notes", SCHEMA)
+    with pytest.raises(Exception, match="does not exist"):
+        embedded.read("notes")
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_gets_no_embedded_database(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master))
+    with pytest.raises(RuntimeError, match=URL_SETTING), session_database(cluster):
+        pass
 
 
 def test_item_facts_come_back_as_they_went_in(spark, database, messy_dir):

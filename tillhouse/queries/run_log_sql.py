@@ -1,7 +1,8 @@
 """The run log's entries and reports, in DuckDB SQL over the input tables."""
 
 from tillhouse.operators.staging import VIEW_SOURCES
-from tillhouse.queries.facts_sql import ITEM_FACTS
+from tillhouse.queries.facts_sql import ALWAYS, ITEM_FACTS, MID_YEAR, TWO_LOADS
+from tillhouse.sources.schemas import FEEDS
 
 _LOGGED = "(from job_run_log where job_run_id is not null)"
 
@@ -52,6 +53,22 @@ select concat(invocation_id, '_', job_name, '_', step_no) as job_run_id, run_sta
 from ({_STEPS}) left join ({_ROW_COUNTS}) using (table_name)
 """
 
+
+def _counts_after(run: int, day: str) -> str:
+    landed = {name: f"{rows} where landed_on < date '{day}'" for name, rows in _RELATIONS.items() if rows in FEEDS}
+    stored = _RELATIONS | landed | {"fact_order_items": f"items_{run}", "fact_orders": f"orders_{run}"}
+    return " union all ".join(f"select 'run{run}', '{name}', count(*) from {rows}" for name, rows in stored.items())
+
+
+STEPS_WITH_STORED_COUNTS = f"""
+with {TWO_LOADS},
+counts (logged_after, table_name, target_rows) as ({_counts_after(1, MID_YEAR)} union all {_counts_after(2, ALWAYS)})
+select invocation_id, concat(invocation_id, '_', job_name, '_', step_no) as job_run_id, logged_after,
+       resource_type as job_type, status, destination as destination_table, rows_affected, target_rows
+from (select *, if(run_started_at < date '{MID_YEAR}', 'run1', 'run2') as logged_after from ({_STEPS}))
+left join counts using (logged_after, table_name)
+"""
+
 # Only the reports that bring their own invocation id; the others get a random one.
 IDENTIFIED_EXTERNAL_ENTRIES = """
 select concat(invocation_id, '_', job_name, '_', strftime(reported_at, '%Y%m%d%H%M%S')) as job_run_id,

@@ -6,10 +6,11 @@ without a zone are shifted on their way into and out of the database.
 
 import logging
 import uuid
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager, suppress
 from itertools import pairwise
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,15 +107,24 @@ class Database:
             connection.createStatement().executeUpdate(statement)
 
 
-def session_database(spark: SparkSession) -> Database:
-    """The database named in `spark.tillhouse.jdbc.url`, or else a new embedded one.
+@contextmanager
+def session_database(spark: SparkSession) -> Iterator[Database]:
+    """The database named in `spark.tillhouse.jdbc.url`, or else an embedded one that lasts as long as the block.
 
     An embedded database lives in this process's memory and starts no server, so only a local session can
     use it.
     """
-    url = spark.conf.get(URL_SETTING, None)
-    if url is None:
-        # Errors reach the caller as exceptions; without this they also go to a file in the working folder.
-        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        url = f"jdbc:derby:memory:tillhouse{uuid.uuid4().hex};create=true"
-    return Database(spark, url)
+    if url := spark.conf.get(URL_SETTING, None):
+        yield Database(spark, url)
+        return
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
+    # Errors reach the caller as exceptions; without this they also go to a file in the working folder.
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url = f"jdbc:derby:memory:tillhouse{uuid.uuid4().hex}"
+    try:
+        yield Database(spark, f"{url};create=true")
+    finally:
+        # Derby reports even a successful drop as an error.
+        with suppress(Py4JJavaError):
+            spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
