@@ -9,7 +9,7 @@ from tests.compare import assert_rows, duck, rows_of
 from tillhouse.operators.facts import staged_order_facts
 from tillhouse.operators.metrics import metric_query
 from tillhouse.operators.staging import Staging
-from tillhouse.queries.metrics import approx_order_volume, daily_metrics_on_spine
+from tillhouse.queries.metrics import approx_order_volume, daily_metrics_on_spine, metrics_with_filter
 from tillhouse.queries.metrics_sql import EXACT_VOLUMES
 
 
@@ -28,6 +28,12 @@ def test_metrics_can_be_chosen_grouped_and_filtered(orders):
     assert_rows(result, [("s1", on("2024-04-01"), Decimal("24.49")), ("s1", on("2024-07-01"), Decimal("0.00"))])
 
 
+def test_the_saved_filtered_requests(spark, clean_dir):
+    first_order = (Decimal("28.07"), 1, Decimal("3.58"), Decimal("24.49"))
+    groups = [("large", None, None, "s1", on("2024-06-24")), ("food", None, "c1", None, on("2024-04-01"))]
+    assert_rows(metrics_with_filter(spark, clean_dir), [(*group, *first_order) for group in groups])
+
+
 def test_an_unknown_metric_is_an_error(orders):
     with pytest.raises(ValueError, match="unknown metric 'tips'"):
         metric_query(orders, ["tips"])

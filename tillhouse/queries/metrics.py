@@ -1,6 +1,7 @@
 """Revenue, order volume, supply cost and profit, straight from the raw tables."""
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,16 @@ from tillhouse.functions.dates import each_day
 from tillhouse.operators import metrics, sales
 from tillhouse.operators.facts import staged_order_facts
 from tillhouse.operators.staging import Staging
+from tillhouse.sources.scratch import materialize
+
+# Saved questions on part of the orders: the filter, the entities to group by and the time grain.
+FILTERED_REQUESTS = {
+    "large": ("order_total >= 20.00", ["store_id"], "week"),
+    "food": ("food_item_count > 0", ["customer_id"], "quarter"),
+    "refunds": ("order_total < 0", ["order_id"], "day"),
+    "drinks": ("drink_item_count > food_item_count", [], "month"),
+    "recent": ("ordered_at >= TIMESTAMP_NTZ '2024-10-01 00:00:00'", ["customer_id", "store_id"], None),
+}
 
 
 def daily_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +61,17 @@ def metrics_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.metric_query(_order_facts(spark, data_dir), by=["customer_id"])
 
 
+def metrics_with_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four metrics for each of the `FILTERED_REQUESTS`, over order facts that are built once."""
+    orders = materialize(_order_facts(spark, data_dir))
+    answers = [
+        metrics.metric_query(orders, by=by, grain=grain, where=where).withColumn("request", F.lit(name))
+        for name, (where, by, grain) in FILTERED_REQUESTS.items()
+    ]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers)
+    return together.select("request", "order_id", "customer_id", "store_id", "period_start", *metrics.METRICS)
+
+
 def loss_making_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order ids that cost more in supplies than they brought in, refunds among them."""
     return metrics.metric_query(_order_facts(spark, data_dir), by=["order_id"]).where(F.col("profit_margin") < 0)

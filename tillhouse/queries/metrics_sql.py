@@ -47,6 +47,20 @@ select store_id, date_trunc('month', ordered_at)::date as order_month, {_METRICS
 
 METRICS_BY_CUSTOMER = f"select customer_id, {_METRICS} from ({ORDER_FACTS}) group by all"
 
+FILTERED_METRICS = f"""
+select request, if(request = 'refunds', f.order_id, null) as order_id,
+       if(request in ('food', 'recent'), f.customer_id, null) as customer_id,
+       if(request in ('large', 'recent'), f.store_id, null) as store_id,
+       date_trunc(grain, ordered_at)::date as period_start, {_METRICS}
+from ({ORDER_FACTS}) f,
+     (values ('large', 'week'), ('food', 'quarter'), ('refunds', 'day'), ('drinks', 'month'), ('recent', null))
+         requests (request, grain)
+where case request when 'large' then order_total >= 20 when 'food' then food_item_count > 0
+    when 'refunds' then order_total < 0 when 'drinks' then drink_item_count > food_item_count
+    else ordered_at >= timestamp '2024-10-01' end
+group by 1, 2, 3, 4, 5
+"""
+
 LOSS_MAKING_ORDERS = f"select order_id, {_METRICS} from ({ORDER_FACTS}) group by order_id having profit_margin < 0"
 
 EXACT_VOLUMES = """
