@@ -1,10 +1,13 @@
 """Streaming jobs under other batch boundaries, other arrival orders and stops at the worst moment."""
 
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.cafe import on
+from tests.cafe import at, on
 from tests.compare import assert_matches_sql, rows_of
 from tillhouse.operators.staging import Staging
 from tillhouse.queries import streams_sql
@@ -106,6 +109,52 @@ def test_no_request_is_answered_twice(spark, messy_dir, assert_survives):
     assert_survives(Recommendations, [model], ["rec_requests"], in_no_order, DEFAULT_RECOMMENDATIONS)
 
 
+def test_the_files_that_a_batch_opens_do_not_grow_with_the_streams_age(spark, frame, staging, tmp_path, monkeypatch):
+    batches, scan, opened = 20, Table._scan_folders, {}
+    for number in range(batches):
+        time = at("2020-01-01") + timedelta(days=16 * number)
+        order, item = (f"o{number}", "s1", "c1", time, 1, 0, 1), (f"i{number}", f"o{number}", "F5")
+        for name, row in (("raw_orders", order), ("raw_items", item)):
+            frame(INPUTS[name], [(*row, time.date())]).write.parquet(str(tmp_path / name), mode="append")
+
+    def counted_scan(table, schema, paths):
+        rows = scan(table, schema, paths)
+        opened[table.path.rpartition("/")[0]][-1] += len(rows.inputFiles())
+        return rows
+
+    def files_per_batch(job_class, arguments, feeds):
+        class Counting(job_class):
+            def _apply(self, rows, batch_id):
+                opened.setdefault(self.folder, []).append(0)
+                super()._apply(rows, batch_id)
+
+        session = spark.newSession()
+        job = Counting(session, str(tmp_path / job_class.__name__), *arguments)
+        job.state_partitions = 1
+        reader = session.readStream.option("maxFilesPerTrigger", 1)
+        job.start(*(reader.schema(INPUTS[name]).parquet(str(tmp_path / name)) for name in feeds)).awaitTermination()
+        return opened[job.folder]
+
+    monkeypatch.setattr(Table, "_scan_folders", counted_scan)
+    jobs = [
+        (LatestOrders, [], ["raw_orders"]),
+        (OrderChecks, [staging.customers], ["raw_orders"]),
+        (ItemFacts, [staging.products, staging.supplies], ["raw_items", "raw_orders"]),
+        (CoPurchaseCounts, [staging.products], ["raw_items"]),
+    ]
+    with ThreadPoolExecutor() as pool:
+        for counts in pool.map(lambda job: files_per_batch(*job), jobs):
+            assert len(counts) == batches
+            assert 0 < max(counts[6:]) <= max(counts[:6])
+
+
+def test_a_job_chooses_its_state_partitions_and_leaves_the_session_as_it_was(spark, messy_dir, tmp_path):
+    before, job = spark.conf.get("spark.sql.shuffle.partitions"), JobHealth(spark, str(tmp_path), state_partitions=3)
+    replay(job, [read_input(spark, messy_dir, "job_run_log")], "run_started_at", [])
+    assert sorted(path.name for path in tmp_path.glob("checkpoint/state/0/[0-9]*")) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_a_replay_copes_with_empty_periods_and_cannot_be_doubled(spark, clean_dir, tmp_path):
     job, orders = DailyRevenue(spark, str(tmp_path)), read_input(spark, clean_dir, "raw_orders")
     result = replay(job, [orders], "landed_on", [F.lit(on("2001-01-01")), F.lit(on("2099-01-01"))])

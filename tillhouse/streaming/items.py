@@ -1,16 +1,17 @@
 """Jobs on the stream of raw items: item facts, and the co-purchase counts behind the recommender."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import named_products, shared_orders
 from tillhouse.operators.facts import with_product_details
-from tillhouse.operators.joins import skew_join, with_keys_of
+from tillhouse.operators.joins import skew_join
 from tillhouse.operators.staging import stage_items, stage_orders
 from tillhouse.sources.schemas import ITEM_FACTS, column_names
-from tillhouse.sources.tables import BatchTable, PartitionedTable
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import BatchTable, DatedBatchTable, PartitionedTable
 from tillhouse.streaming.job import StreamJob, add_once
 
 MAX_DAYS_APART = 30
@@ -36,54 +37,58 @@ class ItemFacts(StreamJob):
         self.products = products
         self.supplies = supplies
         self.max_days_apart = max_days_apart
-        self.arrivals = BatchTable(
-            spark,
-            f"{folder}/arrivals",
-            "order_id string, order_item_id string, product_id string, item_landed_on date, "
-            "ordered_at timestamp_ntz, order_landed_on date",
+        waiting = (
+            "order_id string, is_item boolean, landed_on date, order_item_id string, product_id string, "
+            "ordered_at timestamp_ntz"
         )
+        self.arrivals = DatedBatchTable(spark, f"{folder}/arrivals", waiting, "landed_on", max_days_apart // 2 + 1)
         self.facts = BatchTable(spark, f"{folder}/item_facts", ITEM_FACTS)
 
     def result(self) -> DataFrame:
         return self.facts.read()
 
     def _prepare(self, raw_items: DataFrame, raw_orders: DataFrame) -> DataFrame:
-        items = stage_items(raw_items, "landed_on").withColumnRenamed("landed_on", "item_landed_on")
-        orders = stage_orders(raw_orders, "landed_on").withColumnRenamed("landed_on", "order_landed_on")
+        items = stage_items(raw_items, "landed_on").withColumn("is_item", F.lit(True))
+        orders = stage_orders(raw_orders, "landed_on").withColumn("is_item", F.lit(False))
         both = items.unionByName(orders, allowMissingColumns=True).where("order_id IS NOT NULL")
         return both.select(*column_names(self.arrivals.schema))
 
     def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
-        new = self.arrivals.write_batch(arrivals, batch_id)
-        first_day = new.agg(F.least(F.min("item_landed_on"), F.min("order_landed_on"))).first()[0]
+        first_day = arrivals.agg(F.min("landed_on")).first()[0]
         if first_day is None:
             return
-        since = first_day - timedelta(days=self.max_days_apart)
-        earlier = self.arrivals.read_before(batch_id)
-        matches = self._match(new, new.unionByName(earlier), since).unionByName(self._match(earlier, new, since))
+        self.arrivals.write_batch(arrivals, batch_id)
+        recent = self.arrivals.read_since(first_day - timedelta(days=self.max_days_apart))
+        new, earlier = recent.where(F.col("batch") == batch_id), recent.where(F.col("batch") < batch_id)
+        matches = materialize(self._match(new, recent).unionByName(self._match(earlier, new)))
         self.facts.write_batch(with_product_details(matches, self.products, self.supplies), batch_id)
 
-    def _match(self, items_from: DataFrame, orders_from: DataFrame, since: date) -> DataFrame:
-        items = items_from.where(F.col("item_landed_on") >= since).drop("ordered_at", "order_landed_on")
-        orders = orders_from.where(F.col("order_landed_on") >= since)
-        in_time = F.abs(F.date_diff("item_landed_on", "order_landed_on")) <= self.max_days_apart
-        return skew_join(items, orders.select("order_id", "ordered_at", "order_landed_on"), "order_id").where(in_time)
+    def _match(self, items_from: DataFrame, orders_from: DataFrame) -> DataFrame:
+        items = items_from.where("is_item").select("order_id", "order_item_id", "product_id", "landed_on")
+        orders = orders_from.where("NOT is_item").selectExpr("order_id", "ordered_at", "landed_on AS order_landed_on")
+        in_time = F.abs(F.date_diff("landed_on", "order_landed_on")) <= self.max_days_apart
+        return skew_join(items, orders, "order_id").where(in_time)
 
 
 class CoPurchaseCounts(StreamJob):
     """Keeps the number of baskets that hold each two items, however far apart an order's items arrive.
 
-    A batch stores the baskets that it made grow. It then adds their pairs to the counts and takes away the
-    pairs that those baskets had before.
+    Baskets are keyed state. A batch gets those that it touched and the items that are new in them. It adds the
+    grown baskets' pairs to the counts and takes away the pairs that those baskets had before.
     """
 
     SCHEMA = "item string, other_item string, shared_orders bigint"
 
-    def __init__(self, spark: SparkSession, folder: str, products: DataFrame, buckets: int = 8) -> None:
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        products: DataFrame,
+        buckets: int = 8,
+        state_partitions: int | None = None,
+    ) -> None:
+        super().__init__(spark, folder, state_partitions)
         self.names = named_products(products).select("product_id", "item")
-        grown = "order_id string, basket array<string>, earlier_basket array<string>"
-        self.baskets = BatchTable(spark, f"{folder}/baskets", grown)
         bucket = f"pmod(hash(item), {buckets:d})"
         stamped = f"{self.SCHEMA}, batch_id bigint"
         self.counts = PartitionedTable(spark, f"{folder}/pair_counts", stamped, "bucket", bucket)
@@ -92,21 +97,13 @@ class CoPurchaseCounts(StreamJob):
         return self.counts.read().drop("batch_id")
 
     def _prepare(self, raw_items: DataFrame) -> DataFrame:
-        return stage_items(raw_items).where("order_id IS NOT NULL")
-
-    def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
-        known = with_keys_of(self.baskets.read_before(batch_id), arrivals, "order_id")
-        old = known.select("order_id", F.explode("basket").alias("item")).withColumn("earlier_item", F.col("item"))
-        new = arrivals.join(self.names, "product_id").select("order_id", "item")
-        baskets = (
-            old.unionByName(new, allowMissingColumns=True)
-            .groupBy("order_id")
-            .agg(
-                F.sort_array(F.collect_set("item")).alias("basket"),
-                F.sort_array(F.collect_set("earlier_item")).alias("earlier_basket"),
-            )
-        )
-        grown = self.baskets.write_batch(baskets.where(F.col("basket") != F.col("earlier_basket")), batch_id)
-        signed = grown.selectExpr("stack(2, basket, 1, earlier_basket, -1) AS (basket, sign)")
+        lines = stage_items(raw_items).join(self.names, "product_id").select("order_id", "item").dropna()
+        baskets = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("item")).alias("basket"))
+        return baskets.unionByName(lines.dropDuplicates(), allowMissingColumns=True)
+
+    def _apply(self, changes: DataFrame, batch_id: int) -> None:
+        touched = changes.groupBy("order_id").agg(F.max("basket").alias("basket"), F.collect_set("item").alias("added"))
+        grown = materialize(touched.where(F.array_size("added") > 0))
+        signed = grown.selectExpr("stack(2, basket, 1, array_except(basket, added), -1) AS (basket, sign)")
         increments = shared_orders(signed, weight=F.col("sign")).where(F.col("shared_orders") != 0)
         add_once(self.counts, increments, ["item", "other_item"], batch_id)

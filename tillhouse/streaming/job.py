@@ -2,7 +2,7 @@
 
 A job is a folder that holds its tables and its checkpoint. Started again on the same folder, it goes on
 where it stopped. Spark may then run the last micro-batch a second time, so every job writes in a way that
-makes a repeat harmless.
+makes a repeat harmless. What must be remembered for good is keyed state, so that no batch reads all history.
 """
 
 from abc import ABC, abstractmethod
@@ -12,26 +12,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.sources.scratch import scratch_scope
+from tillhouse.session import SHUFFLE_PARTITIONS, overridden
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.tables import PartitionedTable
 
 
 class StreamJob(ABC):
-    """A streaming job whose state lives under `folder`."""
+    """A streaming job whose state lives under `folder`.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    Spark cuts keyed state into `state_partitions` at the first start, for good. The default is one per core.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None) -> None:
         self.spark = spark
         self.folder = folder
+        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job: at an interval such as '1 minute', or by default until it has caught up."""
+        batch_partitions = self.spark.conf.get(SHUFFLE_PARTITIONS)
+
+        def apply(rows: DataFrame, batch_id: int) -> None:
+            with scratch_scope(), overridden(rows.sparkSession, SHUFFLE_PARTITIONS, batch_partitions):
+                self._apply(rows, batch_id)
+
         writer = (
             self._prepare(*streams)
             .writeStream.outputMode("update")
-            .foreachBatch(scratch_scope()(self._apply))
+            .foreachBatch(apply)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
         )
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        # The query takes its own copy of the session's settings as it starts.
+        with overridden(self.spark, SHUFFLE_PARTITIONS, self.state_partitions):
+            return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -47,9 +60,21 @@ class StreamJob(ABC):
 
 
 def add_once(totals: PartitionedTable, increments: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-    """Add a batch's counts to stored totals. A row notes its last `batch_id`, so none is added to twice."""
+    """Add a batch's counts to stored totals. A row notes its last `batch_id`, so none is added to twice.
+
+    The keys must decide a row's partition. Only the partitions of the batch are opened.
+    """
+    totals.recover()
+    increments = materialize(increments)
+    within = totals.partitions_of(increments)
     counts = [column for column in increments.columns if column not in keys]
-    stored = totals.read().select(*keys, F.struct(*counts, "batch_id").alias("stored"))
+    stored = totals.read_partitions(within).select(*keys, F.struct(*counts, "batch_id").alias("stored"))
     pending = increments.join(stored, list(keys), "left").where(~F.col("stored.batch_id").eqNullSafe(batch_id))
     sums = {count: F.col(count) + F.zeroifnull(f"stored.{count}") for count in counts}
-    totals.upsert(pending.withColumns({**sums, "batch_id": F.lit(batch_id)}), *keys)
+    totals.upsert(pending.withColumns({**sums, "batch_id": F.lit(batch_id)}), *keys, within=within)
+
+
+def upsert_in_place(table: PartitionedTable, rows: DataFrame, *keys: str) -> None:
+    """Upsert by keys that decide a row's partition, so that only the partitions of the batch are opened."""
+    rows = materialize(rows)
+    table.upsert(rows, *keys, within=table.partitions_of(rows))

@@ -2,17 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.run_log import is_failure, is_success, logged_steps
-from tillhouse.session import SHUFFLE_PARTITIONS
 from tillhouse.sources.tables import MonthlyTable
-from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.job import StreamJob, upsert_in_place
 
 WINDOW_DAYS = 7
 
-_STATE_PARTITIONS = 4
-
 
 class JobHealth(StreamJob):
     """Keeps each job's runs, failures and longest duration over windows that start at every UTC midnight.
@@ -25,20 +21,13 @@ class JobHealth(StreamJob):
         "max_seconds decimal(18,6)"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, window_days: int = WINDOW_DAYS) -> None:
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, window_days: int = WINDOW_DAYS, state_partitions: int | None = None
+    ) -> None:
+        super().__init__(spark, folder, state_partitions)
         self.window_days = window_days
         self.windows = MonthlyTable(spark, f"{folder}/job_health", self.SCHEMA, "window_start")
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start with a few state stores. Spark would open one for each of a cluster's shuffle partitions."""
-        partitions = self.spark.conf.get(SHUFFLE_PARTITIONS)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, str(_STATE_PARTITIONS))
-        try:
-            return super().start(*streams, every=every)
-        finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, partitions)
-
     def result(self) -> DataFrame:
         return self.windows.read()
 
@@ -56,4 +45,4 @@ class JobHealth(StreamJob):
         )
 
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
-        self.windows.upsert(changed, "window_start", "job_name")
+        upsert_in_place(self.windows, changed, "window_start", "job_name")

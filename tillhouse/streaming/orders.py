@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import period_start
-from tillhouse.operators.joins import sieved, with_keys_of
 from tillhouse.operators.metrics import metric_query
-from tillhouse.operators.ordering import top_per_group
 from tillhouse.operators.staging import stage_orders
 from tillhouse.plans.layers import ORDER_BALANCES, ORDER_HAS_CUSTOMER
-from tillhouse.sources.schemas import RECORDS, column_names
-from tillhouse.sources.tables import BatchTable, MonthlyTable
-from tillhouse.streaming.job import StreamJob, add_once
+from tillhouse.sources.schemas import RECORDS
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import MonthlyTable
+from tillhouse.streaming.job import StreamJob, add_once, upsert_in_place
 
 MAX_DAYS_LATE = 7
 
@@ -20,15 +19,18 @@ VERSION_ORDER = ("landed_on", "ordered_at", "order_total", "subtotal", "tax_paid
 
 
 class LatestOrders(StreamJob):
-    """Keeps one row per order id: its latest version. Arrival order plays no part."""
+    """Keeps one row per order id: its latest version. Arrival order plays no part.
+
+    The state of an id is its latest version and the days it landed on. Only those days' months are opened.
+    """
 
     SCHEMA = (
         "order_id string, customer_id string, store_id string, ordered_at timestamp_ntz, "
         "subtotal decimal(16,2), tax_paid decimal(16,2), order_total decimal(16,2), landed_on date"
     )
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None) -> None:
+        super().__init__(spark, folder, state_partitions)
         self.orders = MonthlyTable(spark, f"{folder}/latest_orders", self.SCHEMA, "landed_on")
 
     def result(self) -> DataFrame:
@@ -36,12 +38,13 @@ class LatestOrders(StreamJob):
 
     def _prepare(self, raw_orders: DataFrame) -> DataFrame:
         staged = stage_orders(raw_orders, "landed_on").where("order_id IS NOT NULL")
-        return staged.select(*column_names(self.SCHEMA))
+        latest, days = F.max(F.struct(*VERSION_ORDER)).alias("latest"), F.collect_set("landed_on").alias("days")
+        return staged.groupBy("order_id").agg(latest, days).select("order_id", "latest.*", "days")
 
-    def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
-        rivals = with_keys_of(self.orders.read(), arrivals, "order_id").unionByName(arrivals)
-        latest = top_per_group(rivals, ["order_id"], [F.desc_nulls_last(name) for name in VERSION_ORDER], 1)
-        self.orders.upsert(latest, "order_id")
+    def _apply(self, changed: DataFrame, batch_id: int) -> None:
+        changed = materialize(changed)
+        months = self.orders.partitions_of(changed.select(F.explode("days").alias("landed_on")))
+        self.orders.upsert(changed, "order_id", within=months)
 
 
 class DailyRevenue(StreamJob):
@@ -74,13 +77,13 @@ class DailyRevenue(StreamJob):
         self.accepted.append(arrivals)
         orders = stage_orders(self.accepted.read_since(first_open_day).distinct())
         days = metric_query(orders, ("revenue", "order_volume"), ["store_id"], "day", period_name="order_date")
-        self.days.upsert(days, "order_date")
+        upsert_in_place(self.days, days, "order_date")
 
 
 class OrderChecks(StreamJob):
     """Keeps each landing day's count of order rows that break a check. Orders must come in landing order.
 
-    No id is ever forgotten, so seen ids are kept in a table rather than in Spark's state store.
+    No id is ever forgotten: the state holds them all, and each batch gets a marker row for those that are new.
     """
 
     SCHEMA = (
@@ -88,22 +91,25 @@ class OrderChecks(StreamJob):
         "unbalanced bigint, repeated_ids bigint"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, customers: DataFrame) -> None:
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, customers: DataFrame, state_partitions: int | None = None
+    ) -> None:
+        super().__init__(spark, folder, state_partitions)
         self.customers = customers
-        self.seen_ids = BatchTable(spark, f"{folder}/seen_ids", "order_id string, landed_on date")
         self.days = MonthlyTable(spark, f"{folder}/daily_violations", f"{self.SCHEMA}, batch_id bigint", "landed_on")
 
     def result(self) -> DataFrame:
         return self.days.read().drop("batch_id")
 
     def _prepare(self, raw_orders: DataFrame) -> DataFrame:
-        return stage_orders(raw_orders, "landed_on")
-
-    def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
-        ids = arrivals.where("order_id IS NOT NULL").groupBy("order_id").agg(F.min("landed_on").alias("landed_on"))
-        known = sieved(self.seen_ids.read_before(batch_id), arrivals, "order_id")
-        new_ids = self.seen_ids.write_batch(ids.join(known, "order_id", "left_anti"), batch_id)
+        orders = stage_orders(raw_orders, "landed_on").withColumn("is_marker", F.lit(False))
+        markers = orders.select("order_id").dropna().dropDuplicates().withColumn("is_marker", F.lit(True))
+        return orders.unionByName(markers, allowMissingColumns=True)
+
+    def _apply(self, rows: DataFrame, batch_id: int) -> None:
+        rows = materialize(rows)
+        ids = rows.groupBy("order_id").agg(F.min("landed_on").alias("landed_on"), F.max("is_marker").alias("is_new"))
+        arrivals, new_ids = rows.where("NOT is_marker"), ids.where("is_new")
         counts = (
             ORDER_HAS_CUSTOMER.mark_orphans(arrivals, {"stg_customer": self.customers})
             .groupBy("landed_on")
