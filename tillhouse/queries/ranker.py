@@ -40,7 +40,7 @@ def ranker_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranker_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of samples that the ranker was given, and its accuracy and AUC on those held out."""
-    counts = ranker.count_samples(ranker_samples(spark, data_dir))
+    counts = _sample_counts(spark, data_dir)
     parts = {
         "positives": F.col("target") == 1,
         "negatives": F.col("target") == 0,
@@ -61,15 +61,25 @@ def ranker_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranker_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranker's six features, the most telling first."""
-    return Ranker.fit(ranker.count_samples(ranker_samples(spark, data_dir))).importances(spark)
+    return fit_ranker(spark, data_dir).importances(spark)
 
 
 def ranker_score_menu(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase probability of each product of the next menu, sold or not, in each hour of the week."""
-    model = Ranker.fit(ranker.count_samples(ranker_samples(spark, data_dir)))
+    model = fit_ranker(spark, data_dir)
     next_menu = cheapest_listings(stage_products(read_input(spark, data_dir, "raw_products_next")))
     return model.score_week(next_menu).select("product_id", *HOUR_OF_WEEK, *PRODUCT_FEATURES, "probability")
 
 
+def fit_ranker(spark: SparkSession, data_dir: str) -> Ranker:
+    """The ranker trained on all sales."""
+    return Ranker.fit(_sample_counts(spark, data_dir))
+
+
+def _sample_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    staging = Staging.of_folder(spark, data_dir)
+    return ranker.sample_counts(_purchases(staging), staging.products)
+
+
 def _purchases(staging: Staging) -> DataFrame:
     return ranker.purchases(sold_units(staging.items, staging.orders, staging.products))
