@@ -5,7 +5,7 @@ import pytest
 
 from tests.compare import assert_rows, rows_of
 from tillhouse.functions.matrices import unit_rows
-from tillhouse.operators.neighbors import near_others, nearest_others
+from tillhouse.operators.neighbors import cell_index, near_others, nearest_others
 from tillhouse.queries.neural import approx_embedding_neighbors, embedding_neighbors
 
 
@@ -62,6 +62,16 @@ def test_approximate_search_finds_most_true_neighbours_and_states_true_cosines(f
     assert recall(found, brute_force(vectors, 5)) >= 0.8
 
 
+def test_the_share_of_pairs_compared_falls_as_the_table_grows(frame):
+    def share_compared(rows):
+        vectors = as_frame(frame, np.random.default_rng(0).normal(size=(rows, 16)))
+        members, visits = cell_index(vectors, rows, count=5, recall=0.85)
+        assert members.count() == rows
+        return members.select("cell").join(visits.select("cell"), "cell").count() / rows**2
+
+    assert 1.5 * share_compared(6000) < share_compared(400) < 0.25
+
+
 def test_vectors_that_meet_too_few_others_still_get_full_lists(frame):
     found = near_others(as_frame(frame, random_vectors(90)), 5, recall=0.01)
     assert_rows(found.select("query_id", "rank"), [(one, rank) for one in range(90) for rank in range(1, 6)])

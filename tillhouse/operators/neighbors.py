@@ -9,26 +9,26 @@ by similarity to nine places and then by id.
 """
 
 import math
-from collections.abc import Callable
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.hashing import DEFAULT_SEED, draw_below
-from tillhouse.functions.matrices import to_arrays, to_matrix, unit_rows
+from tillhouse.functions.matrices import to_matrix, unit_rows
 from tillhouse.functions.scores import RANK_SCALE, rank_key
 from tillhouse.operators.ordering import top_per_group
-from tillhouse.session import concurrently, task_count
-from tillhouse.sources.scratch import materialize
+from tillhouse.session import task_count
+from tillhouse.sources.scratch import materialize, scratch_scope
 
 BLOCK_ROWS = 16_384
 _MIN_QUERY_BLOCK_ROWS = 512
 _SCORES_AT_ONCE = 2**20
-_MAX_CELLS = 16_384
-_CALIBRATION_QUERIES = 300
+_CELLS_PER_ROOT = 4
+_LEAST_TRIALS = 300
 _TILE = ("cell", "query_block", "candidate_block")
 
 
@@ -39,17 +39,18 @@ def nearest(
     candidate_count: int,
     by_cosine: bool = True,
     block_rows: int = BLOCK_ROWS,
+    others_only: bool = True,
 ) -> DataFrame:
     """Each query's exact nearest candidates, by cosine or else by inner product.
 
-    The two counts only size the tiles, so upper bounds will do.
+    The two counts only size the tiles, so upper bounds will do. Unless `others_only`, a query may find its own id.
     """
     tasks = task_count(queries.sparkSession)
     candidate_blocks = max(1, math.ceil(candidate_count / block_rows))
     to_fill_cluster = min(math.ceil(2 * tasks / candidate_blocks), query_count // _MIN_QUERY_BLOCK_ROWS)
     query_blocks = max(1, math.ceil(query_count / block_rows), to_fill_cluster)
     layout = {"cell": F.lit(0), "query_blocks": F.lit(query_blocks), "candidate_blocks": F.lit(candidate_blocks)}
-    return _search(queries.withColumns(layout), candidates.withColumns(layout), by_cosine)
+    return _search(queries.withColumns(layout), candidates.withColumns(layout), by_cosine, others_only)
 
 
 def nearest_others(vectors: DataFrame, count: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -63,26 +64,52 @@ def near_others(
 ) -> DataFrame:
     """For each row of (id, vector), `count` near other rows, of which about `recall` are the true nearest.
 
-    Sampled vectors are the centres of cells. Each vector joins its few nearest cells and is compared only
-    with those it meets there. How many cells that takes depends on the data, so it is measured: a sample
-    of vectors is searched exactly first. A vector that meets too few others is searched exactly as well.
+    Each is compared only with the members of the cells that it visits in a `cell_index`. A vector that meets
+    too few others there is searched exactly.
     """
+    with scratch_scope() as keep:
+        rows = vectors.count()
+        members, visits = cell_index(vectors, rows, count, recall, seed)
+        found = materialize(_search_cells(members, visits, count, block_rows))
+        full_lists = found.where(F.col("rank") == count)
+        if short_count := rows - full_lists.count():
+            short = _as_queries(vectors, count).join(full_lists, "query_id", "left_anti")
+            exact = nearest(short, _as_candidates(members.drop("cell")), short_count, rows, block_rows=block_rows)
+            found = found.join(full_lists, "query_id", "left_semi").unionByName(exact)
+        return keep(found)
+
+
+def cell_index(
+    vectors: DataFrame, rows: int, count: int, recall: float, seed: int = DEFAULT_SEED
+) -> tuple[DataFrame, DataFrame]:
+    """The members and the visitors of each cell, both as (id, cell, vector), for a table of `rows` vectors.
+
+    Cells grow in number with the root of the rows. Their centres are sampled vectors, moved to the mean of
+    their members, and stay in a table. A candidate is a member of its nearest cell alone. How many cells a
+    query must visit depends on the data, so it is measured on a sample that is searched exactly.
+    """
+
+    def sample(population: DataFrame, size: int) -> DataFrame:
+        return population.orderBy(F.xxhash64(F.lit(seed), F.lit(size), "id")).limit(size).select("id", "vector")
+
+    def placed(some: DataFrame, centres: DataFrame, wanted: int) -> DataFrame:
+        found = nearest(_as_queries(some, wanted), _as_candidates(centres), rows, cells, others_only=False)
+        return found.selectExpr("query_id AS id", "neighbor_id AS cell", "rank AS turn")
+
     # Of identical vectors, only the lowest ids can be anyone's neighbours.
-    distinct_enough = top_per_group(vectors, ["vector"], ["id"], count + 1, "copy_no")
-    rows, pool = concurrently(vectors.sparkSession, [vectors.count, partial(materialize, distinct_enough)])
-    if rows <= count + 1:
-        return nearest_others(vectors, count)
-    cells_of = _fit_cells(vectors, pool, rows, count, recall, seed)
-    listed = vectors.join(pool.select("id", F.lit(True).alias("is_candidate")), "id", "left")
-    found = materialize(_search_cells(materialize(listed.withColumn("cells", cells_of("vector"))), count, block_rows))
-
-    full_lists = found.where(F.col("rank") == count)
-    short_count = rows - full_lists.count()
-    if short_count == 0:
-        return found
-    short = _as_queries(vectors, count).join(full_lists, "query_id", "left_anti")
-    exact = nearest(short, _as_candidates(pool), short_count, rows, block_rows=block_rows)
-    return found.join(full_lists, "query_id", "left_semi").unionByName(exact)
+    pool = materialize(top_per_group(vectors, ["vector"], ["id"], count + 1, "copy_no"))
+    cells = math.ceil(_CELLS_PER_ROOT * math.sqrt(rows))
+    seeds = materialize(sample(pool.where(F.col("copy_no") == 1), cells))
+    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("vector")))).alias("vector")
+    centres = materialize(placed(pool, seeds, 1).join(pool, "id").groupBy(F.col("cell").alias("id")).agg(mean))
+    members = materialize(placed(pool, centres, 1).join(pool, "id").select("id", "cell", "vector"))
+
+    trials = materialize(sample(vectors, _LEAST_TRIALS + cells).where(F.exists("vector", lambda value: value != 0)))
+    truth = nearest(_as_queries(trials, count), _as_candidates(pool), _LEAST_TRIALS + cells, rows)
+    homes = truth.join(_as_candidates(members), "neighbor_id").selectExpr("query_id AS id", "cell")
+    turns = homes.join(placed(trials, centres, cells), ["id", "cell"])
+    probes = math.ceil(turns.agg(F.percentile("turn", recall)).first()[0] or 1)
+    return members, materialize(placed(vectors, centres, probes).drop("turn")).join(vectors, "id")
 
 
 def _as_queries(vectors: DataFrame, count: int) -> DataFrame:
@@ -93,7 +120,7 @@ def _as_candidates(vectors: DataFrame) -> DataFrame:
     return vectors.withColumnRenamed("id", "neighbor_id")
 
 
-def _search(queries: DataFrame, candidates: DataFrame, by_cosine: bool = True) -> DataFrame:
+def _search(queries: DataFrame, candidates: DataFrame, by_cosine: bool = True, others_only: bool = True) -> DataFrame:
     """Search within each `cell`, cut into its `query_blocks` times `candidate_blocks` tiles."""
 
     def own(blocks: str, key: str) -> Column:
@@ -130,14 +157,10 @@ def _search(queries: DataFrame, candidates: DataFrame, by_cosine: bool = True) -
         .applyInArrow(search_tile, f"query_id {id_type}, wanted int, neighbor_id {id_type}, similarity double")
     )
     best_first = Window.partitionBy("query_id").orderBy(rank_key("similarity").desc(), "neighbor_id")
-    return (
-        hits.where(~F.col("query_id").eqNullSafe(F.col("neighbor_id")))
-        .repartition("query_id")
-        .distinct()
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= F.col("wanted"))
-        .select("query_id", "rank", "neighbor_id", "similarity")
-    )
+    if others_only:
+        hits = hits.where(~F.col("query_id").eqNullSafe(F.col("neighbor_id")))
+    ranked = hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= F.col("wanted"))
+    return ranked.select("query_id", "rank", "neighbor_id", "similarity")
 
 
 def _best_in_tile(queries: pa.Table, candidates: pa.Table, by_cosine: bool) -> pa.Table:
@@ -171,60 +194,9 @@ def _best_in_tile(queries: pa.Table, candidates: pa.Table, by_cosine: bool) -> p
     )
 
 
-def _search_cells(vectors: DataFrame, count: int, block_rows: int) -> DataFrame:
-    """Search each vector in each of its `cells`. A crowded cell is cut into as many tiles as it needs."""
-    placed = vectors.withColumn("cell", F.explode("cells"))
-    layout = placed.groupBy("cell").agg(
-        F.ceil(F.count("*") / block_rows).alias("query_blocks"),
-        F.greatest(F.ceil(F.count("is_candidate") / block_rows), F.lit(1)).alias("candidate_blocks"),
-    )
-    members = placed.join(materialize(layout), "cell")
-    return _search(_as_queries(members, count), _as_candidates(members.where("is_candidate")))
-
-
-def _fit_cells(
-    vectors: DataFrame, pool: DataFrame, rows: int, count: int, recall: float, seed: int
-) -> Callable[[str], Column]:
-    """A function from a vector to the cells it should join. Only two samples of bounded size are collected."""
-
-    def sample(population: DataFrame, size: int) -> DataFrame:
-        return population.orderBy(F.xxhash64(F.lit(seed), F.lit(size), "id")).limit(size)
-
-    chosen = sample(pool.where(F.col("copy_no") == 1), min(_MAX_CELLS, math.ceil(4 * math.sqrt(rows))))
-    probes, candidates = _as_queries(sample(vectors, _CALIBRATION_QUERIES), count), _as_candidates(pool)
-    true_pairs = (
-        nearest(probes, candidates, _CALIBRATION_QUERIES, rows)
-        .join(probes, "query_id")
-        .join(candidates.withColumnRenamed("vector", "other_vector"), "neighbor_id")
-    )
-    sampled, pairs = concurrently(vectors.sparkSession, [chosen.toArrow, true_pairs.toArrow])
-    centres = unit_rows(to_matrix(sampled["vector"]))
-    return _cells_udf(vectors.sparkSession, centres, _cells_to_meet(pairs, centres, recall))
-
-
-def _cells_to_meet(pairs: pa.Table, centres: np.ndarray, recall: float) -> int:
-    """How many of its nearest cells each vector must join for `recall` of the pairs to share one."""
-
-    def places(vector: np.ndarray) -> np.ndarray:
-        return np.argsort(np.argsort(-(centres @ vector)))
-
-    needed = [
-        np.maximum(places(one), places(other)).min() + 1
-        for one, other in zip(to_matrix(pairs["vector"]), to_matrix(pairs["other_vector"]), strict=True)
-        if one.any()
-    ]
-    return int(np.quantile(needed or [1], recall, method="higher"))
-
-
-def _cells_udf(spark: SparkSession, centres: np.ndarray, count: int) -> Callable[[str], Column]:
-    """A function from a vector to its `count` nearest cells. There are at most `_MAX_CELLS` centres."""
-    shared = spark.sparkContext.broadcast(centres)
-    step = max(1, _SCORES_AT_ONCE // len(centres))
-
-    @F.arrow_udf("array<int>")
-    def nearest_cells(batch: pa.Array) -> pa.Array:
-        chunks = np.split(to_matrix(batch), range(step, len(batch), step))
-        best = [np.argpartition(chunk @ shared.value.T, -count, axis=1)[:, -count:] for chunk in chunks]
-        return to_arrays(np.concatenate(best).astype(np.int32))
-
-    return nearest_cells
+def _search_cells(members: DataFrame, visits: DataFrame, count: int, block_rows: int) -> DataFrame:
+    """Search each cell's members for its visitors. A crowded cell is cut into as many tiles as it needs."""
+    sides = {"query_blocks": visits, "candidate_blocks": members}
+    blocks = [rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(name)) for name, rows in sides.items()]
+    layout = materialize(blocks[0].join(blocks[1], "cell"))
+    return _search(_as_queries(visits.join(layout, "cell"), count), _as_candidates(members.join(layout, "cell")))
