@@ -12,9 +12,14 @@ from tests.compare import assert_rows, rows_of
 from tillhouse.operators.baskets import counted_lines_of_facts, shared_orders
 from tillhouse.operators.catalog import Catalog
 from tillhouse.operators.rules import association_rules, frequent_itemsets, with_scaled_lift
+from tillhouse.operators.staging import stage_products
 from tillhouse.queries.hybrid import sales_lines
+from tillhouse.recommenders.customers import recommend_to_customers
 from tillhouse.recommenders.hybrid import TUNED_WEIGHTS, HybridModel, Weights
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.landing import read_input
+from tillhouse.sources.schemas import RECORDS
+from tillhouse.sources.scratch import shared_folder
 
 FACTS = (
     "order_id string, product_id string, product_name string, product_price decimal(16,2), "
@@ -127,3 +132,26 @@ def test_chunked_baskets_count_every_pair_once(frame):
 def test_a_catalog_of_several_pages_expands_to_the_full_matrix(spark, model):
     matrix = model.catalog.expand(spark.range(7), "id", page_items=2).select("id", "item")
     assert_rows(matrix, [(number, item) for number in range(7) for item in MENU])
+
+
+def test_a_new_item_is_recommended_and_understood_only_when_it_is_offered(model, frame):
+    menu = stage_products(frame(RECORDS["raw_products"], [("N", "N", "food", 1200, None), ("A", "A", "food", 1, None)]))
+    requests = frame(REQUESTS, [(1, "C", []), (2, "N", ["A"]), (3, "B", [])])
+    assert_rows(model.recommend(requests, count=1).drop("score"), [(1, 1, "A"), (2, 1, "B"), (3, 1, "D")])
+    assert_rows(
+        model.with_new_items(menu).recommend_with_discovery(requests, count=1).drop("score"),
+        [(1, 1, "A", False), (1, 2, "N", True), (2, 1, "C", False), (3, 1, "D", False)],
+    )
+
+
+def test_customers_get_what_goes_with_their_whole_history(frame):
+    baskets = frame("order_id string, basket array<string>", [("1", ["A"]), ("2", ["B"]), ("3", ["A", "B", "C"])])
+    orders = frame("order_id string, customer_id string", [("1", "ann"), ("1", "ann"), ("2", "ann"), ("3", None)])
+    assert_rows(recommend_to_customers(baskets, orders), [("ann", 1, "C", 2**0.5)])
+
+
+def test_fitting_leaves_only_the_models_three_tables_in_scratch_space(spark, frame):
+    scratch = Folder(spark, shared_folder(spark))
+    before = set(scratch.names())
+    HybridModel.fit(lines_of(frame, "AB", "AC"))
+    assert len(set(scratch.names()) - before) == 3

@@ -52,3 +52,15 @@ def test_the_mark_and_the_date_range_reach_the_scan(spark, messy_dir):
 def test_baskets_shuffle_items_and_orders_once_each(spark, messy_dir, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
     assert plan_of(hybrid.order_baskets(spark, messy_dir)).count("Exchange hashpartitioning") == 2
+
+
+def test_counted_lines_shuffle_the_items_once(spark, sample_dir):
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_of(hybrid.sales_lines(spark, sample_dir)))
+    assert sorted(re.sub(r"#\d+", "", keys) for keys in exchanges) == ["order_id"] * 2 + ["product_id"] * 2
+
+
+def test_the_full_matrix_is_made_last_and_the_null_anchor_is_salted(spark, sample_dir):
+    salted_join = r"Join \[anchor_key#\d+, salt#\d+\]"
+    scores = plan_of(hybrid.hybrid_scores(spark, sample_dir))
+    assert re.search(salted_join, scores[: scores.index("Exchange")])
+    assert re.search(salted_join, plan_of(hybrid.hybrid_recommend(spark, sample_dir)))

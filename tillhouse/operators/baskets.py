@@ -6,7 +6,8 @@ An item is a product name, compared exactly. A line is a unit sold of a named pr
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.facts import units_sold
+from tillhouse.operators.facts import order_copies
+from tillhouse.operators.joins import lookup
 from tillhouse.session import task_count
 from tillhouse.sources.scratch import materialize
 
@@ -23,8 +24,10 @@ def named_products(products: DataFrame) -> DataFrame:
 
 def counted_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """The named item facts of staged rows, folded: order_id, the `PRODUCT_COLUMNS` and their `units`."""
-    sold = units_sold(items, orders).join(named_products(products), "product_id")
-    return sold.select("order_id", *PRODUCT_COLUMNS, "units")
+    # After the join the items lie by order, so that counting them needs no second shuffle.
+    matched = lookup(items.select("order_id", "product_id").dropna(), order_copies(orders), "order_id", "inner")
+    sold = matched.groupBy("order_id", "product_id").agg(F.sum("copies").alias("units"))
+    return sold.join(named_products(products), "product_id").select("order_id", *PRODUCT_COLUMNS, "units")
 
 
 def counted_lines_of_facts(item_facts: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """The catalog of sold items: how popular each is, and how alike they are in price and kind."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
@@ -47,7 +47,10 @@ def _described_items(products: DataFrame, *aggregates: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class Catalog:
-    """The sold items. `listings` has item, line_count, product_id, product_price and the two flags."""
+    """The sold items. `listings` has item, line_count, product_id, product_price and the two flags.
+
+    It can be widened with new items, which have no `line_count` and leave the scales of the sold ones alone.
+    """
 
     listings: DataFrame
     size: int
@@ -57,10 +60,10 @@ class Catalog:
     price_deviation: float | None
 
     @classmethod
-    def of_lines(cls, lines: DataFrame) -> Self:
+    def of_lines(cls, lines: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> Self:
         """The catalog of counted lines. Products that share a name are described by the least product id."""
         products = lines.groupBy(*PRODUCT_COLUMNS).agg(F.sum("units").alias("units"))
-        return cls.of_listings(materialize(_described_items(products, F.sum("units").alias("line_count"))))
+        return cls.of_listings(store(_described_items(products, F.sum("units").alias("line_count"))))
 
     @classmethod
     def of_listings(cls, listings: DataFrame) -> Self:
@@ -77,10 +80,11 @@ class Catalog:
 
     @cached_property
     def items(self) -> DataFrame:
-        """The listings with `popularity`, their lines scaled from 0 to 1, and `price_z`."""
+        """The listings with `popularity`, their lines scaled from 0 to 1, `price_z` and `is_new`."""
         fewest, most = F.lit(self.fewest_lines).cast("bigint"), F.lit(self.most_lines).cast("bigint")
         popularity = ratio_or_zero(F.col("line_count") - fewest, most - fewest)
-        return self._with_price_z(self.listings).withColumn("popularity", popularity)
+        is_new = F.col("line_count").isNull()
+        return self._with_price_z(self.listings).withColumns({"popularity": popularity, "is_new": is_new})
 
     @cached_property
     def anchors(self) -> DataFrame:
@@ -120,6 +124,12 @@ class Catalog:
         unsold = named_products(products).join(self.listings, "item", "left_anti")
         return self._with_price_z(_described_items(unsold))
 
+    def with_new_items(self, products: DataFrame) -> Self:
+        """The catalog together with the `new_items` among staged `products`."""
+        new = materialize(self.new_items(products).drop("price_z"))
+        listings = self.listings.unionByName(new, allowMissingColumns=True)
+        return replace(self, listings=listings, size=self.size + new.count())
+
     def most_alike(self, new_items: DataFrame, count: int) -> DataFrame:
         """For each of `new_items`, the `count` sold items nearest to it in price and kind."""
         vector = F.array(*content_vector()).alias("vector")

@@ -9,6 +9,7 @@ from tillhouse.operators import baskets, rules
 from tillhouse.operators.catalog import CONTENT_FEATURES, Catalog
 from tillhouse.operators.staging import Staging, stage_products
 from tillhouse.recommenders.comparison import compare_weightings
+from tillhouse.recommenders.customers import recommend_to_customers
 from tillhouse.recommenders.hybrid import TUNED_WEIGHTS, HybridModel
 from tillhouse.recommenders.requests import TOP_N, with_basket_sets
 from tillhouse.sources.landing import read_input
@@ -86,6 +87,18 @@ def hybrid_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.recommend(read_input(spark, data_dir, "rec_requests"), TUNED_WEIGHTS)
 
 
+def recommend_with_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's five best items, sold or new to the next menu, and a sixth that is new if none of them is."""
+    next_menu = stage_products(read_input(spark, data_dir, "raw_products_next"))
+    model = HybridModel.fit(sales_lines(spark, data_dir)).with_new_items(next_menu)
+    return model.recommend_with_discovery(read_input(spark, data_dir, "rec_requests"))
+
+
+def customer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each customer, the five items they never bought that go best with everything they did buy."""
+    return recommend_to_customers(order_baskets(spark, data_dir), Staging.of_folder(spark, data_dir).orders)
+
+
 def hybrid_holdout_evaluation(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
     """How often the default, tuned and popularity-only weights recover an item hidden from later baskets."""
     return compare_weightings(Staging.of_folder(spark, data_dir), cutoff)

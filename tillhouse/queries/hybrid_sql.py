@@ -118,12 +118,15 @@ CONTENT_FEATURES = f"{_signals()} select * from features"
 
 CONTENT_SIMILARITY = f"{_signals()} select * from content"
 
-NEW_ITEM_NEIGHBORS = f"""
-{_signals()},
+_UNSOLD = """
 unsold as (
     select name as item, * from raw_products_next where name not in (select item from features)
     qualify row_number() over (partition by name order by sku, price, type) = 1
 )
+"""
+
+NEW_ITEM_NEIGHBORS = f"""
+{_signals()}, {_UNSOLD}
 select new_item, row_number() over (partition by new_item order by round(similarity, 9) desc, item)::int as rank,
        item, similarity
 from (select a.item as new_item, b.item, {_COSINE} as similarity from (select {_FEATURES} from unsold) a, features b)
@@ -136,6 +139,36 @@ TUNED_RECOMMENDATIONS = f"{_signals()} {_top_five(_SCORES['tuned'])}"
 
 DEFAULT_RECOMMENDATIONS = f"{_signals()} {_top_five(_SCORES['default'])}"
 
+RECOMMENDATIONS_WITH_NEW_ITEMS = f"""
+{_signals()}, {_UNSOLD},
+catalog as (select *, false as is_new from features union all select {_FEATURES}, true from unsold),
+offers as (
+    select r.request_id, b.item, b.is_new,
+           0.4 * coalesce(cf.similarity, 0) + 0.3 * {_COSINE} + 0.2 * coalesce(s.rule_score, 0)
+               + 0.1 * coalesce(p.popularity, 0) as score
+    from requests r
+    join catalog b on b.item is distinct from r.viewed_item and list_contains(r.basket, b.item) is not true
+    left join catalog a on a.item = r.viewed_item
+    left join popularity p on p.item = b.item
+    left join cf on cf.item = r.viewed_item and cf.other_item = b.item
+    left join rule_scores s on s.request_id = r.request_id and s.item = b.item
+),
+placed as (select *, row_number() over (partition by request_id order by round(score, 9) desc, item) as n from offers)
+select request_id, least(n, 6)::int as rank, item, is_new, score from placed
+qualify n <= 5 or (n = min(n) filter (is_new) over (partition by request_id) and round(score, 9) > 0)
+"""
+
+CUSTOMER_RECOMMENDATIONS = f"""
+{_signals()},
+histories as (select distinct customer as customer_id, item from entries join raw_orders on id = order_id),
+totals as (
+    select customer_id, other_item as item, sum(similarity) as score from histories join cf using (item) group by 1, 2
+)
+select customer_id, row_number() over (partition by customer_id order by round(score, 9) desc, item)::int as rank,
+       item, score
+from totals anti join histories using (customer_id, item) where customer_id is not null qualify rank <= 5
+"""
+
 _HOLDOUT_CASES = f"""
 select *, [i for i in items if i <> hidden_item] as basket, list_min(basket) as viewed_item
 from (
