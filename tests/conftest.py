@@ -8,6 +8,12 @@ from tests.cafe import write_clean_cafe, write_messy_cafe
 from tillhouse.session import build_session, local_frame
 
 
+def generated_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
@@ -32,13 +38,13 @@ def frame(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest set of generated tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
     """The largest set of generated tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return generated_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -44,10 +44,12 @@ STATEMENTS = {
     csv_files.csv_layer_run: csv_files_sql.FILE_REPORT,
     csv_files.csv_load_orders: csv_files_sql.LOADED_ORDERS,
     csv_files.csv_load_products: csv_files_sql.LOADED_PRODUCTS,
+    csv_files.load_untyped_csv: csv_files_sql.STORED_CELLS,
     csv_files.csv_type_inference: csv_files_sql.INFERRED_TYPES,
     facts.order_item_rollup: facts_sql.ORDER_ITEM_ROLLUP,
     facts.facts_full_refresh: facts_sql.FULL_REFRESH_CHANGES,
     facts.facts_restart_after_stop: facts_sql.FACTS_AFTER_RESTART,
+    facts.facts_late_repair: facts_sql.FACTS_AFTER_REPAIR,
     facts.facts_quarterly_backfill: facts_sql.QUARTERLY_LOADS,
     facts.menu_change_load: facts_sql.UNITS_ACROSS_MENUS,
     facts.upsert_customers: facts_sql.UPSERTED_CUSTOMERS,
@@ -63,9 +65,11 @@ STATEMENTS = {
     metrics.metrics_by_time_grain: metrics_sql.METRICS_BY_GRAIN,
     metrics.metrics_by_store_month: metrics_sql.METRICS_BY_STORE_MONTH,
     metrics.metrics_by_customer: metrics_sql.METRICS_BY_CUSTOMER,
+    metrics.metrics_with_filter: metrics_sql.FILTERED_METRICS,
     metrics.loss_making_orders: metrics_sql.LOSS_MAKING_ORDERS,
     metrics.order_subtotal_reconciliation: metrics_sql.SUBTOTAL_DIFFERENCES,
     metrics.product_margin_by_month: metrics_sql.MONTHLY_PRODUCT_MARGINS,
+    run_log.log_stored_row_counts: run_log_sql.STEPS_WITH_STORED_COUNTS,
     run_log.target_row_counts: run_log_sql.RELATION_ROW_COUNTS,
     run_log.job_run_history: run_log_sql.RUN_HISTORY,
     run_log.prune_run_log: run_log_sql.PRUNED_LOG,
@@ -86,6 +90,8 @@ STATEMENTS = {
     hybrid.new_product_neighbors: hybrid_sql.NEW_ITEM_NEIGHBORS,
     hybrid.hybrid_scores: hybrid_sql.HYBRID_SCORES,
     hybrid.hybrid_recommend: hybrid_sql.TUNED_RECOMMENDATIONS,
+    hybrid.recommend_with_new_products: hybrid_sql.RECOMMENDATIONS_WITH_NEW_ITEMS,
+    hybrid.customer_recommendations: hybrid_sql.CUSTOMER_RECOMMENDATIONS,
     hybrid.hybrid_holdout_evaluation: hybrid_sql.WEIGHTING_ACCURACY,
     ranker.ranker_features: ranker_sql.POSITIVE_SAMPLES,
     neural.encode_ids: neural_sql.ENCODED_IDS,

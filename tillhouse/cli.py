@@ -15,9 +15,10 @@ from tillhouse import queries
 from tillhouse.functions.dates import GRAINS
 from tillhouse.operators import run_log
 from tillhouse.operators.metrics import METRICS, metric_query
-from tillhouse.operators.staging import DRINK_TYPE, FOOD_TYPE
+from tillhouse.operators.staging import DRINK_TYPE, FOOD_TYPE, stage_products
 from tillhouse.plans import layers
 from tillhouse.plans.csv_loads import load_csv_files, log_csv_load
+from tillhouse.plans.fact_loads import repair_facts
 from tillhouse.plans.quarantine import build_clean_facts
 from tillhouse.plans.runs import RETENTION_DAYS, Run, step_report
 from tillhouse.plans.warehouse import Warehouse
@@ -90,6 +91,21 @@ def load_csv(spark: SparkSession, args: argparse.Namespace) -> int:
     return int(not report.where("status = 'error'").isEmpty())
 
 
+def load_untyped(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Store CSV files under their own columns and inferred types. Exits with 1 if a file is rejected."""
+    report = _warehouse(spark, args).untyped_files.load(read_csv_lines(spark, args.files), enabled=args.enable)
+    _deliver(report, args)
+    return int(not report.where("status = 'error'").isEmpty())
+
+
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the facts of the orders that late or corrected rows have left wrong."""
+    warehouse, run = _warehouse(spark, args), Run(target_name=args.target)
+    steps = [load.as_step() for load in repair_facts(warehouse, warehouse.staging(), run)]
+    warehouse.run_log.record(run, steps)
+    _deliver(step_report(spark, steps), args)
+
+
 def clean_build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Quarantine the raw rows that would fail a check, and rebuild the facts from the rest."""
     warehouse = _warehouse(spark, args)
@@ -136,7 +152,11 @@ def recommend(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         requests = local_frame(spark, [(1, args.viewed, args.basket, datetime.now())], schemas.REQUESTS)
     weights = Weights(*args.weights) if args.weights else TUNED_WEIGHTS
-    _deliver(Recommenders.load(spark, args.models).recommend(requests, args.method, args.count, weights), args)
+    models = Recommenders.load(spark, args.models)
+    if args.new_products:
+        menu = spark.read.schema(schemas.RECORDS["raw_products"]).parquet(args.new_products)
+        models = models.with_new_items(stage_products(menu, args.food_type, args.drink_type))
+    _deliver(models.recommend(requests, args.method, args.count, weights), args)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -196,6 +216,7 @@ def _parser() -> argparse.ArgumentParser:
         if on_warehouse:
             sub.add_argument("--warehouse", required=True, help="the warehouse's folder")
             sub.add_argument("--target", default=run_log.DEFAULT_TARGET, help="the environment's name in the log")
+        if on_warehouse or command is recommend:
             sub.add_argument("--food-type", default=FOOD_TYPE, help="the product type that counts as food")
             sub.add_argument("--drink-type", default=DRINK_TYPE, help="the product type that counts as drink")
         return sub
@@ -207,9 +228,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--full-refresh", action="store_true", help="rebuild the facts from scratch")
     sub.add_argument("--warn-only", action="store_true", help="go on after failed checks")
 
-    sub = add(load_csv)
-    sub.add_argument("--files", required=True, help="folder of CSV files")
-    sub.add_argument("--enable", action="store_true", help="really load; without it files are only judged")
+    add(repair)
+
+    for sub in map(add, (load_csv, load_untyped)):
+        sub.add_argument("--files", required=True, help="folder of CSV files")
+        sub.add_argument("--enable", action="store_true", help="really load; without it files are only judged")
 
     add(clean_build).add_argument("--source", help=source_help)
 
@@ -241,6 +264,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--requests", help="Parquet table of request_id, viewed_item, basket and requested_at")
     sub.add_argument("--viewed", help="the product being looked at")
     sub.add_argument("--basket", nargs="+", default=[], help="the products in the basket")
+    sub.add_argument("--new-products", help="Parquet product list whose never-sold items are offered too")
     sub.add_argument("--method", choices=METHODS, default="hybrid")
     sub.add_argument("--count", type=int, default=TOP_N)
     sub.add_argument("--weights", nargs=4, type=float, metavar=("CF", "CONTENT", "RULES", "POPULARITY"))
