@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import ODD_ROWS
-from tillhouse.llm.bpe import Decoder, Encoder, Merges, decode, encode
+from tillhouse.llm.bpe import Decoder, Encoder, Merges, decode, encode, round_trip
 from tillhouse.llm.vocabularies import tokenizer_file
 
 NAMES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -49,6 +49,7 @@ def test_odd_rows(documents, name, packed):
         stored = b"".join(number.to_bytes(4, "little") for number in ids) if packed else ids
         expected.append((doc_id, len(ids), stored, library.decode(ids, skip_special_tokens=False)))
     assert_rows(decode(encode(documents(ODD_ROWS), path, packed), path), expected)
+    assert_rows(round_trip(documents(ODD_ROWS), path, packed), expected)
     assert decode(encode(documents([]), path, packed), path).isEmpty()
 
 

@@ -22,7 +22,7 @@ PLANTED = [(500, CLEAN[0][1].upper()), (501, f"{prose(501, 90, 300)} {SHARED}"),
 def folder(frame, tmp_path):
     def write(rows):
         tables = {
-            "documents": [(doc_id, text, "en", "made up", text and len(text) or 0) for doc_id, text in rows],
+            "documents": [(doc_id, text, "en", "made up", len(text or "")) for doc_id, text in rows],
             "labels": [(doc_id, int("grobnik" in (text or ""))) for doc_id, text in rows[::2]],
             "benchmark": [(1, LEAK)],
         }
@@ -57,7 +57,7 @@ def test_sharding_needs_no_python_and_no_single_task(spark, sample_dir):
 def test_the_pipeline_removes_what_was_planted_and_nothing_else(spark, folder, documents):
     survivors = documents([*CLEAN, (501, prose(501, 90, 300))])
     expected = rows_of(bpe.encode(survivors, tokenizer_file(queries.TRAINING_TOKENIZER)))
-    assert_rows(corpus_pipeline.run(spark, folder(CLEAN + TOXIC + PLANTED)), expected)
+    assert_rows(corpus_pipeline.run(spark, folder(CLEAN + TOXIC + PLANTED)).drop("decoded_sha256"), expected)
 
 
 def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, folder, documents):

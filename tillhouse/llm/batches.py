@@ -14,10 +14,14 @@ _IS_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
 def rebatched(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that end with the row whose `text` fills `max_bytes`, which bounds a task's memory."""
+    """The same rows in batches that end with the row whose `text` fills `max_bytes`, which bounds a task's memory.
+
+    A text that is an array of tokens is measured in tokens.
+    """
     held, room = [], max_bytes
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 1, dtype=np.int64)
+        measure = pc.list_value_length if pa.types.is_nested(batch["text"].type) else pc.binary_length
+        ends = np.cumsum(measure(batch["text"]).fill_null(0).to_numpy() + 1, dtype=np.int64)
         first, used = 0, 0
         while first < len(ends):
             last = min(int(np.searchsorted(ends, used + room)), len(ends) - 1)

@@ -25,7 +25,7 @@ from tillhouse.llm.documents import whole_text
 from tillhouse.llm.vocabularies import WordSplitter
 
 # A larger partition is indexed in several parts, and tokens are handed on in much smaller ones.
-_INDEX_BYTES = 2**24
+_INDEX_BYTES = 2**23
 _OUTPUT_BYTES = 2**20
 _SPLIT_BYTES = 2**18
 _NO_SYMBOL = -1
@@ -39,10 +39,13 @@ def encode(docs: DataFrame, tokenizer: Path, packed: bool = False) -> DataFrame:
     No special token is added, but one spelled out in a text is recognised. Null and empty texts have no
     tokens. The ids are an array of integers or, if `packed`, their little-endian 32-bit bytes.
     """
-    texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
-    schema = texts.drop("text").schema.add("n_tokens", "long")
-    schema.add("token_ids", BinaryType() if packed else ArrayType(IntegerType()))
-    return texts.mapInArrow(partial(_encode_batches, Encoder(tokenizer.read_text("utf-8")), packed), schema)
+    return _encoded(docs, Encoder(tokenizer.read_text("utf-8")), None, packed)
+
+
+def round_trip(docs: DataFrame, tokenizer: Path, packed: bool = False) -> DataFrame:
+    """`decode` of `encode`, in one pass, so that the ids do not travel to a second Python worker."""
+    definition = tokenizer.read_text("utf-8")
+    return _encoded(docs, Encoder(definition), Decoder(definition), packed)
 
 
 def decode(encoded: DataFrame, tokenizer: Path) -> DataFrame:
@@ -52,8 +55,9 @@ def decode(encoded: DataFrame, tokenizer: Path) -> DataFrame:
     """
     decoder = Decoder(tokenizer.read_text("utf-8"))
 
-    def decoded(token_ids: pa.Array) -> pa.Array:
-        return decoder.texts(token_ids)
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in rebatched((pa.record_batch({"text": ids}) for ids in batches), _OUTPUT_BYTES):
+            yield decoder.texts(part["text"])
 
     return encoded.withColumn("decoded", F.arrow_udf(decoded, "string")("token_ids"))
 
@@ -217,7 +221,9 @@ class Decoder:
         spelled = self._spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._spellings))))
         if spelled.null_count:
             offsets, spelled = offsets_of(spelled.is_valid().to_numpy(False))[offsets], spelled.drop_null()
-        joined = pc.binary_join(_lists(offsets, spelled), b"" if self._is_byte_level else b" ")
+        if not self._is_byte_level:
+            return pc.binary_join(_lists(offsets, spelled), b" ").view(pa.string())
+        joined = pc.binary_join(_lists(offsets, spelled), b"")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
@@ -233,7 +239,18 @@ def _lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
-def _encode_batches(encoder: Encoder, packed: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encoded(docs: DataFrame, encoder: Encoder, decoder: Decoder | None, packed: bool) -> DataFrame:
+    texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
+    schema = texts.drop("text").schema.add("n_tokens", "long")
+    schema.add("token_ids", BinaryType() if packed else ArrayType(IntegerType()))
+    if decoder:
+        schema.add("decoded", "string")
+    return texts.mapInArrow(partial(_encode_batches, encoder, decoder, packed), schema)
+
+
+def _encode_batches(
+    encoder: Encoder, decoder: Decoder | None, packed: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in rebatched(batches, _INDEX_BYTES):
         tokens, pieces = encoder.piece_tokens(batch["text"])
         for part in rebatched([batch.append_column("pieces", pieces)], _OUTPUT_BYTES):
@@ -242,4 +259,5 @@ def _encode_batches(encoder: Encoder, packed: bool, batches: Iterator[pa.RecordB
             ids = by_piece.flatten().to_numpy().astype("<i4")
             column = from_bytes(ids.view(np.uint8), 4 * offsets, pa.binary()) if packed else _lists(offsets, ids)
             counts = np.diff(offsets).astype(np.int64)
-            yield pa.record_batch({"doc_id": part["doc_id"], "n_tokens": counts, "token_ids": column})
+            rows = pa.record_batch({"doc_id": part["doc_id"], "n_tokens": counts, "token_ids": column})
+            yield rows.append_column("decoded", decoder.texts(column)) if decoder else rows

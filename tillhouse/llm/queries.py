@@ -67,10 +67,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with checksums of its token ids and of the text they decode to."""
-    tokenizer = tokenizer_file(TRAINING_TOKENIZER)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer, packed=True)
+    tokens = bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer_file(TRAINING_TOKENIZER), packed=True)
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    return bpe.decode(encoded, tokenizer).select("doc_id", "n_tokens", *digests)
+    return tokens.select("doc_id", "n_tokens", *digests)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
