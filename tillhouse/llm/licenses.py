@@ -111,7 +111,10 @@ def _vocabulary(templates: Templates) -> list[str]:
 
 
 def _parsed(docs: DataFrame) -> DataFrame:
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
+    # `lower` is much the faster, but would also change letters beyond ASCII.
+    text = whole_text()
+    by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(by_letter)
     blocks = F.transform(F.split(lowered, _BLOCK_END), lambda block: matches(block, _WORD))
     return docs.select("doc_id", document_key(), blocks.alias("blocks"))
 
