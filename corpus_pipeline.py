@@ -41,8 +41,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id`, `n_tokens` and `token_ids` of every document. A null text has no tokens."""
-    return bpe.encode(docs, tokenizer_file(TRAINING_TOKENIZER))
+    """`doc_id`, `n_tokens`, `token_ids` and a checksum of the text that they decode to. A null text has no tokens."""
+    tokens = bpe.round_trip(docs, tokenizer_file(TRAINING_TOKENIZER))
+    return tokens.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
@@ -50,7 +51,7 @@ STAGES = [
     ("simhash_near_dedup", drop_near_duplicates),
     ("substring_dedup", remove_repeated_passages),
     ("benchmark_decontamination", drop_contaminated),
-    ("bpe_encoding", tokenize),
+    ("bpe_encoding_and_decoding", tokenize),
 ]
 
 
