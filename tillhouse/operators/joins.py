@@ -85,6 +85,7 @@ def _salted(crowded: DataFrame, partners: DataFrame, is_hot: Column, salt: str)
     """A row's values part a key that lies in one split, and its split parts identical rows. A retry salts alike."""
     salts = task_count(crowded.sparkSession)
     values = [f"`{field.name}`" for field in crowded.schema if isinstance(field.dataType, AtomicType)]
-    own_salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *values), salts)).otherwise(0)
+    row_hash = F.hash(F.lit(salt), *values).cast("bigint")
+    own_salt = F.when(is_hot, F.pmod(row_hash + F.spark_partition_id(), salts).cast("int")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return crowded.withColumn(salt, own_salt), partners.withColumn(salt, every_salt)
