@@ -114,7 +114,12 @@ def fit_classifier(
 
 
 def minimize_risk(
-    matrix: Densities, width: int, positive: np.ndarray, unlabelled: np.ndarray, prior: float, settings: ToxicitySettings
+    matrix: Densities,
+    width: int,
+    positive: np.ndarray,
+    unlabelled: np.ndarray,
+    prior: float,
+    settings: ToxicitySettings,
 ) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative estimate of the logistic risk.
 
