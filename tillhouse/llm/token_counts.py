@@ -1,6 +1,7 @@
 """Token counts through a cache of digests, so that no text is tokenized twice by one version of a tokenizer."""
 
 import hashlib
+import os
 from collections.abc import Callable, Iterator
 from functools import partial
 from importlib.metadata import version
@@ -14,16 +15,17 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tillhouse.llm.batches import offsets_of, rebatched
-from tillhouse.llm.documents import whole_text
+from tillhouse.llm.documents import whole_text, working_space
 from tillhouse.llm.vocabularies import WordSplitter
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
 
 _CACHE_KEY = ["content_digest", "tokenizer_digest"]
-_CACHE = "content_digest binary, tokenizer_digest string, n_tokens bigint"
+_COUNTS = "content_digest binary, n_tokens bigint"
+_CACHE = f"{_COUNTS}, tokenizer_digest string"
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
-_BATCH_BYTES = 2**24
+_BATCH_BYTES = 2**23
 _CALL_BYTES = 2**16
 
 Counter = Callable[[pa.Array], np.ndarray]
@@ -53,14 +55,14 @@ def count_tokens(
     )
     digests = materialize(contents.drop("text"))
 
-    with scratch_scope():
+    with working_space(docs.sparkSession):
         distinct = digests.groupBy(_CACHE_KEY).agg(F.min("copy").alias("copy"))
         misses = materialize(distinct.join(cache.read(), _CACHE_KEY, "left_anti"))
         if not misses.isEmpty():
             # With the copy in the key, a large group of copies is spread over all tasks.
             chosen = ["copy", "content_digest"]
             texts = contents.select(*chosen, "text").join(misses, chosen, "left_semi").dropDuplicates(chosen)
-            counted = texts.mapInArrow(partial(_count_batches, library, model), "content_digest binary, n_tokens bigint")
+            counted = texts.mapInArrow(partial(_count_batches, library, model), _COUNTS)
             cache.append(counted.withColumn("tokenizer_digest", F.lit(release)))
 
     # Two runs that met the same miss have both appended it.
@@ -76,6 +78,8 @@ def _count_batches(library: str, model: bytes, batches: Iterator[pa.RecordBatch]
 
 def _piece_counter(model: bytes) -> Counter:
     """Counts with the tokenizers library, which is given each distinct piece of a batch once."""
+    # A task has one core, and each of the library's threads would keep a cache of its own.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_buffer(model)
     tokenizer.no_truncation()
     tokenizer.no_padding()
