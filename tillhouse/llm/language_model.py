@@ -153,7 +153,8 @@ def _train(texts: DataFrame, lexicon: Lexicon, settings: LanguageModelSettings)
     coded = materialize(coded.withColumn("phase", phase), partition_by="phase")
     for number in range(settings.phases):
         replicas = max(2, math.ceil(lexicon.train_tokens * 2**number / parts / settings.replica_tokens))
-        dealt = coded.where(F.col("phase") == number).withColumn("replica", F.pmod("turn", F.lit(replicas)))
+        dealt = coded.where(F.col("phase") == number).withColumn("replica", F.pmod("turn", replicas).cast("int"))
+        dealt = dealt.repartitionById(replicas, "replica")
         train = partial(_train_replica, settings, weights)
         learned = dealt.groupBy("replica").applyInArrow(lambda rows: train(rows), "tokens bigint, weights array<float>")
         mean = F.sum(F.col("col").cast("double") * F.col("tokens")) / F.sum("tokens")
@@ -201,7 +202,9 @@ def _train_replica(settings: LanguageModelSettings, weights: np.ndarray, rows: p
     return pa.table({"tokens": [len(symbols)], "weights": [network.weights.flat]})
 
 
-def _score_batches(lexicon: Lexicon, weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score_batches(
+    lexicon: Lexicon, weights: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A word's probability is its symbol's times its share of that symbol's mass. So a text's score is its base
     score plus a `gain`: how much likelier the network finds its symbols than their masses do.
     """
@@ -211,7 +214,8 @@ def _score_batches(lexicon: Lexicon, weights: np.ndarray, batches: Iterator[pa.R
         words = Words.lowered(batch["text"])
         codes, distinct = words.coded()
         symbols, offsets = lexicon.symbols(words, codes, distinct)
-        gain = network.log_likelihoods(symbols, offsets) / math.log(10) + np.add.reduceat(surprise[symbols], offsets[:-1])
+        gain = network.log_likelihoods(symbols, offsets) / math.log(10)
+        gain += np.add.reduceat(surprise[symbols], offsets[:-1])
 
         slots = pc.index_in(distinct, lexicon.common).fill_null(-1).to_numpy()
         counts, owners, is_rare = np.append(lexicon.counts, 0)[slots], words.owners(), (slots < 0)[codes]

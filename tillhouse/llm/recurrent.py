@@ -4,14 +4,18 @@ See Cho et al., "Learning Phrase Representations using RNN Encoder-Decoder" (201
 Fast Maximum Entropy Training" (2001). Many sequences advance side by side, in lanes, a window at a time.
 """
 
+import math
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from tillhouse.llm.optimizer import Adam, sigmoid
+from tillhouse.llm.optimizer import Adam
 
 _SCORING_LANES = 256
 _SCORING_CELLS = 4096
+# Beyond this a gate is fully open, and its exponential could overflow.
+_SATURATED = 40.0
 
 
 class Shape(NamedTuple):
@@ -42,45 +46,46 @@ class Shape(NamedTuple):
 
 
 class Weights:
-    """Named views of one flat vector, which is what gets optimised, sent and averaged."""
+    """Named views of one flat vector, which is what gets optimised, sent and averaged.
+
+    The last column of the input and output layers holds their biases.
+    """
 
     def __init__(self, shape: Shape, flat: np.ndarray | None = None) -> None:
         classes, gates = shape.word_classes + shape.single_classes, 3 * shape.hidden
         sizes = [
             (shape.end + 1, shape.embedding),
-            (gates, shape.embedding),
+            (gates, shape.embedding + 1),
             (gates, shape.hidden),
-            (gates, 1),
-            (classes, shape.hidden),
-            (classes, 1),
-            (shape.word_classes, shape.class_words, shape.hidden),
-            (shape.word_classes, shape.class_words, 1),
+            (classes, shape.hidden + 1),
+            (shape.word_classes, shape.class_words, shape.hidden + 1),
         ]
-        ends = np.cumsum([np.prod(size) for size in sizes])
+        ends = list(accumulate(map(math.prod, sizes)))
         self.flat = np.zeros(ends[-1], np.float32) if flat is None else flat
         views = [part.reshape(size) for part, size in zip(np.split(self.flat, ends[:-1]), sizes, strict=True)]
-        self.embeddings, self.input, self.recurrent, self.gate_bias = views[:4]
-        self.classes, self.class_bias, self.words, self.word_bias = views[4:]
+        self.embeddings, self.input, self.recurrent, self.classes, self.words = views
 
 
 class _Trace(NamedTuple):
-    """What a window's forward pass leaves for the backward pass. Every array is steps by features by lanes."""
+    """What a window's forward pass leaves for the backward pass. The last four are steps by units by lanes."""
 
     embedded: np.ndarray
-    states: np.ndarray
+    carries_on: np.ndarray
+    before: np.ndarray
     gates: np.ndarray
     recalled: np.ndarray
+    states: np.ndarray
 
 
 def initial_weights(shape: Shape, masses: np.ndarray, seed: int) -> np.ndarray:
     """Random weights under which every symbol is about as likely as its share of `masses`."""
     weights, random = Weights(shape), np.random.default_rng(seed)
-    for view, spread in ((weights.embeddings, 0.5), (weights.input, 0.25), (weights.recurrent, 0.1)):
+    for view, spread in ((weights.embeddings, 0.5), (weights.input[:, :-1], 0.25), (weights.recurrent, 0.1)):
         view[:] = random.normal(0, spread, view.shape)
     # Units start out keeping their state for anything from one word to a long paragraph.
-    weights.gate_bias[: shape.hidden, 0] = np.linspace(-1, 4, shape.hidden)
-    weights.class_bias[:, 0] = np.log(np.bincount(shape.classes(np.arange(len(masses))), masses) / masses.sum())
-    weights.word_bias[:] = np.log(masses[: shape.words] / masses.sum()).reshape(weights.word_bias.shape)
+    weights.input[: shape.hidden, -1] = np.linspace(-1, 4, shape.hidden)
+    weights.classes[:, -1] = np.log(np.bincount(shape.classes(np.arange(len(masses))), masses) / masses.sum())
+    weights.words[..., -1] = np.log(masses[: shape.words] / masses.sum()).reshape(shape.word_classes, -1)
     return weights.flat
 
 
@@ -110,38 +115,41 @@ class Network:
                 steps = np.arange(first, min(first + _SCORING_CELLS // len(texts), lengths[texts[0]]))[:, None]
                 places = np.minimum(offsets[texts] + steps, len(symbols) - 1)
                 states = self._forward(inputs[places], state[:, : len(texts)]).states
-                logs, _ = self._predict(_by_feature(states[1:]), symbols[places].ravel())
+                logs, _ = self._predict(states, symbols[places].ravel())
                 totals[texts] += logs.reshape(places.shape).sum(0, np.float64, where=steps < lengths[texts])
                 state, first = states[-1], first + len(steps)
         return totals
 
-    def gradient(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    def gradient(
+        self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
+    ) -> tuple[float, np.ndarray, np.ndarray]:
         """The summed loss of a window of steps by lanes, its gradient, and the state after the window."""
         weights, size = self.weights, self.shape.hidden
         slopes, trace = Weights(self.shape, np.zeros_like(weights.flat)), self._forward(inputs, state)
-        logs, from_output = self._predict(_by_feature(trace.states[1:]), targets.ravel(), slopes)
-        from_output = from_output.reshape(size, *inputs.shape)
+        logs, from_output = self._predict(trace.states, targets.ravel(), slopes)
+        from_output = from_output.reshape(*inputs.shape, size)
 
-        carries_on = (inputs != self.shape.end)[:, None, :].astype(state.dtype)
-        before = trace.states[:-1] * carries_on
-        by_input, by_state, carried = np.empty_like(trace.gates), np.empty_like(trace.gates), np.zeros_like(state)
+        carried, by_state = np.zeros_like(state), np.empty_like(trace.gates[0])
+        by_keep, by_reset, by_recalled = by_state.reshape(3, size, -1)
         for step in reversed(range(len(inputs))):
-            keep, reset, proposal = trace.gates[step].reshape(3, size, -1)
-            carried += from_output[:, step]
-            renewed = carried * (1 - keep)
-            by_proposal = renewed * (1 - proposal * proposal)
-            by_recalled = by_proposal * reset
-            by_state[step, :size] = renewed * (before[step] - proposal) * keep
-            by_state[step, size : 2 * size] = by_recalled * trace.recalled[step] * (1 - reset)
-            by_state[step, 2 * size :], by_input[step, 2 * size :] = by_recalled, by_proposal
-            carried = (carried * keep + weights.recurrent.T @ by_state[step]) * carries_on[step]
-        by_input[:, : 2 * size] = by_state[:, : 2 * size]
-
-        slopes.recurrent[:] = (by_state @ before.mT).sum(0)
-        slopes.input[:] = (by_input @ trace.embedded.mT).sum(0)
-        slopes.gate_bias[:, 0] = by_input.sum(0).sum(1)
-        for column, values in enumerate(_by_feature(weights.input.T @ by_input)):
-            slopes.embeddings[:, column] = np.bincount(inputs.ravel(), values, len(slopes.embeddings))
+            # A step's gates are overwritten with their slopes once they have been used.
+            gate, before = trace.gates[step], trace.before[step]
+            keep, reset, proposal = gate.reshape(3, size, -1)
+            carried += from_output[step].T
+            kept = carried * keep
+            renewed = carried - kept
+            np.multiply(renewed * keep, before - proposal, out=by_keep)
+            by_proposal = np.multiply(renewed, 1 - proposal * proposal, out=proposal)
+            np.multiply(by_proposal, reset, out=by_recalled)
+            np.multiply(by_proposal - by_recalled, trace.recalled[step], out=by_reset)
+            gate[: 2 * size] = by_state[: 2 * size]
+            slopes.recurrent += by_state @ before.T
+            carried = (kept + weights.recurrent.T @ by_state) * trace.carries_on[step]
+
+        slopes.input[:] = (trace.gates @ trace.embedded).sum(0)
+        by_embedding, symbols = weights.input[:, :-1].T @ trace.gates, inputs.ravel().astype(np.intp)
+        for column in range(self.shape.embedding):
+            slopes.embeddings[:, column] = np.bincount(symbols, by_embedding[:, column].ravel(), self.shape.end + 1)
         return -float(logs.sum()), slopes.flat, trace.states[-1]
 
     def _blank_state(self, lanes: int) -> np.ndarray:
@@ -149,19 +157,19 @@ class Network:
 
     def _forward(self, inputs: np.ndarray, state: np.ndarray) -> _Trace:
         weights, size = self.weights, self.shape.hidden
-        embedded = weights.embeddings[inputs].mT
-        gates = weights.input @ embedded
-        gates += weights.gate_bias
-        states = np.empty((len(inputs) + 1, *state.shape), state.dtype)
-        states[0], recalled = state, np.empty_like(states[1:])
-        for step, carries_on in enumerate((inputs != self.shape.end).astype(state.dtype)):
-            state, gate = states[step] * carries_on, gates[step]
+        embedded = _with_ones(weights.embeddings).take(inputs, axis=0)
+        gates, carries_on = weights.input @ embedded.mT, (inputs != self.shape.end).astype(state.dtype)
+        before, recalled, states = np.empty((3, len(inputs), *state.shape), state.dtype)
+        for step, (switches, proposal) in enumerate(zip(gates[:, : 2 * size], gates[:, 2 * size :], strict=True)):
+            state = np.multiply(state, carries_on[step], out=before[step])
             fed_back = weights.recurrent @ state
-            gate[: 2 * size] = sigmoid(gate[: 2 * size] + fed_back[: 2 * size])
-            recalled[step] = fed_back[2 * size :]
-            proposal = np.tanh(gate[2 * size :] + gate[size : 2 * size] * recalled[step], out=gate[2 * size :])
-            np.add(proposal, gate[:size] * (state - proposal), out=states[step + 1])
-        return _Trace(embedded, states, gates, recalled)
+            switches += fed_back[: 2 * size]
+            np.exp(np.minimum(switches, _SATURATED, out=switches), out=switches)
+            switches /= switches + 1
+            proposal += np.multiply(switches[size:], fed_back[2 * size :], out=recalled[step])
+            np.tanh(proposal, out=proposal)
+            state = np.add(proposal, switches[:size] * (state - proposal), out=states[step])
+        return _Trace(embedded, carries_on, before, gates, recalled, states)
 
     def _predict(
         self, states: np.ndarray, targets: np.ndarray, slopes: Weights | None = None
@@ -171,38 +179,40 @@ class Network:
         Given `slopes`, it fills in those of the output layers and also returns the slopes of the states.
         """
         weights, shape, classes = self.weights, self.shape, self.shape.classes(targets)
-        class_slopes = slopes and (slopes.classes, slopes.class_bias)
-        logs, back = _softmax_layer(weights.classes, weights.class_bias, states, classes, class_slopes)
         order = np.argsort(classes, kind="stable")
-        bounds = np.searchsorted(classes[order], np.arange(shape.word_classes + 1))
-        for number in np.flatnonzero(np.diff(bounds)):
-            members = order[bounds[number] : bounds[number + 1]]
-            layer = weights.words[number], weights.word_bias[number]
-            word_slopes = slopes and (slopes.words[number], slopes.word_bias[number])
-            within = targets[members] % shape.class_words
-            word_logs, word_back = _softmax_layer(*layer, states.take(members, 1), within, word_slopes)
-            logs[members] += word_logs
-            if slopes:
-                back[:, members] += word_back
-        return logs, back
-
-
-def _by_feature(steps: np.ndarray) -> np.ndarray:
-    """Steps by features by lanes, as features by cells."""
-    return steps.transpose(1, 0, 2).reshape(steps.shape[1], -1)
-
-
-def _softmax_layer(
-    matrix: np.ndarray, bias: np.ndarray, states: np.ndarray, targets: np.ndarray, slopes: tuple | None
-) -> tuple[np.ndarray, np.ndarray | None]:
-    scores, cells = matrix @ states, np.arange(len(targets))
-    scores += bias
+        bounds = np.searchsorted(classes[order], np.arange(shape.word_classes + 1)).tolist()
+        named, spans = order[: bounds[-1]], [slice(*pair) for pair in pairwise(bounds)]
+        cells = _with_ones(states.mT).reshape(len(targets), -1)
+        grouped = cells.take(named, axis=0)
+        by_class = weights.classes @ cells.T
+        by_word = np.hstack([layer @ grouped[span].T for layer, span in zip(weights.words, spans, strict=True)])
+        logs = _log_softmax(by_class, classes, leave_slopes=slopes is not None)
+        logs[named] += _log_softmax(by_word, targets[named] % shape.class_words, leave_slopes=slopes is not None)
+        if slopes is None:
+            return logs, None
+
+        slopes.classes[:], by_state, within = by_class @ cells, by_class.T @ weights.classes[:, :-1], []
+        for layer, slope, span in zip(weights.words, slopes.words, spans, strict=True):
+            np.matmul(by_word[:, span], grouped[span], out=slope)
+            within.append(by_word[:, span].T @ layer[:, :-1])
+        by_state[named] = by_state.take(named, axis=0) + np.concatenate(within)
+        return logs, by_state
+
+
+def _with_ones(values: np.ndarray) -> np.ndarray:
+    """The values with a 1 added along the last axis, which meets a layer's biases."""
+    widened = np.ones((*values.shape[:-1], values.shape[-1] + 1), values.dtype)
+    widened[..., :-1] = values
+    return widened
+
+
+def _log_softmax(scores: np.ndarray, targets: np.ndarray, leave_slopes: bool) -> np.ndarray:
+    """The log probability of each column's target. `scores` is overwritten, if asked with the slopes of the loss."""
+    columns = np.arange(len(targets))
     scores -= scores.max(0)
-    chosen = scores[targets, cells]
+    chosen = scores[targets, columns]
     totals = np.exp(scores, out=scores).sum(0)
-    if slopes is None:
-        return chosen - np.log(totals), None
-    scores /= totals
-    scores[targets, cells] -= 1
-    slopes[0][:], slopes[1][:, 0] = scores @ states.T, scores.sum(1)
-    return chosen - np.log(totals), matrix.T @ scores
+    if leave_slopes:
+        scores /= totals
+        scores[targets, columns] -= 1
+    return chosen - np.log(totals)
