@@ -6,6 +6,7 @@ a hot order id costs one row rather than the product of its orders and items.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tillhouse.functions.dates import wall_time
 from tillhouse.functions.money import MONEY_TOTAL, total
 from tillhouse.operators.joins import hot_keys, salted_join, skew_join
 from tillhouse.operators.staging import Staging
+from tillhouse.session import concurrently
 from tillhouse.sources import schemas
 
 # What an order's items add up to, and the type of each measure.
@@ -36,14 +38,14 @@ def _with_listing(items: DataFrame, products: DataFrame) -> DataFrame:
     return items.join(listings, "product_id", "left")
 
 
-def _with_supply_cost(rows: DataFrame, items: DataFrame, supplies: DataFrame) -> DataFrame:
-    """Hot products are looked for in the `items` behind `rows`, so that no join runs just to be sampled."""
-    return salted_join(rows, product_supply_cost(supplies), "product_id", "left", hot_keys(items, "product_id"))
+def _with_supply_cost(rows: DataFrame, hot_products: list[int], supplies: DataFrame) -> DataFrame:
+    """Hot products are looked for in the items behind `rows`, so that no join runs just to be sampled."""
+    return salted_join(rows, product_supply_cost(supplies), "product_id", "left", hot_products)
 
 
 def with_product_details(items: DataFrame, products: DataFrame, supplies: DataFrame) -> DataFrame:
     """`items` with their product's name, price, flags and supply cost; null where these are unknown."""
-    return _with_supply_cost(_with_listing(items, products), items, supplies)
+    return _with_supply_cost(_with_listing(items, products), hot_keys(items, "product_id"), supplies)
 
 
 def sold_units(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -53,7 +55,8 @@ def sold_units(items: DataFrame, orders: DataFrame, products: DataFrame) -> Data
 
 def item_facts(items: DataFrame, orders: DataFrame, products: DataFrame, supplies: DataFrame) -> DataFrame:
     """Each unit sold, with its order's time and its product's details. Items without an order drop."""
-    facts = _with_supply_cost(sold_units(items, orders, products), items, supplies)
+    sampling = [partial(sold_units, items, orders, products), partial(hot_keys, items, "product_id")]
+    facts = _with_supply_cost(*concurrently(items.sparkSession, sampling), supplies)
     return facts.select(*schemas.column_names(schemas.ITEM_FACTS))
 
 

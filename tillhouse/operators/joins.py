@@ -4,14 +4,14 @@ Both return exactly what the plain join would, and both take the same steps for
 """
 
 from collections.abc import Collection
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from tillhouse.functions.hashing import DEFAULT_SEED
-from tillhouse.session import input_bytes, task_count
+from tillhouse.session import concurrently, input_bytes, task_count
 
 _SAMPLED_BYTES_PER_TASK = 2**15
 # A key seen less often than this in a sample tells nothing about its share.
@@ -29,7 +29,8 @@ def skew_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -
     Spark splits a skewed join by itself only if both sides come straight from a shuffle, which an
     aggregated side does not. In an inner join either side may be the hot one.
     """
-    return salted_join(rows, other, key, how, hot_keys(rows, key), hot_keys(other, key) if how == "inner" else ())
+    samples = [partial(hot_keys, side, key) for side in ([rows, other] if how == "inner" else [rows])]
+    return salted_join(rows, other, key, how, *concurrently(rows.sparkSession, samples))
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
