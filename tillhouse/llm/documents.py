@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.session import overridden
 from tillhouse.sources.scratch import scratch_scope
 
 BLANKS = r"\x20\x09-\x0D"
@@ -24,7 +25,8 @@ def whole_text() -> Column:
 def document_key() -> Column:
     """`document`: a struct, never null, that orders documents by id and tells apart texts that share an id."""
     place = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_PLACE))
-    return F.struct(place.alias("place"), F.xxhash64(whole_text()).alias("variant")).alias("document")
+    # The type is the one it has when read back from Parquet. A join would otherwise cast it, and then shuffle again.
+    return F.struct(place, F.xxhash64(whole_text())).cast("struct<place:bigint,variant:bigint>").alias("document")
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -43,10 +45,5 @@ def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
 
     A job of many steps then needs the disk space of its largest step, not of all of them together.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        with scratch_scope() as keep:
-            yield keep
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    with overridden(spark, _SHUFFLE_CLEANUP, "true"), scratch_scope() as keep:
+        yield keep
