@@ -123,7 +123,10 @@ def _fetch_batches(rule: RepeatRule, batches: Iterator[pa.RecordBatch]) -> Itera
         keys = words.run_hashes(first + leads * ~is_crowded, np.where(is_crowded, rule.min_words, rule.anchor_words))
         texts = pa.array(words.runs(first, counts + rule.min_words - 1), pa.binary(), size=len(first)).view(pa.string())
         rows = _seed_rows(keys, batch, owners, starts, leads, counts).append_column("text", texts)
-        yield from _extend_batches(rule, [rows.sort_by([(name, "ascending") for name in _ORDER])], is_final=False)
+        rows = rows.sort_by([(name, "ascending") for name in _ORDER])
+        rows = pa.concat_batches(list(_extend_batches(rule, [rows], is_final=False)))
+        yield rows.filter(rows["text"].is_valid())
+        yield _joined_up(rows.filter(rows["text"].is_null()))
 
 
 def _extend_batches(
@@ -174,13 +177,25 @@ def _repeated_windows(rule: RepeatRule, seeds: pa.RecordBatch) -> np.ndarray:
 
 
 def _runs_of(seeds: pa.RecordBatch, is_repeat: np.ndarray) -> pa.RecordBatch:
-    """Each run of repeated windows as a row without words. Its position stands in for the anchor, to spread it."""
+    """Each seed's runs of repeated windows."""
     rows, edges = np.nonzero(np.diff(is_repeat, axis=1, prepend=False, append=False))
-    rows, starts, counts = rows[::2], edges[::2], edges[1::2] - edges[::2]
-    starts = seeds["start"].to_numpy()[rows] + starts
-    positions = (starts << 32) ^ seeds["place"].to_numpy()[rows]
-    runs = _seed_rows(positions, seeds, rows, starts, np.zeros_like(starts), counts)
-    return runs.append_column("text", pa.nulls(len(rows), pa.string()))
+    return _run_rows(seeds, rows[::2], seeds["start"].to_numpy()[rows[::2]] + edges[::2], edges[1::2] - edges[::2])
+
+
+def _joined_up(runs: pa.RecordBatch) -> pa.RecordBatch:
+    """The runs with those that follow each other in a document made one, so that a whole copy is a single row."""
+    runs = runs.sort_by([(name, "ascending") for name in _ORDER[1:]])
+    places, variants, starts, counts = (runs[name].to_numpy() for name in (*_ORDER[1:], "windows"))
+    is_same_document = (places == np.roll(places, 1)) & (variants == np.roll(variants, 1))
+    firsts = np.flatnonzero(~is_same_document | (starts != np.roll(starts + counts, 1)))
+    return _run_rows(runs, firsts, starts[firsts], np.add.reduceat(counts, firsts))
+
+
+def _run_rows(docs: pa.RecordBatch, owners: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Runs of repeated windows as rows without words. A run's position stands in for the anchor, to spread them."""
+    positions = (starts.astype(np.int64) << 32) ^ docs["place"].to_numpy()[owners]
+    runs = _seed_rows(positions, docs, owners, starts, np.zeros_like(starts), counts)
+    return runs.append_column("text", pa.nulls(len(owners), pa.string()))
 
 
 def _seed_rows(anchors: np.ndarray, docs: pa.RecordBatch, owners: np.ndarray, *extent: np.ndarray) -> pa.RecordBatch:
