@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 from tokenizers import Tokenizer
 
 from tillhouse.llm.batches import from_bytes, offsets_of, rebatched, to_bytes
-from tillhouse.llm.documents import whole_text
+from tillhouse.llm.documents import prefer_small_batches, whole_text
 from tillhouse.llm.vocabularies import WordSplitter
 
 # A larger partition is indexed in several parts, and tokens are handed on in much smaller ones.
@@ -240,6 +240,7 @@ def _lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
 
 
 def _encoded(docs: DataFrame, encoder: Encoder, decoder: Decoder | None, packed: bool) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
     schema = texts.drop("text").schema.add("n_tokens", "long")
     schema.add("token_ids", BinaryType() if packed else ArrayType(IntegerType()))

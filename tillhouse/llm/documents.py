@@ -15,6 +15,7 @@ WORD = f"[^{BLANKS}]+"
 LAST_PLACE = 2**63 - 1
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -39,11 +40,21 @@ def packed(docs: DataFrame, *beside: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *beside)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python workers 4 MB at a time, unless the session has chosen a size itself.
+
+    Spark's default suits narrow rows. Of documents it holds hundreds of megabytes per task, outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, str(2**22))
+
+
 @contextmanager
 def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A `scratch_scope` in which each step also gives up its shuffle files as soon as its result is written.
 
     A job of many steps then needs the disk space of its largest step, not of all of them together.
     """
+    prefer_small_batches(spark)
     with overridden(spark, _SHUFFLE_CLEANUP, "true"), scratch_scope() as keep:
         yield keep

@@ -4,6 +4,7 @@ See Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling" (200
 differ in at most d bits agree in at least 3 of any d + 3 blocks, so they meet in a join on some choice of 3.
 """
 
+import json
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import combinations
@@ -18,11 +19,11 @@ from tillhouse.llm.batches import Words, expand, rebatched
 from tillhouse.llm.components import component_roots
 from tillhouse.llm.documents import LAST_PLACE, document_key, packed, whole_text, working_space
 from tillhouse.operators.joins import lookup
-from tillhouse.session import local_frame
 from tillhouse.sources.scratch import materialize
 
 _BITS = 64
 _KEY_BLOCKS = 3
+_CHOICES = "array<array<struct<choice: int, mask: bigint, passed_over: array<bigint>>>>"
 _BATCH_BYTES = 2**21
 _BATCH_TEXTS = 2**12
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
@@ -87,13 +88,13 @@ def close_pairs(nodes: DataFrame, max_distance: int, bucket_rows: int) -> DataFr
     choices, joinable = [_Blocks(0, ())], []
     crowded, parents = nodes.select("node", "fingerprint", F.lit(0).alias("parent")), [0]
     while parents:
-        table = []
+        by_parent = [[] for _ in choices]
         for parent in parents:
             for choice in _narrowed(choices[parent], max_distance):
-                table.append((parent, len(choices), *choice))
+                by_parent[parent].append({"choice": len(choices), **choice._asdict()})
                 choices.append(choice)
-        keys = local_frame(nodes.sparkSession, table, "parent int, choice int, mask bigint, passed_over array<bigint>")
-        keyed = crowded.join(F.broadcast(keys), "parent").withColumn("bucket", F.expr("fingerprint & mask"))
+        narrower = F.get(F.from_json(F.lit(json.dumps(by_parent)), _CHOICES), F.col("parent"))
+        keyed = crowded.select("*", F.inline(narrower)).withColumn("bucket", F.expr("fingerprint & mask"))
         sized = keyed.withColumn("members", F.count("*").over(Window.partitionBy("bucket", "choice")))
         shared = materialize(sized.where("members > 1"))
         joinable.append(shared.where(F.col("members") <= bucket_rows))
