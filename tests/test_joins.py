@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, rows_of
 from tillhouse.operators import joins
 from tillhouse.operators.facts import units_sold
-from tillhouse.operators.joins import lookup, sieved, skew_join, with_keys_of
+from tillhouse.operators.joins import lookup, sieved, skew_join, strangers, with_keys_of, without_keys_of
 from tillhouse.sources.scratch import shared_folder
 
 
@@ -71,6 +71,14 @@ def test_a_batch_that_overfills_the_sieve_still_keeps_most_history_out(spark, mo
     assert len(kept) < 25_000
 
 
+@pytest.mark.parametrize("address_bits", [22, 3])
+def test_dropping_keys_is_exact_however_full_the_sieve_is(spark, monkeypatch, address_bits):
+    monkeypatch.setattr(joins, "_SIEVE_ADDRESS_BITS", address_bits)
+    history, batch = keyed(spark, 3000, "hot", "value"), keyed(spark, 300, "2", "other")
+    assert_rows(without_keys_of(history, batch, "key"), rows_of(history.join(batch, "key", "left_anti")))
+    assert_rows(sieved(history, batch, "key").union(strangers(history, batch, "key")), rows_of(history))
+
+
 def test_a_hot_key_that_lies_in_one_split_is_spread(spark):
     key = F.when(F.col("id") < 10_000, -1).otherwise(F.col("id"))
     rows = spark.range(40_000, numPartitions=4).withColumn("key", key)

@@ -67,19 +67,34 @@ def with_keys_of(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return sieved(history, batch, key).join(batch.select(key), key, "left_semi")
 
 
+def without_keys_of(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of `history` whose key is not in `batch`. History is read twice, and only its `sieved` rows move."""
+    cleared = sieved(history, batch, key).join(batch.select(key), key, "left_anti")
+    return strangers(history, batch, key).unionByName(cleared)
+
+
 def sieved(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """`history` without most of the rows whose key is not in `batch`, and with all of those whose key is.
 
     A Bloom filter of bounded size drops rows as they are read, so that a following join shuffles little
     more than the batch. Spark injects such a filter by itself only for a filtered batch of at most 10 MB.
     """
+    return _join_sieve(history, batch, key, "left_semi")
+
+
+def strangers(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of `history` that `sieved` drops. None of them has a key of `batch`."""
+    return _join_sieve(history, batch, key, "left_anti")
+
+
+def _join_sieve(history: DataFrame, batch: DataFrame, key: str, how: str) -> DataFrame:
     hashed = f"xxhash64(`{key}`)"
     word = F.expr(f"{hashed} >>> {64 - _SIEVE_ADDRESS_BITS}")
     flags = (F.expr(f"shiftleft(1L, int({hashed} >> {6 * part} & 63))") for part in range(_SIEVE_BITS_PER_KEY))
     bits = reduce(Column.bitwiseOR, flags)
     sieve = batch.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
     may_match = (word == F.col("sieve_word")) & (bits.bitwiseAND(F.bitwise_not("sieve_bits")) == 0)
-    return history.join(F.broadcast(sieve), may_match, "left_semi")
+    return history.join(F.broadcast(sieve), may_match, how)
 
 
 def _salted(crowded: DataFrame, partners: DataFrame, is_hot: Column, salt: str) -> tuple[DataFrame, DataFrame]:
