@@ -31,6 +31,23 @@ def test_the_shuffle_is_random_and_depends_on_rows_and_seed_alone(spark, tmp_pat
     assert (np.diff(shards) == 0).mean() == pytest.approx(1 / 4, abs=0.02)
 
 
+def test_rows_that_share_a_key_are_shuffled_like_any_others(spark):
+    number = F.col("id")
+    doc_id = F.when(number % 3 == 0, -1).when(number % 3 == 1, number)
+    docs = spark.range(9000).select(doc_id.alias("doc_id"), (number % 2).cast("string").alias("text"), number)
+    sharded = rows_of(shuffle_into_shards(docs, 4))
+    assert_rows([row[:3] for row in sharded], rows_of(docs))
+    assert_rows([row[3:] for row in sharded], [(place % 4, place // 4) for place in range(9000)])
+    assert_rows(shuffle_into_shards(docs.repartition(5), 4).drop("id"), [(*row[:2], *row[3:]) for row in sharded])
+    is_hot, shards, slots = np.array([(row[0] == -1, *row[3:]) for row in sharded]).T
+    assert np.abs(np.corrcoef([is_hot, shards, slots]) - np.eye(3)).max() < 0.04
+
+
+def test_texts_are_exchanged_once(documents):
+    sharded = shuffle_into_shards(documents([(number, "text") for number in range(50)]), 3)
+    assert sharded._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("largest_urn", [10**9, 4])
 def test_the_matrix_is_hypergeometric(monkeypatch, largest_urn):
     monkeypatch.setattr(sharding, "_LARGEST_URN", largest_urn)

@@ -3,19 +3,23 @@
 See Gustedt, "Randomized Permutations in a Coarse Grained Parallel Environment" (2003). Under a uniform
 permutation, the numbers of rows that go from each partition to each shard are hypergeometric. Drawing that
 matrix first leaves only local work on either side of the exchange, and no sort of the whole table.
+
+The first local permutation is worked out on keys alone. It tells each partition where every shard's quota
+begins, so whole rows are routed as they are read and cross the network once.
 """
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.hashing import DEFAULT_SEED, draw_below
-from tillhouse.llm.documents import packed
-from tillhouse.session import task_count
+from tillhouse.llm.documents import packed, working_space
+from tillhouse.operators.joins import sieved, strangers
+from tillhouse.sources.scratch import materialize
 
 # The bound on the matrix, and so on all that is collected or broadcast.
 _MAX_CELLS = 2**20
@@ -30,41 +34,37 @@ def shuffle_into_shards(
     """Every row with its `shard` and its `slot` there, gapless from 0. Shards differ by at most one row.
 
     Source partitions are fixed by a hash of `keys`, not by file splits, so the same rows and seed give the
-    same shuffle on any cluster and after any retry. Rows with equal or null keys each get a slot of their
-    own, ordered by their text; they start in one partition, so name keys that tell most rows apart.
+    same shuffle on any cluster and after any retry. Rows with equal or null keys are shuffled independently
+    of each other, however many they are. Only rows equal in both keys and text may trade places between runs.
     """
     if not 0 < shards <= _MAX_CELLS:
         raise ValueError(f"shards must be between 1 and {_MAX_CELLS}")
-    total = docs.count()
-    partitions = min(max(shards, math.ceil(total / _LEAST_PARTITION_ROWS)), _MAX_CELLS // shards)
-    lanes = math.ceil(partitions / shards)
-    rows = packed(
-        docs.drop("shard", "slot"),
-        draw_below(partitions, seed, *keys).cast("int").alias("source"),
-        F.xxhash64(F.lit(seed + 1), *keys).alias("turn"),
-    )
-    sizes = np.zeros(partitions, np.int64)
-    for source, count in rows.groupBy("source").count().collect():
-        sizes[source] = count
-    matrix = communication_matrix(sizes, (total + np.arange(shards)[::-1]) // shards, np.random.default_rng(seed))
-    ends = F.from_json(F.lit(json.dumps(matrix.cumsum(axis=1).tolist())), "array<array<bigint>>")
-    quotas = docs.sparkSession.range(1, numPartitions=1).select(F.posexplode(ends).alias("source", "ends"))
-
-    # Where a row goes depends only on its source and rank, so the lanes can be measured without the rows.
-    size = F.array_max("ends")
-    ranks = quotas.where(size > 0).repartition(task_count(docs.sparkSession), "source")
-    ranks = ranks.withColumn("rank", F.explode(F.sequence(F.lit(1), size)))
-    earlier = Window.partitionBy("shard").orderBy("lane")
-    first_slots = _routed(ranks, lanes, seed).groupBy("shard", "lane").count()
-    first_slots = first_slots.select("shard", "lane", (F.sum("count").over(earlier) - F.col("count")).alias("first"))
-
-    permuted = Window.partitionBy("source").orderBy("turn", F.xxhash64("row.text"))
-    ranked = rows.withColumn("rank", F.row_number().over(permuted))
-    routed = _routed(ranked.join(F.broadcast(quotas), "source"), lanes, seed)
-    permuted_again = Window.partitionBy("shard", "lane").orderBy("ticket", "source", "rank")
-    placed = routed.withColumn("place", F.row_number().over(permuted_again) - 1)
+    with working_space(docs.sparkSession) as keep:
+        rows = _told_apart(packed(docs.drop("shard", "slot"), F.xxhash64(*keys).alias("identity")), keep)
+        # XXH64 of one 64-bit integer is a bijection, so no two rows have the same turn.
+        rows = rows.select("row", F.struct(F.xxhash64(F.lit(seed), "copy", "identity"), "copy").alias("turn"))
+        turns = materialize(rows.select("turn"))
+        total = turns.count()
+        parts = max(shards, math.ceil(total / _LEAST_PARTITION_ROWS))
+        partitions, lanes = (min(count, _MAX_CELLS // shards) for count in (parts, math.ceil(parts / shards)))
+        draws = {
+            "source": draw_below(partitions, seed + 1, "turn").cast("int"),
+            "lane": draw_below(lanes, seed + 2, "turn"),
+        }
+        rows, turns = rows.withColumns(draws), turns.withColumns(draws)
+
+        sizes = np.zeros(partitions, np.int64)
+        for source, count in turns.groupBy("source").count().collect():
+            sizes[source] = count
+        matrix = communication_matrix(sizes, (total + np.arange(shards)[::-1]) // shards, np.random.default_rng(seed))
+        quotas = keep(_quotas(turns, matrix))
+        first_slots = keep(_rows_before(_routed(turns, quotas), "shard", "lane"))
+
+    # Random lanes, each in random order, make a uniform permutation of a shard that no single task has to hold.
+    permuted_again = Window.partitionBy("shard", "lane").orderBy(F.xxhash64(F.lit(seed + 3), "turn"), "turn")
+    placed = _routed(rows, quotas).withColumn("place", F.row_number().over(permuted_again) - 1)
     placed = placed.join(F.broadcast(first_slots), ["shard", "lane"])
-    return placed.select("row.*", "shard", (F.col("first") + F.col("place")).alias("slot"))
+    return placed.select("row.*", "shard", (F.col("before") + F.col("place")).alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -91,16 +91,38 @@ def _draw(urn: np.ndarray, wanted: int, random: np.random.Generator) -> np.ndarr
     return half + _draw(urn - half, wanted - int(half.sum()), random)
 
 
-def _routed(ranked: DataFrame, lanes: int, seed: int) -> DataFrame:
-    """Add the `shard` whose quota holds each rank, and a random `lane` and `ticket` that order rows within it.
+def _told_apart(rows: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`rows` with an `identity` and a `copy` number that no two share. Only those that may repeat a key are moved.
 
-    Random lanes, each in random order, make a uniform permutation of a shard that no single task has to hold.
+    These also take their text into their identity, and are numbered split by split, so that no task gets them all.
     """
-    rank = F.col("rank").cast("bigint")
-    return ranked.withColumns(
-        {
-            "shard": F.size(F.filter("ends", lambda end: end < rank)),
-            "lane": draw_below(lanes, seed + 2, "source", rank),
-            "ticket": F.xxhash64(F.lit(seed + 3), "source", rank),
-        }
-    )
+    repeated = keep(rows.groupBy("identity").count().where("count > 1"))
+    if repeated.isEmpty():
+        return rows.withColumn("copy", F.lit(0).cast("bigint"))
+    marks = {"identity": F.xxhash64("identity", "row.text"), "split": F.spark_partition_id()}
+    alike = materialize(sieved(rows, repeated, "identity").withColumns(marks))
+    copy = F.col("before") + F.row_number().over(Window.partitionBy(*marks).orderBy("identity"))
+    numbered = alike.join(_rows_before(alike, *marks), list(marks)).select(*rows.columns, copy.alias("copy"))
+    return strangers(rows, repeated, "identity").withColumn("copy", F.lit(0)).unionByName(keep(numbered))
+
+
+def _rows_before(rows: DataFrame, group: str, part: str) -> DataFrame:
+    """For each `part` of each `group`, the number of rows in the parts `before` it."""
+    up_to = F.sum("count").over(Window.partitionBy(group).orderBy(part))
+    return rows.groupBy(group, part).count().select(group, part, (up_to - F.col("count")).alias("before"))
+
+
+def _quotas(turns: DataFrame, matrix: np.ndarray) -> DataFrame:
+    """Permute each `source` by turn and cut it as `matrix` says. Its `openings` are each shard's first turn."""
+    ends = F.from_json(F.lit(json.dumps(matrix.cumsum(axis=1).tolist())), "array<array<bigint>>")
+    cuts = turns.sparkSession.range(1, numPartitions=1).select(F.posexplode(ends).alias("source", "ends"))
+    ranked = turns.withColumn("rank", F.count("*").over(Window.partitionBy("source").orderBy("turn")) - 1)
+    firsts = ranked.join(F.broadcast(cuts), "source").where("rank = 0 OR array_contains(ends, rank)")
+    shard = F.size(F.filter("ends", lambda end: end <= F.col("rank"))).alias("shard")
+    return firsts.groupBy("source").agg(F.collect_list(F.struct("turn", shard)).alias("openings"))
+
+
+def _routed(rows: DataFrame, quotas: DataFrame) -> DataFrame:
+    """`rows` with the `shard` whose quota holds their turn."""
+    opened = F.filter("openings", lambda opening: opening["turn"] <= F.col("turn"))
+    return rows.join(F.broadcast(quotas), "source").withColumn("shard", F.array_max(opened["shard"])).drop("openings")
