@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import sieved, strangers, with_keys_of
 from tillhouse.session import overridden
 from tillhouse.sources.scratch import scratch_scope
 
@@ -40,6 +41,23 @@ def packed(docs: DataFrame, *beside: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *beside)
 
 
+def tallied(verdicts: DataFrame, is_chosen: Column) -> DataFrame:
+    """Of a table with a `document` for every row of a corpus: each one's `copies`, and whether it `is_chosen`."""
+    return verdicts.groupBy("document").agg(F.count("*").alias("copies"), F.bool_or(is_chosen).alias("is_chosen"))
+
+
+def chosen_rows(docs: DataFrame, tally: DataFrame) -> DataFrame:
+    """One row of each chosen document, given a stored table of all of them `tallied`.
+
+    Two Bloom filters settle most rows where they are read: those certainly chosen and single stay, and those
+    certainly not chosen go. Only the rest are shuffled into an exact join, which are more the fuller the filters.
+    """
+    rows, surplus = packed(docs, document_key()), tally.where("copies > 1 OR NOT is_chosen")
+    wanted = sieved(tally.where("is_chosen"), surplus, "document")
+    doubtful = with_keys_of(sieved(rows, surplus, "document"), wanted, "document").dropDuplicates(["document"])
+    return strangers(rows, surplus, "document").unionByName(doubtful).select("row.*")
+
+
 def prefer_small_batches(spark: SparkSession) -> None:
     """Have texts sent to Python workers 4 MB at a time, unless the session has chosen a size itself.
 

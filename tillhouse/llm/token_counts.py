@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tillhouse.llm.batches import offsets_of, rebatched
-from tillhouse.llm.documents import whole_text, working_space
+from tillhouse.llm.documents import chosen_rows, document_key, tallied, whole_text, working_space
 from tillhouse.llm.vocabularies import WordSplitter
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
@@ -39,29 +39,23 @@ def count_tokens(
     `tokenizer` is a `.json` file of the tokenizers library or a sentencepiece `.model`. Texts are digested
     and counted after `normalize`, which by default only mends broken UTF-8; null and empty texts count 0.
     One text for each digest that the cache lacks is tokenized, and its count appended to the cache in
-    `cache_dir`. Only digests move for the others, so a run without a miss shuffles no text at all.
+    `cache_dir`. Only digests are joined to the cache, and a run without a miss reads the texts just once.
     """
     library, model = _LIBRARIES[tokenizer.suffix], tokenizer.read_bytes()
     release = hashlib.sha256(f"{library} {version(library)}\n".encode() + model).hexdigest()
     cache = Table(docs.sparkSession, f"{cache_dir}/{release}", _CACHE)
     text = normalize(whole_text())
-    contents = docs.select(
-        "doc_id",
-        F.octet_length(whole_text()).cast("bigint").alias("n_bytes"),
-        F.unhex(F.sha2(text, 256)).alias("content_digest"),
-        F.lit(release).alias("tokenizer_digest"),
-        F.xxhash64("doc_id").alias("copy"),
-        text.alias("text"),
-    )
-    digests = materialize(contents.drop("text"))
+    digest = F.unhex(F.sha2(text, 256)).alias("content_digest")
+    size = F.octet_length(whole_text()).cast("bigint").alias("n_bytes")
+    digests = materialize(docs.select("doc_id", document_key(), size, digest, F.lit(release).alias("tokenizer_digest")))
 
     with working_space(docs.sparkSession):
-        distinct = digests.groupBy(_CACHE_KEY).agg(F.min("copy").alias("copy"))
-        misses = materialize(distinct.join(cache.read(), _CACHE_KEY, "left_anti"))
+        distinct = digests.groupBy(_CACHE_KEY).agg(F.min("document").alias("document"))
+        misses = materialize(distinct.join(cache.read(), _CACHE_KEY, "left_anti").select("document"))
         if not misses.isEmpty():
-            # With the copy in the key, a large group of copies is spread over all tasks.
-            chosen = ["copy", "content_digest"]
-            texts = contents.select(*chosen, "text").join(misses, chosen, "left_semi").dropDuplicates(chosen)
+            marked = digests.select("document").join(misses.withColumn("missed", F.lit(True)), "document", "left")
+            tally = materialize(tallied(marked, F.col("missed").isNotNull()))
+            texts = chosen_rows(docs.select("doc_id", "text"), tally).select(digest, text.alias("text"))
             counted = texts.mapInArrow(partial(_count_batches, library, model), _COUNTS)
             cache.append(counted.withColumn("tokenizer_digest", F.lit(release)))
 
