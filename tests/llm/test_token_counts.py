@@ -1,5 +1,6 @@
 """Token counts and their cache."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -7,6 +8,7 @@ from tokenizers import Tokenizer
 
 from tests.compare import assert_rows
 from tests.llm.texts import ODD_ROWS
+from tillhouse.llm import token_counts
 from tillhouse.llm.token_counts import count_tokens
 from tillhouse.llm.vocabularies import tokenizer_file
 
@@ -46,5 +48,13 @@ def test_texts_that_normalise_alike_share_an_entry(spark, documents, tmp_path):
     assert cached_rows(spark, tmp_path) == 1
 
 
+@pytest.mark.parametrize("remembered_bytes", [2**23, 200, 0])
+def test_counts_do_not_depend_on_what_a_task_remembers(monkeypatch, remembered_bytes):
+    monkeypatch.setattr(token_counts, "_REMEMBERED_BYTES", remembered_bytes)
+    count, rows = token_counts._piece_counter(tokenizer_file(BYTE_LEVEL).read_bytes()), ODD_ROWS * 2
+    counted = [count(pa.array([text or ""]))[0] for _, text in rows]
+    assert counted == [tokens for _, _, tokens in expected_counts(BYTE_LEVEL, rows)]
+
+
 def test_an_empty_table(documents, tmp_path):
     assert count_tokens(documents([]), tokenizer_file(BYTE_LEVEL), str(tmp_path)).isEmpty()

@@ -27,6 +27,7 @@ _CACHE = f"{_COUNTS}, tokenizer_digest string"
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _BATCH_BYTES = 2**23
 _CALL_BYTES = 2**16
+_REMEMBERED_BYTES = 2**23
 
 Counter = Callable[[pa.Array], np.ndarray]
 
@@ -71,17 +72,27 @@ def _count_batches(library: str, model: bytes, batches: Iterator[pa.RecordBatch]
 
 
 def _piece_counter(model: bytes) -> Counter:
-    """Counts with the tokenizers library, which is given each distinct piece of a batch once."""
+    """Counts with the tokenizers library, which is given only the pieces that the task does not remember.
+
+    When too many are remembered, the later half is forgotten, as frequent pieces are met early.
+    """
     # A task has one core, and each of the library's threads would keep a cache of its own.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_buffer(model)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     splitter, encode = WordSplitter(tokenizer), partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    known, lengths = pa.array([], pa.string()), np.zeros(0, np.int64)
 
     def count(texts: pa.Array) -> np.ndarray:
-        distinct, indices, offsets = splitter.pieces(texts)
-        return np.diff(offsets_of(_encoded_lengths(encode, distinct)[indices])[offsets])
+        nonlocal known, lengths
+        while len(known) and known.nbytes > _REMEMBERED_BYTES:
+            known = known[: len(known) // 2]
+        distinct, indices, offsets = splitter.pieces(texts.cast(pa.string()))
+        old, coded = len(known), pa.concat_arrays([known, distinct]).dictionary_encode()
+        known, slots = coded.dictionary, coded.indices.to_numpy()[old:]
+        lengths = np.append(lengths[:old], _encoded_lengths(encode, known[old:]))
+        return np.diff(offsets_of(lengths[slots][indices])[offsets])
 
     return count
 
@@ -92,5 +103,6 @@ def _sentence_counter(model: bytes) -> Counter:
 
 def _encoded_lengths(encode: Callable[[list[str]], list], texts: pa.Array) -> np.ndarray:
     """Encodings are many times larger than their texts, so only a few are held at a time."""
-    calls = (part["text"].to_pylist() for part in rebatched([pa.record_batch({"text": texts})], _CALL_BYTES))
+    parts = rebatched([pa.record_batch({"text": texts})], _CALL_BYTES)
+    calls = (part["text"].to_numpy(zero_copy_only=False).tolist() for part in parts)
     return np.fromiter((len(tokens) for call in calls for tokens in encode(call)), np.int64, len(texts))
