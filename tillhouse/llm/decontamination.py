@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import document_key, matches, packed, whole_text, working_space
 from tillhouse.llm.spans import merged_spans
-from tillhouse.operators.joins import sieved, skew_join
+from tillhouse.operators.joins import sieved, skew_join, without_keys_of
 from tillhouse.sources.scratch import materialize
 
 _TOKEN = r"[\p{L}\p{M}\p{N}]+"
@@ -75,9 +75,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """The rows without any of the `overlaps`, with all their columns."""
-    found = overlaps(docs, benchmark, rule).select("document")
-    return packed(docs, document_key()).join(found, "document", "left_anti").select("row.*")
+    """The rows without any of the `overlaps`, with all their columns. Hardly any clean row is shuffled."""
+    return without_keys_of(packed(docs, document_key()), overlaps(docs, benchmark, rule), "document").select("row.*")
 
 
 def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:

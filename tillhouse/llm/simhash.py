@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Words, expand, rebatched
 from tillhouse.llm.components import component_roots
-from tillhouse.llm.documents import LAST_PLACE, document_key, packed, whole_text, working_space
+from tillhouse.llm.documents import LAST_PLACE, chosen_rows, document_key, tallied, whole_text, working_space
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
@@ -57,9 +57,7 @@ def drop_near_duplicates(
     """One row of each of the `near_duplicate_groups`, the one with the smallest id, with all its columns."""
     with working_space(docs.sparkSession) as keep:
         groups = _with_leaders(docs, shingle_words, max_distance, bucket_rows)
-        leaders = keep(groups.where("document = leader").select("document"))
-    kept = packed(docs, document_key()).join(leaders, "document", "left_semi")
-    return kept.dropDuplicates(["document"]).select("row.*")
+        return chosen_rows(docs, keep(tallied(groups, F.col("document") == F.col("leader"))))
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
