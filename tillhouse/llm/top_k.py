@@ -22,6 +22,8 @@ from tillhouse.sources.scratch import materialize
 _FAR = np.iinfo(np.int64).max
 # While length times largest square stays below this, no score and no bound overflows 64 bits.
 _MAX_ENERGY = 2.0**61
+# Doubles hold every integer below this exactly.
+_EXACT_DOUBLES = 2**53
 _HITS = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -87,7 +89,7 @@ class KdTree:
             if node < self._first_leaf:
                 order = np.argpartition(inside[:, np.argmax(highs[node] - lows[node])], middle)
                 members += np.split(members[node][order], [middle])
-        self._lows, self._highs = np.array(lows), np.array(highs)
+        self._corners = np.hstack([lows, highs])
         self._first_ids = np.array([ids[rows].min() for rows in members])
         self._leaves = [(ids[rows], points[rows]) for rows in members[self._first_leaf :]]
         self.compared = 0
@@ -100,8 +102,12 @@ class KdTree:
         All queries advance together, and each opens the nearest box of its own frontier in every step.
         """
         distances, ids = np.repeat(limits[:, None], k, axis=1), np.full((len(queries), k), _FAR)
-        frontier, rows = np.full((len(queries), len(self._lows)), _FAR), np.arange(len(queries))
-        frontier[:, 0] = self._box_distances(queries, np.zeros_like(rows))
+        # Doubles are multiplied many times faster than integers.
+        if int(np.abs(queries).sum(axis=1).max()) * int(np.abs(self._corners).max()) < _EXACT_DOUBLES:
+            queries = queries.astype(np.float64)
+        to_boxes, rows = self._box_distances(queries), np.arange(len(queries))
+        frontier = np.full_like(to_boxes, _FAR)
+        frontier[:, 0] = to_boxes[:, 0]
         while len(rows):
             nodes = frontier[rows].argmin(axis=1)
             bounds, kth = frontier[rows, nodes], distances[rows, -1]
@@ -110,29 +116,33 @@ class KdTree:
             can_improve = goes_on & ((bounds < kth) | (self._first_ids[nodes] < ids[rows, -1]))
             is_inner, is_leaf = can_improve & (nodes < self._first_leaf), can_improve & (nodes >= self._first_leaf)
             for children in (2 * nodes[is_inner] + 1, 2 * nodes[is_inner] + 2):
-                frontier[rows[is_inner], children] = self._box_distances(queries[rows[is_inner]], children)
+                frontier[rows[is_inner], children] = to_boxes[rows[is_inner], children]
+            leaves, visits = np.unique(nodes[is_leaf], return_counts=True)
+            visitors = np.split(rows[is_leaf][np.argsort(nodes[is_leaf])], np.cumsum(visits))[:-1]
             found = [
-                self._scan(leaf, rows[is_leaf & (nodes == leaf)], query_ids, queries, distances[:, -1])
-                for leaf in np.unique(nodes[is_leaf])
+                self._scan(leaf, askers, query_ids, queries, distances[:, -1])
+                for leaf, askers in zip(leaves, visitors, strict=True)
             ]
             if found:
                 _improve(distances, ids, *map(np.concatenate, zip(*found, strict=True)))
             rows = rows[goes_on]
         return distances, ids
 
-    def _box_distances(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """The least distance from each query to a point in its node's box: that of the most favourable corner."""
-        return -np.einsum("ij,ij->i", queries, np.where(queries > 0, self._highs[nodes], self._lows[nodes]))
+    def _box_distances(self, queries: np.ndarray) -> np.ndarray:
+        """The least distance from each query to a point in each box: that of the most favourable corner."""
+        return -(np.hstack([np.minimum(queries, 0), np.maximum(queries, 0)]) @ self._corners.T).astype(np.int64)
 
     def _scan(
         self, leaf: int, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, kth: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query row, distance and id for the points of a leaf that are no further than a query's kth."""
         ids, points = self._leaves[leaf - self._first_leaf]
-        distances = -(queries[rows] @ points.T)
-        self.compared += distances.size
-        askers, near = np.nonzero((distances <= kth[rows, None]) & (ids != query_ids[rows, None]))
-        return rows[askers], distances[askers, near], ids[near]
+        scores = queries[rows] @ points.T.astype(queries.dtype, copy=False)
+        self.compared += scores.size
+        askers, near = np.divmod(np.flatnonzero(scores >= -kth[rows, None].astype(queries.dtype)), len(ids))
+        is_other = ids[near] != query_ids[rows[askers]]
+        askers, near = askers[is_other], near[is_other]
+        return rows[askers], -scores[askers, near].astype(np.int64), ids[near]
 
 
 def _improve(
