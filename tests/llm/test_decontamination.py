@@ -4,9 +4,11 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.llm.texts import CLASHING, ODD_ROWS, prose
+from tillhouse.llm import decontamination
 from tillhouse.llm.decontamination import OverlapRule, contamination, drop_contaminated, overlaps
 
 ITEMS = "item_id bigint, text string"
@@ -23,25 +25,46 @@ def expected_report(rows, items):
                     if sum(map(str.__ne__, words[start : start + length], item[offset:])) <= allowed:
                         found.add(item_id)
                         covered.update(range(start, start + length))
-        yield doc_id, bool(found), len(found), len(covered)
+        yield doc_id, bool(found), len(covered), min(found - {None}, default=None), len(found)
 
 
-def test_two_substitutions_anywhere_are_found_and_three_are_not(documents, frame):
+@pytest.mark.parametrize("rule", [OverlapRule(), OverlapRule(crowd=0)])
+def test_two_substitutions_anywhere_are_found_and_three_are_not(documents, frame, rule):
     item, changes = prose(1, 13).split(), [places for count in range(4) for places in combinations(range(13), count)]
     texts = [", ".join("other" if at in places else word.upper() for at, word in enumerate(item)) for places in changes]
-    found = overlaps(documents(enumerate(texts)), frame(ITEMS, [(7, " ".join(item))]))
+    found = overlaps(documents(enumerate(texts)), frame(ITEMS, [(7, " ".join(item))]), rule)
     expected = [(number, 7, 0, 13) for number, places in enumerate(changes) if len(places) <= 2]
     assert_rows(found.select("document.place", "item_id", "start", "end"), expected)
 
 
-def test_the_report_and_the_filter_agree_with_every_window(documents, frame):
+@pytest.mark.parametrize("rule", [OverlapRule(), OverlapRule(crowd=1)])
+def test_the_report_and_the_filter_agree_with_every_window(documents, frame, rule):
     items = [(1, prose(8, 15)), (1, prose(8, 15)), (None, prose(12, 7)), (2, None), (3, ""), (4, "two words")]
     items += [(5, "again " * 14), (6, prose(6, 16, vocabulary=2)), (7, prose(11, 12) + "x")]
     rows = ODD_ROWS + [(100 + number, prose(number, 30, vocabulary=2)) for number in range(40)]
     expected = list(expected_report(rows, items))
-    assert_rows(contamination(documents(rows), frame(ITEMS, items)), expected)
+    assert_rows(contamination(documents(rows), frame(ITEMS, items), rule), [verdict[:-1] for verdict in expected])
+    listed = overlaps(documents(rows), frame(ITEMS, items), rule).select("document", "item_id").distinct()
+    item_counts = [verdict[-1:] for verdict in dict(zip(rows, expected, strict=True)).values() if verdict[1]]
+    assert_rows(listed.groupBy("document").count().select("count"), item_counts)
     clean = [(*row, *CLASHING) for row, verdict in zip(rows, expected, strict=True) if not verdict[1]]
-    assert_rows(drop_contaminated(documents(rows), frame(ITEMS, items)), clean)
+    assert_rows(drop_contaminated(documents(rows), frame(ITEMS, items), rule), clean)
+
+
+def test_a_template_in_many_items_and_many_documents_does_not_pair_them(documents, frame, monkeypatch):
+    template, size, compared, verify = prose(0, 14), 1000, [], decontamination._verified
+    items = [(number, f"{template} q{number} r{number} s{number}") for number in range(size)]
+    items += [(size + number, f"{prose(0, 6)} short{number}") for number in range(size)]
+    rows = [(number, f"a{number} {template} b{number} c{number} d{number}") for number in range(size)]
+
+    def counting(hits, rule):
+        compared.append(hits.count())
+        return verify(hits, rule)
+
+    monkeypatch.setattr(decontamination, "_verified", counting)
+    report = contamination(documents(rows), frame(ITEMS, items))
+    assert_rows(report.groupBy(report.columns[1:]).agg(F.count("*")), [(True, 16, 0, size)])
+    assert sum(compared) < 20 * size
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
@@ -51,4 +74,4 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 def test_empty_tables(documents, frame):
     assert contamination(documents([]), frame(ITEMS, [(1, prose(1, 20))])).isEmpty()
-    assert_rows(contamination(documents([(1, prose(1, 20))]), frame(ITEMS, [])), [(1, False, 0, 0)])
+    assert_rows(contamination(documents([(1, prose(1, 20))]), frame(ITEMS, [])), [(1, False, 0, None)])

@@ -2,17 +2,21 @@
 
 See Burkhardt and Kärkkäinen, "Better Filtering with Gapped q-Grams" (2003). A mask such as 1101 hashes the
 words at its ones and ignores those at its zeros, so a seed survives words that were swapped for others.
+
+Documents and items are never paired to reach a verdict. Equal surroundings of a seed are verified once on either
+side, and a seed that many items share, as in a question template, gives way to masks as long as the window.
 """
 
+import json
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import document_key, matches, packed, whole_text, working_space
 from tillhouse.llm.spans import merged_spans
-from tillhouse.operators.joins import sieved, skew_join, without_keys_of
+from tillhouse.operators.joins import lookup, sieved, skew_join, with_keys_of, without_keys_of
 from tillhouse.sources.scratch import materialize
 
 _TOKEN = r"[\p{L}\p{M}\p{N}]+"
@@ -28,11 +32,13 @@ class OverlapRule:
 
     The `masks` must miss no such window, wherever its substitutions fall, which is checked here. An item
     shorter than the window must occur whole and unchanged, and one shorter than every mask proves nothing.
+    A seed that occurs more than `crowd` times in the benchmark is replaced by longer ones, which changes no result.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("111111", "11001010011")
+    crowd: int = 64
 
     def __post_init__(self) -> None:
         placements = [
@@ -51,37 +57,87 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapR
     `benchmark` has `item_id` and `text`. Words are runs of letters and digits, in lower case, counted from
     0; `end` is exclusive. Seeds that no item can have are dropped as the documents are read, so only the few
     words around each hit are shuffled. Null and empty texts, on either side, overlap nothing.
+    This is the detailed listing, with a row for every item that a passage overlaps. `contamination` does not need it.
     """
-    items = benchmark.select("item_id", whole_text()).distinct()
     with working_space(docs.sparkSession) as keep:
-        wanted = materialize(_with_context(_seeds(items, rule), rule))
-        seeds = _seeds(docs.select(document_key(), whole_text()), rule)
-        hits = materialize(_with_context(sieved(seeds, wanted, "seed"), rule).drop("n_words"))
-        expected = wanted.select("seed", "item_id", "n_words", F.col("context").alias("expected")).distinct()
-        return keep(merged_spans(_verified(skew_join(hits, expected, "seed"), rule), "document", "item_id"))
+        return keep(merged_spans(_spans(docs, benchmark, rule, "item_id"), "document", "item_id"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """`doc_id` of every row, whether it is `contaminated`, by `n_items` items, and over how many `overlap_words`."""
-    found = overlaps(docs, benchmark, rule)
-    items = found.select("document", "item_id").distinct().groupBy("document").agg(F.count("*").alias("n_items"))
-    covered = merged_spans(found, "document").groupBy("document").agg(F.expr("sum(end - start) AS overlap_words"))
-    report = docs.select("doc_id", document_key()).join(items.join(covered, "document"), "document", "left")
-    return report.select(
-        "doc_id",
-        F.col("n_items").isNotNull().alias("contaminated"),
-        *(F.coalesce(name, F.lit(0)).alias(name) for name in ("n_items", "overlap_words")),
+    """`doc_id` of every row, whether it is `contaminated` by any `overlaps`, and over how many `overlap_words`.
+
+    `first_item` is the smallest id among the items that it overlaps, and null if none of them has an id.
+    """
+    with working_space(docs.sparkSession) as keep:
+        spans = materialize(_spans(docs, benchmark, rule))
+        items = spans.groupBy("document").agg(F.min("first_item").alias("first_item"))
+        covered = merged_spans(spans, "document").groupBy("document").agg(F.expr("sum(end - start) AS covered"))
+        found = keep(items.join(covered, "document"))
+    report = docs.select("doc_id", document_key()).join(found, "document", "left")
+    return report.selectExpr(
+        "doc_id", "covered IS NOT NULL AS contaminated", "coalesce(covered, 0) AS overlap_words", "first_item"
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows without any of the `overlaps`, with all their columns. Hardly any clean row is shuffled."""
-    return without_keys_of(packed(docs, document_key()), overlaps(docs, benchmark, rule), "document").select("row.*")
+    with working_space(docs.sparkSession) as keep:
+        found = keep(_spans(docs, benchmark, rule).select("document").distinct())
+    return without_keys_of(packed(docs, document_key()), found, "document").select("row.*")
+
+
+def _spans(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, *apart: str) -> DataFrame:
+    """For each verified hit its `document`, `start`, `end` and `first_item`. Items count as one unless kept `apart`."""
+    passages, crowded = _passages(benchmark, rule)
+    merged = passages.groupBy("seed", "length", "expected", *apart)
+    wanted = materialize(merged.agg(F.min("item_id").alias("first_item")))
+
+    seeds = _seeds(docs.select(document_key(), whole_text()), rule)
+    known = wanted.select("seed").union(crowded)
+    hits = materialize(_with_context(sieved(seeds, known, "seed"), rule).drop("length"))
+    windows = materialize(_windows(with_keys_of(hits, crowded, "seed"), rule).distinct())
+    long_hits = sieved(_long_seeds(windows.select("context").distinct(), rule), wanted, "seed")
+    probes = materialize(hits.select("seed", "context").distinct().union(long_hits.select("seed", "context")))
+
+    digest = F.unhex(F.md5(F.array_join("context", " ", ""))).alias("digest")
+    verified = _verified(skew_join(probes, wanted, "seed"), rule).groupBy(digest, *apart)
+    extent = F.min("first_item").alias("first_item"), F.min("start").alias("start"), F.max("end").alias("end")
+    places = hits.drop("seed").unionByName(windows).select("document", "position", digest)
+    found = skew_join(places, materialize(verified.agg(*extent)), "digest")
+    return found.selectExpr("document", *apart, "first_item", "position + start AS start", "position + end AS end")
+
+
+def _passages(benchmark: DataFrame, rule: OverlapRule) -> tuple[DataFrame, DataFrame]:
+    """The seeds to join on, each with its item and the words `expected` around it, and the crowded seeds.
+
+    An item shorter than the window must occur whole, so its rarest seed is enough to find it.
+    """
+    items = benchmark.select("item_id", whole_text()).distinct().withColumn("variant", F.xxhash64("text"))
+    seeds = materialize(_with_context(_seeds(items, rule), rule))
+    counts = materialize(seeds.groupBy("seed").count())
+    counted, is_crowded = lookup(seeds, counts, "seed"), F.col("count") > rule.crowd
+    is_short, columns = F.col("length") < rule.window, ("item_id", "seed", "length", "context")
+
+    rarest = counted.where(is_short).groupBy("item_id", "variant").agg(F.min(F.struct("count", *columns)).alias("row"))
+    windows = _windows(counted.where(~is_short & is_crowded), rule).select("item_id", "length", "context").distinct()
+    # No word is empty, so an ignored place counts as a substitution, and items that differ only there become equal.
+    blanked = F.expr("transform(context, (word, at) -> if(word IS NULL OR array_contains(ones, at), word, ''))")
+    passages = (
+        counted.where(~is_short & ~is_crowded)
+        .select(*columns)
+        .unionByName(rarest.select("row.*").drop("count"))
+        .unionByName(_long_seeds(windows, rule).withColumn("context", blanked).select(*columns))
+    )
+    return passages.withColumnRenamed("context", "expected"), counts.where(is_crowded).select("seed")
+
+
+def _margin(rule: OverlapRule) -> Column:
+    return F.array_repeat(F.lit(None).cast("string"), rule.window)
 
 
 def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
     """A `seed` for every mask at every `position`, beside the text's `words` with a window of nulls at each end."""
-    margin = F.array_repeat(F.lit(None).cast("string"), rule.window)
+    margin = _margin(rule)
     padded = texts.withColumn("words", F.concat(margin, matches(F.lower("text"), _TOKEN), margin)).drop("text")
     count, position = F.size("words") - 2 * rule.window, F.col("position")
     placed = padded.withColumn("position", F.explode(F.sequence(F.lit(0), count)))
@@ -90,7 +146,7 @@ def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
         words = (F.get("words", position + (rule.window + offset)) for offset in _ones(mask))
         hashes.append(F.when(position + len(mask) <= count, F.xxhash64(F.lit(number), *words)))
     seeded = placed.withColumn("seed", F.stack(F.lit(len(hashes)), *hashes)).where("seed IS NOT NULL")
-    return seeded.withColumn("n_words", count)
+    return seeded.withColumn("length", F.least(count, F.lit(rule.window)))
 
 
 def _with_context(seeds: DataFrame, rule: OverlapRule) -> DataFrame:
@@ -98,9 +154,27 @@ def _with_context(seeds: DataFrame, rule: OverlapRule) -> DataFrame:
     return seeds.withColumn("context", F.slice("words", F.col("position") + 1, 2 * rule.window)).drop("words")
 
 
+def _windows(seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each whole window over a seed's position: the `position` of its first word, and a `context` of it alone."""
+    shifted = seeds.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(rule.window - 1))))
+    first = rule.window - F.col("shift")
+    whole = shifted.where(F.get("context", first).isNotNull() & F.get("context", first + rule.window - 1).isNotNull())
+    alone = F.concat(_margin(rule), F.slice("context", first + 1, rule.window))
+    return whole.withColumns({"position": F.col("position") - F.col("shift"), "context": alone}).drop("seed", "shift")
+
+
+def _long_seeds(windows: DataFrame, rule: OverlapRule) -> DataFrame:
+    """A `seed` for every mask over a whole window that ignores as many words as may be substituted."""
+    weight = rule.window - rule.substitutions
+    masks = json.dumps(list(combinations(range(rule.window, 2 * rule.window), weight)))
+    masked = windows.withColumn("ones", F.explode(F.from_json(F.lit(masks), "array<array<int>>")))
+    words = (F.get("context", F.get("ones", number)) for number in range(weight))
+    return masked.withColumn("seed", F.stack(F.lit(1), F.xxhash64("ones", *words)))
+
+
 def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
-    """The span of the windows around each hit that lie in both texts and have few enough substitutions."""
-    length = F.least("n_words", F.lit(rule.window))
+    """Hits with the span, counted from the seed, of their windows that lie in both texts and differ little enough."""
+    length = F.col("length")
     allowed = F.when(length == rule.window, rule.substitutions).otherwise(0)
     faults = F.zip_with("context", "expected", lambda a, b: F.coalesce((a != b).cast("int"), F.lit(rule.window)))
     starts = F.filter(
@@ -108,10 +182,5 @@ def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
         lambda start: F.aggregate(F.slice("faults", start + 1, length), F.lit(0), lambda a, b: a + b) <= allowed,
     )
     judged = hits.withColumn("faults", F.explode(F.array(faults))).withColumn("starts", F.explode(F.array(starts)))
-    origin = F.col("position") - rule.window
-    return judged.where(F.size("starts") > 0).select(
-        "document",
-        "item_id",
-        (origin + F.array_min("starts")).alias("start"),
-        (origin + F.array_max("starts") + length).alias("end"),
-    )
+    span = {"start": F.array_min("starts") - rule.window, "end": F.array_max("starts") - rule.window + length}
+    return judged.where(F.size("starts") > 0).withColumns(span)
