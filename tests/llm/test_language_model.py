@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import ODD_ROWS, lowered, prose, words_of
 from tillhouse.llm.batches import offsets_of
-from tillhouse.llm.language_model import LanguageModelSettings, score_documents
+from tillhouse.llm.language_model import LanguageModel, LanguageModelSettings, score_documents
 from tillhouse.llm.recurrent import Network, Shape, Weights
 
 TINY = Shape(word_classes=2, class_words=3, single_classes=3, embedding=3, hidden=4)
@@ -79,6 +79,15 @@ def test_word_order_is_learned_from_training_texts_alone(documents):
     assert_rows(again, rows_of(scored.where("NOT held_out")), tolerance=1e-4)
 
 
+def test_a_saved_model_scores_a_new_corpus_as_if_it_had_been_held_out(spark, documents, tmp_path):
+    training = [(5 * number, prose(number, 40, 50)) for number in range(100)] + [(1000, "seldom")]
+    new = [(1, "seldom " * 500), (6, f"{prose(7, 30, 50)} unheard"), (11, None)]
+    LanguageModel.fit(documents(training), settings=SETTINGS).save(str(tmp_path / "model"))
+    together = score_documents(documents(training + new), F.expr(HELD_OUT), SETTINGS).where("held_out")
+    later = LanguageModel.load(spark, str(tmp_path / "model")).scores(documents(new))
+    assert_rows(later, rows_of(together), tolerance=1e-4)
+
+
 def test_tables_without_training_texts(documents):
     assert score_documents(documents([]), F.lit(False), SETTINGS).isEmpty()
     (row,) = score_documents(documents([(1, "never seen")]), F.lit(True), SETTINGS).collect()

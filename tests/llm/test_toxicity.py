@@ -4,11 +4,12 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import CLASHING, ODD_ROWS, prose
 from tillhouse.llm.optimizer import sigmoid
-from tillhouse.llm.toxicity import Densities, ToxicitySettings, fit_classifier, minimize_risk
+from tillhouse.llm.toxicity import Densities, ToxicityModel, ToxicitySettings, fit_classifier, minimize_risk
 
 INSULTS = ["Grobnik!", "snarfle,", "“zörgling”", "BLAGGOT"]
 
@@ -41,6 +42,14 @@ def test_a_model_that_could_memorise_its_examples_keeps_the_clean_risk_from_goin
     assert sigmoid(bias) > 0.1
 
 
+@pytest.mark.parametrize("prior", [0.2, 0.0])
+def test_a_saved_model_gives_the_same_scores(spark, documents, frame, tmp_path, prior):
+    docs = documents([(number, text_of(number)) for number in range(100)])
+    model = fit_classifier(docs, frame("doc_id bigint", [(number,) for number in range(0, 100, 5)]), prior)
+    model.save(spark, str(tmp_path / "model"))
+    assert_rows(ToxicityModel.load(spark, str(tmp_path / "model")).scores(docs), rows_of(model.scores(docs)))
+
+
 def test_without_examples_every_score_is_zero(documents, frame):
     model = fit_classifier(documents([]), frame("doc_id bigint", []), 0.1)
     assert_rows(model.scores(documents(ODD_ROWS)), [(doc_id, 0.0) for doc_id, _ in ODD_ROWS])

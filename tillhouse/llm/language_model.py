@@ -8,11 +8,12 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,8 @@ from tillhouse.functions.hashing import DEFAULT_SEED, draw_below
 from tillhouse.llm.batches import Words, from_bytes, offsets_of, rebatched, to_bytes
 from tillhouse.llm.documents import document_key, whole_text, working_space
 from tillhouse.llm.recurrent import Network, Shape, initial_weights
+from tillhouse.operators.joins import lookup
+from tillhouse.session import local_frame
 from tillhouse.sources.scratch import materialize, scratch_scope
 
 _SMOOTHING = 0.5
@@ -31,6 +34,8 @@ _UNUSED_MASS = 1e-9
 _COUNTING_BYTES = 2**23
 _SCORING_BYTES = 2**23
 _LEAST_UPDATES = 100
+_MEASURES = "n_tokens bigint, n_known bigint, base_score double, gain double, rare array<string>"
+_SAVED_NETWORK = "shape array<int>, common_words int, weights array<float>"
 
 
 @dataclass(frozen=True)
@@ -76,6 +81,57 @@ class Lexicon:
         return np.insert(symbols, words.offsets[1:], self.shape.end), offsets_of(words.counts + 1)
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """A trained model: the stored `counts` of all words, the `lexicon` drawn from them, and the network's `weights`."""
+
+    counts: DataFrame
+    lexicon: Lexicon
+    weights: np.ndarray
+
+    @classmethod
+    def fit(
+        cls, docs: DataFrame, held_out: Column | bool = False, settings: LanguageModelSettings = LanguageModelSettings()
+    ) -> Self:
+        """Train on all documents that are not `held_out`. Where that is null, a row is held out."""
+        texts = docs.select(document_key(), _held_out(held_out), whole_text())
+        with working_space(docs.sparkSession) as keep:
+            seen = texts.select("held_out", "text").mapInArrow(_word_counts, "word string, count bigint, uses bigint")
+            counts = keep(seen.groupBy("word").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses")))
+            lexicon = _lexicon(counts, settings.shape, settings.common_words)
+            return cls(counts, lexicon, _train(texts.where("NOT held_out"), lexicon, settings))
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        network = list(self.lexicon.shape), len(self.lexicon.common), self.weights.tolist()
+        self.counts.write.parquet(f"{path}/counts")
+        local_frame(self.counts.sparkSession, [network], _SAVED_NETWORK).write.parquet(f"{path}/network")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model that `save` wrote."""
+        shape, common_words, weights = spark.read.parquet(f"{path}/network").first()
+        counts = spark.read.parquet(f"{path}/counts")
+        return cls(counts, _lexicon(counts, Shape(*shape), common_words), np.array(weights, np.float32))
+
+    def scores(self, docs: DataFrame, held_out: Column | bool = True) -> DataFrame:
+        """The report of `score_documents` for any corpus. `held_out` only marks the rows."""
+        texts = docs.select("doc_id", document_key(), _held_out(held_out), whole_text())
+        schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(_MEASURES)])
+        with working_space(docs.sparkSession) as keep:
+            scored = keep(texts.mapInArrow(partial(_score_batches, self.lexicon, self.weights), schema))
+        base = F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))
+        return scored.join(_rare_word_totals(scored, self.counts), "document", "left").select(
+            "doc_id",
+            "held_out",
+            "n_tokens",
+            (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+            F.lit(self.lexicon.train_tokens).cast("bigint").alias("train_tokens"),
+            base.alias("base_score"),
+            (base + F.col("gain")).alias("score"),
+        )
+
+
 def score_documents(
     docs: DataFrame, held_out: Column, settings: LanguageModelSettings = LanguageModelSettings()
 ) -> DataFrame:
@@ -86,37 +142,20 @@ def score_documents(
     and two log10 probabilities of the whole text: `base_score` from word counts, each plus a half, and
     `score` from the network. Without any training text the network stays as it was initialised.
     """
-    texts = docs.select("doc_id", document_key(), F.coalesce(held_out, F.lit(True)).alias("held_out"), whole_text())
     with working_space(docs.sparkSession) as keep:
-        seen = texts.select("held_out", "text").mapInArrow(_word_counts, "word string, count bigint, uses bigint")
-        counts = materialize(seen.groupBy("word").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses")))
-        lexicon = _lexicon(counts, settings)
-        weights = _train(texts.where("NOT held_out"), lexicon, settings)
-
-        measures = "n_tokens bigint, n_known bigint, base_score double, gain double, rare array<string>"
-        schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(measures)])
-        scored = materialize(texts.mapInArrow(partial(_score_batches, lexicon, weights), schema))
-        rest = _rare_word_totals(scored, counts)
-        base = F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))
-        return keep(
-            scored.join(rest, "document", "left").select(
-                "doc_id",
-                "held_out",
-                "n_tokens",
-                (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-                F.lit(lexicon.train_tokens).cast("bigint").alias("train_tokens"),
-                base.alias("base_score"),
-                (base + F.col("gain")).alias("score"),
-            )
-        )
+        return keep(LanguageModel.fit(docs, held_out, settings).scores(docs, held_out))
+
+
+def _held_out(held_out: Column | bool) -> Column:
+    return F.coalesce(F.lit(held_out), F.lit(True)).alias("held_out")
 
 
-def _lexicon(counts: DataFrame, settings: LanguageModelSettings) -> Lexicon:
-    shape, trained = settings.shape, counts.where("count > 0")
+def _lexicon(counts: DataFrame, shape: Shape, common_words: int) -> Lexicon:
+    trained = counts.where("count > 0")
     is_end, by_count = F.col("word") == _END, (F.desc("count"), "word")
     totals = trained.agg(F.sum("count"), F.count("*"), F.sum(F.when(is_end, F.col("count")))).first()
     tokens, types, ends = (total or 0 for total in totals)
-    common = counts.orderBy(F.desc("uses"), "word").limit(settings.common_words).toArrow()
+    common = counts.orderBy(F.desc("uses"), "word").limit(common_words).toArrow()
     named = trained.where(~is_end).orderBy(*by_count).limit(shape.words).toArrow()
     others = trained.where(~F.col("word").isin(_END, *named["word"].to_pylist()))
     by_ending = others.groupBy(F.right("word", F.lit(_ENDING_CHARACTERS)).alias("word"))
@@ -165,8 +204,9 @@ def _train(texts: DataFrame, lexicon: Lexicon, settings: LanguageModelSettings)
 
 
 def _rare_word_totals(scored: DataFrame, counts: DataFrame) -> DataFrame:
-    """What each document gains from its rare words, which were scored as unknown. None of them is a hot key."""
-    known = scored.select("document", F.explode("rare").alias("word")).join(counts.where("count > 0"), "word")
+    """What each document gains from its rare words, which were scored as unknown. In a new corpus some are hot."""
+    rare = scored.select("document", F.explode("rare").alias("word"))
+    known = lookup(rare, counts.where("count > 0"), "word", "inner")
     totals = known.groupBy("document").agg(
         F.count("*").alias("known"), F.sum(F.log10(F.col("count") / _SMOOTHING + 1)).alias("score")
     )

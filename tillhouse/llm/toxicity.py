@@ -7,18 +7,19 @@ in how densely a text uses certain words and word stems.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.hashing import DEFAULT_SEED
 from tillhouse.llm.batches import Words, rebatched
-from tillhouse.llm.documents import whole_text, working_space
+from tillhouse.llm.documents import prefer_small_batches, whole_text, working_space
 from tillhouse.llm.optimizer import Adam, sigmoid
+from tillhouse.session import local_frame
 from tillhouse.sources.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.3
@@ -68,12 +69,25 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as a table of one row."""
+        row = self.buckets.tolist(), self.weights.tolist(), self.bias
+        local_frame(spark, [row], "buckets array<bigint>, weights array<double>, bias double").write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model that `save` wrote."""
+        buckets, weights, bias = spark.read.parquet(path).first()
+        return cls(np.array(buckets, np.int64), np.array(weights), bias)
+
     def scores(self, docs: DataFrame) -> DataFrame:
         """`doc_id` and `score`, from 0 to 1, of every row. A text without words has the score of the bias."""
+        prefer_small_batches(docs.sparkSession)
         return docs.select("doc_id", self._score().alias("score"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
         """The rows that score below `threshold`, with all their columns. Nothing is shuffled."""
+        prefer_small_batches(docs.sparkSession)
         return docs.where(self._score() < threshold)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
