@@ -1,16 +1,22 @@
 """From raw documents to training tokens: drop toxic texts, near copies, repeated passages and benchmark leaks.
 
 Every stage is a function of (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus tables. All but
-the last return the columns of `docs`.
+the last return the columns of `docs`. Run as a script, the pipeline keeps every stage's table, and a stopped run
+goes on after its last finished stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe, decontamination, simhash, substrings
 from tillhouse.llm.documents import working_space
 from tillhouse.llm.queries import TRAINING_TOKENIZER, fit_toxicity, read_table
+from tillhouse.llm.stages import run_resumably
 from tillhouse.llm.vocabularies import tokenizer_file
+from tillhouse.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +74,17 @@ def _written_after(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
     *earlier, (_, stage) = stages
     with working_space(spark) as keep:
         return keep(stage(spark, _written_after(spark, sf_dir, earlier), sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the `STAGES` into a folder, and show what each one left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the corpus tables")
+    parser.add_argument("--output", required=True, help="folder for the stages' tables; name it again to resume")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    run_resumably(STAGES, read_table(spark, args.data, "documents"), args.data, args.output).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
