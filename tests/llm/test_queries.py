@@ -73,3 +73,11 @@ def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, folder, docum
 
 def test_the_pipeline_takes_an_empty_corpus(spark, folder):
     assert corpus_pipeline.run(spark, folder([])).isEmpty()
+
+
+def test_the_script_keeps_the_table_of_each_stage(spark, folder, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    corpus_pipeline.main(["--data", folder(CLEAN), "--output", f"{tmp_path}/prepared"])
+    table = f"{tmp_path}/prepared/1_bpe_encoding_and_decoding"
+    assert spark.read.parquet(table).count() == len(CLEAN)
+    assert table in capsys.readouterr().out
