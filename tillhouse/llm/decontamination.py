@@ -3,8 +3,8 @@
 See Burkhardt and Kärkkäinen, "Better Filtering with Gapped q-Grams" (2003). A mask such as 1101 hashes the
 words at its ones and ignores those at its zeros, so a seed survives words that were swapped for others.
 
-Documents and items are never paired to reach a verdict. Equal surroundings of a seed are verified once on either
-side, and a seed that many items share, as in a question template, gives way to masks as long as the window.
+A verdict does not pair a document with all the items it overlaps. A seed that many items share, as in a question
+template, gives way to masks as long as the window, under which those items become one.
 """
 
 import json
@@ -97,7 +97,7 @@ def _spans(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, *apart: str
     hits = materialize(_with_context(sieved(seeds, known, "seed"), rule).drop("length"))
     windows = materialize(_windows(with_keys_of(hits, crowded, "seed"), rule).distinct())
     long_hits = sieved(_long_seeds(windows.select("context").distinct(), rule), wanted, "seed")
-    probes = materialize(hits.select("seed", "context").distinct().union(long_hits.select("seed", "context")))
+    probes = hits.select("seed", "context").union(materialize(long_hits.select("seed", "context")))
 
     digest = F.unhex(F.md5(F.array_join("context", " ", ""))).alias("digest")
     verified = _verified(skew_join(probes, wanted, "seed"), rule).groupBy(digest, *apart)
