@@ -61,19 +61,22 @@ def scan_licenses(
 
     Words are runs of digits, a-z, lowered A-Z and non-ASCII characters. `n_base` counts the places where
     one of the `phrases` stands, from `first_word` to `last_word` (null without one), and `base_labels` lists
-    their labels. `labels` adds that of each block's best template, the longer one in a tie, and `score` is
-    the best containment among them. A text without either, null or empty too, has empty labels and score 0.
+    their labels. `labels` adds that of every template that a block contains, and `score` is the best containment
+    among them. A text without either, null or empty too, has empty labels and score 0.
+
+    A template adds no label where it merely echoes a better match, as the GPL's does in a notice of the LGPL.
+    One that is quoted word for word always adds its label.
     """
     parsed = _parsed(docs).withColumn("words", F.flatten("blocks"))
     places = [_places(_words(phrase), label) for phrase, label in phrases.items()]
     mentions = F.flatten(F.array(*places).cast("array<array<struct<start:bigint,label:string>>>"))
     with working_space(docs.sparkSession) as keep:
         measures = F.size("words").cast("bigint").alias("n_words"), mentions.alias("mentions")
-        scanned = materialize(parsed.select("doc_id", "document", *measures, _template_words(templates)))
-        found = _containing_blocks(scanned, templates, containment)
-        best = found.groupBy("document", "block").agg(F.max(F.struct("containment", "shared", "label")).alias("best"))
-        quoted = best.groupBy("document").agg(
-            F.collect_set("best.label").alias("quoted"), F.max("best.containment").alias("score")
+        evidence = _verbatim(templates), _template_words(templates)
+        scanned = materialize(parsed.select("doc_id", "document", *measures, *evidence))
+        found = _without_echoes(_containing_blocks(scanned, templates, containment))
+        quoted = found.groupBy("document").agg(
+            F.collect_set("label").alias("quoted"), F.max("containment").alias("score")
         )
         return keep(
             scanned.join(quoted, "document", "left").select(
@@ -83,7 +86,7 @@ def scan_licenses(
                 F.array_min("mentions.start").alias("first_word"),
                 F.array_max("mentions.start").alias("last_word"),
                 _listed(F.col("mentions.label")).alias("base_labels"),
-                _listed(F.concat("mentions.label", F.coalesce("quoted", F.array()))).alias("labels"),
+                _listed(F.concat("mentions.label", "verbatim", F.coalesce("quoted", F.array()))).alias("labels"),
                 F.coalesce("score", F.lit(0.0)).alias("score"),
             )
         )
@@ -134,6 +137,41 @@ def _places(phrase: list[str], label: str) -> Column:
     return F.transform(starts, lambda start: F.struct(start.alias("start"), F.lit(label)))
 
 
+def _verbatim(templates: Templates) -> Column:
+    """The labels of the templates that stand in a block word for word, among those that lie within a longer one.
+
+    Sets of words cannot tell a block with both notices from a block with only the longer one.
+    """
+
+    def is_quoted(words: list[str]) -> Column:
+        edge, phrase = F.lit(""), f" {' '.join(words)} "
+        holders = F.filter("blocks", lambda block: F.array_contains(block, max(words, key=len)))
+        return F.exists(holders, lambda block: F.concat_ws(" ", edge, block, edge).contains(phrase))
+
+    parsed = [(label, words) for label, text in templates if (words := _words(text))]
+    nested = [(label, words) for label, words in parsed if any(set(words) < set(other) for _, other in parsed)]
+    labels = F.array(*(F.when(is_quoted(words), label) for label, words in nested)).cast("array<string>")
+    return F.array_compact(labels).alias("verbatim")
+
+
+def _without_echoes(found: DataFrame) -> DataFrame:
+    """The matches, but for those whose `matched` words all belong to a better match in the same block.
+
+    The better match has the higher containment, or the same over more words. A block has at most one per template.
+    """
+
+    def is_echo(match: Column) -> Column:
+        def explains(other: Column) -> Column:
+            return (other["fit"] > match["fit"]) & (F.size(F.array_except(match["matched"], other["matched"])) == 0)
+
+        return F.exists("matches", explains)
+
+    entry = F.struct("label", "matched", F.struct("containment", "shared").alias("fit"))
+    blocks = found.groupBy("document", "block").agg(F.collect_set(entry).alias("matches"))
+    kept = blocks.select("document", F.inline(F.filter("matches", lambda match: ~is_echo(match))))
+    return kept.select("document", "label", "fit.containment")
+
+
 def _listed(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
@@ -167,6 +205,7 @@ def _containing_blocks(scanned: DataFrame, templates: Templates, containment: fl
     is_long_enough = F.size("held") >= F.col("needed")
     has_room = F.least(F.size("held") - F.col("held_at"), F.size("wanted") - F.col("wanted_at")) >= F.col("needed")
     candidates = probes.join(F.broadcast(index), "rank").where(is_long_enough & has_room)
-    verified = candidates.withColumn("shared", F.size(F.array_intersect("held", "wanted"))).where("shared >= needed")
+    compared = candidates.withColumn("matched", F.array_intersect("held", "wanted"))
+    verified = compared.withColumn("shared", F.size("matched")).where("shared >= needed")
     share = (F.col("shared") / F.size("wanted")).alias("containment")
-    return verified.select("doc_id", "document", "block", "template", "label", "shared", share)
+    return verified.select("doc_id", "document", "block", "template", "label", "matched", "shared", share)
