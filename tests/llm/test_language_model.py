@@ -5,12 +5,13 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import ODD_ROWS, lowered, prose, words_of
-from tillhouse.llm.batches import offsets_of
+from tillhouse.llm.batches import Words, offsets_of
 from tillhouse.llm.language_model import LanguageModel, LanguageModelSettings, score_documents
 from tillhouse.llm.recurrent import Network, Shape, Weights
 
@@ -79,6 +80,23 @@ def test_word_order_is_learned_from_training_texts_alone(documents):
     assert_rows(again, rows_of(scored.where("NOT held_out")), tolerance=1e-4)
 
 
+def test_the_network_grows_with_the_vocabulary_and_tells_apart_words_of_one_ending(documents):
+    words = [f"w{number:04}ing" for number in range(2000)]
+    model = LanguageModel.fit(documents([(number, " ".join(words[number % 20 :: 20])) for number in range(60)]))
+    assert model.lexicon.named.to_pylist()[:1500] == words[:1500]
+    assert model.lexicon.masses[model.lexicon.shape.words] == 3.5 * (len(words) - len(model.lexicon.named)) + 0.5
+    one, other = model.scores(documents([(1, "w0980ing w1000ing"), (2, "w0980ing w1401ing")])).collect()
+    assert one.score - one.base_score != pytest.approx(other.score - other.base_score)
+
+
+def test_at_full_coverage_every_word_of_a_large_vocabulary_has_its_own_symbol(documents):
+    text = " ".join(f"w{number}" for number in range(70_000))
+    model = LanguageModel.fit(documents([(1, text)]), settings=LanguageModelSettings(TINY, phases=1, coverage=1.0))
+    words = Words.lowered(pa.array([text]))
+    symbols, _ = model.lexicon.symbols(words, *words.coded())
+    assert len(set(symbols)) == 70_001
+
+
 def test_a_saved_model_scores_a_new_corpus_as_if_it_had_been_held_out(spark, documents, tmp_path):
     training = [(5 * number, prose(number, 40, 50)) for number in range(100)] + [(1000, "seldom")]
     new = [(1, "seldom " * 500), (6, f"{prose(7, 30, 50)} unheard"), (11, None)]

@@ -1,12 +1,13 @@
 """Scoring documents with a recurrent language model that is trained on the corpus itself.
 
-The most frequent words are symbols of their own. Every other word is predicted through the class of its
-last two characters, and within that class by its count, so the model covers the corpus's whole vocabulary.
+The most frequent words, as many as it takes to cover most of the training tokens, are symbols of their own.
+Every other word is predicted through the class of its last two characters, and within that class by its count,
+so the model covers the corpus's whole vocabulary.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
@@ -34,6 +35,10 @@ _UNUSED_MASS = 1e-9
 _COUNTING_BYTES = 2**23
 _SCORING_BYTES = 2**23
 _LEAST_UPDATES = 100
+_SYMBOL = "<u4"
+# Replicas are averaged in slices of this many weights, so that no task holds all weights of all replicas.
+_SLICE_WEIGHTS = 2**12
+_SLICES = "slice bigint, tokens bigint, weights array<float>"
 _MEASURES = "n_tokens bigint, n_known bigint, base_score double, gain double, rare array<string>"
 _SAVED_NETWORK = "shape array<int>, common_words int, weights array<float>"
 
@@ -46,6 +51,9 @@ class LanguageModelSettings:
     more replicas learn from about `replica_tokens` tokens each, and their weights are then averaged.
     Gradients reach back `window` tokens. The counts of the `common_words` most frequent words are sent to
     every task and all others are joined, which changes no score.
+
+    The network starts from `shape` and grows, without limit, until the words with a symbol of their own make up
+    the share `coverage` of the training texts' words. At 1 every training word has one.
     """
 
     shape: Shape = Shape()
@@ -56,6 +64,7 @@ class LanguageModelSettings:
     learning_rate: float = 0.02
     common_words: int = 2**17
     seed: int = DEFAULT_SEED
+    coverage: float = 0.75
 
 
 @dataclass(frozen=True)
@@ -77,7 +86,7 @@ class Lexicon:
         endings = pc.index_in(pc.utf8_slice_codeunits(distinct, -_ENDING_CHARACTERS), self.endings)
         by_ending = self.shape.words + endings.fill_null(len(self.endings)).to_numpy()
         own = pc.index_in(distinct, self.named).fill_null(-1).to_numpy()
-        symbols = np.where(own >= 0, own, by_ending).astype("<u2")[codes]
+        symbols = np.where(own >= 0, own, by_ending).astype(_SYMBOL)[codes]
         return np.insert(symbols, words.offsets[1:], self.shape.end), offsets_of(words.counts + 1)
 
 
@@ -98,6 +107,7 @@ class LanguageModel:
         with working_space(docs.sparkSession) as keep:
             seen = texts.select("held_out", "text").mapInArrow(_word_counts, "word string, count bigint, uses bigint")
             counts = keep(seen.groupBy("word").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses")))
+            settings = replace(settings, shape=settings.shape.holding(_words_covering(counts, settings.coverage)))
             lexicon = _lexicon(counts, settings.shape, settings.common_words)
             return cls(counts, lexicon, _train(texts.where("NOT held_out"), lexicon, settings))
 
@@ -150,6 +160,18 @@ def _held_out(held_out: Column | bool) -> Column:
     return F.coalesce(F.lit(held_out), F.lit(True)).alias("held_out")
 
 
+def _words_covering(counts: DataFrame, coverage: float) -> int:
+    """How many of the most frequent words it takes to make up the share `coverage` of the training texts' words."""
+    trained = counts.where((F.col("count") > 0) & (F.col("word") != _END))
+    histogram = sorted(trained.groupBy("count").agg(F.count("*").alias("words")).collect(), reverse=True)
+    missing, needed = math.ceil(coverage * sum(count * words for count, words in histogram)), 0
+    for count, words in histogram:
+        if count * words >= missing:
+            return needed + math.ceil(missing / count)
+        missing, needed = missing - count * words, needed + words
+    return needed
+
+
 def _lexicon(counts: DataFrame, shape: Shape, common_words: int) -> Lexicon:
     trained = counts.where("count > 0")
     is_end, by_count = F.col("word") == _END, (F.desc("count"), "word")
@@ -157,7 +179,10 @@ def _lexicon(counts: DataFrame, shape: Shape, common_words: int) -> Lexicon:
     tokens, types, ends = (total or 0 for total in totals)
     common = counts.orderBy(F.desc("uses"), "word").limit(common_words).toArrow()
     named = trained.where(~is_end).orderBy(*by_count).limit(shape.words).toArrow()
-    others = trained.where(~F.col("word").isin(_END, *named["word"].to_pylist()))
+    others = trained.where(~is_end)
+    if len(named):
+        count, word = (named[name][-1].as_py() for name in ("count", "word"))
+        others = others.where((F.col("count") < count) | ((F.col("count") == count) & (F.col("word") > word)))
     by_ending = others.groupBy(F.right("word", F.lit(_ENDING_CHARACTERS)).alias("word"))
     endings = by_ending.agg(F.sum(F.col("count") + _SMOOTHING).alias("count"))
     endings = endings.orderBy(*by_count).limit(shape.single_classes - 2).toArrow()
@@ -195,11 +220,10 @@ def _train(texts: DataFrame, lexicon: Lexicon, settings: LanguageModelSettings)
         dealt = coded.where(F.col("phase") == number).withColumn("replica", F.pmod("turn", replicas).cast("int"))
         dealt = dealt.repartitionById(replicas, "replica")
         train = partial(_train_replica, settings, weights)
-        learned = dealt.groupBy("replica").applyInArrow(lambda rows: train(rows), "tokens bigint, weights array<float>")
-        mean = F.sum(F.col("col").cast("double") * F.col("tokens")) / F.sum("tokens")
-        means = learned.select("tokens", F.posexplode("weights")).groupBy("pos").agg(mean.alias("mean")).toArrow()
+        learned = dealt.groupBy("replica").applyInArrow(lambda rows: train(rows), _SLICES)
+        means = learned.groupBy("slice").applyInArrow(lambda rows: _mean_slice(rows), _SLICES).toArrow()
         if len(means):
-            weights = means.sort_by("pos")["mean"].to_numpy().astype(np.float32)
+            weights = pc.list_flatten(means.sort_by("slice")["weights"]).to_numpy()
     return weights
 
 
@@ -235,11 +259,18 @@ def _symbol_batches(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iter
 
 
 def _train_replica(settings: LanguageModelSettings, weights: np.ndarray, rows: pa.Table) -> pa.Table:
-    symbols = to_bytes(rows.sort_by("turn")["symbols"].combine_chunks())[0].view("<u2")
+    symbols = to_bytes(rows.sort_by("turn")["symbols"].combine_chunks())[0].view(_SYMBOL)
     lanes = int(np.clip(len(symbols) // (settings.window * _LEAST_UPDATES), 1, settings.lanes))
     network = Network(settings.shape, weights)
     network.train(symbols, lanes, settings.window, settings.learning_rate)
-    return pa.table({"tokens": [len(symbols)], "weights": [network.weights.flat]})
+    slices = np.split(network.weights.flat, range(_SLICE_WEIGHTS, len(weights), _SLICE_WEIGHTS))
+    return pa.table({"slice": np.arange(len(slices)), "tokens": [len(symbols)] * len(slices), "weights": slices})
+
+
+def _mean_slice(rows: pa.Table) -> pa.Table:
+    tokens, weights = rows["tokens"].to_numpy(), pc.list_flatten(rows["weights"]).to_numpy().reshape(len(rows), -1)
+    mean = np.average(weights, axis=0, weights=tokens).astype(np.float32)
+    return pa.table({"slice": rows["slice"][:1], "tokens": [tokens.sum()], "weights": [mean]})
 
 
 def _score_batches(

@@ -6,7 +6,7 @@ Fast Maximum Entropy Training" (2001). Many sequences advance side by side, in l
 
 import math
 from itertools import accumulate, pairwise
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -40,6 +40,13 @@ class Shape(NamedTuple):
         """The symbol that ends a text."""
         return self.words + self.single_classes - 1
 
+    def holding(self, words: int) -> Self:
+        """This shape, grown if need be to hold so many words. A prediction's cost grows with their square root."""
+        if words <= self.words:
+            return self
+        class_words = max(self.class_words, math.isqrt(words))
+        return self._replace(word_classes=-(-words // class_words), class_words=class_words)
+
     def classes(self, symbols: np.ndarray) -> np.ndarray:
         """The class of each symbol."""
         return np.where(symbols < self.words, symbols // self.class_words, symbols - self.words + self.word_classes)
@@ -157,7 +164,7 @@ class Network:
 
     def _forward(self, inputs: np.ndarray, state: np.ndarray) -> _Trace:
         weights, size = self.weights, self.shape.hidden
-        embedded = _with_ones(weights.embeddings).take(inputs, axis=0)
+        embedded = _with_ones(weights.embeddings.take(inputs, axis=0))
         gates, carries_on = weights.input @ embedded.mT, (inputs != self.shape.end).astype(state.dtype)
         before, recalled, states = np.empty((3, len(inputs), *state.shape), state.dtype)
         for step, (switches, proposal) in enumerate(zip(gates[:, : 2 * size], gates[:, 2 * size :], strict=True)):
