@@ -10,6 +10,7 @@ from tests.compare import assert_rows
 from tests.llm.texts import CLASHING, ODD_ROWS, prose
 from tillhouse.llm import decontamination
 from tillhouse.llm.decontamination import OverlapRule, contamination, drop_contaminated, overlaps
+from tillhouse.operators.joins import skew_join
 
 ITEMS = "item_id bigint, text string"
 
@@ -19,8 +20,8 @@ def expected_report(rows, items):
         words, found, covered = re.findall(r"\w+", (text or "").lower()), set(), set()
         for item_id, passage in items:
             item = re.findall(r"\w+", (passage or "").lower())
-            length, allowed = min(13, len(item)), 2 if len(item) >= 13 else 0
-            for start in range(len(words) - length + 1 if length >= 6 else 0):
+            length, allowed = min(13, len(item)), 2 if len(item) >= 13 else 1 if len(item) >= 7 else 0
+            for start in range(len(words) - length + 1 if length else 0):
                 for offset in range(len(item) - length + 1):
                     if sum(map(str.__ne__, words[start : start + length], item[offset:])) <= allowed:
                         found.add(item_id)
@@ -61,10 +62,31 @@ def test_a_template_in_many_items_and_many_documents_does_not_pair_them(document
         compared.append(hits.count())
         return verify(hits, rule)
 
+    def counting_join(*sides):
+        joined.append((pairs := skew_join(*sides)).count())
+        return pairs
+
+    joined = []
     monkeypatch.setattr(decontamination, "_verified", counting)
+    monkeypatch.setattr(decontamination, "skew_join", counting_join)
     report = contamination(documents(rows), frame(ITEMS, items))
     assert_rows(report.groupBy(report.columns[1:]).agg(F.count("*")), [(True, 16, 0, size)])
     assert sum(compared) < 20 * size
+    assert max(joined) < 20 * size
+
+
+def test_short_items_are_found_with_substitutions_in_proportion_to_their_length(documents, frame):
+    items = {length: [f"i{length}w{at}" for at in range(length)] for length in range(1, 13)}
+    texts, expected = [], []
+    for length, item in items.items():
+        for places in (places for count in range(3) for places in combinations(range(length), count)):
+            if len(places) <= (1 if length >= 7 else 0):
+                expected.append((len(texts), length, 1, 1 + length))
+            texts.append(" ".join(["before", *("other" if at in places else word for at, word in enumerate(item))]))
+        texts += [" ".join(item[1:]), " ".join(item[:-1])]
+    benchmark = frame(ITEMS, [(length, " ".join(item)) for length, item in items.items()])
+    found = overlaps(documents(enumerate(texts)), benchmark)
+    assert_rows(found.select("document.place", "item_id", "start", "end"), expected)
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

@@ -4,11 +4,14 @@ See Burkhardt and Kärkkäinen, "Better Filtering with Gapped q-Grams" (2003). A
 words at its ones and ignores those at its zeros, so a seed survives words that were swapped for others.
 
 A verdict does not pair a document with all the items it overlaps. A seed that many items share, as in a question
-template, gives way to masks as long as the window, under which those items become one.
+template, gives way to masks as long as the window, under which those items become one. Items shorter than the
+window are seeded with lighter masks, and always compared under masks as long as themselves.
 """
 
 import json
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +34,7 @@ class OverlapRule:
     """An overlap is `window` consecutive words that equal a benchmark item's but for `substitutions` of them.
 
     The `masks` must miss no such window, wherever its substitutions fall, which is checked here. An item
-    shorter than the window must occur whole and unchanged, and one shorter than every mask proves nothing.
+    shorter than the window, down to a single word, must occur whole but for the `tolerance` of its length.
     A seed that occurs more than `crowd` times in the benchmark is replaced by longer ones, which changes no result.
     """
 
@@ -50,6 +53,10 @@ class OverlapRule:
             if not any(placement.isdisjoint(changed) for placement in placements):
                 raise ValueError(f"no mask survives substitutions at words {changed} of the window")
 
+    def tolerance(self, length: int) -> int:
+        """The substitutions allowed in `length` words: the same share as in a window, rounded down."""
+        return length * self.substitutions // self.window
+
 
 def overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """`document`, `item_id`, `start` and `end`: the maximal runs of a document's words that overlap an item.
@@ -88,13 +95,54 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 
 def _spans(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, *apart: str) -> DataFrame:
     """For each verified hit its `document`, `start`, `end` and `first_item`. Items count as one unless kept `apart`."""
-    passages, crowded = _passages(benchmark, rule)
-    merged = passages.groupBy("seed", "length", "expected", *apart)
+    texts = docs.select(document_key(), whole_text())
+    items = benchmark.select("item_id", whole_text()).withColumn("length", F.size(_words()))
+    short = items.where(F.col("length").between(1, rule.window - 1))
+    lengths = sorted(length for (length,) in short.select("length").distinct().collect())
+    spans = _window_spans(texts, items.where(F.col("length") >= rule.window).drop("length"), rule, *apart)
+    return spans.unionByName(_short_spans(texts, short, lengths, rule, *apart)) if lengths else spans
+
+
+def _short_spans(texts: DataFrame, items: DataFrame, lengths: list[int], rule: OverlapRule, *apart: str) -> DataFrame:
+    """`_spans` for items of the given `lengths`, all shorter than the window.
+
+    Cut into one piece more than it may have substitutions, an item keeps some piece intact, so pieces are its seeds.
+    """
+    items, masks, cuts = materialize(items), set(), []
+    for length in lengths:
+        count = rule.tolerance(length) + 1
+        masks.add(mask := "1" * (length // count))
+        seeds = _seeds(items.where(F.col("length") == length), [mask], rule)
+        cuts.append(seeds.where(F.col("position").isin(*range(0, count * len(mask), len(mask)))))
+    pieces = materialize(reduce(DataFrame.union, cuts).selectExpr("seed", "length", "position AS shift").distinct())
+    merged = _patterns(items.withColumn("words", _words()), rule).groupBy("pattern", *apart)
     wanted = materialize(merged.agg(F.min("item_id").alias("first_item")))
 
-    seeds = _seeds(docs.select(document_key(), whole_text()), rule)
+    hits = materialize(_with_context(sieved(_seeds(texts, sorted(masks), rule), pieces, "seed"), rule))
+    words = F.array_compact(F.slice("context", rule.window + 1 - F.col("shift"), "length"))
+    runs = skew_join(hits, pieces, "seed").withColumn("words", words).where("size(words) = length")
+    probes = _patterns(runs, rule).selectExpr("document", "position - shift AS start", "length", "pattern")
+    found = skew_join(materialize(sieved(probes, wanted, "pattern")), wanted, "pattern")
+    return found.selectExpr("document", *apart, "first_item", "start", "start + length AS end")
+
+
+def _patterns(runs: DataFrame, rule: OverlapRule) -> DataFrame:
+    """A `pattern` for every way to blank as many `words` as may be substituted. Runs overlap if they share one."""
+    choices = json.dumps([list(combinations(range(length), rule.tolerance(length))) for length in range(rule.window)])
+    blanks = F.get(F.from_json(F.lit(choices), "array<array<array<int>>>"), "length")
+    pattern = F.expr("array_join(transform(words, (word, at) -> if(array_contains(blanks, at), '', word)), ' ')")
+    return runs.withColumn("blanks", F.explode(blanks)).withColumn("pattern", F.stack(F.lit(1), pattern))
+
+
+def _window_spans(texts: DataFrame, items: DataFrame, rule: OverlapRule, *apart: str) -> DataFrame:
+    """`_spans` for items that are at least as long as the window."""
+    passages, crowded = _passages(items, rule)
+    merged = passages.groupBy("seed", "expected", *apart)
+    wanted = materialize(merged.agg(F.min("item_id").alias("first_item")))
+
+    seeds = _seeds(texts, rule.masks, rule)
     known = wanted.select("seed").union(crowded)
-    hits = materialize(_with_context(sieved(seeds, known, "seed"), rule).drop("length"))
+    hits = materialize(_with_context(sieved(seeds, known, "seed"), rule))
     windows = materialize(_windows(with_keys_of(hits, crowded, "seed"), rule).distinct())
     long_hits = sieved(_long_seeds(windows.select("context").distinct(), rule), wanted, "seed")
     probes = hits.select("seed", "context").union(materialize(long_hits.select("seed", "context")))
@@ -107,25 +155,19 @@ def _spans(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, *apart: str
     return found.selectExpr("document", *apart, "first_item", "position + start AS start", "position + end AS end")
 
 
-def _passages(benchmark: DataFrame, rule: OverlapRule) -> tuple[DataFrame, DataFrame]:
-    """The seeds to join on, each with its item and the words `expected` around it, and the crowded seeds.
-
-    An item shorter than the window must occur whole, so its rarest seed is enough to find it.
-    """
-    items = benchmark.select("item_id", whole_text()).distinct().withColumn("variant", F.xxhash64("text"))
-    seeds = materialize(_with_context(_seeds(items, rule), rule))
+def _passages(items: DataFrame, rule: OverlapRule) -> tuple[DataFrame, DataFrame]:
+    """The seeds to join on, each with its item and the words `expected` around it, and the crowded seeds."""
+    seeds = materialize(_with_context(_seeds(items.distinct(), rule.masks, rule), rule))
     counts = materialize(seeds.groupBy("seed").count())
     counted, is_crowded = lookup(seeds, counts, "seed"), F.col("count") > rule.crowd
-    is_short, columns = F.col("length") < rule.window, ("item_id", "seed", "length", "context")
+    columns = "item_id", "seed", "context"
 
-    rarest = counted.where(is_short).groupBy("item_id", "variant").agg(F.min(F.struct("count", *columns)).alias("row"))
-    windows = _windows(counted.where(~is_short & is_crowded), rule).select("item_id", "length", "context").distinct()
+    windows = _windows(counted.where(is_crowded), rule).select("item_id", "context").distinct()
     # No word is empty, so an ignored place counts as a substitution, and items that differ only there become equal.
     blanked = F.expr("transform(context, (word, at) -> if(word IS NULL OR array_contains(ones, at), word, ''))")
     passages = (
-        counted.where(~is_short & ~is_crowded)
+        counted.where(~is_crowded)
         .select(*columns)
-        .unionByName(rarest.select("row.*").drop("count"))
         .unionByName(_long_seeds(windows, rule).withColumn("context", blanked).select(*columns))
     )
     return passages.withColumnRenamed("context", "expected"), counts.where(is_crowded).select("seed")
@@ -135,18 +177,21 @@ def _margin(rule: OverlapRule) -> Column:
     return F.array_repeat(F.lit(None).cast("string"), rule.window)
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
+def _words() -> Column:
+    return matches(F.lower("text"), _TOKEN)
+
+
+def _seeds(texts: DataFrame, masks: Collection[str], rule: OverlapRule) -> DataFrame:
     """A `seed` for every mask at every `position`, beside the text's `words` with a window of nulls at each end."""
     margin = _margin(rule)
-    padded = texts.withColumn("words", F.concat(margin, matches(F.lower("text"), _TOKEN), margin)).drop("text")
+    padded = texts.withColumn("words", F.concat(margin, _words(), margin)).drop("text")
     count, position = F.size("words") - 2 * rule.window, F.col("position")
     placed = padded.withColumn("position", F.explode(F.sequence(F.lit(0), count)))
     hashes = []
-    for number, mask in enumerate(rule.masks):
+    for mask in masks:
         words = (F.get("words", position + (rule.window + offset)) for offset in _ones(mask))
-        hashes.append(F.when(position + len(mask) <= count, F.xxhash64(F.lit(number), *words)))
-    seeded = placed.withColumn("seed", F.stack(F.lit(len(hashes)), *hashes)).where("seed IS NOT NULL")
-    return seeded.withColumn("length", F.least(count, F.lit(rule.window)))
+        hashes.append(F.when(position + len(mask) <= count, F.xxhash64(F.lit(mask), *words)))
+    return placed.withColumn("seed", F.stack(F.lit(len(hashes)), *hashes)).where("seed IS NOT NULL")
 
 
 def _with_context(seeds: DataFrame, rule: OverlapRule) -> DataFrame:
@@ -174,13 +219,12 @@ def _long_seeds(windows: DataFrame, rule: OverlapRule) -> DataFrame:
 
 def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     """Hits with the span, counted from the seed, of their windows that lie in both texts and differ little enough."""
-    length = F.col("length")
-    allowed = F.when(length == rule.window, rule.substitutions).otherwise(0)
+    length, allowed = rule.window, rule.substitutions
     faults = F.zip_with("context", "expected", lambda a, b: F.coalesce((a != b).cast("int"), F.lit(rule.window)))
     starts = F.filter(
-        F.sequence(rule.window + 1 - length, F.lit(rule.window)),
+        F.sequence(F.lit(1), F.lit(length)),
         lambda start: F.aggregate(F.slice("faults", start + 1, length), F.lit(0), lambda a, b: a + b) <= allowed,
     )
     judged = hits.withColumn("faults", F.explode(F.array(faults))).withColumn("starts", F.explode(F.array(starts)))
-    span = {"start": F.array_min("starts") - rule.window, "end": F.array_max("starts") - rule.window + length}
+    span = {"start": F.array_min("starts") - length, "end": F.array_max("starts")}
     return judged.where(F.size("starts") > 0).withColumns(span)
