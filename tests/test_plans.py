@@ -64,3 +64,10 @@ def test_the_full_matrix_is_made_last_and_the_null_anchor_is_salted(spark, sampl
     scores = plan_of(hybrid.hybrid_scores(spark, sample_dir))
     assert re.search(salted_join, scores[: scores.index("Exchange")])
     assert re.search(salted_join, plan_of(hybrid.hybrid_recommend(spark, sample_dir)))
+
+
+def test_the_full_matrix_is_made_by_all_tasks_however_small_its_inputs_are(spark, sample_dir, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m"})
+    tasks = hybrid.hybrid_scores(spark, sample_dir).selectExpr("spark_partition_id() AS task")
+    sizes = [row["count"] for row in tasks.groupBy("task").count().collect()]
+    assert max(sizes) < sum(sizes) / 3
