@@ -155,3 +155,31 @@ def test_fitting_leaves_only_the_models_three_tables_in_scratch_space(spark, fra
     before = set(scratch.names())
     HybridModel.fit(lines_of(frame, "AB", "AC"))
     assert len(set(scratch.names()) - before) == 3
+
+
+@pytest.mark.parametrize("page_pairs", [25, 10_000])
+def test_customer_scores_are_added_up_in_tiles_and_equal_those_of_all_pairs(frame, page_pairs):
+    draw = random.Random(5)
+    baskets = [(f"o{number}", sorted(draw.sample("ABCDEFGHIJKLabcdefé", draw.randint(1, 3)))) for number in range(70)]
+    baskets.append(("lone", ["Z"]))
+    orders = [(f"o{number}", f"c{number % 40}") for number in range(70)] + [("lone", "hermit")]
+    sold_in, histories, expected = defaultdict(set), defaultdict(set), []
+    for (order, basket), (_, customer) in zip(baskets, orders, strict=True):
+        histories[customer].update(basket)
+        for item in basket:
+            sold_in[item].add(order)
+
+    def similarity(one, other):
+        return len(sold_in[one] & sold_in[other]) / (len(sold_in[one]) * len(sold_in[other])) ** 0.5
+
+    for customer, history in histories.items():
+        scores = {item: sum(similarity(item, bought) for bought in history) for item in set(sold_in) - history}
+        best = sorted(filter(scores.get, scores), key=lambda item: (-round(scores[item], 9), item))[:5]
+        expected += [(customer, rank, item, scores[item]) for rank, item in enumerate(best, start=1)]
+    baskets = frame("order_id string, basket array<string>", baskets)
+    orders = frame("order_id string, customer_id string", orders)
+    found = recommend_to_customers(baskets, orders, page_pairs=page_pairs)
+    assert "sum(similarity" not in found._jdf.queryExecution().executedPlan().toString()
+    assert_rows(found, expected)
+    assert recommend_to_customers(baskets.where("order_id = 'lone'"), orders).isEmpty()
+    assert recommend_to_customers(baskets, orders.limit(0)).isEmpty()

@@ -1,36 +1,106 @@
 """Recommending to a customer from everything that they have ever bought."""
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.scores import rank_key
+from tillhouse.functions.hashing import DEFAULT_SEED, draw_below
+from tillhouse.functions.scores import RANK_SCALE, rank_key
 from tillhouse.operators.baskets import co_purchase_similarity
-from tillhouse.operators.joins import hot_keys, lookup, salted_join
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.recommenders.requests import TOP_N
 from tillhouse.session import task_count
 from tillhouse.sources.scratch import materialize, scratch_scope
 
+_LANE_CUSTOMERS = 2**16
+_LEAST_LANE_CUSTOMERS = 2**12
+_PAGE_PAIRS = 2**20
+_TERMS_AT_ONCE = 2**16
+
 
-def recommend_to_customers(baskets: DataFrame, orders: DataFrame, count: int = TOP_N) -> DataFrame:
+def recommend_to_customers(
+    baskets: DataFrame, orders: DataFrame, count: int = TOP_N, page_pairs: int = _PAGE_PAIRS
+) -> DataFrame:
     """Each customer's `count` unbought items with the greatest summed co-purchase similarity to their history.
 
     `baskets` are `order_baskets`. A history is a set of items, so an account with a third of all orders
     costs no more than one that has tried the whole menu. Ties go by name.
+
+    Scores are added up in tiles: a lane of customers meets a page of candidates, which holds about `page_pairs`
+    similarities. A tile passes on only each customer's best few, so the other scores never become rows.
     """
     with scratch_scope() as keep:
         baskets = materialize(baskets.select("order_id", "basket"))
         similar = keep(co_purchase_similarity(baskets).selectExpr("item AS bought", "other_item AS item", "similarity"))
         sales = lookup(orders.select("order_id", "customer_id").dropna(), baskets, "order_id", "inner")
         bought = sales.select("customer_id", F.explode("basket").alias("item"))
-        histories = keep(bought.groupBy("customer_id").agg(F.collect_set("item").alias("history")))
+        histories = keep(bought.groupBy("customer_id").agg(F.sort_array(F.collect_set("item")).alias("history")))
+
+    tasks, customers = task_count(orders.sparkSession), histories.count()
+    lanes = max(1, math.ceil(customers / _LANE_CUSTOMERS), min(tasks, customers // _LEAST_LANE_CUSTOMERS))
+    sizes = {"lane": lanes, "page": max(1, math.ceil(similar.count() / page_pairs))}
+
+    def tiled(side: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        placed = side.withColumn(own, draw_below(sizes[own], DEFAULT_SEED, key))
+        repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(sizes[other] - 1))))
+        tile = (F.col("page") * lanes + F.col("lane")).cast("int").alias("tile")
+        return repeated.select(tile, *side.columns).repartitionById(min(tasks, lanes * sizes["page"]), "tile")
 
-    def by_item(customers: DataFrame) -> DataFrame:
-        return customers.withColumn("bought", F.explode("history"))
+    def score_tile(some_histories: pa.Table, some_similar: pa.Table) -> pa.Table:
+        return _best_in_tile(some_histories, some_similar, count)
 
-    spread = by_item(histories.repartition(task_count(orders.sparkSession), "customer_id"))
-    related = salted_join(spread, similar, "bought", "inner", hot_keys(by_item(histories), "bought"))
-    unbought = related.where(~F.array_contains("history", F.col("item")))
-    scored = unbought.groupBy("customer_id", "item").agg(F.sum("similarity").alias("score"))
+    scored = (
+        tiled(histories, "customer_id", "lane", "page")
+        .groupBy("tile")
+        .cogroup(tiled(similar, "item", "page", "lane").groupBy("tile"))
+        .applyInArrow(score_tile, bought.schema.toNullable().add("score", "double"))
+    )
     best = top_per_group(scored, ["customer_id"], [rank_key("score").desc(), "item"], count)
     return best.select("customer_id", "rank", "item", "score")
+
+
+def _best_in_tile(histories: pa.Table, similar: pa.Table, count: int) -> pa.Table:
+    """Each customer's `count` best unbought candidates in a tile, which has all similarities of those candidates."""
+    items, sources = pc.unique(similar["item"]).sort(), pc.unique(similar["bought"])
+    source = _places(similar["bought"], sources)
+    by_source, lengths = np.argsort(source), np.bincount(source, minlength=len(sources) + 1)
+    candidate, similarity = _places(similar["item"], items)[by_source], similar["similarity"].to_numpy()[by_source]
+    history = histories["history"].combine_chunks()
+    owner = pc.list_parent_indices(history).to_numpy()
+    as_source, as_candidate = (_places(history.flatten(), names) for names in (sources, items))
+    terms, ends, width = lengths[as_source], lengths.cumsum()[as_source], len(items) + 1
+
+    work = (np.bincount(owner, terms, len(history)) + width).cumsum() // _TERMS_AT_ONCE
+    rows, columns, scores = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
+    for first, size in zip(*np.unique(work, return_index=True, return_counts=True)[1:], strict=True):
+        span, customers = slice(*np.searchsorted(owner, [first, first + size])), np.arange(size)
+        pairs = np.repeat(ends[span] - terms[span].cumsum(), terms[span]) + np.arange(terms[span].sum())
+        cells = np.repeat((owner[span] - first) * width, terms[span]) + candidate[pairs]
+        sums = np.bincount(cells, similarity[pairs], size * width).reshape(size, width)
+        # Similarities are positive, so 0 marks what is no candidate. The last column takes the items of other pages.
+        sums[owner[span] - first, as_candidate[span]] = 0
+        keys = np.where(sums > 0, np.rint(sums * RANK_SCALE), -1)
+        for _ in range(min(count, len(items))):
+            best = keys.argmax(axis=1)
+            served = customers[keys[customers, best] >= 0]
+            rows.append(first + served)
+            columns.append(best[served])
+            scores.append(sums[served, best[served]])
+            keys[customers, best] = -1
+    return pa.table(
+        {
+            "customer_id": histories["customer_id"].take(np.concatenate(rows)),
+            "item": items.take(np.concatenate(columns)),
+            "score": np.concatenate(scores),
+        }
+    )
+
+
+def _places(values: pa.Array | pa.ChunkedArray, names: pa.Array) -> np.ndarray:
+    """Where each value stands among `names`, or one past their end."""
+    return pc.index_in(values, names).fill_null(len(names)).to_numpy()
