@@ -7,6 +7,7 @@ from pyspark.errors import SparkRuntimeException
 
 from tests.cafe import at, on
 from tests.compare import assert_rows, rows_of
+from tillhouse.operators.facts import differing_orders
 from tillhouse.plans.fact_loads import load_facts, repair_facts
 from tillhouse.plans.layers import check_marts
 from tillhouse.plans.quarantine import build_clean_facts
@@ -178,3 +179,14 @@ def test_quarantine_and_facts_account_for_every_raw_row(spark, warehouse, messy_
         set_aside = warehouse.quarantine(name).read().collect()
         assert {"copy", "null_key", "repeated_key", "no_parent"} <= {row.outcome for row in set_aside}
         assert sum(row.row_count for row in set_aside) + facts.count() == messy[name].count()
+
+
+@pytest.mark.parametrize(("nameless", "stale"), [("x", []), ("y", [(None,)])])
+def test_orders_are_compared_without_shuffling_their_rows(frame, nameless, stale):
+    schema, same = "order_id string, one string, other string", [("same", "a", None), ("same", "b", "c")]
+    stored = [("twice", "a", "b")] * 3 + [("null", "a", None), ("cut", "ab", "c"), ("gone", "", ""), (None, "x", "")]
+    wanted = [("twice", "a", "b"), ("null", None, "a"), ("cut", "a", "bc"), ("new", "", ""), (None, nameless, "")]
+    found = differing_orders(frame(schema, stored + same), frame(schema, same[::-1] + wanted))
+    steps = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not any("Exchange" in step and "other" in step for step in steps)
+    assert_rows(found, [("twice",), ("null",), ("cut",), ("gone",), ("new",), *stale])

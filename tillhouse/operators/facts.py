@@ -110,10 +110,26 @@ def staged_order_facts(staging: Staging) -> DataFrame:
 
 
 def differing_orders(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The order ids, null among them, whose `stored` rows are not the `wanted` ones. Repeats count; stamps do not."""
-    signed = [rows.select(*wanted.columns, F.lit(sign).alias("sign")) for rows, sign in ((stored, 1), (wanted, -1))]
-    balance = signed[0].union(signed[1]).groupBy(wanted.columns).agg(F.sum("sign").alias("surplus"))
-    return balance.where("surplus != 0").select("order_id").distinct()
+    """The order ids, null among them, whose `stored` rows are not the `wanted` ones. Repeats count; stamps do not.
+
+    An order is compared by its number of rows and two sums of 64-bit hashes of them, so no row is shuffled.
+    """
+    common = stored.select(wanted.columns).union(wanted).schema
+    values = [F.col(field.name).cast(field.dataType) for field in common]
+    # A hash passes over nulls, so their places are hashed too.
+    content = [*values, *(value.isNull() for value in values)]
+    terms = {f"hash_{seed}": F.xxhash64(F.lit(seed), *content).cast("decimal(20,0)") for seed in (1, 2)}
+    terms["rows"] = F.lit(1)
+
+    def digests(rows: DataFrame, side: str) -> DataFrame:
+        sums = (F.sum(term).alias(name) for name, term in terms.items())
+        return rows.groupBy("order_id").agg(F.struct(*sums).alias(side))
+
+    differs = ~F.col("stored").eqNullSafe(F.col("wanted"))
+    unequal = digests(stored, "stored").join(digests(wanted, "wanted"), "order_id", "full").where(differs)
+    # The join leaves the two sides of the null id in separate rows.
+    paired = unequal.groupBy("order_id").agg(*(F.max(side).alias(side) for side in ("stored", "wanted")))
+    return paired.where(differs).select("order_id")
 
 
 def newer_than(rows: DataFrame, time_column: str, mark: datetime | None) -> DataFrame:

@@ -25,6 +25,9 @@ from tillhouse.sources.tables import Change
 
 logger = logging.getLogger(__name__)
 
+# Narrows a table to the rows of some order ids.
+_Selection = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Load:
@@ -106,17 +109,23 @@ def repair_facts(warehouse: Warehouse, staging: Staging, run: Run) -> list[Load]
 
     Every row is compared, but other orders keep their stamps, and months without a stale order their files.
     """
-    items, orders = warehouse.item_facts, warehouse.order_facts
-    repaired = _repair(items, facts.item_facts(staging.items, staging.orders, staging.products, staging.supplies), run)
-    return [repaired, _repair(orders, facts.order_facts(staging.orders, facts.order_item_rollup(items.read())), run)]
+
+    def build_items(chosen: _Selection) -> DataFrame:
+        return facts.item_facts(chosen(staging.items), chosen(staging.orders), staging.products, staging.supplies)
+
+    def build_orders(chosen: _Selection) -> DataFrame:
+        return facts.order_facts(chosen(staging.orders), facts.order_item_rollup(chosen(warehouse.item_facts.read())))
+
+    return [_repair(warehouse.item_facts, build_items, run), _repair(warehouse.order_facts, build_orders, run)]
 
 
 @scratch_scope()
-def _repair(table: FactTable, full_build: DataFrame, run: Run) -> Load:
+def _repair(table: FactTable, build: Callable[[_Selection], DataFrame], run: Run) -> Load:
+    """The full build is compared as it is made, and never stored. The stale orders are then built once more."""
     started = time.monotonic()
     table.recover()
-    wanted = materialize(full_build)
-    stale = materialize(facts.differing_orders(table.read(), wanted))
+    stale = materialize(facts.differing_orders(table.read(), build(lambda rows: rows)))
+    wanted = build(lambda rows: sieved(rows, stale, "order_id"))
     # Inside a struct, a null id matches itself.
     keyed = [rows.withColumn("order", F.struct("order_id")) for rows in (wanted, stale)]
     fresh = facts.with_audit_columns(with_keys_of(*keyed, "order"), run.invocation_id, run.started_at)
