@@ -5,6 +5,7 @@ import pytest
 
 from tests.compare import assert_rows, rows_of
 from tillhouse.functions.matrices import unit_rows
+from tillhouse.operators import neighbors
 from tillhouse.operators.neighbors import cell_index, near_others, nearest_others
 from tillhouse.queries.neural import approx_embedding_neighbors, embedding_neighbors
 
@@ -83,3 +84,24 @@ def test_stored_vectors_get_mostly_their_exact_neighbours(spark, sample_dir, mes
         exact = rows_of(embedding_neighbors(spark, data_dir))
         assert_rows([row[:2] for row in found], [row[:2] for row in exact])
         assert recall(found, exact) >= 0.8
+
+
+@pytest.mark.parametrize(("block_rows", "districts"), [(1000, 1), (200, 3)])
+def test_a_query_travels_once_per_district_and_finds_the_best_of_its_cells(frame, monkeypatch, block_rows, districts):
+    vectors = random_vectors(400, dimensions=32)
+    members, visits = cell_index(as_frame(frame, vectors), 400, count=5, recall=0.85)
+    met = set(rows_of(visits.select("id", "cell").join(members.selectExpr("id AS other", "cell"), "cell").drop("cell")))
+    lists = {one: [] for one in range(400)}
+    for one, _, other, similarity in brute_force(vectors, 400):
+        if (one, other) in met:
+            lists[one].append((one, len(lists[one]) + 1, other, similarity))
+    search, sent = neighbors._search, []
+
+    def count_queries(queries, *others, **options):
+        sent.append(queries.count())
+        return search(queries, *others, **options)
+
+    monkeypatch.setattr(neighbors, "_search", count_queries)
+    found = near_others(as_frame(frame, vectors), 5, block_rows=block_rows)
+    assert_rows(found, [row for rows in lists.values() for row in rows[:5]])
+    assert max(sent) <= 400 * districts < visits.count()

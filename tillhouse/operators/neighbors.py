@@ -9,9 +9,11 @@ by similarity to nine places and then by id.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
@@ -25,11 +27,14 @@ from tillhouse.session import task_count
 from tillhouse.sources.scratch import materialize, scratch_scope
 
 BLOCK_ROWS = 16_384
+# A tile of cells compares only a small share of its pairs, so it takes more rows.
+_DISTRICT_ROWS = 4 * BLOCK_ROWS
+_DISTRICT_FILL = 0.85
 _MIN_QUERY_BLOCK_ROWS = 512
 _SCORES_AT_ONCE = 2**20
 _CELLS_PER_ROOT = 4
 _LEAST_TRIALS = 300
-_TILE = ("cell", "query_block", "candidate_block")
+_TILE = ("district", "query_block", "candidate_block")
 
 
 def nearest(
@@ -45,11 +50,8 @@ def nearest(
 
     The two counts only size the tiles, so upper bounds will do. Unless `others_only`, a query may find its own id.
     """
-    tasks = task_count(queries.sparkSession)
     candidate_blocks = max(1, math.ceil(candidate_count / block_rows))
-    to_fill_cluster = min(math.ceil(2 * tasks / candidate_blocks), query_count // _MIN_QUERY_BLOCK_ROWS)
-    query_blocks = max(1, math.ceil(query_count / block_rows), to_fill_cluster)
-    layout = {"cell": F.lit(0), "query_blocks": F.lit(query_blocks), "candidate_blocks": F.lit(candidate_blocks)}
+    layout = _one_district(_query_blocks(queries, query_count, candidate_blocks, block_rows), candidate_blocks)
     return _search(queries.withColumns(layout), candidates.withColumns(layout), by_cosine, others_only)
 
 
@@ -60,17 +62,17 @@ def nearest_others(vectors: DataFrame, count: int, block_rows: int = BLOCK_ROWS)
 
 
 def near_others(
-    vectors: DataFrame, count: int, recall: float = 0.85, seed: int = DEFAULT_SEED, block_rows: int = BLOCK_ROWS
+    vectors: DataFrame, count: int, recall: float = 0.85, seed: int = DEFAULT_SEED, block_rows: int = _DISTRICT_ROWS
 ) -> DataFrame:
     """For each row of (id, vector), `count` near other rows, of which about `recall` are the true nearest.
 
-    Each is compared only with the members of the cells that it visits in a `cell_index`. A vector that meets
+    Each is compared only with the members of the cells that it visits, by `cell_routes`. A vector that meets
     too few others there is searched exactly.
     """
     with scratch_scope() as keep:
         rows = vectors.count()
-        members, visits = cell_index(vectors, rows, count, recall, seed)
-        found = materialize(_search_cells(members, visits, count, block_rows))
+        members, routes = cell_routes(vectors, rows, count, recall, seed)
+        found = materialize(_search_cells(members, routes, rows, count, block_rows))
         full_lists = found.where(F.col("rank") == count)
         if short_count := rows - full_lists.count():
             short = _as_queries(vectors, count).join(full_lists, "query_id", "left_anti")
@@ -82,7 +84,15 @@ def near_others(
 def cell_index(
     vectors: DataFrame, rows: int, count: int, recall: float, seed: int = DEFAULT_SEED
 ) -> tuple[DataFrame, DataFrame]:
-    """The members and the visitors of each cell, both as (id, cell, vector), for a table of `rows` vectors.
+    """`cell_routes` by cell: the members and the visitors of each, both as (id, cell, vector)."""
+    members, routes = cell_routes(vectors, rows, count, recall, seed)
+    return members, routes.select("id", F.explode("cells").alias("cell"), "vector")
+
+
+def cell_routes(
+    vectors: DataFrame, rows: int, count: int, recall: float, seed: int = DEFAULT_SEED
+) -> tuple[DataFrame, DataFrame]:
+    """For a table of `rows` vectors: the cells' members, (id, cell, vector), and each one's route, (id, cells, vector).
 
     Cells grow in number with the root of the rows. Their centres are sampled vectors, moved to the mean of
     their members, and stay in a table. A candidate is a member of its nearest cell alone. How many cells a
@@ -109,7 +119,11 @@ def cell_index(
     homes = truth.join(_as_candidates(members), "neighbor_id").selectExpr("query_id AS id", "cell")
     turns = homes.join(placed(trials, centres, cells), ["id", "cell"])
     probes = math.ceil(turns.agg(F.percentile("turn", recall)).first()[0] or 1)
-    return members, materialize(placed(vectors, centres, probes).drop("turn")).join(vectors, "id")
+    layout = _one_district(_query_blocks(vectors, rows, 1, BLOCK_ROWS), 1)
+    sides = _as_queries(vectors, probes).withColumns(layout), _as_candidates(centres).withColumns(layout)
+    types = dict(vectors.dtypes)
+    schema = f"id {types['id']}, cells array<{types['id']}>, vector {types['vector']}"
+    return members, materialize(_in_tiles(*sides, _routes_in_tile, schema))
 
 
 def _as_queries(vectors: DataFrame, count: int) -> DataFrame:
@@ -120,8 +134,42 @@ def _as_candidates(vectors: DataFrame) -> DataFrame:
     return vectors.withColumnRenamed("id", "neighbor_id")
 
 
-def _search(queries: DataFrame, candidates: DataFrame, by_cosine: bool = True, others_only: bool = True) -> DataFrame:
-    """Search within each `cell`, cut into its `query_blocks` times `candidate_blocks` tiles."""
+def _query_blocks(queries: DataFrame, query_count: int, candidate_blocks: int, block_rows: int) -> int:
+    tasks = task_count(queries.sparkSession)
+    to_fill_cluster = min(math.ceil(2 * tasks / candidate_blocks), query_count // _MIN_QUERY_BLOCK_ROWS)
+    return max(1, math.ceil(query_count / block_rows), to_fill_cluster)
+
+
+def _one_district(query_blocks: int, candidate_blocks: int) -> dict[str, Column]:
+    return {"district": F.lit(0), "query_blocks": F.lit(query_blocks), "candidate_blocks": F.lit(candidate_blocks)}
+
+
+def _search(
+    queries: DataFrame, candidates: DataFrame, by_cosine: bool = True, others_only: bool = True, by_cell: bool = False
+) -> DataFrame:
+    """Search within each `district`. If `by_cell`, a query meets only the candidates with a `cell` in its `cells`."""
+    id_type = queries.schema["query_id"].dataType.simpleString()
+
+    def search_tile(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
+        return _best_in_tile(some_queries, some_candidates, by_cosine, by_cell)
+
+    schema = f"query_id {id_type}, wanted int, neighbor_id {id_type}, similarity double"
+    hits = _in_tiles(queries, candidates, search_tile, schema, by_cell)
+    best_first = Window.partitionBy("query_id").orderBy(rank_key("similarity").desc(), "neighbor_id")
+    if others_only:
+        hits = hits.where(~F.col("query_id").eqNullSafe(F.col("neighbor_id")))
+    ranked = hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= F.col("wanted"))
+    return ranked.select("query_id", "rank", "neighbor_id", "similarity")
+
+
+def _in_tiles(
+    queries: DataFrame,
+    candidates: DataFrame,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    by_cell: bool = False,
+) -> DataFrame:
+    """The rows that `work` gives for each `district`, cut into its `query_blocks` times `candidate_blocks` tiles."""
 
     def own(blocks: str, key: str) -> Column:
         return draw_below(F.col(blocks), DEFAULT_SEED, key).cast("int")
@@ -130,40 +178,32 @@ def _search(queries: DataFrame, candidates: DataFrame, by_cosine: bool = True, o
         return F.explode(F.sequence(F.lit(0), F.col(blocks).cast("int") - 1))
 
     left = queries.select(
-        F.col("cell").alias("cell"),
+        F.col("district").alias("district"),
         own("query_blocks", "query_id").alias("query_block"),
         every("candidate_blocks").alias("candidate_block"),
         "query_id",
         "wanted",
         F.col("vector").alias("query_vector"),
+        *(["cells"] if by_cell else []),
     )
     right = candidates.select(
-        F.col("cell").alias("cell"),
+        F.col("district").alias("district"),
         every("query_blocks").alias("query_block"),
         own("candidate_blocks", "neighbor_id").alias("candidate_block"),
         "neighbor_id",
         F.col("vector").alias("neighbor_vector"),
+        *(["cell"] if by_cell else []),
     )
     tasks = task_count(queries.sparkSession)
-    id_type = left.schema["query_id"].dataType.simpleString()
-
-    def search_tile(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
-        return _best_in_tile(some_queries, some_candidates, by_cosine)
-
-    hits = (
+    return (
         left.repartition(tasks, *_TILE)
         .groupBy(*_TILE)
         .cogroup(right.repartition(tasks, *_TILE).groupBy(*_TILE))
-        .applyInArrow(search_tile, f"query_id {id_type}, wanted int, neighbor_id {id_type}, similarity double")
+        .applyInArrow(work, schema)
     )
-    best_first = Window.partitionBy("query_id").orderBy(rank_key("similarity").desc(), "neighbor_id")
-    if others_only:
-        hits = hits.where(~F.col("query_id").eqNullSafe(F.col("neighbor_id")))
-    ranked = hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= F.col("wanted"))
-    return ranked.select("query_id", "rank", "neighbor_id", "similarity")
 
 
-def _best_in_tile(queries: pa.Table, candidates: pa.Table, by_cosine: bool) -> pa.Table:
+def _best_in_tile(queries: pa.Table, candidates: pa.Table, by_cosine: bool, by_cell: bool) -> pa.Table:
     """Each query's `wanted` best candidates in a tile, and one more in case it finds itself."""
     candidates = candidates.sort_by("neighbor_id")
     rows, columns, scores = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
@@ -172,17 +212,15 @@ def _best_in_tile(queries: pa.Table, candidates: pa.Table, by_cosine: bool) -> p
         if by_cosine:
             left, right = unit_rows(left), unit_rows(right)
         wanted = np.minimum(queries["wanted"].to_numpy() + 1, len(right))
-        tie_break = np.arange(len(right)) / len(right)
-        step = max(1, _SCORES_AT_ONCE // len(right))
         for depth in np.unique(wanted):
             alike = np.flatnonzero(wanted == depth)
-            for chunk in np.split(alike, range(step, len(alike), step)):
-                keys = (left[chunk] * RANK_SCALE) @ right.T
-                np.rint(keys, out=keys)
-                keys -= tie_break
-                best = np.argpartition(keys, -depth, axis=1)[:, -depth:]
-                rows.append(np.repeat(chunk, depth))
-                columns.append(best.ravel())
+            if by_cell:
+                best = _best_on_routes(left[alike], right, depth, queries["cells"].take(alike), candidates["cell"])
+            else:
+                best = _best_of_all(left[alike], right, depth)
+            for chunk in _chunks(np.flatnonzero(best >= 0), right.shape[1]):
+                rows.append(alike[chunk // depth])
+                columns.append(best.ravel()[chunk])
                 # Summed again pair by pair: a matrix product's last bits depend on the tile's shape.
                 scores.append((left[rows[-1]] * right[columns[-1]]).sum(axis=1))
     similarity = np.concatenate(scores)
@@ -194,9 +232,82 @@ def _best_in_tile(queries: pa.Table, candidates: pa.Table, by_cosine: bool) -> p
     )
 
 
-def _search_cells(members: DataFrame, visits: DataFrame, count: int, block_rows: int) -> DataFrame:
-    """Search each cell's members for its visitors. A crowded cell is cut into as many tiles as it needs."""
-    sides = {"query_blocks": visits, "candidate_blocks": members}
-    blocks = [rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(name)) for name, rows in sides.items()]
-    layout = materialize(blocks[0].join(blocks[1], "cell"))
-    return _search(_as_queries(visits.join(layout, "cell"), count), _as_candidates(members.join(layout, "cell")))
+def _routes_in_tile(queries: pa.Table, centres: pa.Table) -> pa.Table:
+    """Each query with the list of its `wanted` nearest centres."""
+    centres, best = centres.sort_by("neighbor_id"), np.empty((len(queries), 0), int)
+    if len(queries) and len(centres):
+        left, right = unit_rows(to_matrix(queries["query_vector"])), unit_rows(to_matrix(centres["neighbor_vector"]))
+        best = np.sort(_best_of_all(left, right, min(queries["wanted"][0].as_py(), len(right))))
+    offsets = np.arange(len(best) + 1, dtype=np.int32) * best.shape[1]
+    cells = pa.ListArray.from_arrays(offsets, centres["neighbor_id"].combine_chunks().take(best.ravel()))
+    return pa.table({"id": queries["query_id"], "cells": cells, "vector": queries["query_vector"]})
+
+
+def _chunks(places: np.ndarray, width: int) -> list[np.ndarray]:
+    step = max(1, _SCORES_AT_ONCE // max(1, width))
+    return np.split(places, range(step, len(places), step))
+
+
+def _rank_keys(left: np.ndarray, right: np.ndarray, tie_break: np.ndarray) -> np.ndarray:
+    keys = (left * RANK_SCALE) @ right.T
+    np.rint(keys, out=keys)
+    keys -= tie_break
+    return keys
+
+
+def _best_of_all(left: np.ndarray, right: np.ndarray, depth: int) -> np.ndarray:
+    """For each row of `left`, the places of the `depth` best rows of `right`. Ties go to the earlier."""
+    best, tie_break = np.empty((len(left), depth), int), np.arange(len(right)) / len(right)
+    for chunk in _chunks(np.arange(len(left)), len(right)):
+        best[chunk] = np.argpartition(_rank_keys(left[chunk], right, tie_break), -depth, axis=1)[:, -depth:]
+    return best
+
+
+def _best_on_routes(
+    left: np.ndarray, right: np.ndarray, depth: int, routes: pa.ChunkedArray, homes: pa.ChunkedArray
+) -> np.ndarray:
+    """`_best_of_all` among the rows whose home cell lies on a query's route. Places that stay empty are -1."""
+    cells, routes = pc.unique(homes), routes.combine_chunks()
+
+    def by_cell(values: pa.Array | pa.ChunkedArray, owners: np.ndarray) -> list[np.ndarray]:
+        numbers = pc.index_in(values, cells).fill_null(len(cells))
+        ends = np.bincount(numbers.to_numpy(), minlength=len(cells)).cumsum()
+        return np.split(owners[pc.sort_indices(numbers).to_numpy()], ends)[: len(cells)]
+
+    best, best_keys = np.full((len(left), depth), -1), np.full((len(left), depth), -np.inf)
+    visitors = by_cell(routes.flatten(), pc.list_parent_indices(routes).to_numpy())
+    for members, visiting in zip(by_cell(homes, np.arange(len(right))), visitors, strict=True):
+        for chunk in _chunks(visiting, len(members)):
+            keys = _rank_keys(left[chunk], right[members], members / len(right))
+            gains = keys.max(axis=1) > best_keys[chunk, 0]
+            chunk = chunk[gains]
+            keys = np.hstack([best_keys[chunk], keys[gains]])
+            places = np.hstack([best[chunk], np.broadcast_to(members, (len(chunk), len(members)))])
+            # Partitioning leaves the worst of those kept in the first column.
+            kept = np.argpartition(keys, -depth, axis=1)[:, -depth:]
+            best[chunk], best_keys[chunk] = (np.take_along_axis(part, kept, axis=1) for part in (places, keys))
+    return best
+
+
+def _search_cells(members: DataFrame, routes: DataFrame, rows: int, count: int, block_rows: int) -> DataFrame:
+    """Search each cell's members for its visitors.
+
+    Cells are dealt into districts that nearly fill a block, and a query travels once to a district, however many
+    cells it visits there. A crowded district is cut into as many tiles as it needs.
+    """
+    districts = max(1, math.ceil(rows / block_rows / _DISTRICT_FILL))
+
+    def district_of(cell: Column) -> Column:
+        return draw_below(districts, DEFAULT_SEED, F.lit("district"), cell)
+
+    members = members.withColumn("district", district_of(F.col("cell")))
+    visits = routes.withColumn("district", F.explode_outer(F.array_distinct(F.transform("cells", district_of))))
+    visits = visits.withColumn("cells", F.filter("cells", lambda cell: district_of(cell) == F.col("district")))
+    cores = routes.sparkSession.sparkContext.defaultParallelism
+    to_fill_cluster = min(math.ceil(cores / districts), rows // _MIN_QUERY_BLOCK_ROWS)
+    blocks = F.ceil(F.count("*") / block_rows)
+    query_blocks = visits.groupBy("district").agg(F.greatest(blocks, F.lit(to_fill_cluster)).alias("query_blocks"))
+    candidate_blocks = members.groupBy("district").agg(blocks.alias("candidate_blocks"))
+    layout = materialize(query_blocks.join(candidate_blocks, "district"))
+    queries, candidates = (side.join(layout, "district") for side in (_as_queries(visits, count), members))
+    return _search(queries, _as_candidates(candidates), by_cell=True)
