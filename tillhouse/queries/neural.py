@@ -58,9 +58,11 @@ def neural_score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's score for each item that an order bought, and for one more, taking items in turn."""
     interactions = _interactions(spark, data_dir)
     in_turn = interactions.orders.withColumn("item_idx", F.try_mod("order_idx", F.lit(interactions.item_count)))
-    others = in_turn.join(interactions.items, "item_idx").select("order_id", "item", F.lit(False).alias("bought"))
-    bought = interactions.lines.select("order_id", "item", F.lit(True).alias("bought"))
-    pairs = bought.unionByName(others).groupBy("order_id", "item").agg(F.max("bought").alias("bought"))
+    others = in_turn.join(interactions.items, "item_idx").select("order_id", "item")
+    # Pairs are made last, from rows that already lie by order, so that scoring need not shuffle them.
+    baskets = interactions.lines.groupBy("order_id").agg(F.collect_set("item").alias("basket"))
+    asked = baskets.join(others, "order_id").withColumn("item", F.explode(F.array_union("basket", F.array("item"))))
+    pairs = asked.select("order_id", "item", F.array_contains("basket", F.col("item")).alias("bought"))
     return NeuralModel.fit(interactions).score(pairs)
 
 
