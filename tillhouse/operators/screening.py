@@ -4,6 +4,8 @@ Each function returns the raw columns with an `outcome` and a `row_count`. Rows
 from their landing day are folded before anything is shuffled: the first to land stands for itself, and
 one 'copy' row, dated by the last landing, stands for all the others. The first outcome that applies is
 given, in this order: 'copy', 'null_key', 'repeated_key', the table's own faults, 'kept'.
+
+Repeats and orphans are looked for among the keys alone. Only the rows that may have such a key are shuffled whole.
 """
 
 from collections.abc import Mapping
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.checks import Relationship
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import lookup, sieved, skew_join, strangers
 from tillhouse.sources.scratch import materialize
 
 KEPT = "kept"
@@ -26,7 +28,7 @@ def screen_products(products: DataFrame) -> DataFrame:
 def screen_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Raw orders. Their own faults are 'null_time', 'no_parent' (unknown customer) and 'unbalanced'."""
     customer = Relationship("orders", "customer", "customers", "id")
-    versions = customer.mark_orphans(_versions(orders, "id"), {"customers": customers})
+    versions = _with_orphans(_versions(orders, "id"), orders, customer, customers)
     faults = {
         "null_time": F.col("ordered_at").isNull(),
         "no_parent": F.col("is_orphan"),
@@ -38,7 +40,7 @@ def screen_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def screen_items(items: DataFrame, kept_orders: DataFrame) -> DataFrame:
     """Raw items. Their own fault is 'no_parent': they name no order, or one that was not kept."""
     order = Relationship("items", "order_id", "orders", "id")
-    versions = order.mark_orphans(_versions(items, "id"), {"orders": kept_orders})
+    versions = _with_orphans(_versions(items, "id"), items, order, kept_orders)
     faults = {"no_parent": F.col("order_id").isNull() | F.col("is_orphan")}
     return _with_outcome(versions, items.columns, "id", faults)
 
@@ -56,15 +58,31 @@ def rejected_rows(screened: DataFrame) -> DataFrame:
 def _versions(raw: DataFrame, key: str) -> DataFrame:
     """One row per distinct content, with its number of `arrivals` and whether its key has rivals."""
     landed_on = F.col("landed_on") if "landed_on" in raw.columns else F.lit(None).cast("date")
+    content = [column for column in raw.columns if column != "landed_on"]
+    hashed = raw.withColumn("key_hash", F.xxhash64(key))
+    repeated = materialize(hashed.groupBy("key_hash").count().where(F.col("count") > 1))
+    singles = strangers(hashed, repeated, "key_hash").select(
+        *content, F.lit(1).alias("arrivals"), landed_on.alias("first_landed_on"), landed_on.alias("last_landed_on")
+    )
+    suspects = sieved(hashed, repeated, "key_hash")
     versions = materialize(
-        raw.groupBy(*(column for column in raw.columns if column != "landed_on")).agg(
+        suspects.groupBy(*content).agg(
             F.count("*").alias("arrivals"),
             F.min(landed_on).alias("first_landed_on"),
             F.max(landed_on).alias("last_landed_on"),
         )
     )
     contested = versions.groupBy(key).count().where(F.col("count") > 1)
-    return skew_join(versions, contested.select(key, F.lit(True).alias("has_rivals")), key, "left")
+    marked = skew_join(versions, contested.select(key, F.lit(True).alias("has_rivals")), key, "left")
+    return marked.unionByName(singles, allowMissingColumns=True)
+
+
+def _with_orphans(versions: DataFrame, raw: DataFrame, link: Relationship, parents: DataFrame) -> DataFrame:
+    """The `versions` of `raw`, with `is_orphan` true for those that name a parent which does not exist."""
+    named = link.mark_orphans(raw.select(link.column).distinct(), {link.parent_table: parents}, DataFrame.join)
+    unknown = materialize(named.where("is_orphan"))
+    marked = lookup(sieved(versions, unknown, link.column), unknown, link.column)
+    return marked.unionByName(strangers(versions, unknown, link.column), allowMissingColumns=True)
 
 
 def _with_outcome(versions: DataFrame, columns: list[str], key: str, faults: Mapping[str, Column]) -> DataFrame:
