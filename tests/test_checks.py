@@ -59,3 +59,11 @@ def test_an_empty_table_fails_only_on_its_types(tables, frame):
 def test_the_text_check_of_a_missing_column_is_an_error(tables):
     with pytest.raises(ValueError, match="no column 'name'"):
         Textual("child", "name").violations(tables)
+
+
+def test_texts_are_counted_only_if_their_hash_may_repeat_and_then_exactly(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.joins._SIEVE_ADDRESS_BITS", 1)
+    ids = spark.range(1100).selectExpr("IF(id % 100 = 0, NULL, string(id % 1000)) AS id")
+    report = run_checks({"ids": ids}, [Unique("ids", "id")])
+    assert "sieve_word" in report._jdf.queryExecution().executedPlan().toString()
+    assert_rows(report, [("ids", "unique", "id", 99, "fail", 1100)])

@@ -3,14 +3,14 @@
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import CharType, StringType, VarcharType
 
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import sieved, skew_join
 from tillhouse.session import local_frame
 
 Tables = Mapping[str, DataFrame]
@@ -124,38 +124,47 @@ class Textual(Check):
 def run_checks(tables: Tables, checks: Sequence[Check], failed_status: str = "fail") -> DataFrame:
     """One row per check: table_name, check_kind, column_name, failures, status and table_rows.
 
-    Every check runs, whatever the others find. A table's row checks ride along with its uniqueness
-    check, so that they cost no scan of their own.
+    Every check runs, whatever the others find. A table's row checks share one scan, and shuffle no row.
     """
-    passes: dict[str, list[list[Check]]] = defaultdict(lambda: [[]])
+    passes: dict[str, list[Check]] = defaultdict(list)
     counts = []
     for check in checks:
         if isinstance(check, Relationship):
             counts.append(_count_orphans(tables, check))
-        elif isinstance(check, Unique) and any(isinstance(other, Unique) for other in passes[check.table][0]):
-            passes[check.table].append([check])
         else:
-            passes[check.table][0].append(check)
-    counts += [_count_in_one_pass(tables[name], group) for name, groups in passes.items() for group in groups]
+            passes[check.table].append(check)
+    counts += [_count_in_table(tables[name], group) for name, group in passes.items()]
     status = F.when(F.col("failures") == 0, "pass").otherwise(failed_status)
     return reduce(DataFrame.unionByName, counts).select(
         "table_name", "check_kind", "column_name", "failures", status.alias("status"), "table_rows"
     )
 
 
-def _count_in_one_pass(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Failure counts for checks of one table, of which at most one is `Unique`."""
-    keys, partials, failures = [], [], {}
+def _count_in_table(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Failure counts for checks that need no other table."""
+    repeats, partials, failures = [], [], {}
     for number, check in enumerate(checks):
+        name = f"failures_{number}"
+        failures[check] = F.sum(name)
         if isinstance(check, Unique):
-            keys.append(check.column)
-            failures[check] = F.count_if(F.col(check.column).isNotNull() & (F.col("occurrences") > 1))
+            repeated = check.violations({check.table: _possible_repeats(table, check.column)})
+            repeats.append(repeated.select(F.lit(1).alias(name)))
         elif isinstance(check, Textual):
             failures[check] = F.lit(1 if check.wrong_type(table) else 0).cast("bigint")
         else:
-            partials.append(F.count_if(check.fails()).alias(f"failures_{number}"))
-            failures[check] = F.sum(f"failures_{number}")
-    return _summarize(table.groupBy(*keys).agg(F.count("*").alias("occurrences"), *partials), failures)
+            partials.append(F.count_if(check.fails()).alias(name))
+    counted = table.agg(F.count("*").alias("occurrences"), *partials)
+    return _summarize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), repeats, counted), failures)
+
+
+def _possible_repeats(table: DataFrame, column: str) -> DataFrame:
+    """A column without most of the texts that occur once. Their hashes, which are far shorter, are counted first."""
+    values = table.select(column)
+    if values.schema[0].dataType != StringType():
+        return table
+    key = f"{column}_hash"
+    hashed = values.withColumn(key, F.xxhash64(column))
+    return sieved(hashed, hashed.groupBy(key).count().where(F.col("count") > 1), key)
 
 
 def _count_orphans(tables: Tables, check: Relationship) -> DataFrame:
