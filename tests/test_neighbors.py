@@ -105,3 +105,10 @@ def test_a_query_travels_once_per_district_and_finds_the_best_of_its_cells(frame
     found = near_others(as_frame(frame, vectors), 5, block_rows=block_rows)
     assert_rows(found, [row for rows in lists.values() for row in rows[:5]])
     assert max(sent) <= 400 * districts < visits.count()
+
+
+def test_rows_that_share_an_id_share_its_visits(frame):
+    vectors = as_frame(frame, np.random.default_rng(0).normal(size=(200, 16)))
+    _, visits = cell_index(vectors.union(vectors.where("id = 7")), 201, count=5, recall=0.85)
+    cells = dict(rows_of(visits.select("id", "cell").distinct().groupBy("id").count()))
+    assert cells[7] == (cells[8] + 1) // 2

@@ -120,10 +120,15 @@ def cell_routes(
     turns = homes.join(placed(trials, centres, cells), ["id", "cell"])
     probes = math.ceil(turns.agg(F.percentile("turn", recall)).first()[0] or 1)
     layout = _one_district(_query_blocks(vectors, rows, 1, BLOCK_ROWS), 1)
-    sides = _as_queries(vectors, probes).withColumns(layout), _as_candidates(centres).withColumns(layout)
+    once = vectors.groupBy("id").count().where(F.col("count") == 1)
+    single, repeated = (vectors.join(once, "id", how) for how in ("left_semi", "left_anti"))
+    # Rows that share an id also share its visits, which are therefore ranked across those rows.
+    repeated = materialize(repeated)
+    shared = placed(repeated, centres, probes).join(repeated, "id").select("id", F.array("cell"), "vector")
+    sides = _as_queries(single, probes).withColumns(layout), _as_candidates(centres).withColumns(layout)
     types = dict(vectors.dtypes)
     schema = f"id {types['id']}, cells array<{types['id']}>, vector {types['vector']}"
-    return members, materialize(_in_tiles(*sides, _routes_in_tile, schema))
+    return members, materialize(_in_tiles(*sides, _routes_in_tile, schema).union(shared))
 
 
 def _as_queries(vectors: DataFrame, count: int) -> DataFrame:
