@@ -190,3 +190,9 @@ def test_orders_are_compared_without_shuffling_their_rows(frame, nameless, stale
     steps = found._jdf.queryExecution().executedPlan().toString().splitlines()
     assert not any("Exchange" in step and "other" in step for step in steps)
     assert_rows(found, [("twice",), ("null",), ("cut",), ("gone",), ("new",), *stale])
+
+
+def test_facts_are_not_shuffled_to_be_written(warehouse, raw):
+    load_facts(warehouse, warehouse.staging(raw), Run("run1"))
+    for table in (warehouse.item_facts, warehouse.order_facts):
+        assert "Exchange" not in table._writer(table.read())._df._jdf.queryExecution().executedPlan().toString()
