@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
@@ -192,3 +193,11 @@ def test_a_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_tables_and_intermediate_results_are_compressed_with_zstd(spark, table, tmp_path):
+    plain = Table(spark, str(tmp_path / "plain"), SCHEMA)
+    plain.replace(table.read())
+    for rows in (table.read(), plain.read(), materialize(table.read())):
+        footers = [pq.read_metadata(path) for path in rows.inputFiles()]
+        assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
