@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.cafe import at, on
@@ -66,6 +67,28 @@ def test_upsert_of_new_keys_rewrites_nothing(table, frame):
     assert before < data_files(table)
 
 
+@pytest.mark.parametrize(("key", "rewritten"), [("c", []), ("b", ["old"])])
+def test_upsert_writes_its_batch_once(table, frame, monkeypatch, key, rewritten):
+    write, notes = DataFrameWriter.parquet, []
+
+    def note_rows(writer, *where, **options):
+        if "note" in writer._df.columns:
+            notes.extend(row.note for row in writer._df.collect())
+        write(writer, *where, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_rows)
+    table.upsert(frame(SCHEMA, [(key, JANUARY, "new")]), "id")
+    assert sorted(notes) == ["new", *rewritten]
+    assert_rows(table.read(), [*(row for row in STORED if row[0] != key), (key, JANUARY, "new")])
+
+
+def test_a_refused_batch_leaves_nothing_beside_the_table(table, frame):
+    with pytest.raises(ValueError, match="outside the partitions"):
+        table.upsert(frame(SCHEMA, [("a", MARCH, "new")]), "id", within=[202401])
+    assert_rows(table.read(), STORED)
+    assert [path.name for path in Path(table.path).parent.iterdir()] == ["table"]
+
+
 def test_latest_time_passes_over_an_emptied_month(table, frame):
     assert table.latest_time() == FEBRUARY
     table.upsert(frame(SCHEMA, [("b", None, "new")]), "id")
