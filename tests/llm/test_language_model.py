@@ -1,6 +1,7 @@
 """The recurrent language model: its gradients, its probabilities, and the scores of documents."""
 
 import math
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import ODD_ROWS, lowered, prose, words_of
+from tillhouse.llm import recurrent
 from tillhouse.llm.batches import Words, offsets_of
 from tillhouse.llm.language_model import LanguageModel, LanguageModelSettings, score_documents
+from tillhouse.llm.optimizer import Adam
 from tillhouse.llm.recurrent import Network, Shape, Weights
 
 TINY = Shape(word_classes=2, class_words=3, single_classes=3, embedding=3, hidden=4)
@@ -29,6 +32,15 @@ def likelihoods(network, texts):
     return network.log_likelihoods(np.concatenate(texts), offsets_of(np.array([len(text) for text in texts])))
 
 
+def peak_bytes(action):
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_gradients_match_finite_differences(network):
     random, flat = np.random.default_rng(1), network.weights.flat
     window = (*random.integers(0, TINY.end + 1, (2, 6, 5)), random.normal(size=(TINY.hidden, 5)))
@@ -48,12 +60,61 @@ def test_scoring_in_windows_and_lanes_equals_one_unbroken_pass_over_each_text(ne
     assert likelihoods(network, texts) == pytest.approx(alone)
 
 
+def test_the_size_of_a_pool_changes_no_score(network, monkeypatch):
+    random = np.random.default_rng(2)
+    texts = [np.append(random.integers(0, TINY.end, length), TINY.end) for length in [0, 90, 7] * 200]
+    together = likelihoods(network, texts)
+    monkeypatch.setattr(recurrent, "_POOLED_CELLS", 5000)
+    assert likelihoods(network, texts) == pytest.approx(together, rel=1e-12)
+
+
 def test_the_probabilities_of_all_next_symbols_add_up_to_one(network):
     state = np.full((TINY.hidden, 1), 0.3)
     losses = [network.gradient(np.array([[2]]), np.array([[symbol]]), state)[0] for symbol in range(TINY.end + 1)]
     assert np.exp(-np.array(losses)).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("tile_scores", [1, 70, 200])
+@pytest.mark.parametrize("symbols", [range(TINY.end + 1), [0, 1], [4, TINY.end], [TINY.end]])
+def test_the_size_of_a_tile_changes_neither_loss_nor_gradient(network, monkeypatch, tile_scores, symbols):
+    random = np.random.default_rng(3)
+    window = (*random.choice(symbols, (2, 21, 5)), random.normal(size=(TINY.hidden, 5)))
+    whole = network.gradient(*window)
+    monkeypatch.setattr(recurrent, "_TILE_SCORES", tile_scores)
+    for tiled, expected in zip(network.gradient(*window), whole, strict=True):
+        assert tiled == pytest.approx(expected, rel=1e-12)
+
+
+@pytest.mark.parametrize("shift", [-1000, 1000])
+def test_extreme_scores_change_neither_loss_nor_gradient(network, shift):
+    random = np.random.default_rng(3)
+    window = (*random.integers(0, TINY.end + 1, (2, 6, 5)), random.normal(size=(TINY.hidden, 5)))
+    moderate = network.gradient(*window)
+    network.weights.classes[:, -1] += shift
+    network.weights.words[0, :, -1] += shift
+    for extreme, expected in zip(network.gradient(*window), moderate, strict=True):
+        assert extreme == pytest.approx(expected)
+
+
+def test_scoring_never_holds_the_scores_of_a_whole_window():
+    shape, random = TINY.holding(90_000), np.random.default_rng(4)
+    large = Network(shape, Weights(shape).flat)
+    texts = [np.append(random.integers(0, shape.words, 15), shape.end) for _ in range(256)]
+    assert peak_bytes(lambda: likelihoods(large, texts)) < 256 * 16 * shape.word_classes * 4
+
+
+def test_the_optimizer_takes_adams_steps_without_copies_of_all_weights():
+    gradients = np.random.default_rng(5).normal(size=(3, 1_000_003)).astype(np.float32)
+    weights, expected, mean, square = np.zeros((4, gradients.shape[1]), np.float32)
+    optimizer = Adam(weights)
+    assert peak_bytes(lambda: [optimizer.step(gradient, 0.02) for gradient in gradients]) < weights.nbytes / 4
+    for step, gradient in enumerate(gradients, start=1):
+        mean += (1 - 0.9) * (gradient - mean)
+        square += (1 - 0.99) * (gradient * gradient - square)
+        expected -= 0.02 / (1 - 0.9**step) * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+    assert (weights == expected).all()
+
+
 def test_counts_and_base_scores_are_exact(documents):
     held_out = [doc_id is None or doc_id % 5 == 1 for doc_id, _ in ODD_ROWS]
     texts = [[*words_of(lowered(text)), ""] for _, text in ODD_ROWS]

@@ -1,8 +1,21 @@
 """Gradient descent for the small NumPy models of this package."""
 
+import math
+
 import numpy as np
 
+CACHE_LINE_BYTES = 64
+
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.99, 1e-8
+# A step passes over its parameters many times, so it takes them in blocks that stay in the processor's cache.
+_BLOCK_PARAMETERS = 2**15
+
+
+def aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An empty array that starts on a cache line, so that the processor's wide reads and writes straddle none."""
+    size = math.prod(shape) * dtype.itemsize
+    space = np.empty(size + CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray(shape, dtype, space, -space.ctypes.data % CACHE_LINE_BYTES)
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -15,13 +28,23 @@ class Adam:
 
     def __init__(self, parameters: np.ndarray) -> None:
         self._parameters = parameters
-        self._mean, self._square = np.zeros_like(parameters), np.zeros_like(parameters)
+        self._mean, self._square = (aligned(parameters.shape, parameters.dtype) for _ in range(2))
+        self._mean[:] = self._square[:] = 0
+        self._space = aligned((2, _BLOCK_PARAMETERS), parameters.dtype)
         self._steps = 0
 
     def step(self, gradient: np.ndarray, learning_rate: float) -> None:
         """Take one step against `gradient`."""
         self._steps += 1
-        self._mean += (1 - _MEAN_DECAY) * (gradient - self._mean)
-        self._square += (1 - _SQUARE_DECAY) * (gradient * gradient - self._square)
-        spread = np.sqrt(self._square / (1 - _SQUARE_DECAY**self._steps)) + _EPSILON
-        self._parameters -= learning_rate / (1 - _MEAN_DECAY**self._steps) * self._mean / spread
+        mean_share, square_share = 1 - _MEAN_DECAY**self._steps, 1 - _SQUARE_DECAY**self._steps
+        for first in range(0, len(gradient), _BLOCK_PARAMETERS):
+            block = slice(first, first + _BLOCK_PARAMETERS)
+            slope, mean, square = gradient[block], self._mean[block], self._square[block]
+            move, spread = self._space[:, : len(slope)]
+            mean += np.multiply(np.subtract(slope, mean, out=move), 1 - _MEAN_DECAY, out=move)
+            np.subtract(np.multiply(slope, slope, out=spread), square, out=spread)
+            square += np.multiply(spread, 1 - _SQUARE_DECAY, out=spread)
+            np.sqrt(np.divide(square, square_share, out=spread), out=spread)
+            spread += _EPSILON
+            np.multiply(mean, learning_rate / mean_share, out=move)
+            self._parameters[block] -= np.divide(move, spread, out=move)

@@ -5,15 +5,21 @@ Fast Maximum Entropy Training" (2001). Many sequences advance side by side, in l
 """
 
 import math
-from itertools import accumulate, pairwise
+from collections.abc import Iterator
+from itertools import accumulate, pairwise, starmap
 from typing import NamedTuple, Self
 
 import numpy as np
 
-from tillhouse.llm.optimizer import Adam
+from tillhouse.llm.optimizer import CACHE_LINE_BYTES, Adam, aligned
 
 _SCORING_LANES = 256
 _SCORING_CELLS = 4096
+# A softmax is taken over about this many scores at a time, which then stay in the processor's cache.
+_TILE_SCORES = 2**17
+_LINE_VALUES = CACHE_LINE_BYTES // np.float32().itemsize
+# Scoring predicts this many cells together, so that each class's layer is fetched once for many of them.
+_POOLED_CELLS = 2**15
 # Beyond this a gate is fully open, and its exponential could overflow.
 _SATURATED = 40.0
 
@@ -100,7 +106,8 @@ class Network:
     """The network under given weights."""
 
     def __init__(self, shape: Shape, flat: np.ndarray) -> None:
-        self.shape, self.weights = shape, Weights(shape, flat.copy())
+        self.shape, self.weights = shape, Weights(shape, aligned(flat.shape, flat.dtype))
+        self.weights.flat[:] = flat
 
     def train(self, symbols: np.ndarray, lanes: int, window: int, learning_rate: float) -> None:
         """One pass over texts laid end to end. States carry on from window to window, but gradients stop there."""
@@ -113,19 +120,22 @@ class Network:
             optimizer.step(gradient, learning_rate * (1 - first / length))
 
     def log_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural log probability of each whole text. Each has a lane to itself, the longest ones first."""
-        inputs, lengths, totals = np.roll(symbols, 1), np.diff(offsets), np.zeros(len(offsets) - 1)
-        by_length = np.argsort(-lengths, kind="stable")
-        for texts in np.split(by_length, range(_SCORING_LANES, len(by_length), _SCORING_LANES)):
-            state, first = self._blank_state(len(texts)), 0
-            while len(texts := texts[lengths[texts] > first]):
-                steps = np.arange(first, min(first + _SCORING_CELLS // len(texts), lengths[texts[0]]))[:, None]
-                places = np.minimum(offsets[texts] + steps, len(symbols) - 1)
-                states = self._forward(inputs[places], state[:, : len(texts)]).states
-                logs, _ = self._predict(states, symbols[places].ravel())
-                totals[texts] += logs.reshape(places.shape).sum(0, np.float64, where=steps < lengths[texts])
-                state, first = states[-1], first + len(steps)
-        return totals
+        """The natural log probability of each whole text."""
+        logs, pool, pooled = np.empty(len(symbols), self.weights.flat.dtype), [], 0
+
+        def predict_pool() -> None:
+            places, states = map(np.concatenate, zip(*pool, strict=True))
+            logs[places], _ = self._predict(states, symbols[places])
+
+        for places, states in self._states(symbols, offsets):
+            if pooled >= _POOLED_CELLS:
+                predict_pool()
+                pool, pooled = [], 0
+            pool.append((places, states))
+            pooled += len(places)
+        if pool:
+            predict_pool()
+        return np.add.reduceat(logs, offsets[:-1], dtype=np.float64)
 
     def gradient(
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
@@ -133,7 +143,7 @@ class Network:
         """The summed loss of a window of steps by lanes, its gradient, and the state after the window."""
         weights, size = self.weights, self.shape.hidden
         slopes, trace = Weights(self.shape, np.zeros_like(weights.flat)), self._forward(inputs, state)
-        logs, from_output = self._predict(trace.states, targets.ravel(), slopes)
+        logs, from_output = self._predict(trace.states.mT, targets.ravel(), slopes)
         from_output = from_output.reshape(*inputs.shape, size)
 
         carried, by_state = np.zeros_like(state), np.empty_like(trace.gates[0])
@@ -154,24 +164,39 @@ class Network:
             carried = (kept + weights.recurrent.T @ by_state) * trace.carries_on[step]
 
         slopes.input[:] = (trace.gates @ trace.embedded).sum(0)
-        by_embedding, symbols = weights.input[:, :-1].T @ trace.gates, inputs.ravel().astype(np.intp)
-        for column in range(self.shape.embedding):
-            slopes.embeddings[:, column] = np.bincount(symbols, by_embedding[:, column].ravel(), self.shape.end + 1)
+        by_embedding = (weights.input[:, :-1].T @ trace.gates).swapaxes(0, 1)
+        used, places = np.unique(inputs.ravel(), return_inverse=True)
+        slopes.embeddings[used] = np.transpose([np.bincount(places, column.ravel()) for column in by_embedding])
         return -float(logs.sum()), slopes.flat, trace.states[-1]
 
+    def _states(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places in `symbols` with the states that predict them. A text has a lane to itself, the longest first."""
+        inputs, lengths = np.roll(symbols, 1), np.diff(offsets)
+        by_length = np.argsort(-lengths, kind="stable")
+        for texts in np.split(by_length, range(_SCORING_LANES, len(by_length), _SCORING_LANES)):
+            state, first = self._blank_state(len(texts)), 0
+            while len(texts := texts[lengths[texts] > first]):
+                steps = np.arange(first, min(first + _SCORING_CELLS // len(texts), lengths[texts[0]]))[:, None]
+                places, is_inside = np.minimum(offsets[texts] + steps, len(symbols) - 1), steps < lengths[texts]
+                states = self._forward(inputs[places], state[:, : len(texts)]).states
+                yield places[is_inside], states.mT[is_inside]
+                state, first = states[-1], first + len(steps)
+
     def _blank_state(self, lanes: int) -> np.ndarray:
         return np.zeros((self.shape.hidden, lanes), self.weights.flat.dtype)
 
     def _forward(self, inputs: np.ndarray, state: np.ndarray) -> _Trace:
         weights, size = self.weights, self.shape.hidden
         embedded = _with_ones(weights.embeddings.take(inputs, axis=0))
-        gates, carries_on = weights.input @ embedded.mT, (inputs != self.shape.end).astype(state.dtype)
-        before, recalled, states = np.empty((3, len(inputs), *state.shape), state.dtype)
+        gates = np.matmul(weights.input, embedded.mT, out=aligned((len(inputs), 3 * size, state.shape[1]), state.dtype))
+        carries_on = (inputs != self.shape.end).astype(state.dtype)
+        before, recalled, states = aligned((3, len(inputs), *state.shape), state.dtype)
+        ceiling = np.full_like(gates[0, : 2 * size], _SATURATED)
         for step, (switches, proposal) in enumerate(zip(gates[:, : 2 * size], gates[:, 2 * size :], strict=True)):
             state = np.multiply(state, carries_on[step], out=before[step])
-            fed_back = weights.recurrent @ state
+            fed_back = weights.recurrent.dot(state)
             switches += fed_back[: 2 * size]
-            np.exp(np.minimum(switches, _SATURATED, out=switches), out=switches)
+            np.exp(np.minimum(switches, ceiling, out=switches), out=switches)
             switches /= switches + 1
             proposal += np.multiply(switches[size:], fed_back[2 * size :], out=recalled[step])
             np.tanh(proposal, out=proposal)
@@ -185,25 +210,66 @@ class Network:
 
         Given `slopes`, it fills in those of the output layers and also returns the slopes of the states.
         """
-        weights, shape, classes = self.weights, self.shape, self.shape.classes(targets)
-        order = np.argsort(classes, kind="stable")
-        bounds = np.searchsorted(classes[order], np.arange(shape.word_classes + 1)).tolist()
-        named, spans = order[: bounds[-1]], [slice(*pair) for pair in pairwise(bounds)]
-        cells = _with_ones(states.mT).reshape(len(targets), -1)
-        grouped = cells.take(named, axis=0)
-        by_class = weights.classes @ cells.T
-        by_word = np.hstack([layer @ grouped[span].T for layer, span in zip(weights.words, spans, strict=True)])
-        logs = _log_softmax(by_class, classes, leave_slopes=slopes is not None)
-        logs[named] += _log_softmax(by_word, targets[named] % shape.class_words, leave_slopes=slopes is not None)
+        cells, classes = _with_ones(states).reshape(len(targets), -1), self.shape.classes(targets)
+        logs, by_state = self._predict_classes(cells, classes, slopes)
+        order = np.argsort(classes.astype(np.min_scalar_type(classes.max())), kind="stable")
+        bounds = np.searchsorted(classes[order], np.arange(self.shape.word_classes + 1))
+        cuts = _tile_bounds(bounds[-1], self.shape.class_words)
+        if slopes is not None:
+            # A layer's slopes are one product over all cells of its class, so no class is cut.
+            cuts = bounds[np.searchsorted(bounds, cuts)]
+        for first, last in pairwise(np.unique(cuts)):
+            named, edges = order[first:last], (bounds.clip(first, last) - first).tolist()
+            spans = {number: slice(start, end) for number, (start, end) in enumerate(pairwise(edges)) if start < end}
+            within, by_cell = self._predict_words(cells.take(named, axis=0), targets[named], spans, slopes)
+            logs[named] += within
+            if slopes is not None:
+                by_state[named] = by_state.take(named, axis=0) + by_cell
+        return logs, by_state
+
+    def _predict_classes(
+        self, cells: np.ndarray, classes: np.ndarray, slopes: Weights | None
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """The part of `_predict` that chooses a class."""
+        layer, logs, by_state = self.weights.classes, np.empty(len(cells), cells.dtype), None
+        if slopes is not None:
+            # Rows that lie a power of two apart evict each other from the cache, so these get a gap between them.
+            by_class = aligned((len(layer), len(cells) + _LINE_VALUES), cells.dtype)[:, : len(cells)]
+            by_state = np.empty((len(cells), self.shape.hidden), cells.dtype)
+        for tile in starmap(slice, pairwise(_tile_bounds(len(cells), len(layer)))):
+            scores = np.matmul(layer, cells[tile].T, out=aligned((len(layer), tile.stop - tile.start), cells.dtype))
+            logs[tile] = _log_softmax(scores, classes[tile], leave_slopes=slopes is not None)
+            if slopes is not None:
+                np.matmul(scores.T, layer[:, :-1], out=by_state[tile])
+                by_class[:, tile] = scores
+        if slopes is not None:
+            slopes.classes[:] = by_class @ cells
+        return logs, by_state
+
+    def _predict_words(
+        self, cells: np.ndarray, targets: np.ndarray, spans: dict[int, slice], slopes: Weights | None
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """The part of `_predict` that chooses within a class. `spans` tell which cells belong to each class."""
+        layers, scores = self.weights.words, np.empty((self.shape.class_words, len(cells)), cells.dtype)
+        for number, span in spans.items():
+            np.matmul(layers[number], np.ascontiguousarray(cells[span].T), out=scores[:, span])
+        logs = _log_softmax(scores, targets % self.shape.class_words, leave_slopes=slopes is not None)
         if slopes is None:
             return logs, None
+        by_cell = np.empty((len(cells), self.shape.hidden), cells.dtype)
+        for number, span in spans.items():
+            by_word = scores[:, span]
+            # An outer product is several times slower as a product of matrices.
+            product = np.multiply if by_word.shape[1] == 1 else np.matmul
+            product(by_word, cells[span], out=slopes.words[number])
+            np.matmul(by_word.T, layers[number, :, :-1], out=by_cell[span])
+        return logs, by_cell
 
-        slopes.classes[:], by_state, within = by_class @ cells, by_class.T @ weights.classes[:, :-1], []
-        for layer, slope, span in zip(weights.words, slopes.words, spans, strict=True):
-            np.matmul(by_word[:, span], grouped[span], out=slope)
-            within.append(by_word[:, span].T @ layer[:, :-1])
-        by_state[named] = by_state.take(named, axis=0) + np.concatenate(within)
-        return logs, by_state
+
+def _tile_bounds(cells: int, choices: int) -> list[int]:
+    """Where to cut cells with so many scores each into tiles of about equal size, whose rows fill cache lines."""
+    tiles = max(1, min(math.ceil(cells * choices / _TILE_SCORES), cells // _LINE_VALUES))
+    return [*(cells // _LINE_VALUES * tile // tiles * _LINE_VALUES for tile in range(tiles)), cells]
 
 
 def _with_ones(values: np.ndarray) -> np.ndarray:
@@ -215,11 +281,11 @@ def _with_ones(values: np.ndarray) -> np.ndarray:
 
 def _log_softmax(scores: np.ndarray, targets: np.ndarray, leave_slopes: bool) -> np.ndarray:
     """The log probability of each column's target. `scores` is overwritten, if asked with the slopes of the loss."""
-    columns = np.arange(len(targets))
+    flat, places = scores.reshape(-1), targets.astype(np.intp) * len(targets) + np.arange(len(targets))
     scores -= scores.max(0)
-    chosen = scores[targets, columns]
+    chosen = flat[places]
     totals = np.exp(scores, out=scores).sum(0)
     if leave_slopes:
         scores /= totals
-        scores[targets, columns] -= 1
+        flat[places] -= 1
     return chosen - np.log(totals)
