@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 
 from tests.cafe import at, on
 from tests.compare import assert_rows, rows_of
@@ -13,6 +14,7 @@ from tillhouse.plans.layers import check_marts
 from tillhouse.plans.quarantine import build_clean_facts
 from tillhouse.plans.runs import Run
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.queries.facts import facts_full_refresh
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.landing import RawTables
 from tillhouse.sources.schemas import INPUTS
@@ -196,3 +198,17 @@ def test_facts_are_not_shuffled_to_be_written(warehouse, raw):
     load_facts(warehouse, warehouse.staging(raw), Run("run1"))
     for table in (warehouse.item_facts, warehouse.order_facts):
         assert "Exchange" not in table._writer(table.read())._df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("query", [facts_full_refresh])
+def test_loads_make_no_scratch_copy_of_their_facts(spark, messy_dir, monkeypatch, query):
+    write, folders = DataFrameWriter.parquet, set()
+
+    def note_folder(writer, path, **options):
+        if {"order_id", "job_id"} <= set(writer._df.columns):
+            folders.add("marts" if "/marts/" in path else path)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_folder)
+    query(spark, messy_dir)
+    assert folders == {"marts"}
