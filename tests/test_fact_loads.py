@@ -15,6 +15,7 @@ from tillhouse.plans.quarantine import build_clean_facts
 from tillhouse.plans.runs import Run
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.facts import facts_full_refresh
+from tillhouse.queries.run_log import log_stored_row_counts
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.landing import RawTables
 from tillhouse.sources.schemas import INPUTS
@@ -200,7 +201,7 @@ def test_facts_are_not_shuffled_to_be_written(warehouse, raw):
         assert "Exchange" not in table._writer(table.read())._df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("query", [facts_full_refresh])
+@pytest.mark.parametrize("query", [facts_full_refresh, log_stored_row_counts])
 def test_loads_make_no_scratch_copy_of_their_facts(spark, messy_dir, monkeypatch, query):
     write, folders = DataFrameWriter.parquet, set()
 
