@@ -115,6 +115,19 @@ def test_the_optimizer_takes_adams_steps_without_copies_of_all_weights():
     assert (weights == expected).all()
 
 
+def test_texts_are_read_once_to_count_and_once_to_train_and_score(spark, documents):
+    docs = documents([(number, prose(number, 40, 50)) for number in range(50)]).select("doc_id", "text")
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    assert score_documents(docs.mapInArrow(counted, docs.schema), F.expr(HELD_OUT), SETTINGS).count() == 50
+    assert reads.value == 2 * 50
+
+
 def test_counts_and_base_scores_are_exact(documents):
     held_out = [doc_id is None or doc_id % 5 == 1 for doc_id, _ in ODD_ROWS]
     texts = [[*words_of(lowered(text)), ""] for _, text in ODD_ROWS]
