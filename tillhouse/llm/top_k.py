@@ -87,7 +87,8 @@ class KdTree:
             lows.append(inside.min(axis=0))
             highs.append(inside.max(axis=0))
             if node < self._first_leaf:
-                order = np.argpartition(inside[:, np.argmax(highs[node] - lows[node])], middle)
+                # Equal values are split by id, so that the smallest ids of tied points share few leaves.
+                order = np.lexsort((ids[members[node]], inside[:, np.argmax(highs[node] - lows[node])]))
                 members += np.split(members[node][order], [middle])
         self._corners = np.hstack([lows, highs])
         self._first_ids = np.array([ids[rows].min() for rows in members])
