@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import ODD_ROWS, lowered, prose, words_of
-from tillhouse.llm import recurrent
+from tillhouse.llm import language_model, recurrent
 from tillhouse.llm.batches import Words, offsets_of
 from tillhouse.llm.language_model import LanguageModel, LanguageModelSettings, score_documents
 from tillhouse.llm.optimizer import Adam
@@ -115,6 +115,48 @@ def test_the_optimizer_takes_adams_steps_without_copies_of_all_weights():
     assert (weights == expected).all()
 
 
+@pytest.mark.parametrize("lanes", [1, 7])
+def test_training_takes_adams_steps_against_the_whole_gradient_bit_for_bit(monkeypatch, lanes):
+    monkeypatch.setattr(recurrent, "_TILE_SCORES", 200)
+    monkeypatch.setattr(recurrent, "_GROUP_WEIGHTS", 250)
+    monkeypatch.setattr("tillhouse.llm.optimizer._BLOCK_PARAMETERS", 100)
+    shape, random = TINY.holding(200), np.random.default_rng(6)
+    expected = random.normal(0, 0.5, len(Weights(shape).flat)).astype(np.float32)
+    symbols, trained = random.integers(0, shape.end + 1, lanes * 50), Network(shape, expected)
+    symbols[::9] = shape.end
+    trained.train(symbols, lanes, 8, 0.02)
+
+    inputs, targets = (part.reshape(lanes, 50).T for part in (np.roll(symbols, 1), symbols))
+    state, optimizer = np.zeros((shape.hidden, lanes), np.float32), Adam(expected)
+    for first in range(0, 50, 8):
+        window = inputs[first : first + 8], targets[first : first + 8], state
+        _, gradient, state = Network(shape, expected).gradient(*window)
+        optimizer.step(gradient, 0.02 * (1 - first / 50))
+    assert (trained.weights.flat == expected).all()
+
+
+def test_training_never_holds_a_whole_gradient():
+    shape = Shape().holding(90_000)
+    large, symbols = Network(shape, Weights(shape).flat), np.random.default_rng(7).integers(0, shape.words, 200)
+    assert peak_bytes(lambda: large.train(symbols, 4, 16, 0.02)) < 3 * large.weights.flat.nbytes
+
+
+@pytest.mark.parametrize(("held_bytes", "rows_per_word"), [(2**20, 1), (1, 6)])
+def test_a_task_adds_up_the_word_counts_that_it_can_hold(monkeypatch, held_bytes, rows_per_word):
+    monkeypatch.setattr(language_model, "_COUNTING_BYTES", 8)
+    monkeypatch.setattr(language_model, "_HELD_COUNT_BYTES", held_bytes)
+    batch = pa.record_batch({"held_out": [False, True] * 6, "text": ["a B a", "b c"] * 6})
+    counts = pa.Table.from_batches(language_model._word_counts(iter([batch]))).to_pandas().groupby("word")
+    assert set(counts.size()) == {rows_per_word}
+    assert list(counts.sum().itertuples()) == [("", 6, 0), ("a", 12, 12), ("b", 6, 12), ("c", 0, 6)]
+
+
+def test_the_common_words_are_the_most_used_even_if_never_trained_on(documents):
+    docs = documents([(0, "d d d c c b b a"), (1, "z z z z a")])
+    model = LanguageModel.fit(docs, F.expr(HELD_OUT), replace(SETTINGS, common_words=3, phases=1))
+    assert model.lexicon.common.to_pylist() == ["z", "d", "a"]
+
+
 def test_texts_are_read_once_to_count_and_once_to_train_and_score(spark, documents):
     docs = documents([(number, prose(number, 40, 50)) for number in range(50)]).select("doc_id", "text")
     reads = spark.sparkContext.accumulator(0)

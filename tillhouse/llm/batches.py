@@ -85,9 +85,13 @@ class Words:
         """The text that each word is in."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    def spelled(self) -> pa.Array:
+        """Each word as a string."""
+        return from_bytes(self.data[~self._outside], offsets_of(self.ends - self.starts))
+
     def coded(self) -> tuple[np.ndarray, pa.Array]:
         """Each word as its index among the distinct words, and those distinct words."""
-        coded = from_bytes(self.data[~self._outside], offsets_of(self.ends - self.starts)).dictionary_encode()
+        coded = self.spelled().dictionary_encode()
         return coded.indices.to_numpy(), coded.dictionary
 
     def runs(self, first: np.ndarray, lengths: np.ndarray | int) -> Iterator[bytes]:

@@ -1,6 +1,7 @@
 """Gradient descent for the small NumPy models of this package."""
 
 import math
+from itertools import pairwise
 
 import numpy as np
 
@@ -23,28 +24,99 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-class Adam:
-    """Moves a flat vector of parameters in place. See Kingma and Ba, "Adam" (2015)."""
+class _Moments:
+    """Adam's two running moments for a flat vector of parameters. See Kingma and Ba, "Adam" (2015)."""
 
-    def __init__(self, parameters: np.ndarray) -> None:
+    def __init__(self, parameters: np.ndarray, block_size: int) -> None:
         self._parameters = parameters
         self._mean, self._square = (aligned(parameters.shape, parameters.dtype) for _ in range(2))
         self._mean[:] = self._square[:] = 0
-        self._space = aligned((2, _BLOCK_PARAMETERS), parameters.dtype)
+        self._space = aligned((2, block_size), parameters.dtype)
+        # NumPy would convert a plain number anew in each of a step's many calls.
+        self._mean_rate, self._square_rate, self._epsilon, self._pace, self._square_share = (
+            np.array(number, parameters.dtype) for number in (1 - _MEAN_DECAY, 1 - _SQUARE_DECAY, _EPSILON, 0, 0)
+        )
         self._steps = 0
 
+    def begin_step(self, learning_rate: float) -> None:
+        """Count one more step, and set its size."""
+        self._steps += 1
+        self._pace[()] = learning_rate / (1 - _MEAN_DECAY**self._steps)
+        self._square_share[()] = 1 - _SQUARE_DECAY**self._steps
+
+    def _follow(self, mean: np.ndarray, square: np.ndarray, slope: np.ndarray, space: np.ndarray) -> None:
+        """Draw the moments towards `slope`. `space` is overwritten."""
+        mean += np.multiply(np.subtract(slope, mean, out=space), self._mean_rate, out=space)
+        np.subtract(np.square(slope, out=space), square, out=space)
+        square += np.multiply(space, self._square_rate, out=space)
+
+    def _descend(self, block: slice) -> None:
+        parameters = self._parameters[block]
+        move, spread = self._space[0, : len(parameters)], self._space[1, : len(parameters)]
+        np.sqrt(np.divide(self._square[block], self._square_share, out=spread), out=spread)
+        spread += self._epsilon
+        np.multiply(self._mean[block], self._pace, out=move)
+        parameters -= np.divide(move, spread, out=move)
+
+
+class Adam(_Moments):
+    """Moves a flat vector of parameters in place."""
+
+    def __init__(self, parameters: np.ndarray) -> None:
+        super().__init__(parameters, _BLOCK_PARAMETERS)
+
     def step(self, gradient: np.ndarray, learning_rate: float) -> None:
         """Take one step against `gradient`."""
-        self._steps += 1
-        mean_share, square_share = 1 - _MEAN_DECAY**self._steps, 1 - _SQUARE_DECAY**self._steps
-        for first in range(0, len(gradient), _BLOCK_PARAMETERS):
-            block = slice(first, first + _BLOCK_PARAMETERS)
-            slope, mean, square = gradient[block], self._mean[block], self._square[block]
-            move, spread = self._space[:, : len(slope)]
-            mean += np.multiply(np.subtract(slope, mean, out=move), 1 - _MEAN_DECAY, out=move)
-            np.subtract(np.multiply(slope, slope, out=spread), square, out=spread)
-            square += np.multiply(spread, 1 - _SQUARE_DECAY, out=spread)
-            np.sqrt(np.divide(square, square_share, out=spread), out=spread)
-            spread += _EPSILON
-            np.multiply(mean, learning_rate / mean_share, out=move)
-            self._parameters[block] -= np.divide(move, spread, out=move)
+        self.begin_step(learning_rate)
+        self.move(0, gradient)
+
+    def move(self, first: int, slopes: np.ndarray) -> None:
+        """Take a part of the step begun: move the parameters from `first` on against their `slopes`."""
+        slopes = slopes.reshape(-1)
+        for start in range(0, len(slopes), _BLOCK_PARAMETERS):
+            slope = slopes[start : start + _BLOCK_PARAMETERS]
+            block = slice(first + start, first + start + len(slope))
+            self._follow(self._mean[block], self._square[block], slope, self._space[0, : len(slope)])
+            self._descend(block)
+
+
+class RowAdam(_Moments):
+    """The same steps as `Adam`, for a table in which few rows have slopes at a time.
+
+    A row stands still until its first slope. Rows are therefore moved in a copy that lists them in the order of
+    their first slopes, where a step passes only over those reached so far. `refresh` brings them back.
+    """
+
+    def __init__(self, table: np.ndarray) -> None:
+        self._block_rows = math.ceil(_BLOCK_PARAMETERS / table.shape[1])
+        self._table, self._moved = table, aligned(table.shape, table.dtype)
+        self._slots, self._reached = np.full(len(table), -1), 0
+        super().__init__(self._moved.reshape(-1), self._block_rows * table.shape[1])
+
+    def refresh(self, rows: np.ndarray) -> None:
+        """Bring these rows of the table up to date."""
+        rows = rows[self._slots[rows] >= 0]
+        self._table[rows] = self._moved.take(self._slots[rows], axis=0)
+
+    def step_rows(self, rows: np.ndarray, slopes: np.ndarray, learning_rate: float) -> None:
+        """Take one step against a gradient that is zero but for the `slopes` of these distinct `rows`."""
+        self.begin_step(learning_rate)
+        self._reach(rows[self._slots[rows] < 0])
+        order, width = np.argsort(self._slots[rows]), self._table.shape[1]
+        slots, slopes = self._slots[rows[order]], slopes.take(order, axis=0)
+        means, squares = self._mean.reshape(-1, width), self._square.reshape(-1, width)
+        mean, square = means.take(slots, axis=0), squares.take(slots, axis=0)
+        self._follow(mean, square, slopes, np.empty_like(slopes))
+
+        cuts = [*range(0, self._reached, self._block_rows), self._reached]
+        for (first, last), (start, end) in zip(pairwise(cuts), pairwise(slots.searchsorted(cuts)), strict=True):
+            block, space = slice(first * width, last * width), self._space[0, : (last - first) * width]
+            for moment, rate in ((self._mean[block], self._mean_rate), (self._square[block], self._square_rate)):
+                moment -= np.multiply(moment, rate, out=space)
+            means[slots[start:end]], squares[slots[start:end]] = mean[start:end], square[start:end]
+            self._descend(block)
+
+    def _reach(self, rows: np.ndarray) -> None:
+        first, self._reached = self._reached, self._reached + len(rows)
+        self._slots[rows] = np.arange(first, self._reached)
+        self._moved[first : self._reached] = self._table[rows]

@@ -5,13 +5,14 @@ Fast Maximum Entropy Training" (2001). Many sequences advance side by side, in l
 """
 
 import math
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
 from itertools import accumulate, pairwise, starmap
 from typing import NamedTuple, Self
 
 import numpy as np
 
-from tillhouse.llm.optimizer import CACHE_LINE_BYTES, Adam, aligned
+from tillhouse.llm.optimizer import CACHE_LINE_BYTES, Adam, RowAdam, aligned
 
 _SCORING_LANES = 256
 _SCORING_CELLS = 4096
@@ -22,6 +23,11 @@ _LINE_VALUES = CACHE_LINE_BYTES // np.float32().itemsize
 _POOLED_CELLS = 2**15
 # Beyond this a gate is fully open, and its exponential could overflow.
 _SATURATED = 40.0
+# The slopes of about this many weights are handed on together, while those weights are still in the cache.
+_GROUP_WEIGHTS = 2**15
+
+# Takes a place in `Weights.layers` and the slopes from there on. It is free to change those weights at once.
+_Learn = Callable[[int, np.ndarray], None]
 
 
 class Shape(NamedTuple):
@@ -61,7 +67,7 @@ class Shape(NamedTuple):
 class Weights:
     """Named views of one flat vector, which is what gets optimised, sent and averaged.
 
-    The last column of the input and output layers holds their biases.
+    The last column of the input and output layers holds their biases. `layers` is all but the embeddings.
     """
 
     def __init__(self, shape: Shape, flat: np.ndarray | None = None) -> None:
@@ -77,14 +83,17 @@ class Weights:
         self.flat = np.zeros(ends[-1], np.float32) if flat is None else flat
         views = [part.reshape(size) for part, size in zip(np.split(self.flat, ends[:-1]), sizes, strict=True)]
         self.embeddings, self.input, self.recurrent, self.classes, self.words = views
+        self.layers, starts = self.flat[ends[0] :], [end - ends[0] for end in ends[:-1]]
+        self.input_start, self.recurrent_start, self.classes_start, self.words_start = starts
 
 
 class _Trace(NamedTuple):
     """What a window's forward pass leaves for the backward pass. The last four are steps by units by lanes."""
 
     embedded: np.ndarray
+    starts_text: list[bool]
     carries_on: np.ndarray
-    before: np.ndarray
+    before: list[np.ndarray]
     gates: np.ndarray
     recalled: np.ndarray
     states: np.ndarray
@@ -103,35 +112,45 @@ def initial_weights(shape: Shape, masses: np.ndarray, seed: int) -> np.ndarray:
 
 
 class Network:
-    """The network under given weights."""
+    """The network under given weights. It reuses its working arrays, so it serves one thread at a time."""
 
     def __init__(self, shape: Shape, flat: np.ndarray) -> None:
         self.shape, self.weights = shape, Weights(shape, aligned(flat.shape, flat.dtype))
         self.weights.flat[:] = flat
+        classes = shape.classes(np.arange(shape.end + 1))
+        self._classes = classes.astype(np.min_scalar_type(classes[-1]))
+        self._word_layers, self._unbiased_word_layers = list(self.weights.words), list(self.weights.words[..., :-1])
+        self._spaces: dict[str, np.ndarray] = {}
 
     def train(self, symbols: np.ndarray, lanes: int, window: int, learning_rate: float) -> None:
         """One pass over texts laid end to end. States carry on from window to window, but gradients stop there."""
-        length = -(-len(symbols) // lanes)
-        inputs, starts = np.roll(symbols, 1), np.arange(lanes) * length
-        state, optimizer = self._blank_state(lanes), Adam(self.weights.flat)
+        length, state = -(-len(symbols) // lanes), self._blank_state(lanes)
+        inputs, targets = (np.resize(part, (lanes, length)).T.copy() for part in (np.roll(symbols, 1), symbols))
+        layers, embeddings = Adam(self.weights.layers), RowAdam(self.weights.embeddings)
         for first in range(0, length, window):
-            places = (starts + np.arange(first, min(first + window, length))[:, None]) % len(symbols)
-            _, gradient, state = self.gradient(inputs[places], symbols[places], state)
-            optimizer.step(gradient, learning_rate * (1 - first / length))
+            steps, rate = slice(first, first + window), learning_rate * (1 - first / length)
+            used, places = _distinct(inputs[steps], self.shape.end + 1)
+            embeddings.refresh(used)
+            layers.begin_step(rate)
+            _, by_input, state = self._learn(inputs[steps], targets[steps], state, layers.move)
+            embeddings.step_rows(used, _summed(by_input, places), rate)
+        embeddings.refresh(np.arange(self.shape.end + 1))
 
     def log_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log probability of each whole text."""
         logs, pool, pooled = np.empty(len(symbols), self.weights.flat.dtype), [], 0
+        cells = self._with_ones("cells", min(len(symbols), _POOLED_CELLS + _SCORING_CELLS), self.shape.hidden)
 
         def predict_pool() -> None:
-            places, states = map(np.concatenate, zip(*pool, strict=True))
-            logs[places], _ = self._predict(states, symbols[places])
+            places = np.concatenate(pool)
+            logs[places], _ = self._predict(cells[:pooled], symbols[places])
 
         for places, states in self._states(symbols, offsets):
             if pooled >= _POOLED_CELLS:
                 predict_pool()
                 pool, pooled = [], 0
-            pool.append((places, states))
+            pool.append(places)
+            cells[pooled : pooled + len(places), :-1] = states
             pooled += len(places)
         if pool:
             predict_pool()
@@ -141,33 +160,53 @@ class Network:
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[float, np.ndarray, np.ndarray]:
         """The summed loss of a window of steps by lanes, its gradient, and the state after the window."""
-        weights, size = self.weights, self.shape.hidden
-        slopes, trace = Weights(self.shape, np.zeros_like(weights.flat)), self._forward(inputs, state)
-        logs, from_output = self._predict(trace.states.mT, targets.ravel(), slopes)
-        from_output = from_output.reshape(*inputs.shape, size)
+        slopes = Weights(self.shape, np.zeros_like(self.weights.flat))
+
+        def note(first: int, part: np.ndarray) -> None:
+            slopes.layers[first : first + part.size] = part.ravel()
+
+        loss, by_input, state = self._learn(inputs, targets, state, note)
+        used, places = _distinct(inputs, self.shape.end + 1)
+        slopes.embeddings[used] = _summed(by_input, places)
+        return loss, slopes.flat, state
 
-        carried, by_state = np.zeros_like(state), np.empty_like(trace.gates[0])
+    def _learn(
+        self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray, learn: _Learn
+    ) -> tuple[float, np.ndarray, np.ndarray]:
+        """Give `learn` the slopes of every layer. Returns the loss, the embedded inputs' slopes and the last state."""
+        weights, size, trace = self.weights, self.shape.hidden, self._forward(inputs, state)
+        cells = self._with_ones("cells", *inputs.shape, size)
+        cells[..., :-1] = trace.states.mT
+        logs, from_output = self._predict(cells.reshape(inputs.size, -1), targets.ravel(), learn)
+        from_output = from_output.reshape(*inputs.shape, size).mT
+
+        carried, kept, renewed, spare = self._space("carried", 4, *state.shape)
+        carried[:] = 0
+        by_recurrent, by_state = np.zeros_like(weights.recurrent), self._space("fed_back", *trace.gates[0].shape)
         by_keep, by_reset, by_recalled = by_state.reshape(3, size, -1)
+        keeps, resets, proposals = _thirds(trace.gates)
         for step in reversed(range(len(inputs))):
             # A step's gates are overwritten with their slopes once they have been used.
-            gate, before = trace.gates[step], trace.before[step]
-            keep, reset, proposal = gate.reshape(3, size, -1)
-            carried += from_output[step].T
-            kept = carried * keep
-            renewed = carried - kept
-            np.multiply(renewed * keep, before - proposal, out=by_keep)
-            by_proposal = np.multiply(renewed, 1 - proposal * proposal, out=proposal)
-            np.multiply(by_proposal, reset, out=by_recalled)
-            np.multiply(by_proposal - by_recalled, trace.recalled[step], out=by_reset)
-            gate[: 2 * size] = by_state[: 2 * size]
-            slopes.recurrent += by_state @ before.T
-            carried = (kept + weights.recurrent.T @ by_state) * trace.carries_on[step]
-
-        slopes.input[:] = (trace.gates @ trace.embedded).sum(0)
-        by_embedding = (weights.input[:, :-1].T @ trace.gates).swapaxes(0, 1)
-        used, places = np.unique(inputs.ravel(), return_inverse=True)
-        slopes.embeddings[used] = np.transpose([np.bincount(places, column.ravel()) for column in by_embedding])
-        return -float(logs.sum()), slopes.flat, trace.states[-1]
+            keep, proposal, before = keeps[step], proposals[step], trace.before[step]
+            carried += from_output[step]
+            np.subtract(carried, np.multiply(carried, keep, out=kept), out=renewed)
+            np.multiply(renewed, keep, out=by_keep)
+            by_keep *= np.subtract(before, proposal, out=spare)
+            np.subtract(1, np.multiply(proposal, proposal, out=spare), out=spare)
+            by_proposal = np.multiply(renewed, spare, out=proposal)
+            np.multiply(by_proposal, resets[step], out=by_recalled)
+            np.multiply(np.subtract(by_proposal, by_recalled, out=spare), trace.recalled[step], out=by_reset)
+            trace.gates[step, : 2 * size] = by_state[: 2 * size]
+            by_recurrent += by_state @ before.T
+            np.matmul(weights.recurrent.T, by_state, out=carried)
+            carried += kept
+            if trace.starts_text[step]:
+                carried *= trace.carries_on[step]
+
+        by_input = weights.input[:, :-1].T @ trace.gates
+        learn(weights.input_start, (trace.gates @ trace.embedded).sum(0))
+        learn(weights.recurrent_start, by_recurrent)
+        return -float(logs.sum()), by_input, trace.states[-1].copy()
 
     def _states(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Places in `symbols` with the states that predict them. A text has a lane to itself, the longest first."""
@@ -180,89 +219,115 @@ class Network:
                 places, is_inside = np.minimum(offsets[texts] + steps, len(symbols) - 1), steps < lengths[texts]
                 states = self._forward(inputs[places], state[:, : len(texts)]).states
                 yield places[is_inside], states.mT[is_inside]
-                state, first = states[-1], first + len(steps)
+                state, first = states[-1].copy(), first + len(steps)
 
     def _blank_state(self, lanes: int) -> np.ndarray:
         return np.zeros((self.shape.hidden, lanes), self.weights.flat.dtype)
 
+    def _space(self, name: str, *shape: int) -> np.ndarray:
+        """A working array, in the memory of the last one of that name, which is likely to be in the cache."""
+        size = math.prod(shape)
+        if name not in self._spaces or len(self._spaces[name]) < size:
+            self._spaces[name] = aligned((size,), self.weights.flat.dtype)
+        return self._spaces[name][:size].reshape(shape)
+
+    def _with_ones(self, name: str, *shape: int) -> np.ndarray:
+        """A `_space` with a 1 added along the last axis, which meets a layer's biases."""
+        widened = self._space(name, *shape[:-1], shape[-1] + 1)
+        widened[..., -1] = 1
+        return widened
+
     def _forward(self, inputs: np.ndarray, state: np.ndarray) -> _Trace:
-        weights, size = self.weights, self.shape.hidden
-        embedded = _with_ones(weights.embeddings.take(inputs, axis=0))
-        gates = np.matmul(weights.input, embedded.mT, out=aligned((len(inputs), 3 * size, state.shape[1]), state.dtype))
-        carries_on = (inputs != self.shape.end).astype(state.dtype)
-        before, recalled, states = aligned((3, len(inputs), *state.shape), state.dtype)
-        ceiling = np.full_like(gates[0, : 2 * size], _SATURATED)
-        for step, (switches, proposal) in enumerate(zip(gates[:, : 2 * size], gates[:, 2 * size :], strict=True)):
-            state = np.multiply(state, carries_on[step], out=before[step])
-            fed_back = weights.recurrent.dot(state)
-            switches += fed_back[: 2 * size]
+        weights, size, (steps, lanes) = self.weights, self.shape.hidden, inputs.shape
+        embedded = self._with_ones("embedded", steps, lanes, self.shape.embedding)
+        embedded[..., :-1] = weights.embeddings.take(inputs, axis=0)
+        gates = np.matmul(weights.input, embedded.mT, out=self._space("gates", steps, 3 * size, lanes))
+        is_end = inputs == self.shape.end
+        carries_on, starts_text = (~is_end).astype(gates.dtype), is_end.any(1).tolist()
+        before, (recalled, states) = [], self._space("states", 2, steps, size, lanes)
+        fed_back, (ceiling, ones) = self._space("fed_back", 3 * size, lanes), self._space("limits", 2, 2 * size, lanes)
+        ceiling[:], ones[:] = _SATURATED, 1
+        to_switches, to_proposal = fed_back[: 2 * size], fed_back[2 * size :]
+        state = np.ascontiguousarray(state, gates.dtype)
+        each_step = zip(gates[:, : 2 * size], *_thirds(gates), strict=True)
+        for step, (switches, keep, reset, proposal) in enumerate(each_step):
+            if starts_text[step]:
+                state = state * carries_on[step]
+            before.append(state)
+            weights.recurrent.dot(state, out=fed_back)
+            switches += to_switches
             np.exp(np.minimum(switches, ceiling, out=switches), out=switches)
-            switches /= switches + 1
-            proposal += np.multiply(switches[size:], fed_back[2 * size :], out=recalled[step])
+            switches /= np.add(switches, ones, out=to_switches)
+            proposal += np.multiply(reset, to_proposal, out=recalled[step])
             np.tanh(proposal, out=proposal)
-            state = np.add(proposal, switches[:size] * (state - proposal), out=states[step])
-        return _Trace(embedded, carries_on, before, gates, recalled, states)
+            state = np.subtract(state, proposal, out=states[step])
+            state *= keep
+            state += proposal
+        return _Trace(embedded, starts_text, carries_on, before, gates, recalled, states)
 
     def _predict(
-        self, states: np.ndarray, targets: np.ndarray, slopes: Weights | None = None
+        self, cells: np.ndarray, targets: np.ndarray, learn: _Learn | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """The log probability of each target: of its class, plus of itself within the class.
 
-        Given `slopes`, it fills in those of the output layers and also returns the slopes of the states.
+        A cell is a state and a 1. Given `learn`, it hands on the output layers' slopes and also returns the states'.
         """
-        cells, classes = _with_ones(states).reshape(len(targets), -1), self.shape.classes(targets)
-        logs, by_state = self._predict_classes(cells, classes, slopes)
-        order = np.argsort(classes.astype(np.min_scalar_type(classes.max())), kind="stable")
-        bounds = np.searchsorted(classes[order], np.arange(self.shape.word_classes + 1))
-        cuts = _tile_bounds(bounds[-1], self.shape.class_words)
-        if slopes is not None:
-            # A layer's slopes are one product over all cells of its class, so no class is cut.
-            cuts = bounds[np.searchsorted(bounds, cuts)]
-        for first, last in pairwise(np.unique(cuts)):
-            named, edges = order[first:last], (bounds.clip(first, last) - first).tolist()
-            spans = {number: slice(start, end) for number, (start, end) in enumerate(pairwise(edges)) if start < end}
-            within, by_cell = self._predict_words(cells.take(named, axis=0), targets[named], spans, slopes)
+        classes = self._classes.take(targets)
+        logs, by_state = self._predict_classes(cells, classes, learn)
+        order = np.argsort(classes, kind="stable")
+        bounds = np.searchsorted(classes[order], np.arange(self.shape.word_classes + 1)).tolist()
+        # A layer's slopes are one product over all cells of its class, so in training no class is cut.
+        for first_class, edges in _word_tiles(bounds, self.shape.class_words, whole_classes=learn is not None):
+            named = order[edges[0] : edges[-1]]
+            spans = [slice(start - edges[0], end - edges[0]) for start, end in pairwise(edges)]
+            within, by_cell = self._predict_words(cells.take(named, axis=0), targets[named], first_class, spans, learn)
             logs[named] += within
-            if slopes is not None:
-                by_state[named] = by_state.take(named, axis=0) + by_cell
+            if learn is not None:
+                by_cell += by_state.take(named, axis=0)
+                by_state[named] = by_cell
         return logs, by_state
 
     def _predict_classes(
-        self, cells: np.ndarray, classes: np.ndarray, slopes: Weights | None
+        self, cells: np.ndarray, classes: np.ndarray, learn: _Learn | None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """The part of `_predict` that chooses a class."""
         layer, logs, by_state = self.weights.classes, np.empty(len(cells), cells.dtype), None
-        if slopes is not None:
+        if learn is not None:
             # Rows that lie a power of two apart evict each other from the cache, so these get a gap between them.
-            by_class = aligned((len(layer), len(cells) + _LINE_VALUES), cells.dtype)[:, : len(cells)]
-            by_state = np.empty((len(cells), self.shape.hidden), cells.dtype)
+            by_class = self._space("by_class", len(layer), len(cells) + _LINE_VALUES)[:, : len(cells)]
+            by_state = self._space("by_state", len(cells), self.shape.hidden)
         for tile in starmap(slice, pairwise(_tile_bounds(len(cells), len(layer)))):
-            scores = np.matmul(layer, cells[tile].T, out=aligned((len(layer), tile.stop - tile.start), cells.dtype))
-            logs[tile] = _log_softmax(scores, classes[tile], leave_slopes=slopes is not None)
-            if slopes is not None:
+            scores = np.matmul(layer, cells[tile].T, out=self._space("scores", len(layer), tile.stop - tile.start))
+            logs[tile] = _log_softmax(scores, classes[tile], leave_slopes=learn is not None)
+            if learn is not None:
                 np.matmul(scores.T, layer[:, :-1], out=by_state[tile])
                 by_class[:, tile] = scores
-        if slopes is not None:
-            slopes.classes[:] = by_class @ cells
+        if learn is not None:
+            learn(self.weights.classes_start, by_class @ cells)
         return logs, by_state
 
     def _predict_words(
-        self, cells: np.ndarray, targets: np.ndarray, spans: dict[int, slice], slopes: Weights | None
+        self, cells: np.ndarray, targets: np.ndarray, first_class: int, spans: list[slice], learn: _Learn | None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The part of `_predict` that chooses within a class. `spans` tell which cells belong to each class."""
-        layers, scores = self.weights.words, np.empty((self.shape.class_words, len(cells)), cells.dtype)
-        for number, span in spans.items():
-            np.matmul(layers[number], np.ascontiguousarray(cells[span].T), out=scores[:, span])
-        logs = _log_softmax(scores, targets % self.shape.class_words, leave_slopes=slopes is not None)
-        if slopes is None:
+        """The part of `_predict` that chooses within a class. `spans` tell the cells of each from `first_class` on."""
+        scores, columns = self._space("scores", self.shape.class_words, len(cells)), np.ascontiguousarray(cells.T)
+        parts = [(number, span, scores[:, span]) for number, span in enumerate(spans, first_class)]
+        for number, span, part in parts:
+            if width := span.stop - span.start:
+                np.matmul(self._word_layers[number], columns[:, span] if width > 1 else cells[span].T, out=part)
+        logs = _log_softmax(scores, targets % self.shape.class_words, leave_slopes=learn is not None)
+        if learn is None:
             return logs, None
-        by_cell = np.empty((len(cells), self.shape.hidden), cells.dtype)
-        for number, span in spans.items():
-            by_word = scores[:, span]
-            # An outer product is several times slower as a product of matrices.
-            product = np.multiply if by_word.shape[1] == 1 else np.matmul
-            product(by_word, cells[span], out=slopes.words[number])
-            np.matmul(by_word.T, layers[number, :, :-1], out=by_cell[span])
+        by_cell, layer = self._space("by_cell", len(cells), self.shape.hidden), self._word_layers[0]
+        by_layers = self._space("by_layers", max(1, _GROUP_WEIGHTS // layer.size), *layer.shape)
+        for first in range(0, len(parts), len(by_layers)):
+            group = parts[first : first + len(by_layers)]
+            for (number, span, by_word), by_layer in zip(group, by_layers, strict=False):
+                # Only `dot` is quick at an outer product.
+                product = np.matmul if span.stop - span.start > 1 else np.dot
+                product(by_word, cells[span], out=by_layer)
+                np.matmul(by_word.T, self._unbiased_word_layers[number], out=by_cell[span])
+            learn(self.weights.words_start + (first_class + first) * layer.size, by_layers[: len(group)])
         return logs, by_cell
 
 
@@ -272,11 +337,36 @@ def _tile_bounds(cells: int, choices: int) -> list[int]:
     return [*(cells // _LINE_VALUES * tile // tiles * _LINE_VALUES for tile in range(tiles)), cells]
 
 
-def _with_ones(values: np.ndarray) -> np.ndarray:
-    """The values with a 1 added along the last axis, which meets a layer's biases."""
-    widened = np.ones((*values.shape[:-1], values.shape[-1] + 1), values.dtype)
-    widened[..., :-1] = values
-    return widened
+def _word_tiles(bounds: list[int], choices: int, whole_classes: bool) -> Iterator[tuple[int, list[int]]]:
+    """Cut cells whose classes lie between `bounds` into tiles: each one's first class, and its classes' bounds."""
+    cuts = _tile_bounds(bounds[-1], choices)
+    if whole_classes:
+        for first, last in pairwise(sorted({*(bisect_left(bounds, cut) for cut in cuts[:-1]), len(bounds) - 1})):
+            yield first, bounds[first : last + 1]
+    else:
+        for start, end in pairwise(cuts):
+            second = bisect_right(bounds, start)
+            yield second - 1, [start, *bounds[second : bisect_left(bounds, end)], end]
+
+
+def _thirds(gates: np.ndarray) -> np.ndarray:
+    """A window's gates that keep the state, those that reset it, and the proposals."""
+    return gates.reshape(len(gates), 3, -1, gates.shape[-1]).swapaxes(0, 1)
+
+
+def _distinct(inputs: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of so many symbols are among the inputs, and each input's place among those. Nothing is sorted."""
+    inputs, is_used, places = inputs.astype(np.intp).ravel(), np.zeros(symbols, bool), np.empty(symbols, np.intp)
+    is_used[inputs] = True
+    used = np.flatnonzero(is_used)
+    places[used] = np.arange(len(used))
+    return used, places[inputs]
+
+
+def _summed(by_input: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Slopes of steps by units by lanes, added up into a row for each distinct input."""
+    columns = by_input.swapaxes(0, 1).astype(np.float64, order="C").reshape(-1, len(places))
+    return np.array([np.bincount(places, column) for column in columns], by_input.dtype).T
 
 
 def _log_softmax(scores: np.ndarray, targets: np.ndarray, leave_slopes: bool) -> np.ndarray:
