@@ -44,6 +44,57 @@ def test_exact_search_does_not_depend_on_the_tiles(frame, block_rows):
     assert_rows(nearest_others(as_frame(frame, vectors), 5, block_rows), brute_force(vectors, 5))
 
 
+def test_two_blocks_meet_in_one_tile(spark, frame, monkeypatch):
+    shipped, in_tiles = spark.sparkContext.accumulator(0), neighbors._in_tiles
+
+    def counting_rows(queries, candidates, work, *others):
+        def counted(left, right):
+            shipped.add(len(left) + len(right))
+            return work(left, right)
+
+        return in_tiles(queries, candidates, counted, *others)
+
+    monkeypatch.setattr(neighbors, "_in_tiles", counting_rows)
+    vectors, blocks = random_vectors(60), 6
+    assert_rows(nearest_others(as_frame(frame, vectors), 5, block_rows=60 // blocks), brute_force(vectors, 5))
+    assert shipped.value == 60 * (blocks + 1)
+
+
+@pytest.mark.parametrize("block_rows", [9, 40])
+def test_shared_tiles_change_nothing_for_null_and_repeated_ids(frame, monkeypatch, block_rows):
+    monkeypatch.setattr(neighbors, "_MIN_QUERY_BLOCK_ROWS", 4)
+    ids = [*range(60), None, None, 1, 2, *[3] * 8]
+    vectors = frame("id bigint, vector array<float>", zip(ids, random_vectors(72).tolist(), strict=True))
+    sides = neighbors._as_queries(vectors, 5), neighbors._as_candidates(vectors)
+    one_way = neighbors.nearest(*sides, 72, 72, block_rows=block_rows)
+    assert_rows(nearest_others(vectors, 5, block_rows), rows_of(one_way), tolerance=0)
+
+
+def test_few_pairs_are_ranked_in_double_precision(monkeypatch):
+    rank_keys, ranked = neighbors._rank_keys, []
+
+    def counting_pairs(left, right, tie_break):
+        ranked.append(len(left) * len(right))
+        return rank_keys(left, right, tie_break)
+
+    monkeypatch.setattr(neighbors, "_rank_keys", counting_pairs)
+    units = unit_rows(np.random.default_rng(0).normal(size=(neighbors.BLOCK_ROWS, 16)))
+    neighbors._best_of_all(units[:500], units, 6)
+    assert sum(ranked) < 0.05 * 500 * len(units)
+
+
+@pytest.mark.parametrize("length", [1e-4, 1, 30])
+@pytest.mark.parametrize("spread", [0, 1e-5, 1e-3, 1])
+def test_single_precision_rules_out_no_winner_among_near_ties(spread, length):
+    random = np.random.default_rng(0)
+    centres = random.normal(size=(40, 64))[random.integers(40, size=9000)]
+    vectors = length * unit_rows(centres + spread * random.normal(size=centres.shape))
+    vectors[0] = 0
+    keys = np.rint(vectors[:300] * 1e9 @ vectors.T)
+    expected = np.argsort(-keys, axis=1, kind="stable")[:, :6]
+    assert np.array_equal(np.sort(neighbors._best_of_all(vectors[:300], vectors, 6)), np.sort(expected))
+
+
 @pytest.mark.parametrize("search", [nearest_others, near_others])
 @pytest.mark.parametrize("rows", [0, 1, 4])
 def test_a_handful_of_vectors_all_find_each_other(frame, search, rows):

embedding_neighbors: do less work for each pair of blocks

Symptom: Five times the vectors (10,256 to 51,282) took 13 times the CPU in the exact neighbour search.
Evidence: Python took 52 of 59 CPU s, as every pair was multiplied, rounded and partitioned in double precision, and each vector was shuffled 10 times.
Fix: Rule out candidates in single precision with a safe error margin and rank only the rest exactly; in a self search, two blocks meet in one tile that answers both.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 589 -> 341 s, shuffle 1.92 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 12815 -> 3971 s, shuffle 22.16 -> 14.00 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 128 -> 43 s, peak JVM execution memory of a task 285 -> 218 MB; with hot keys, at 1 GB of input CPU 303 -> 258 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -1,7 +1,8 @@
 """Nearest neighbours of vectors, exactly or approximately.
 
 Queries and candidates are cut into blocks of bounded size. A task multiplies one block of each, a tile,
-and passes on only each query's best few candidates, so pairs are never turned into rows.
+and passes on only each query's best few candidates, so pairs are never turned into rows. The product is taken
+in single precision first, and again in double precision for the few candidates that it cannot rule out.
 
 Queries are rows of (query_id, vector, wanted) and candidates rows of (neighbor_id, vector). Results are
 (query_id, rank, neighbor_id, similarity): the `wanted` best candidates other than the query itself, ranked
@@ -9,7 +10,7 @@ by similarity to nine places and then by id.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +33,13 @@ _DISTRICT_ROWS = 4 * BLOCK_ROWS
 _DISTRICT_FILL = 0.85
 _MIN_QUERY_BLOCK_ROWS = 512
 _SCORES_AT_ONCE = 2**20
+# With this many groups of candidates for each place in a list, two of a query's best seldom share a group.
+_GROUPS_PER_PLACE = 64
 _CELLS_PER_ROOT = 4
 _LEAST_TRIALS = 300
 _TILE = ("district", "query_block", "candidate_block")
+_AS_CANDIDATE = {"query_id": "neighbor_id", "query_vector": "neighbor_vector"}
+_AS_QUERY = {"neighbor_id": "query_id", "neighbor_vector": "query_vector"}
 
 
 def nearest(
@@ -45,20 +50,26 @@ def nearest(
     by_cosine: bool = True,
     block_rows: int = BLOCK_ROWS,
     others_only: bool = True,
+    mutual: bool = False,
 ) -> DataFrame:
     """Each query's exact nearest candidates, by cosine or else by inner product.
 
     The two counts only size the tiles, so upper bounds will do. Unless `others_only`, a query may find its own id.
+    A search is `mutual` if queries and candidates are the same rows and all want equally many. Two blocks then
+    meet in one tile that answers both, and not in two.
     """
     candidate_blocks = max(1, math.ceil(candidate_count / block_rows))
-    layout = _one_district(_query_blocks(queries, query_count, candidate_blocks, block_rows), candidate_blocks)
-    return _search(queries.withColumns(layout), candidates.withColumns(layout), by_cosine, others_only)
+    query_blocks = _query_blocks(queries, query_count, candidate_blocks, block_rows)
+    # To share tiles, both sides must have the same blocks, which will not do where those are too few for the cluster.
+    mutual = mutual and query_blocks < 2 * candidate_blocks
+    layout = _one_district(candidate_blocks if mutual else query_blocks, candidate_blocks)
+    return _search(queries.withColumns(layout), candidates.withColumns(layout), by_cosine, others_only, mutual=mutual)
 
 
 def nearest_others(vectors: DataFrame, count: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For each row of (id, vector), the exact `count` nearest other rows by cosine."""
     rows = vectors.count()
-    return nearest(_as_queries(vectors, count), _as_candidates(vectors), rows, rows, block_rows=block_rows)
+    return nearest(_as_queries(vectors, count), _as_candidates(vectors), rows, rows, block_rows=block_rows, mutual=True)
 
 
 def near_others(
@@ -150,16 +161,24 @@ def _one_district(query_blocks: int, candidate_blocks: int) -> dict[str, Column]
 
 
 def _search(
-    queries: DataFrame, candidates: DataFrame, by_cosine: bool = True, others_only: bool = True, by_cell: bool = False
+    queries: DataFrame,
+    candidates: DataFrame,
+    by_cosine: bool = True,
+    others_only: bool = True,
+    by_cell: bool = False,
+    mutual: bool = False,
 ) -> DataFrame:
     """Search within each `district`. If `by_cell`, a query meets only the candidates with a `cell` in its `cells`."""
     id_type = queries.schema["query_id"].dataType.simpleString()
 
     def search_tile(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
-        return _best_in_tile(some_queries, some_candidates, by_cosine, by_cell)
+        found = [_best_in_tile(some_queries, some_candidates, by_cosine, by_cell)]
+        if mutual and pc.any(some_queries["both_ways"]).as_py():
+            found.append(_best_in_tile(*_swapped(some_queries, some_candidates), by_cosine, by_cell))
+        return pa.concat_tables(found, promote_options="default")
 
     schema = f"query_id {id_type}, wanted int, neighbor_id {id_type}, similarity double"
-    hits = _in_tiles(queries, candidates, search_tile, schema, by_cell)
+    hits = _in_tiles(queries, candidates, search_tile, schema, by_cell, mutual)
     best_first = Window.partitionBy("query_id").orderBy(rank_key("similarity").desc(), "neighbor_id")
     if others_only:
         hits = hits.where(~F.col("query_id").eqNullSafe(F.col("neighbor_id")))
@@ -173,8 +192,12 @@ def _in_tiles(
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
     by_cell: bool = False,
+    mutual: bool = False,
 ) -> DataFrame:
-    """The rows that `work` gives for each `district`, cut into its `query_blocks` times `candidate_blocks` tiles."""
+    """The rows that `work` gives for each `district`, cut into its `query_blocks` times `candidate_blocks` tiles.
+
+    If `mutual`, the tiles below the diagonal are left out, and the queries of those above it are flagged `both_ways`.
+    """
 
     def own(blocks: str, key: str) -> Column:
         return draw_below(F.col(blocks), DEFAULT_SEED, key).cast("int")
@@ -199,6 +222,9 @@ def _in_tiles(
         F.col("vector").alias("neighbor_vector"),
         *(["cell"] if by_cell else []),
     )
+    if mutual:
+        left, right = (side.where(F.col("query_block") <= F.col("candidate_block")) for side in (left, right))
+        left = left.withColumn("both_ways", F.col("query_block") < F.col("candidate_block"))
     tasks = task_count(queries.sparkSession)
     return (
         left.repartition(tasks, *_TILE)
@@ -208,6 +234,12 @@ def _in_tiles(
     )
 
 
+def _swapped(queries: pa.Table, candidates: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The two sides of a mutual search's tile, each in the role of the other."""
+    wanted = pa.repeat(queries["wanted"][0], len(candidates))
+    return candidates.rename_columns(_AS_QUERY).append_column("wanted", wanted), queries.rename_columns(_AS_CANDIDATE)
+
+
 def _best_in_tile(queries: pa.Table, candidates: pa.Table, by_cosine: bool, by_cell: bool) -> pa.Table:
     """Each query's `wanted` best candidates in a tile, and one more in case it finds itself."""
     candidates = candidates.sort_by("neighbor_id")
@@ -263,11 +295,41 @@ def _rank_keys(left: np.ndarray, right: np.ndarray, tie_break: np.ndarray) -> np
 def _best_of_all(left: np.ndarray, right: np.ndarray, depth: int) -> np.ndarray:
     """For each row of `left`, the places of the `depth` best rows of `right`. Ties go to the earlier."""
     best, tie_break = np.empty((len(left), depth), int), np.arange(len(right)) / len(right)
-    for chunk in _chunks(np.arange(len(left)), len(right)):
-        best[chunk] = np.argpartition(_rank_keys(left[chunk], right, tie_break), -depth, axis=1)[:, -depth:]
+    for chunk, places in _shortlists(left, right, depth):
+        best[chunk] = places[_rank_keys(left[chunk], right[places], tie_break[places]).argpartition(-depth)[:, -depth:]]
     return best
 
 
+def _shortlists(left: np.ndarray, right: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Chunks of `left`, each with the places of all rows of `right` that may be among the `depth` best of its rows."""
+    chunks = _chunks(np.arange(len(left)), len(right))
+    if len(chunks[0]) * depth >= len(right):
+        # Between them, the rows of a chunk want most of `right` anyway.
+        yield from ((chunk, np.arange(len(right))) for chunk in chunks)
+        return
+    left_scale, right_scale = (np.linalg.norm(side, axis=1).max() or 1.0 for side in (left, right))
+    rough_right = (right / right_scale).astype(np.float32)
+    # Twice the most that two scores' rounding errors can add up to, and twice the gap at which they may still tie.
+    slack = 2 * ((left.shape[1] + 2) * np.finfo(np.float32).eps + 1 / (RANK_SCALE * left_scale * right_scale))
+    # Copies and zeros tie with many candidates. Sorted together, they lengthen the lists of few chunks.
+    for chunk in _chunks(np.argsort(left.sum(axis=1)), len(right)):
+        places = _contenders((left[chunk] / left_scale).astype(np.float32) @ rough_right.T, depth, slack)
+        # A score in double precision takes twice the room.
+        yield from ((part, places) for part in _chunks(chunk, 2 * len(places)))
+
+
+def _contenders(scores: np.ndarray, depth: int, slack: float) -> np.ndarray:
+    """All columns but some that are beaten in every row, by `depth` scores and by more than `slack`.
+
+    The maxima of `depth` groups of columns are `depth` different scores, so only the maxima need to be ranked.
+    """
+    rows, columns = scores.shape
+    groups = min(columns, _GROUPS_PER_PLACE * depth)
+    maxima = scores[:, : columns - columns % groups].reshape(rows, -1, groups).max(axis=1)
+    floors = (np.partition(maxima, -depth, axis=1)[:, [-depth]] - slack).astype(scores.dtype)
+    return np.flatnonzero(~(scores < floors).all(axis=0))
+
+
 def _best_on_routes(
     left: np.ndarray, right: np.ndarray, depth: int, routes: pa.ChunkedArray, homes: pa.ChunkedArray
 ) -> np.ndarray:
