@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import assert_rows
 from tillhouse.operators.checks import Expression, NotNull, Relationship, Textual, Unique, run_checks
+from tillhouse.sources.scratch import materialize
 
 SCHEMA = "id string, parent string, total decimal(4,2), tax decimal(4,2), subtotal decimal(4,2)"
 FAILURES = {
@@ -67,3 +68,41 @@ def test_texts_are_counted_only_if_their_hash_may_repeat_and_then_exactly(spark,
     report = run_checks({"ids": ids}, [Unique("ids", "id")])
     assert "sieve_word" in report._jdf.queryExecution().executedPlan().toString()
     assert_rows(report, [("ids", "unique", "id", 99, "fail", 1100)])
+
+
+def test_a_child_and_its_parents_keys_are_each_scanned_once(tables, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored = {"child": materialize(tables["child"]), "parents": materialize(tables["parents"].toDF("key"))}
+    checks = [NotNull("child", "id"), Relationship("child", "parent", "parents", "key"), Unique("parents", "key")]
+    report = run_checks(stored, checks)
+    assert_rows(
+        report.collect(),
+        [
+            ("child", "not_null", "id", 2, "fail", 5),
+            ("child", "relationships", "parent", 3, "fail", 5),
+            ("parents", "unique", "key", 1, "fail", 3),
+        ],
+    )
+    plan = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # The third scan counts the parent's rows, and reads no column.
+    assert [plan.count(f"FileScan parquet [{start}") for start in ("id#", "key#", "]", "")] == [1, 1, 1, 3]
+
+
+@pytest.mark.parametrize(("parents", "orphans", "repeats"), [([], 4, 0), ([None, None], 4, 0), (["z", "z", ""], 1, 1)])
+def test_rows_count_once_with_two_relationships_and_odd_parents(tables, frame, parents, orphans, repeats):
+    checks = [
+        Relationship("child", "parent", "parents", "id"),
+        Relationship("child", "id", "parents", "id"),
+        NotNull("child", "parent"),
+        Unique("parents", "id"),
+    ]
+    report = run_checks({**tables, "parents": frame("id string", zip(parents))}, checks)
+    assert_rows(
+        report.drop("table_name", "status"),
+        [
+            ("relationships", "parent", orphans, 5),
+            ("relationships", "id", 3, 5),
+            ("not_null", "parent", 1, 5),
+            ("unique", "id", repeats, len(parents)),
+        ],
+    )

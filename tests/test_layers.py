@@ -6,11 +6,12 @@ from pyspark.errors import AnalysisException
 from tests.cafe import on
 from tests.compare import assert_rows
 from tillhouse.plans.csv_loads import load_csv_files
-from tillhouse.plans.layers import CONTROL_CHECKS, MART_CHECKS, STAGING_CHECKS, has_failed, refresh
+from tillhouse.plans.layers import CONTROL_CHECKS, MART_CHECKS, STAGING_CHECKS, has_failed, refresh, run_seed_layer
 from tillhouse.plans.runs import Run, Step
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.landing import RawTables
-from tillhouse.sources.schemas import CSV_LINES
+from tillhouse.sources.schemas import CSV_LINES, INPUTS, RAW_TABLES
+from tillhouse.sources.tables import Table
 
 
 @pytest.fixture
@@ -67,6 +68,15 @@ def test_a_failed_staging_check_keeps_data_out_of_the_marts(spark, warehouse, me
     assert all(bool(row.error_message) == (row.status == "fail") for row in logged)
 
 
+@pytest.mark.parametrize("day", ["1900-01-01", "2999-01-01"])
+def test_raw_tables_are_counted_as_they_are_written(spark, warehouse, messy_dir, frame, monkeypatch, day):
+    landed = RawTables.in_folder(spark, messy_dir).landed_before(on(day))
+    source = landed.replacing(raw_stores=frame(INPUTS["raw_stores"], []))
+    monkeypatch.setattr(Table, "count", lambda table: pytest.fail(f"{table.path} was read again"))
+    counts = {step.table_name: step.row_count for step in run_seed_layer(warehouse, source)}
+    assert counts == {name: warehouse.raw_table(name).read().count() for name in RAW_TABLES}
+
+
 def test_an_error_is_logged_and_raised(spark, warehouse, tmp_path):
     with pytest.raises(AnalysisException):
         refresh(warehouse, RawTables.in_folder(spark, str(tmp_path / "missing")), Run(), layers=["seed", "marts"])

@@ -1,7 +1,7 @@
 """Data checks. `violations` lists what breaks one check; `run_checks` counts failures for many at once."""
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import ClassVar
@@ -73,9 +73,7 @@ class Unique(Check):
     kind = "unique"
 
     def violations(self, tables: Tables) -> DataFrame:
-        filled = tables[self.table].where(F.col(self.column).isNotNull())
-        counted = filled.groupBy(self.column).agg(F.count("*").alias("occurrences"))
-        return counted.where(F.col("occurrences") > 1)
+        return _key_counts(tables[self.table], self.column).where(F.col("occurrences") > 1)
 
 
 @dataclass(frozen=True)
@@ -92,12 +90,12 @@ class Relationship(Check):
 
     def mark_orphans(self, rows: DataFrame, tables: Tables, join: Callable[..., DataFrame] = skew_join) -> DataFrame:
         """`rows` with a flag `is_orphan`. A plain `join` will do where no key repeats among them."""
-        matched = join(rows, self._parents(tables).withColumn("has_parent", F.lit(True)), self.column, "left")
-        is_orphan = F.col(self.column).isNotNull() & F.col("has_parent").isNull()
+        matched = join(rows, self._parents(tables), self.column, "left")
+        is_orphan = F.col(self.column).isNotNull() & F.col("parent_rows").isNull()
         return matched.select(*rows.columns, is_orphan.alias("is_orphan"))
 
     def _parents(self, tables: Tables) -> DataFrame:
-        return tables[self.parent_table].select(F.col(self.parent_column).alias(self.column)).distinct()
+        return _key_counts(tables[self.parent_table], self.parent_column).toDF(self.column, "parent_rows")
 
 
 @dataclass(frozen=True)
@@ -124,37 +122,47 @@ class Textual(Check):
 def run_checks(tables: Tables, checks: Sequence[Check], failed_status: str = "fail") -> DataFrame:
     """One row per check: table_name, check_kind, column_name, failures, status and table_rows.
 
-    Every check runs, whatever the others find. A table's row checks share one scan, and shuffle no row.
+    Every check runs, whatever the others find. A table's row checks share one scan, with a relationship check if
+    it has one. A parent's keys are read and shuffled once, both to find their repeats and to be looked up.
     """
     passes: dict[str, list[Check]] = defaultdict(list)
-    counts = []
     for check in checks:
-        if isinstance(check, Relationship):
-            counts.append(_count_orphans(tables, check))
-        else:
-            passes[check.table].append(check)
-    counts += [_count_in_table(tables[name], group) for name, group in passes.items()]
+        passes[check.table].append(check)
+    parent_keys = {(check.parent_table, check.parent_column) for check in checks if isinstance(check, Relationship)}
+    counts = [_count_in_table(tables, group, parent_keys) for group in passes.values()]
     status = F.when(F.col("failures") == 0, "pass").otherwise(failed_status)
     return reduce(DataFrame.unionByName, counts).select(
         "table_name", "check_kind", "column_name", "failures", status.alias("status"), "table_rows"
     )
 
 
-def _count_in_table(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Failure counts for checks that need no other table."""
-    repeats, partials, failures = [], [], {}
+def _count_in_table(tables: Tables, checks: Sequence[Check], parent_keys: Collection[tuple[str, str]]) -> DataFrame:
+    """Failure counts for the checks of one table."""
+    table = tables[checks[0].table]
+    parts, links, partials, failures = [], {}, [F.count("*").alias("occurrences")], {}
     for number, check in enumerate(checks):
         name = f"failures_{number}"
         failures[check] = F.sum(name)
         if isinstance(check, Unique):
-            repeated = check.violations({check.table: _possible_repeats(table, check.column)})
-            repeats.append(repeated.select(F.lit(1).alias(name)))
+            # A relationship counts all of its parent's keys in the same way, and Spark reuses that shuffle.
+            rows = table if (check.table, check.column) in parent_keys else _possible_repeats(table, check.column)
+            parts.append(check.violations({check.table: rows}).select(F.lit(1).alias(name)))
+        elif isinstance(check, Relationship):
+            links[name] = check
         elif isinstance(check, Textual):
             failures[check] = F.lit(1 if check.wrong_type(table) else 0).cast("bigint")
         else:
             partials.append(F.count_if(check.fails()).alias(name))
-    counted = table.agg(F.count("*").alias("occurrences"), *partials)
-    return _summarize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), repeats, counted), failures)
+    orphans = {name: _count_orphans(tables, link, name, partials) for name, link in links.items()}
+    # Any relationship sees every row, so the partial counts are taken from just one.
+    counted = orphans.popitem()[1] if orphans else table.agg(*partials)
+    parts += [keys.select(name) for name, keys in orphans.items()]
+    return _summarize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts, counted), failures)
+
+
+def _key_counts(table: DataFrame, column: str) -> DataFrame:
+    """Each non-null value of a column, with its `occurrences`."""
+    return table.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("occurrences"))
 
 
 def _possible_repeats(table: DataFrame, column: str) -> DataFrame:
@@ -167,11 +175,13 @@ def _possible_repeats(table: DataFrame, column: str) -> DataFrame:
     return sieved(hashed, hashed.groupBy(key).count().where(F.col("count") > 1), key)
 
 
-def _count_orphans(tables: Tables, check: Relationship) -> DataFrame:
-    """Keys are counted before they are looked up, so a hot key reaches the join as one row."""
-    keys = tables[check.table].groupBy(check.column).agg(F.count("*").alias("occurrences"))
-    orphans = F.sum(F.when(F.col("is_orphan"), F.col("occurrences")))
-    return _summarize(check.mark_orphans(keys, tables, DataFrame.join), {check: orphans})
+def _count_orphans(tables: Tables, check: Relationship, name: str, partials: Sequence[Column]) -> DataFrame:
+    """For each key, its orphaned rows as `name`, and `partials`, which include its `occurrences`.
+
+    Keys are counted before they are looked up, so a hot key reaches the join as one row.
+    """
+    keys = check.mark_orphans(tables[check.table].groupBy(check.column).agg(*partials), tables, DataFrame.join)
+    return keys.withColumn(name, F.when(F.col("is_orphan"), F.col("occurrences"))).drop(check.column, "is_orphan")
 
 
 def _summarize(groups: DataFrame, failures: Mapping[Check, Column]) -> DataFrame:

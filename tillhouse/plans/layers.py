@@ -13,7 +13,7 @@ from tillhouse.operators.staging import Staging
 from tillhouse.plans.fact_loads import load_facts
 from tillhouse.plans.runs import Run, Step
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, write_and_count
 from tillhouse.sources.landing import RawTables
 from tillhouse.sources.schemas import RAW_TABLES
 from tillhouse.sources.tables import Table
@@ -167,8 +167,7 @@ def check_layer(layer: str, tables: Mapping[str, DataFrame], checks: Sequence[Ch
 
 def _store(layer: str, name: str, table: Table, rows: DataFrame) -> Step:
     started = time.monotonic()
-    table.replace(rows)
-    count = table.count()
+    count = write_and_count(table.replace, rows)
     return Step(
         layer,
         name,
