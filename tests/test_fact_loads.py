@@ -163,6 +163,26 @@ def test_a_repair_rewrites_only_the_orders_that_are_wrong(warehouse, extended):
     )
 
 
+def test_a_repair_reads_the_raw_items_once_to_rebuild_the_stale_orders(warehouse, raw, extended, monkeypatch):
+    load(warehouse, raw, Run("first"))
+    late, reads = extended(raw_items=[("i6", "o2", "B1", LATER)] * 2 + [(None, None, None, LATER)]), []
+
+    def noting_files(action, rows_of_action):
+        def run(subject, *where, **options):
+            reads.append(any("raw_items" in path for path in rows_of_action(subject).inputFiles()))
+            return action(subject, *where, **options)
+
+        return run
+
+    frames = type(raw["raw_items"])
+    monkeypatch.setattr(frames, "collect", noting_files(frames.collect, lambda rows: rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_files(DataFrameWriter.parquet, lambda writer: writer._df))
+    repairs = repair_facts(warehouse, warehouse.staging(late), Run("repair"))
+    assert [table.change for table in repairs] == [(4, 2, 7), (1, 1, 3)]
+    # The other three are the comparison and its two samples.
+    assert sum(reads) == 4
+
+
 def test_stored_row_counts_are_those_of_the_tables_and_not_of_a_full_build(warehouse, raw, extended):
     load(warehouse, raw, Run())
     warehouse.raw_table("raw_orders").replace(extended(raw_orders=[order("late", "2024-06-01")])["raw_orders"])

@@ -82,6 +82,38 @@ def test_upsert_writes_its_batch_once(table, frame, monkeypatch, key, rewritten)
     assert_rows(table.read(), [*(row for row in STORED if row[0] != key), (key, JANUARY, "new")])
 
 
+def test_upsert_reads_the_rows_that_it_keeps_once(table, frame, monkeypatch):
+    write, scans = DataFrameWriter.parquet, []
+
+    def note_scans(writer, *where, **options):
+        steps = writer._df._jdf.queryExecution().executedPlan().toString().splitlines()
+        scans.extend(step for step in steps if "FileScan" in step and "note#" in step)
+        write(writer, *where, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_scans)
+    assert table.upsert(frame(SCHEMA, [("b", JANUARY, "new")]), "id") == Change(1, 2, 3)
+    assert len(scans) == 1
+
+
+@pytest.mark.parametrize("address_bits", [1, 3, 22])
+def test_upsert_keeps_the_rows_that_a_full_sieve_catches_by_mistake(table, frame, monkeypatch, address_bits):
+    monkeypatch.setattr("tillhouse.operators.joins._SIEVE_ADDRESS_BITS", address_bits)
+    more = [(str(number), (JANUARY, MARCH, None)[number % 3], "old") for number in range(600)]
+    table.append(frame(SCHEMA, more * 2))
+    batch = [(None, None, "new"), *((str(number), MARCH, "new") for number in range(-30, 60))]
+    assert table.upsert(frame(SCHEMA, batch), "id") == Change(91, 120, 1175)
+    assert_rows(table.read(), [*STORED, *more[60:] * 2, *batch])
+
+
+def test_rows_are_counted_without_keys_without_a_batch_and_within_new_months(table, frame):
+    new = frame(SCHEMA, [("c", MARCH, "new")])
+    assert table.upsert(new, "id", within=[202403]) == Change(1, 0, 1)
+    assert table.replace_keys(frame("id string", []), new) == Change(1, 0, 6)
+    assert table.replace_keys(frame("id string", [(None,), ("c",)]), frame(SCHEMA, [])) == Change(0, 3, 3)
+    assert table.upsert(frame(SCHEMA, STORED[3:]), "id") == Change(1, 0, 4)
+    assert_rows(table.read(), STORED)
+
+
 def test_a_refused_batch_leaves_nothing_beside_the_table(table, frame):
     with pytest.raises(ValueError, match="outside the partitions"):
         table.upsert(frame(SCHEMA, [("a", MARCH, "new")]), "id", within=[202401])

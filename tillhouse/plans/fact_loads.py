@@ -25,9 +25,6 @@ from tillhouse.sources.tables import Change
 
 logger = logging.getLogger(__name__)
 
-# Narrows a table to the rows of some order ids.
-_Selection = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Load:
@@ -110,22 +107,29 @@ def repair_facts(warehouse: Warehouse, staging: Staging, run: Run) -> list[Load]
     Every row is compared, but other orders keep their stamps, and months without a stale order their files.
     """
 
-    def build_items(chosen: _Selection) -> DataFrame:
-        return facts.item_facts(chosen(staging.items), chosen(staging.orders), staging.products, staging.supplies)
+    def build_items(stale: DataFrame | None) -> DataFrame:
+        items, orders = staging.items, staging.orders.select("order_id", "ordered_at")
+        if stale is not None:
+            # Set aside, the stale orders' rows can be sampled for hot keys without reading history again.
+            items, orders = (materialize(sieved(rows, stale, "order_id")) for rows in (items, orders))
+        return facts.item_facts(items, orders, staging.products, staging.supplies)
 
-    def build_orders(chosen: _Selection) -> DataFrame:
-        return facts.order_facts(chosen(staging.orders), facts.order_item_rollup(chosen(warehouse.item_facts.read())))
+    def build_orders(stale: DataFrame | None) -> DataFrame:
+        items, orders = warehouse.item_facts.read(), staging.orders
+        if stale is not None:
+            items, orders = sieved(items, stale, "order_id"), materialize(sieved(orders, stale, "order_id"))
+        return facts.order_facts(orders, facts.order_item_rollup(items))
 
     return [_repair(warehouse.item_facts, build_items, run), _repair(warehouse.order_facts, build_orders, run)]
 
 
 @scratch_scope()
-def _repair(table: FactTable, build: Callable[[_Selection], DataFrame], run: Run) -> Load:
+def _repair(table: FactTable, build: Callable[[DataFrame | None], DataFrame], run: Run) -> Load:
     """The full build is compared as it is made, and never stored. The stale orders are then built once more."""
     started = time.monotonic()
     table.recover()
-    stale = materialize(facts.differing_orders(table.read(), build(lambda rows: rows)))
-    wanted = build(lambda rows: sieved(rows, stale, "order_id"))
+    stale = materialize(facts.differing_orders(table.read(), build(None)))
+    wanted = build(stale)
     # Inside a struct, a null id matches itself.
     keyed = [rows.withColumn("order", F.struct("order_id")) for rows in (wanted, stale)]
     fresh = facts.with_audit_columns(with_keys_of(*keyed, "order"), run.invocation_id, run.started_at)
